@@ -68,6 +68,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+def utc_month(time: Column | str) -> Column:
+    """The first day of an instant's UTC month."""
+    return F.trunc(utc_day(time), "month")
+
+
 def utc_text(time: Column | str) -> Column:
     """UTC text such as '2024-01-17 08:05:09.1203', without trailing zeros in the fraction."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.addresses import is_private
@@ -31,8 +31,12 @@ def host_profiles(flows: DataFrame) -> DataFrame:
 
 
 def fit(profiles: DataFrame, groups: int = 6, seed: int = 0) -> PipelineModel | None:
-    """Learn the scaling of the features and the centres of the groups. None without hosts."""
-    if not (count := profiles.count()):
+    """Learn the scaling of the features and the centres of the groups.
+
+    None unless at least two hosts differ, as there is then nothing to tell apart.
+    """
+    count, differ = profiles.agg(F.count("*"), F.min(_measures()) != F.max(_measures())).first()
+    if not differ:
         return None
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True, withStd=True)
     k_means = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
@@ -43,11 +47,14 @@ def fit(profiles: DataFrame, groups: int = 6, seed: int = 0) -> PipelineModel |
 def assign(profiles: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add the nearest `cluster` to each profile, whether or not the model has seen the host."""
     if model is None:
-        return profiles.withColumn("cluster", F.lit(None).cast("int"))
+        return profiles.withColumn("cluster", F.lit(0))
     return model.transform(_with_measures(profiles)).select(*profiles.columns, "cluster")
 
 
-def _with_measures(profiles: DataFrame) -> DataFrame:
+def _measures() -> Column:
     sizes = map(F.log1p, ("flow_count", "total_bytes", "peers"))
-    measures = F.array(*sizes, F.col("dns_share"), F.col("web_share"))
-    return profiles.withColumn("measures", array_to_vector(measures))
+    return F.array(*sizes, F.col("dns_share"), F.col("web_share"))
+
+
+def _with_measures(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("measures", array_to_vector(_measures()))

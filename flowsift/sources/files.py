@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> set[str]:
-    """Names of the entries of a small folder."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Names of the entries of a folder, fetched as they are asked for."""
     file_system, location = _locate(spark, folder)
-    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+    return (entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def touch(spark: SparkSession, path: str) -> None:

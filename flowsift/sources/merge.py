@@ -22,6 +22,9 @@ def merge_into(
     spark = table.spark
     journal = files.make_folder(spark, f"{table.path}/_merges")
     _finish_interrupted(table, journal)
+    if not table.has_files():
+        table.replace_partitions(resolve(table.read(), incoming))
+        return
 
     staged = files.WorkFolder(spark, journal)
     merged = resolve(table.read_partitions(incoming), incoming)
@@ -33,7 +36,7 @@ def merge_into(
 
 def _finish_interrupted(table: Table, journal: str) -> None:
     for name in files.names_in(table.spark, journal):
-        marks = files.names_in(table.spark, f"{journal}/{name}")
+        marks = set(files.names_in(table.spark, f"{journal}/{name}"))
         if "ready" in marks and "recovered" not in marks:
             _publish(table, f"{journal}/{name}")
             files.touch(table.spark, f"{journal}/{name}/recovered")

@@ -74,7 +74,9 @@ def _event_time(stamp: Column) -> Column:
     local = F.concat(F.left(zoned, F.length(zoned) - 6), F.lit("Z")).try_cast("timestamp")
     offset = F.right(zoned, F.lit(6)).try_cast("interval hour to minute").cast("long")
     utc = F.timestamp_micros(F.unix_micros(local) - offset * 60_000_000)
-    return F.when(stamp.rlike(_TIMESTAMP), utc)
+    # An offset can push a time out of the years 1 to 9999, where most readers fail on it.
+    in_calendar = utc.between("0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z")
+    return F.when(stamp.rlike(_TIMESTAMP) & in_calendar, utc)
 
 
 def _elements_as_json(elements: Column) -> Column:

@@ -89,13 +89,17 @@ class Table:
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the table exactly once."""
-        if not self._is_streamed() and not self.read().isEmpty():
+        if not self._is_streamed() and self.has_files():
             raise ValueError(f"{self.path} holds batch rows, which a stream's file log would hide")
         writer = conform(rows, self.columns).writeStream.format(self.format)
         return writer.partitionBy(*self.partition_by).options(
             path=self.path, checkpointLocation=self.checkpoint
         )
 
+    def has_files(self) -> bool:
+        """Whether anything has been written to the table."""
+        return any(name[0] not in "_." for name in files.names_in(self.spark, self.path))
+
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
 

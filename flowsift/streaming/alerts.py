@@ -79,9 +79,10 @@ def stream_dns_anomalies(
         .drop("largest")
         .select("*", *dns_risks(F.col("dns_queries"), F.col("avg_bytes"), thresholds))
         .withColumn("withdrawn", ~(heavy | tunnels))
+        .withColumn("month", F.trunc("day", "month"))
     )
-    table = warehouse.table("dns_alerts", alerts.schema, partition_by=["day"])
-    return LiveTable(alerts, table, lambda changes, _: upsert(table, changes, key))
+    table = warehouse.table("dns_alerts", alerts.schema, partition_by=["month"])
+    return LiveTable(alerts, table, lambda changes, _: upsert(table, changes, key), ["month"])
 
 
 def stream_port_scans(
@@ -110,7 +111,7 @@ def stream_port_scans(
 
     filed = warehouse.table("scan_contacts", tally(contacts, 0).schema, ["day", "batch"])
     columns = _scans_touched_by(0, filed.read(), thresholds).schema
-    table = warehouse.table("port_scan_alerts", columns, partition_by=["day"])
+    table = warehouse.table("port_scan_alerts", columns, partition_by=["month"])
 
     def file_and_recount(batch: DataFrame, batch_id: int) -> None:
         filed.replace_partitions(tally(batch, batch_id))
@@ -120,7 +121,7 @@ def stream_port_scans(
         finally:
             scans.unpersist()
 
-    return LiveTable(contacts, table, file_and_recount, hidden=["day"])
+    return LiveTable(contacts, table, file_and_recount, hidden=["month"])
 
 
 def _scans_touched_by(batch_id: int, contacts: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -133,7 +134,7 @@ def _scans_touched_by(batch_id: int, contacts: DataFrame, thresholds: Thresholds
     ports = F.col("unique_dst_ports")
     return (
         contacts.join(candidates.hint("rebalance"), list(_SCAN_KEY), "left_semi")
-        .groupBy(*_SCAN_KEY, "day")
+        .groupBy(*_SCAN_KEY)
         .agg(
             F.count_distinct("dst_port").alias("unique_dst_ports"),
             F.count_distinct("dst_ip").alias("unique_dst_ips"),
@@ -141,4 +142,5 @@ def _scans_touched_by(batch_id: int, contacts: DataFrame, thresholds: Thresholds
         )
         .where(ports > thresholds.scan_ports)
         .withColumn("scan_risk", scan_risk(ports, thresholds))
+        .withColumn("month", times.utc_month("window_start"))
     )

@@ -52,13 +52,17 @@ def upsert(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
     In a table of alerts, a change marked `withdrawn` is stored only over an alert that was raised
     earlier, which leaves a record of the withdrawal.
     """
+    values = [name for name in changes.columns if name not in key]
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        old, new = stored.alias("old"), incoming.alias("new")
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
-        if "withdrawn" in incoming.columns:
-            withdrawals = new.where("withdrawn").join(old, same_key, "left_semi")
-            incoming = incoming.where(~F.col("withdrawn")).unionByName(withdrawals)
-        return old.join(new, same_key, "left_anti").unionByName(incoming)
+        rows = (
+            stored.withColumn("is_new", F.lit(False))
+            .unionByName(incoming.withColumn("is_new", F.lit(True)))
+            .groupBy(*key)
+            .agg(F.max(F.struct("is_new", *values)).alias("row"), F.every("is_new").alias("unseen"))
+        )
+        if "withdrawn" in values:
+            rows = rows.where(~(F.col("row.withdrawn") & F.col("unseen")))
+        return rows.select(*key, "row.*").drop("is_new")
 
     merge_into(table, changes, newest)

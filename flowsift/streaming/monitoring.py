@@ -50,7 +50,7 @@ def stream_traffic_rollup(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
             F.sum("in_packets").alias("total_packets"),
             F.max("ingestion_time").alias("latest_record"),
         )
-        .withColumn("month", F.trunc(times.utc_day("hour"), "month"))
+        .withColumn("month", times.utc_month("hour"))
     )
     table = warehouse.table("router_hours", hours.schema, partition_by=["month"])
     key = ("hour", "agent_host")

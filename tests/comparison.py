@@ -26,13 +26,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns, types and rows, in any row order. Doubles may differ by rounding."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Require the same columns, types and rows, in any row order; return the number of rows.
+
+    Doubles may differ in their last digits.
+    """
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} is not {wanted}"
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
