@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.functions.evaluation import let
+
 
 def let_last_key_win(spark: SparkSession) -> None:
     """Make the session read an object with a repeated key, keeping its last value.
@@ -28,8 +30,7 @@ def parse_strict(text: str) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
         return F.when(intact, member(pair, "$[0]"))
 
-    # Passing the parsed pair to a lambda keeps Catalyst from inlining the parser at every use.
-    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+    return let(F.try_parse_json(sealed), unseal)
 
 
 def member(value: Column | str, path: str) -> Column:

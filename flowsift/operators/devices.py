@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowsift.functions import json_values as J
 from flowsift.functions import times
 from flowsift.functions.addresses import is_present
+from flowsift.functions.evaluation import pinned
 from flowsift.functions.numbers import floor_div
 from flowsift.operators.sequences import exact_percentiles, with_neighbours
 from flowsift.sources.netflow_v5 import valid_packets
@@ -74,7 +75,7 @@ def exporter_quality(flows: DataFrame) -> DataFrame:
         F.col("agent_host").alias("router"),
         F.try_subtract(F.unix_millis("ingestion_time"), "flow_end_ms").alias("lag"),
     )
-    delays = exact_percentiles(lags, ["router"], "lag", median_lag_ms=50, p99_lag_ms=99)
+    delays = exact_percentiles(lags, "router", "lag", median_lag_ms=50, p99_lag_ms=99)
     same_router = F.col("agent_host").eqNullSafe(F.col("router"))
     return faults.join(delays, same_router, "left").drop("router")
 
@@ -113,17 +114,17 @@ def link_traps(traps: DataFrame) -> DataFrame:
     J.let_last_key_win(traps.sparkSession)
     index = J.as_text("bindings", "$.ifIndex")
     is_whole = J.stored_type("bindings", "$.ifIndex").isin("BIGINT", "STRING")
+    if_index = F.when(is_whole & index.rlike(r"\A-?[0-9]+\z"), index.try_cast("int"))
     return (
         traps.where(
             F.col("trap_oid").isin(LINK_DOWN, LINK_UP)
             & is_present("agent_address")
             & F.col("ingestion_time").isNotNull()
         )
-        # Exploding a single value pins it in place: the filter below cannot parse it again.
-        .withColumn("bindings", F.explode(F.array(J.parse_strict("varbinds"))))
+        .withColumn("bindings", pinned(J.parse_strict("varbinds")))
         .select(
             "agent_address",
-            F.when(is_whole & index.rlike(r"\A-?[0-9]+\z"), index.try_cast("int")).alias("if_index"),
+            pinned(if_index).alias("if_index"),
             (F.col("trap_oid") == LINK_UP).alias("is_up"),
             "ingestion_time",
         )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import json_values as J
 from flowsift.functions import times
+from flowsift.functions.evaluation import pinned
 from flowsift.functions.services import protocol_number
 from flowsift.operators.metrics import open_payloads
 from flowsift.operators.sequences import running_totals
@@ -52,8 +53,8 @@ def route_metrics(posts: DataFrame) -> DataFrame:
     typed = {"netflow_v9": _flow(), "event_logs": _log(), "snmp_traps": _trap()}
     return (
         open_payloads(posts)
-        .withColumn("telemetry_type", J.as_text("metric", "$.tags.telemetry_type"))
-        .withColumn("bad_field", F.coalesce(*faults))
+        .withColumn("telemetry_type", pinned(J.as_text("metric", "$.tags.telemetry_type")))
+        .withColumn("bad_field", pinned(F.coalesce(*faults)))
         .withColumn("destination", verdict)
         .select(
             "payload_id",
@@ -128,11 +129,11 @@ def ingest_counters(routed: DataFrame, *by: Column) -> DataFrame:
 def ingest_stats(routed: DataFrame, interval: timedelta = timedelta(seconds=30)) -> DataFrame:
     """The counters as running totals, at the end of each interval in which metrics arrived."""
     counters = ingest_counters(routed, times.slot("received_at", interval).alias("slot"))
-    return running_totals(counters, [], "slot", ["sent", "errors"]).select(
+    return running_totals(counters, "slot", ["sent", "errors"]).select(
         times.slot_start(F.col("slot"), interval).alias("interval_start"),
-        (F.col("sent_so_far") + F.col("errors_so_far")).alias("received"),
-        F.col("sent_so_far").alias("sent"),
-        F.col("errors_so_far").alias("errors"),
+        (F.col("sent") + F.col("errors")).alias("received"),
+        "sent",
+        "errors",
     )
 
 

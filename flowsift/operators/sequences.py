@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions.numbers import floor_div
+from flowsift.sources.scratch import materialize
 
-_BLOCK_POSITIONS = 65_536
+# Consecutive integers per block.
+_BLOCK_WIDTH = 4096
 
 
 def with_neighbours(
@@ -46,30 +48,16 @@ def with_neighbours(
     )
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], position: str, amounts: Sequence[str]
-) -> DataFrame:
-    """Add `<amount>_so_far` and `<amount>_overall` to rows with one integer `position` per key.
-
-    Positions are unique within a key, so a block of consecutive positions has a bounded size.
-    """
-    block = floor_div(F.col(position), _BLOCK_POSITIONS)
-    blocked = rows.withColumn("block", F.struct(*keys, block.alias("number")))
-    whole_key = Window.partitionBy(*(f"block.{key}" for key in keys))
-    through_block = whole_key.orderBy("block.number")
-    offsets = (
-        blocked.groupBy("block")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            "block",
-            *((F.sum(n).over(through_block) - F.col(n)).alias(f"{n}_so_far") for n in amounts),
-            *(F.sum(name).over(whole_key).alias(f"{name}_overall") for name in amounts),
-        )
+def running_totals(rows: DataFrame, position: str, amounts: Sequence[str]) -> DataFrame:
+    """Replace `amounts` by their totals so far, in the order of the unique integer `position`."""
+    blocked = rows.withColumn("block", floor_div(F.col(position), _BLOCK_WIDTH))
+    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy("block").agg(
+        *(F.sum(F.sum(name)).over(earlier_blocks).alias(f"{name}_before") for name in amounts)
     )
     inside = Window.partitionBy("block").orderBy(position)
-    return blocked.join(offsets, "block").withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(inside) for name in amounts}
-    )
+    totals = {name: F.zeroifnull(f"{name}_before") + F.sum(name).over(inside) for name in amounts}
+    return blocked.join(carried, "block").withColumns(totals).select(*rows.columns)
 
 
 def nearest_rank(count: Column, percent: int) -> Column:
@@ -77,18 +65,40 @@ def nearest_rank(count: Column, percent: int) -> Column:
     return floor_div(count * percent + 99, 100)
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **wanted: int) -> DataFrame:
-    """Nearest-rank percentiles of an integer column per key, given as `output_name=percent`."""
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-
-    def percentile(percent: int) -> Column:
-        reached = F.col("count_so_far") >= nearest_rank(F.col("count_overall"), percent)
-        return F.min(F.when(reached, F.col(value)))
+def exact_percentiles(rows: DataFrame, key: str, value: str, **wanted: int) -> DataFrame:
+    """Nearest-rank percentiles of an integer column per key, given as `output_name=percent`.
 
+    Nothing is sorted. A coarse histogram shows in which block of values each percentile lies, and
+    a second scan counts the single values of those blocks alone.
+    """
+    values = rows.where(F.col(value).isNotNull()).select(
+        key, value, floor_div(F.col(value), _BLOCK_WIDTH).alias("block")
+    )
+    same_key = Window.partitionBy(key)
+    # The place of each percentile, counted from the start of a block.
+    places = (
+        F.struct(F.lit(name), nearest_rank(F.col("overall"), percent) - F.col("before"))
+        for name, percent in wanted.items()
+    )
+    targets = materialize(
+        values.groupBy(key, "block")
+        .count()
+        .withColumn("overall", F.sum("count").over(same_key))
+        .withColumn("before", F.sum("count").over(same_key.orderBy("block")) - F.col("count"))
+        .select("*", F.inline(F.array(*places)).alias("name", "place"))
+        .where(F.col("place").between(1, F.col("count")))
+        .select(F.col(key).alias("target_key"), F.col("block").alias("target"), "name", "place")
+    )
+    in_target = F.col(key).eqNullSafe(F.col("target_key")) & (F.col("block") == F.col("target"))
+    so_far = F.sum("count").over(Window.partitionBy(key, "name").orderBy(value))
     return (
-        running_totals(histogram, keys, value, ["count"])
-        .groupBy(*keys)
-        .agg(*(percentile(percent).alias(name) for name, percent in wanted.items()))
+        values.join(targets, in_target)
+        .groupBy(key, "name", "place", value)
+        .count()
+        .withColumn("reached", so_far >= F.col("place"))
+        .where("reached")
+        .groupBy(key)
+        .agg(*(F.min(F.when(F.col("name") == name, F.col(value))).alias(name) for name in wanted))
     )
 
 

@@ -29,7 +29,7 @@ LOG_EVENT_FIELDS = (
 def ocsf_batch_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append all flows to the OCSF table, store the load's checks, and return the table."""
     warehouse = output_warehouse(spark, output_dir)
-    loads.ocsf_batch_load(warehouse, read_flows(spark, data_dir), run_time=AS_OF)
+    loads.ocsf_batch_load(warehouse, read_flows(spark, data_dir, spread=True), run_time=AS_OF)
     return loads.event_table(warehouse).read()
 
 
@@ -121,7 +121,7 @@ def mapping_consistency(
 ) -> DataFrame:
     """Store the events, and count the stored ones by their constant labels."""
     target = loads.event_table(output_warehouse(spark, output_dir))
-    loads.store_events(read_flows(spark, data_dir), target, run_time=AS_OF)
+    loads.store_events(read_flows(spark, data_dir, spread=True), target, run_time=AS_OF)
     return ocsf.mapping_consistency(target.read())
 
 

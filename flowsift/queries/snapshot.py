@@ -14,14 +14,14 @@ from flowsift.sources.tables import Warehouse, read_table
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 
 
-def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_flows(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The snapshot's flow table."""
-    return read_table(spark, data_dir, "netflow_v9")
+    return read_table(spark, data_dir, "netflow_v9", spread)
 
 
-def read_events(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: str, profile: str, spread: bool = False) -> DataFrame:
     """The snapshot's flows as nested events. Only the fields that a query uses are computed."""
-    return to_ocsf(read_flows(spark, data_dir), profile, AS_OF)
+    return to_ocsf(read_flows(spark, data_dir, spread), profile, AS_OF)
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def read_traps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's collector posts."""
-    return read_table(spark, data_dir, "collector_payloads")
+    return read_table(spark, data_dir, "collector_payloads", spread=True)
 
 
 def output_warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsift.functions.evaluation import let, pinned
+
 # Keywords of the syslog severities and facilities, in the order of their codes.
 SEVERITY_NAMES = "emerg alert crit err warning notice info debug".split()
 FACILITY_NAMES = (
@@ -32,12 +34,10 @@ def parse_syslog(frames: DataFrame) -> DataFrame:
 
     A leading octet count is skipped. A line that does not parse is kept whole as the message.
     """
-    # Exploding a single match pins it in place: a filter on the result cannot run it again.
-    header = F.explode(F.array(F.regexp_extract("line", _HEADER, 0)))
     parsed = F.col("header") != ""
     from_priority = F.substr("header", F.instr("header", "<") + 1)
     split = (
-        frames.withColumn("header", header)
+        frames.withColumn("header", pinned(F.regexp_extract("line", _HEADER, 0)))
         .withColumn("words", F.when(parsed, F.split(from_priority, " ", 7)))
         .withColumn("priority", F.substring_index(F.col("words")[0], ">", 1).cast("int"))
     )
@@ -102,5 +102,4 @@ def _map_keeping_last(keys: Column, values: Column) -> Column:
         distinct = F.array_distinct(F.reverse(backwards["keys"]))
         return F.map_from_arrays(distinct, F.transform(distinct, last_value))
 
-    backwards = F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values"))
-    return F.transform(F.array(backwards), build)[0]
+    return let(F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values")), build)

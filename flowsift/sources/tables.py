@@ -14,11 +14,21 @@ from flowsift import schemas
 from flowsift.sources import files
 
 _STREAM_LOG = "_spark_metadata"
+_LEAST_BYTES_PER_TASK = 128 * 2**10
+_SMALL_FILE_BYTES = 32 * 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's declared columns."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's declared columns.
+
+    A small file is one row group, which one task reads while all other cores idle. Set `spread`
+    before costly work on each row, to deal such a file out. Larger inputs are left as they are.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    size = files.size_of(spark, path) if spread else 0
+    tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < _SMALL_FILE_BYTES else rows
 
 
 def conform(rows: DataFrame, columns: StructType) -> DataFrame:

@@ -44,17 +44,16 @@ def test_neighbours_are_found_across_blocks(spark, positions, many_blocks):
 
 
 def test_running_totals_carry_across_blocks(spark, positions):
-    totals = sequences.running_totals(frame(spark, positions), ["key"], "at", ["at"])
-    assert tuples(totals, "key", "at", "at_so_far", "at_overall") == [
-        (key, value, so_far, sum(values))
-        for key, values in positions.items()
-        for value, so_far in zip(values, accumulate(values))
-    ]
+    values = positions["hot"]
+    rows = frame(spark, {"hot": values}).selectExpr("at", "at AS amount")
+    assert tuples(sequences.running_totals(rows, "at", ["amount"])) == list(
+        zip(values, accumulate(values))
+    )
 
 
 def test_percentiles_are_exact(spark, positions):
     repeated = {key: sorted(values + values[:7] * 3) for key, values in positions.items()}
-    found = sequences.exact_percentiles(frame(spark, repeated), ["key"], "at", mid=50, high=99)
+    found = sequences.exact_percentiles(frame(spark, repeated), "key", "at", mid=50, high=99)
     assert tuples(found) == [
         (key, *(values[math.ceil(len(values) * percent / 100) - 1] for percent in (50, 99)))
         for key, values in repeated.items()
