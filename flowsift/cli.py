@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -21,6 +22,7 @@ from flowsift.sources import landing
 from flowsift.sources.tables import Warehouse
 from flowsift.streaming import alerts, monitoring
 from flowsift.streaming import ingest as streams
+from flowsift.streaming.service import Service
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 Arguments = argparse.Namespace
@@ -68,27 +70,7 @@ MAPPING = (
     _option("--vendor", "vendor name in the events", default=DEFAULT_PRODUCT.vendor),
 )
 
-STREAMS = {
-    "ingest": lambda store, args: streams.stream_ingest(store, _post_stream(store, args)),
-    "posts-to-ocsf": lambda store, args: streams.posts_to_ocsf(
-        store, _post_stream(store, args), **_mapping(args)
-    ),
-    "ocsf": lambda store, args: streams.flows_to_ocsf(store, _stream(store, args), **_mapping(args)),
-    "dedupe": lambda store, args: monitoring.stream_dedupe(store, _stream(store, args)),
-    "traffic": lambda store, args: monitoring.stream_traffic_rollup(store, _stream(store, args)),
-    "link-state": lambda store, args: monitoring.stream_link_state(
-        store, _stream(store, args, "snmp_traps")
-    ),
-    "port-scans": lambda store, args: alerts.stream_port_scans(
-        store, _stream(store, args), _thresholds(args)
-    ),
-    "exfiltration": lambda store, args: alerts.stream_exfiltration_alerts(
-        store, _stream(store, args), _thresholds(args)
-    ),
-    "dns": lambda store, args: alerts.stream_dns_anomalies(
-        store, _stream(store, args), _thresholds(args)
-    ),
-}
+STREAMS = "ingest posts-to-ocsf ocsf dedupe traffic link-state port-scans exfiltration dns".split()
 
 
 @_command(*WAREHOUSE)
@@ -161,8 +143,8 @@ def ocsf_load(args: Arguments) -> None:
 def ocsf_backfill(args: Arguments) -> None:
     """Map a range of days again, and reconcile the events with the flows."""
     store = _warehouse(args)
-    target, days = ocsf.event_table(store, args.target, by_day=True), (args.first_day, args.last_day)
-    _show(days=ocsf.backfill_events(_flows(store, args), target, *days, **_mapping(args)))
+    flows, target = _flows(store, args), ocsf.event_table(store, args.target, by_day=True)
+    _show(days=ocsf.backfill_events(flows, target, args.first_day, args.last_day, **_mapping(args)))
 
 
 @_command()
@@ -204,9 +186,9 @@ def preset_upsert(args: Arguments) -> None:
 def daily_runbook(args: Arguments) -> None:
     """Run and store the twenty operations and security reports."""
     store = _warehouse(args)
-    events = ocsf.event_table(store, args.events).read()
+    flows, events = _flows(store, args), ocsf.event_table(store, args.events).read()
     folder, day = args.output or store.folder("reports"), args.run_date or datetime.now(UTC).date()
-    _show(reports=runbook.daily_runbook(_flows(store, args), events, folder, day, _thresholds(args)))
+    _show(reports=runbook.daily_runbook(flows, events, folder, day, _thresholds(args)))
 
 
 @_command(*WAREHOUSE, SOURCE, OUTPUT, THRESHOLDS)
@@ -230,7 +212,7 @@ def feed(args: Arguments) -> None:
 )
 def stream(args: Arguments) -> None:
     """Run a streaming job from where it last stopped."""
-    STREAMS[args.job](_warehouse(args), args).run(args.always_on, args.interval)
+    _streaming_job(_warehouse(args), args).run(args.always_on, args.interval)
 
 
 @_command()
@@ -242,12 +224,21 @@ def queries(_: Arguments) -> None:
 
 @_command(
     _option("name", "see the queries command", choices=all_queries(), metavar="name"),
-    _option("data", "folder with one <table>.parquet per table"),
+    _option("data", "a folder with one <table>.parquet per table, or a Parquet warehouse"),
     _option("--save", "new folder for the whole result as Parquet"),
+    _option("--output-dir", "where a query that stores tables or models puts them"),
+    _option("--as-of", "what a query on recent rows takes for now", type=datetime.fromisoformat),
+    THRESHOLDS,
 )
 def query(args: Arguments) -> None:
-    """Run a ready-made query over a snapshot folder."""
-    result = all_queries()[args.name](build_session(), args.data)
+    """Run a ready-made query over a folder of tables."""
+    function = all_queries()[args.name]
+    given = {name: getattr(args, name) for name in ("output_dir", "as_of") if getattr(args, name)}
+    if args.threshold:
+        given["thresholds"] = _thresholds(args)
+    if unused := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} does not take {', '.join(sorted(unused))}")
+    result = function(build_session(), args.data, **given)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -262,13 +253,36 @@ def _flows(store: Warehouse, args: Arguments) -> DataFrame:
     return store.table(args.source, FLOWS).read()
 
 
-def _stream(store: Warehouse, args: Arguments, table: str = "netflow_v9") -> DataFrame:
-    return store.table(table).stream(maxBytesPerTrigger=args.batch_bytes)
-
-
-def _post_stream(store: Warehouse, args: Arguments) -> DataFrame:
-    folder, limit = args.landing or store.folder("landing"), args.batch_bytes
-    return landing.stream_payloads(store.spark, folder, args.layout, maxBytesPerTrigger=limit)
+def _streaming_job(store: Warehouse, args: Arguments) -> Service:
+    pace = {"maxBytesPerTrigger": args.batch_bytes}
+
+    def posts() -> DataFrame:
+        folder = args.landing or store.folder("landing")
+        return landing.stream_payloads(store.spark, folder, args.layout, **pace)
+
+    def flows() -> DataFrame:
+        return store.table("netflow_v9").stream(**pace)
+
+    match args.job:
+        case "ingest":
+            return streams.stream_ingest(store, posts())
+        case "posts-to-ocsf":
+            return streams.posts_to_ocsf(store, posts(), **_mapping(args))
+        case "ocsf":
+            return streams.flows_to_ocsf(store, flows(), **_mapping(args))
+        case "dedupe":
+            return monitoring.stream_dedupe(store, flows())
+        case "traffic":
+            return monitoring.stream_traffic_rollup(store, flows())
+        case "link-state":
+            return monitoring.stream_link_state(store, store.table("snmp_traps").stream(**pace))
+        case "port-scans":
+            return alerts.stream_port_scans(store, flows(), _thresholds(args))
+        case "exfiltration":
+            return alerts.stream_exfiltration_alerts(store, flows(), _thresholds(args))
+        case "dns":
+            return alerts.stream_dns_anomalies(store, flows(), _thresholds(args))
+    raise ValueError(f"unknown streaming job {args.job!r}")
 
 
 def _thresholds(args: Arguments) -> Thresholds:
@@ -281,7 +295,9 @@ def _mapping(args: Arguments) -> dict:
 
 
 def _preset(args: Arguments) -> presets.Preset:
-    return presets.Preset.from_json(args.preset.read_text()) if args.preset else presets.flow_preset()
+    if args.preset:
+        return presets.Preset.from_json(args.preset.read_text())
+    return presets.flow_preset()
 
 
 def _show(**reports: DataFrame) -> None:

@@ -12,6 +12,8 @@ WEB_PORTS = (80, HTTPS_PORT)
 DNS_PORTS = (53, 853, 5353)
 # SSH, SMB, remote desktop and WinRM.
 ADMIN_PORTS = (22, 445, 3389, 5985)
+# Clients pick their own ports above this, so a flow to such a port is a reply.
+LAST_SERVICE_PORT = 32767
 
 # Labels that reports give to destination ports.
 SERVICE_NAMES = {
@@ -41,6 +43,11 @@ def goes_to(ports: tuple[int, ...]) -> Column:
     return F.col("dst_port").isin(*ports)
 
 
+def is_service_port(port: str) -> Column:
+    """Whether a port is one that servers listen on."""
+    return F.col(port).between(1, LAST_SERVICE_PORT)
+
+
 def service_name(port: Column) -> Column:
     """The label of a well-known port, else 'Port 8443' and the like; null for null."""
     return F.coalesce(_look_up(port, SERVICE_NAMES), F.concat(F.lit("Port "), port.cast("string")))

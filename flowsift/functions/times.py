@@ -25,6 +25,11 @@ def millis(span: timedelta) -> int:
     return span // timedelta(milliseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """A span in the words that Spark's windows and watermarks take."""
+    return f"{millis(span)} milliseconds"
+
+
 def instant(moment: datetime | None) -> Column:
     """A timestamp literal, or the clock for None. A time without a zone is taken as UTC."""
     if moment is None:

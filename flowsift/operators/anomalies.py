@@ -29,7 +29,10 @@ def _with_spread(hours: DataFrame, name: str, value: Column) -> DataFrame:
     excess = F.col(name)
     variance = F.try_divide(F.sum(F.pow(excess, 2)).over(everything), n - 1)
     spread = F.struct(
-        excess.alias("excess"), F.sqrt(variance).alias("deviation"), n.alias("n"), total.alias("sum")
+        excess.alias("excess"),
+        F.sqrt(variance).alias("deviation"),
+        n.alias("n"),
+        total.alias("sum"),
     )
     return hours.withColumn(name, value * n - total).withColumn(name, spread)
 
@@ -39,7 +42,7 @@ def _exceeds(spread: Column, deviations: float) -> Column:
 
 
 def hourly_anomalies(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Every hour, graded by how far its flows and its volume lie above the mean. Dips are normal."""
+    """Every hour, graded by how far its flows and volume lie above the mean. Dips are normal."""
 
     def status(spread: Column) -> Column:
         return (

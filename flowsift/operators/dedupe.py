@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import times
+from flowsift.functions.addresses import is_present
 from flowsift.functions.numbers import floor_div
 from flowsift.operators.sequences import number_runs
 from flowsift.schemas import FLOW_KEY
 
-CONNECTION = ("agent_host", "src_ip", "dst_ip", "src_port", "dst_port", "protocol")
+FIVE_TUPLE = ("src_ip", "dst_ip", "src_port", "dst_port", "protocol")
+CONNECTION = ("agent_host", *FIVE_TUPLE)
 
 
 def dedupe_flows(rows: DataFrame, key: Sequence[str] = FLOW_KEY) -> DataFrame:
@@ -79,3 +81,34 @@ def flow_sessions(flows: DataFrame, idle_timeout: timedelta = timedelta(seconds=
         .drop("run")
         .withColumnsRenamed({"start": "start_ms", "end": "end_ms"})
     )
+
+
+def double_counted_traffic(flows: DataFrame) -> DataFrame:
+    """How much of each router's traffic another router on the path reported as well.
+
+    A flow is the same if its ends, protocol, start and end are. It is credited to the router with
+    the least address, and is `redundant` at the others: network-wide totals overstate by that much.
+    """
+    flow = (*FIVE_TUPLE, "flow_start_ms", "flow_end_ms")
+    reports = (
+        flows.where(is_present("agent_host"))
+        .dropna(subset=["flow_start_ms", "flow_end_ms"])
+        .groupBy(*flow, "agent_host")
+        .agg(F.max("in_bytes").alias("size"))
+    )
+    same_flow = Window.partitionBy(*flow)
+    return (
+        reports.withColumns(
+            {
+                "shared": F.count("*").over(same_flow) > 1,
+                "redundant": F.col("agent_host") > F.min("agent_host").over(same_flow),
+            }
+        )
+        .groupBy("agent_host")
+        .agg(
+            F.count("*").alias("distinct_flows"),
+            F.count_if("shared").alias("shared_flows"),
+            F.count_if("redundant").alias("redundant_flows"),
+            F.zeroifnull(F.sum(F.when(F.col("redundant"), F.col("size")))).alias("redundant_bytes"),
+        )
+    )

@@ -1,27 +1,18 @@
-"""The state of the devices that send telemetry: their exports, silences, links and logs."""
+"""The state of the devices that send telemetry: their exports, silences, clocks and logs."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions import json_values as J
 from flowsift.functions import times
 from flowsift.functions.addresses import is_present
-from flowsift.functions.evaluation import pinned
-from flowsift.functions.numbers import floor_div
 from flowsift.operators.sequences import exact_percentiles, with_neighbours
 from flowsift.sources.netflow_v5 import valid_packets
 
-# Object identifiers of the standard linkDown and linkUp notifications.
-LINK_DOWN = ".1.3.6.1.6.3.1.1.5.3"
-LINK_UP = ".1.3.6.1.6.3.1.1.5.4"
-
-INTERFACE = ("agent_address", "if_index")
-
 
 def export_loss(packets: DataFrame, restart_gap: int = 1_000_000) -> DataFrame:
     """Flow records that each export engine lost on the way, from holes in its sequence numbers.
@@ -109,125 +100,44 @@ def device_silences(
     )
 
 
-def link_traps(traps: DataFrame) -> DataFrame:
-    """The linkDown and linkUp traps that name a device, an interface and a time."""
-    J.let_last_key_win(traps.sparkSession)
-    index = J.as_text("bindings", "$.ifIndex")
-    is_whole = J.stored_type("bindings", "$.ifIndex").isin("BIGINT", "STRING")
-    if_index = F.when(is_whole & index.rlike(r"\A-?[0-9]+\z"), index.try_cast("int"))
-    return (
-        traps.where(
-            F.col("trap_oid").isin(LINK_DOWN, LINK_UP)
-            & is_present("agent_address")
-            & F.col("ingestion_time").isNotNull()
-        )
-        .withColumn("bindings", pinned(J.parse_strict("varbinds")))
-        .select(
-            "agent_address",
-            pinned(if_index).alias("if_index"),
-            (F.col("trap_oid") == LINK_UP).alias("is_up"),
-            "ingestion_time",
-        )
-        .where(F.col("if_index").isNotNull())
-    )
+def device_clock_skew(logs: DataFrame, tolerance: timedelta = times.MINUTE) -> DataFrame:
+    """How far each device's clock runs ahead of the collector's, in seconds; negative is behind.
 
-
-def link_outages(traps: DataFrame, flap_within: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """One row per outage of an interface, from a linkDown to the next linkUp, if there is one.
-
-    An outage is `flapping` if it begins at most `flap_within` after the previous one ended.
+    The median is not moved by messages that came late. The outer percentiles show a clock that
+    was wrong for only part of the time.
     """
-    order = ("ingestion_time", "is_up")
-    # A link is taken to be up until a trap says otherwise.
-    changes_state = F.col("is_up") != F.coalesce("previous.is_up", F.lit(True))
-    changes = (
-        with_neighbours(link_traps(traps).distinct(), INTERFACE, order, ["is_up"])
-        .where(changes_state)
-        .select(*INTERFACE, *order)
+    offsets = logs.where(is_present("source")).select(
+        F.col("source").alias("device"),
+        times.seconds_between("ingestion_time", "event_timestamp").alias("offset"),
     )
-    up_for = times.micros_between("previous.ingestion_time", "ingestion_time")
-    return (
-        with_neighbours(changes, INTERFACE, order, ["ingestion_time"])
-        .where(~F.col("is_up"))
-        .select(
-            *INTERFACE,
-            F.col("ingestion_time").alias("down_at"),
-            F.col("next.ingestion_time").alias("up_at"),
-            times.seconds_between("ingestion_time", "next.ingestion_time").alias("outage_seconds"),
-            F.coalesce(up_for <= times.micros(flap_within), F.lit(False)).alias("flapping"),
-        )
+    wanted = {"p05_offset_seconds": 5, "median_offset_seconds": 50, "p95_offset_seconds": 95}
+    return exact_percentiles(offsets, "device", "offset", **wanted).withColumn(
+        "is_skewed", F.abs("median_offset_seconds") > tolerance.total_seconds()
     )
 
 
-def trap_log_correlation(
-    traps: DataFrame, logs: DataFrame, within: timedelta = times.MINUTE
+def log_bursts(
+    logs: DataFrame,
+    interval: timedelta = timedelta(minutes=5),
+    min_messages: int = 20,
+    factor: int = 5,
 ) -> DataFrame:
-    """For each trap, what its device logged at most `within` before or after it.
+    """Intervals in which a device logged over `factor` times its usual, and what it mostly logged.
 
-    Joining traps to their logs would be quadratic in a storm, when a device sends both in bursts.
-    Time is instead cut into slots of length `within`. The stretch before a trap is then the tail
-    of one slot plus the head of the next, and so is the stretch after it. Each trap puts four
-    probes among the logs, and running totals over each slot answer them.
+    The usual is the mean of the device's other intervals with messages, 0 if it has none.
     """
-    reach = times.micros(within)
-    trap = ("agent_address", "trap_oid", "trap_time")
-    moment = F.unix_micros("trap_time")
-
-    def probe(slots_ahead: int, at: Column, reads: str) -> Column:
-        slot = floor_div(moment, reach) + slots_ahead
-        return F.struct(slot.alias("slot"), at.alias("at"), F.lit(reads).alias("reads"))
-
-    four_probes = F.array(
-        probe(-1, moment - reach, "tail"),
-        probe(0, moment, "head"),
-        probe(0, moment + 1, "tail"),
-        probe(1, moment + reach, "head"),
-    )
-    probes = (
-        traps.where(is_present("agent_address") & F.col("ingestion_time").isNotNull())
-        .select("agent_address", "trap_oid", F.col("ingestion_time").alias("trap_time"))
-        .distinct()
-        .select(*trap, F.inline(four_probes))
-    )
-    logged = (
+    start = times.truncate("ingestion_time", interval).alias("interval_start")
+    commonest = F.min(F.struct(-F.col("count"), "msg_id"))["msg_id"]
+    intervals = (
         logs.where(is_present("source") & F.col("ingestion_time").isNotNull())
-        .groupBy(F.col("source").alias("agent_address"), F.unix_micros("ingestion_time").alias("at"))
-        .agg(
-            F.count("*").alias("logs"),
-            F.min("severity").alias("severity"),
-            F.min("message").alias("message"),
-        )
-        .withColumn("slot", floor_div(F.col("at"), reach))
+        .groupBy(F.col("source").alias("device"), start, "msg_id")
+        .count()
+        .groupBy("device", "interval_start")
+        .agg(F.sum("count").alias("messages"), commonest.alias("commonest_msg_id"))
     )
-    answers = _answer_probes(probes.unionByName(logged, allowMissingColumns=True))
-
-    def candidate(log: Column) -> Column:
-        distance = F.abs(log["at"] - moment).alias("distance")
-        return F.when(log.isNotNull(), F.struct(distance, log.alias("log")))
-
-    nearest = F.min(F.least(candidate(F.col("earliest")), candidate(F.col("latest"))))
-    return answers.groupBy(*trap).agg(
-        F.coalesce(F.sum("logs"), F.lit(0)).alias("log_count"),
-        F.min("severity").alias("worst_severity"),
-        nearest["log"]["message"].alias("nearest_message"),
+    # A device has one row per interval of the calendar, however much it logs.
+    device, messages = Window.partitionBy("device"), F.col("messages")
+    usual = F.try_divide(F.sum(messages).over(device) - messages, F.count("*").over(device) - 1)
+    return intervals.withColumn("usual_messages", F.zeroifnull(usual)).where(
+        (messages >= min_messages) & (messages > factor * F.col("usual_messages"))
     )
-
-
-def _answer_probes(timeline: DataFrame) -> DataFrame:
-    """Give each probe the totals of its slot's logs up to it (`head`) or from it on (`tail`)."""
-    in_slot = Window.partitionBy("agent_address", "slot")
-    head, tail = in_slot.orderBy("at"), in_slot.orderBy(F.desc("at"))
-    with_text = F.when(F.col("message").isNotNull(), F.struct("at", "message"))
-    totals = {
-        "logs": F.sum("logs"),
-        "severity": F.min("severity"),
-        "earliest": F.min(with_text),
-        "latest": F.max(with_text),
-    }
-    reads_head = F.col("reads") == "head"
-    return timeline.withColumns(
-        {
-            name: F.when(reads_head, total.over(head)).otherwise(total.over(tail))
-            for name, total in totals.items()
-        }
-    ).where(F.col("reads").isNotNull())

@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.addresses import is_private, is_public
+from flowsift.functions.services import is_service_port
 from flowsift.operators.hunting import admin_flows, internal_flows
 from flowsift.sources.scratch import iterate, materialize
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-# Clients pick their own ports above this, so a flow to such a port is a reply.
-LAST_SERVICE_PORT = 32767
-
 _BEFORE_ALL_TIME = -(2**63)
 _RANK_STEPS_PER_PASS = 8
 
@@ -34,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Spark splits a hub's rows over tasks only if both sides are shuffled for the join itself.
         return arcs.join(least.hint("rebalance"), "node")
 
-    def contract(links: DataFrame) -> DataFrame:
+    def shorten(links: DataFrame) -> DataFrame:
         node, other, least = F.col("node"), F.col("other"), F.col("least")
         larger_moved = (
             least_neighbour(_both_ways(links))
@@ -50,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         inner = (F.count("*") > 1) & F.bool_or(F.col("other") < F.col("node"))
         return _both_ways(links).groupBy("node").agg(inner.alias("inner")).where("inner").isEmpty()
 
-    return iterate(links, contract, only_stars)
+    return iterate(links, shorten, only_stars)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -132,7 +130,7 @@ def host_dependency_rank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    calls = internal_flows(flows.where(F.col("dst_port").between(1, LAST_SERVICE_PORT)))
+    calls = internal_flows(flows.where(is_service_port("dst_port")))
     links = materialize(calls.select("src_ip", "dst_ip").distinct())
     hosts = materialize(
         links.selectExpr("stack(2, dst_ip, true, src_ip, false) AS (ip, called)")

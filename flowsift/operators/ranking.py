@@ -20,7 +20,9 @@ def top(rows: DataFrame, k: int, by: str, ties: Sequence[str] | None = None) ->
     return ranked(rows, by, ties).limit(k)
 
 
-def with_distinct_counts(leaders: DataFrame, rows: DataFrame, key: str, **counted: str) -> DataFrame:
+def with_distinct_counts(
+    leaders: DataFrame, rows: DataFrame, key: str, **counted: str
+) -> DataFrame:
     """Add exact distinct counts, given as `output_name="column"`, to the groups of a top-k report.
 
     Counting distinct values shuffles every pair of key and value. Ranking on a cheap measure first

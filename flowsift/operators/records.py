@@ -16,7 +16,9 @@ def to_json_records(rows: DataFrame) -> DataFrame:
 def from_json_records(records: DataFrame, columns: StructType) -> DataFrame:
     """Restore the rows that `to_json_records` serialized."""
     times = _time_columns(columns)
-    on_wire = StructType([StructField(f.name, LongType()) if f.name in times else f for f in columns])
+    on_wire = StructType(
+        [StructField(field.name, LongType()) if field.name in times else field for field in columns]
+    )
     rows = records.select(F.from_json("record", on_wire).alias("row")).select("row.*")
     return rows.withColumns({name: F.timestamp_micros(name) for name in times})
 

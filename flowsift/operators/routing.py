@@ -6,6 +6,7 @@ result, which a job can cache or store so that every body is parsed only once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from flowsift.functions.evaluation import pinned
 from flowsift.functions.services import protocol_number
 from flowsift.operators.metrics import open_payloads
 from flowsift.operators.sequences import running_totals
+from flowsift.schemas import RAW_TABLES
 
 # The table for each value of the tag `telemetry_type`, and where all else ends up.
 TABLE_OF_TYPE = {"netflow": "netflow_v9", "syslog": "event_logs", "snmp_trap": "snmp_traps"}
@@ -35,11 +37,12 @@ TYPED_FIELDS = {
 }
 
 
-def route_metrics(posts: DataFrame) -> DataFrame:
+def route_metrics(posts: DataFrame, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
     """One row per metric or unreadable post, with exactly one `destination`.
 
-    A row bound for a table holds its typed columns in the struct named after that table. A refused
-    one holds its `original_text`. A bad value refuses its own metric, never the rest of the post.
+    A row bound for one of `tables` holds its typed columns in the struct named after that table.
+    A refused one holds its `original_text`. A bad value refuses its own metric, never the rest of
+    the post.
     """
     kind, destination = F.col("telemetry_type"), F.col("destination")
     faults = (F.when(kind == name, _first_fault(fields)) for name, fields in TYPED_FIELDS.items())
@@ -50,7 +53,7 @@ def route_metrics(posts: DataFrame) -> DataFrame:
         F.lit(UNROUTED),
     )
     refused_text = F.coalesce("invalid_body", F.when(destination == BAD_VALUE, F.to_json("metric")))
-    typed = {"netflow_v9": _flow(), "event_logs": _log(), "snmp_traps": _trap()}
+    typed = {"netflow_v9": _flow, "event_logs": _log, "snmp_traps": _trap}
     return (
         open_payloads(posts)
         .withColumn("telemetry_type", pinned(J.as_text("metric", "$.tags.telemetry_type")))
@@ -64,30 +67,29 @@ def route_metrics(posts: DataFrame) -> DataFrame:
             "destination",
             "bad_field",
             refused_text.alias("original_text"),
-            *(F.when(destination == table, row).alias(table) for table, row in typed.items()),
+            *(F.when(destination == table, typed[table]()).alias(table) for table in tables),
         )
     )
 
 
-def rows_for(routed: DataFrame, table: str, with_origin: bool = False) -> DataFrame:
-    """The typed rows bound for one raw table, optionally led by `payload_id` and `metric_no`."""
-    origin = ("payload_id", "metric_no") if with_origin else ()
-    return routed.where(F.col("destination") == table).select(*origin, f"{table}.*")
+def rows_for(routed: DataFrame, table: str, *leading: str) -> DataFrame:
+    """The typed rows bound for one raw table, after any `leading` columns of `routed`."""
+    return routed.where(F.col("destination") == table).select(*leading, f"{table}.*")
 
 
 def normalize_netflow(posts: DataFrame) -> DataFrame:
     """The flow metrics of the posts as flow rows."""
-    return rows_for(route_metrics(posts), "netflow_v9", with_origin=True)
+    return _normalize(posts, "netflow_v9")
 
 
 def normalize_syslog(posts: DataFrame) -> DataFrame:
     """The syslog metrics of the posts as event log rows."""
-    return rows_for(route_metrics(posts), "event_logs", with_origin=True)
+    return _normalize(posts, "event_logs")
 
 
 def normalize_snmp_traps(posts: DataFrame) -> DataFrame:
     """The trap metrics of the posts as trap rows, with the number of their bindings."""
-    traps = rows_for(route_metrics(posts), "snmp_traps", with_origin=True)
+    traps = _normalize(posts, "snmp_traps")
     after = traps.columns.index("varbinds") + 1
     count = F.size(F.json_object_keys("varbinds")).alias("varbind_count")
     return traps.select(*traps.columns[:after], count, *traps.columns[after:])
@@ -137,6 +139,10 @@ def ingest_stats(routed: DataFrame, interval: timedelta = timedelta(seconds=30))
     )
 
 
+def _normalize(posts: DataFrame, table: str) -> DataFrame:
+    return rows_for(route_metrics(posts, [table]), table, "payload_id", "metric_no")
+
+
 def _typed_field(name: str, sql_type: str) -> Column:
     if sql_type == "string":
         return J.only_text("metric", f"$.fields.{name}")

@@ -50,7 +50,7 @@ def with_neighbours(
 
 def running_totals(rows: DataFrame, position: str, amounts: Sequence[str]) -> DataFrame:
     """Replace `amounts` by their totals so far, in the order of the unique integer `position`."""
-    blocked = rows.withColumn("block", floor_div(F.col(position), _BLOCK_WIDTH))
+    blocked = materialize(rows).withColumn("block", floor_div(F.col(position), _BLOCK_WIDTH))
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocked.groupBy("block").agg(
         *(F.sum(F.sum(name)).over(earlier_blocks).alias(f"{name}_before") for name in amounts)

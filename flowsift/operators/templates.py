@@ -84,7 +84,6 @@ def syslog_templates(
     `is_rare`: the template has less than `rare_share` of all messages. `is_new`: no device sent
     it before the last `new_within` of the logs; `is_new_for_device`: this device did not.
     """
-    seen = (F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     by_shape = materialize(
         logs.where(F.col("message").isNotNull())
         .groupBy(message_shape(F.col("message")).alias("shape"), F.col("source").alias("device"))
@@ -102,18 +101,20 @@ def syslog_templates(
         .agg(
             F.sum("messages").alias("messages"),
             F.min("worst_severity").alias("worst_severity"),
-            *seen,
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
-    all_messages, newest = by_device.agg(F.sum("messages"), F.max(F.unix_micros("last_seen"))).first()
+    total, newest = by_device.agg(F.sum("messages"), F.max(F.unix_micros("last_seen"))).first()
 
     def is_new(first_seen: Column) -> Column:
-        return F.coalesce(F.unix_micros(first_seen) + times.micros(new_within) > newest, F.lit(False))
+        age = F.lit(newest) - F.unix_micros(first_seen)
+        return F.coalesce(age < times.micros(new_within), F.lit(False))
 
     overall = by_device.groupBy("template").agg(
         F.sum("messages").alias("template_messages"),
         F.count("*").alias("template_devices"),
-        (F.sum("messages") < rare_share * (all_messages or 0)).alias("is_rare"),
+        (F.sum("messages") < rare_share * (total or 0)).alias("is_rare"),
         is_new(F.min("first_seen")).alias("is_new"),
     )
     return by_device.join(overall, "template").withColumn(

@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 from flowsift.functions import times
 from flowsift.functions.addresses import PRIVATE_PREFIXES, ip_type, is_ipv4, is_present, is_private
 from flowsift.functions.numbers import floor_div, gigabytes, megabytes, rounded_ratio
-from flowsift.functions.services import service_name
+from flowsift.functions.services import LAST_SERVICE_PORT, is_service_port, service_name
+from flowsift.operators.ocsf import with_direction
 from flowsift.operators.ranking import ranked, top, with_distinct_counts
 from flowsift.operators.sequences import nearest_rank
 from flowsift.schemas import CONVERSATION
 
 
+def enrich_flows(flows: DataFrame, profile: str = "rfc1918") -> DataFrame:
+    """Add the side of the network that each end is on, the direction, and the service's name."""
+    return with_direction(flows, profile).withColumns(
+        {
+            "src_type": ip_type("src_ip", profile),
+            "dst_type": ip_type("dst_ip", profile),
+            "service_name": service_name(F.col("dst_port")),
+        }
+    )
+
+
 def by_hour(flows: DataFrame, *measures: Column) -> DataFrame:
     """Flows, gigabytes and further `measures` per `hour`. Flows without a time have a null hour."""
     return (
@@ -91,6 +103,36 @@ def top_talkers(flows: DataFrame, k: int = 10) -> DataFrame:
     return top(totals, k, "total_bytes")
 
 
+def service_reply_rates(flows: DataFrame) -> DataFrame:
+    """For each internal service that ever answers: the share of its connections that it answered.
+
+    A reply is a flow of its own, in the other direction. Reversing replies puts both halves of
+    a connection into one group, so no join is needed.
+    """
+
+    def half(server: str, client: str, is_reply: bool) -> Column:
+        to_service = is_private(f"{server}_ip") & is_service_port(f"{server}_port")
+        from_client = is_present(f"{client}_ip") & (F.col(f"{client}_port") > LAST_SERVICE_PORT)
+        ends = (F.col(f"{side}_{part}") for side in (server, client) for part in ("ip", "port"))
+        named = (end.alias(name) for end, name in zip(ends, connection))
+        return F.when(to_service & from_client, F.struct(*named, F.lit(is_reply).alias("is_reply")))
+
+    connection = ("server_ip", "server_port", "client_ip", "client_port")
+    either = F.coalesce(half("dst", "src", False), half("src", "dst", True))
+    return (
+        flows.select(either.alias("half"))
+        .where(F.col("half").isNotNull())
+        .select("half.*")
+        .groupBy(*connection)
+        .agg(F.bool_or("is_reply").alias("replied"), F.bool_or(~F.col("is_reply")).alias("asked"))
+        .where("asked")
+        .groupBy("server_ip", "server_port")
+        .agg(F.count("*").alias("connections"), F.count_if("replied").alias("answered"))
+        .where(F.col("answered") > 0)
+        .withColumn("reply_rate", F.col("answered") / F.col("connections"))
+    )
+
+
 def interface_capacity(
     flows: DataFrame,
     interval: timedelta = timedelta(minutes=5),

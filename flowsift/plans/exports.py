@@ -31,9 +31,12 @@ def archive_metrics(
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics that `archive_metrics` stored."""
-    types = {"payload_id": "bigint", "metric_no": "int", "metric": "variant"}
     lines = spark.read.text(folder).select(F.parse_json("value").alias("line"))
-    return lines.select(*(F.variant_get("line", f"$.{n}", kind).alias(n) for n, kind in types.items()))
+    return lines.select(
+        F.variant_get("line", "$.payload_id", "bigint").alias("payload_id"),
+        F.variant_get("line", "$.metric_no", "int").alias("metric_no"),
+        F.variant_get("line", "$.metric", "variant").alias("metric"),
+    )
 
 
 def export_records(rows: DataFrame, folder: str) -> DataFrame:

@@ -105,7 +105,7 @@ def ingest_ledger(warehouse: Warehouse) -> DataFrame:
 def quarantine_rejects(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
     """Store what ingestion would refuse, without ingesting the rest; return the quarantine."""
     quarantine = warehouse.table("ingest_quarantine")
-    quarantine.append(routing.ingest_rejects(routing.route_metrics(posts)))
+    quarantine.append(routing.ingest_rejects(routing.route_metrics(posts, tables=())))
     return quarantine.read()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -71,13 +71,14 @@ def backfill_events(
     """Map the flows of a range of days again, replace just those days, and reconcile every day.
 
     Pass the `run_time` of the original load, since flows without a time belong to its day.
-    Repeating a backfill changes nothing, so an interrupted one is simply run again.
+    Repeating a backfill changes nothing, so an interrupted one is simply run again. A day that no
+    longer has any flows keeps its events, and shows in the reconciliation.
     """
     run_time = run_time or datetime.now(UTC)
     start = datetime.combine(first_day, time(), UTC)
     end = datetime.combine(last_day, time(), UTC) + times.DAY
 
-    def in_range(moment):
+    def in_range(moment: Column) -> Column:
         return (moment >= start) & (moment < end)
 
     # Testing the bare column lets the scan skip the row groups of other days.
@@ -136,9 +137,9 @@ def upsert_silver(warehouse: Warehouse, delivery: DataFrame, preset: Preset) ->
     return silver.read().drop("day")
 
 
-def _silver_stage(warehouse: Warehouse, source: DataFrame, preset: Preset) -> tuple[Table, DataFrame]:
+def _silver_stage(warehouse: Warehouse, rows: DataFrame, preset: Preset) -> tuple[Table, DataFrame]:
     """The silver table, which is partitioned by the day of the key's time, and rows for it."""
-    mapped = preset.to_silver(source).withColumn("day", times.utc_day(preset.silver_key[0]))
+    mapped = preset.to_silver(rows).withColumn("day", times.utc_day(preset.silver_key[0]))
     return warehouse.table(preset.silver_table, mapped.schema, partition_by=["day"]), mapped
 
 

@@ -70,3 +70,26 @@ FLOW_SESSIONS_SQL = """
         sum(in_packets)::BIGINT AS total_packets
     FROM numbered GROUP BY ends, session
 """
+
+
+def double_counted_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each router's flows and bytes another router reported too."""
+    return dedupe.double_counted_traffic(read_flows(spark, data_dir))
+
+
+DOUBLE_COUNTED_TRAFFIC_SQL = """
+    WITH reports AS (
+        SELECT to_json((src_ip, dst_ip, src_port, dst_port, protocol, flow_start_ms, flow_end_ms))
+            AS flow, agent_host, max(in_bytes) AS size
+        FROM netflow_v9
+        WHERE agent_host <> '' AND flow_start_ms IS NOT NULL AND flow_end_ms IS NOT NULL
+        GROUP BY ALL
+    )
+    SELECT agent_host, count(*) AS distinct_flows, count(*) FILTER (routers > 1) AS shared_flows,
+        count(*) FILTER (agent_host <> credited) AS redundant_flows,
+        coalesce(sum(size) FILTER (agent_host <> credited), 0)::BIGINT AS redundant_bytes
+    FROM reports
+    JOIN (SELECT flow, count(*) AS routers, min(agent_host) AS credited FROM reports GROUP BY flow)
+        USING (flow)
+    GROUP BY agent_host
+"""

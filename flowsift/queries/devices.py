@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsift.operators import devices, templates
+from flowsift.operators import devices, templates, traps
 from flowsift.queries import sql
-from flowsift.queries.snapshot import AS_OF, read_flows, read_logs, read_traps
+from flowsift.queries.snapshot import AS_OF, read_flows, read_logs, read_raw_tables, read_traps
 from flowsift.sources.tables import read_table
 
 
@@ -59,8 +59,7 @@ EXPORTER_QUALITY_SQL = f"""
 
 def device_silences(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Stretches of more than six hours in which a device sent nothing."""
-    tables = (read(spark, data_dir) for read in (read_flows, read_logs, read_traps))
-    return devices.device_silences(*tables, as_of)
+    return devices.device_silences(*read_raw_tables(spark, data_dir).values(), as_of)
 
 
 DEVICE_SILENCES_SQL = f"""
@@ -81,7 +80,7 @@ DEVICE_SILENCES_SQL = f"""
 
 def link_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outage of each interface, and whether the link is flapping."""
-    return devices.link_outages(read_traps(spark, data_dir))
+    return traps.link_outages(read_traps(spark, data_dir))
 
 
 LINK_OUTAGES_SQL = f"""
@@ -105,7 +104,7 @@ LINK_OUTAGES_SQL = f"""
 
 def trap_log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trap, what its device logged within a minute of it."""
-    return devices.trap_log_correlation(read_traps(spark, data_dir), read_logs(spark, data_dir))
+    return traps.trap_log_correlation(read_traps(spark, data_dir), read_logs(spark, data_dir))
 
 
 TRAP_LOG_CORRELATION_SQL = """
@@ -123,6 +122,65 @@ TRAP_LOG_CORRELATION_SQL = """
 """
 
 
+def device_reboots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restart of a device that the uptimes in its traps reveal."""
+    return traps.device_reboots(read_traps(spark, data_dir))
+
+
+DEVICE_REBOOTS_SQL = """
+    SELECT agent_address, ingestion_time - to_milliseconds(10 * trap_timestamp) AS booted_at,
+        lag(ingestion_time) OVER history AS last_trap_before,
+        lag(trap_timestamp) OVER history // 100 AS uptime_seconds_before
+    FROM snmp_traps
+    WHERE agent_address <> '' AND ingestion_time IS NOT NULL
+        AND trap_timestamp BETWEEN 0 AND 4294967295
+    WINDOW history AS (PARTITION BY agent_address ORDER BY ingestion_time, trap_timestamp)
+    QUALIFY booted_at > last_trap_before AND trap_timestamp < lag(trap_timestamp) OVER history
+        AND last_trap_before + to_milliseconds(10 * (4294967296 - lag(trap_timestamp) OVER history))
+            > ingestion_time
+"""
+
+
+def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each device's clock is from the collector's, going by its log messages."""
+    return devices.device_clock_skew(read_logs(spark, data_dir))
+
+
+DEVICE_CLOCK_SKEW_SQL = """
+    SELECT device, offsets[(5 * len(offsets) + 99) // 100] AS p05_offset_seconds,
+        offsets[(len(offsets) + 1) // 2] AS median_offset_seconds,
+        offsets[(95 * len(offsets) + 99) // 100] AS p95_offset_seconds,
+        abs(median_offset_seconds) > 60 AS is_skewed
+    FROM (
+        SELECT source AS device, list_sort(list(
+            floor((epoch_us(event_timestamp) - epoch_us(ingestion_time)) / 1e6)::BIGINT)) AS offsets
+        FROM event_logs
+        WHERE source <> '' AND event_timestamp IS NOT NULL AND ingestion_time IS NOT NULL
+        GROUP BY ALL
+    )
+"""
+
+
+def log_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute intervals in which a device logged far more than it usually does."""
+    return devices.log_bursts(read_logs(spark, data_dir))
+
+
+LOG_BURSTS_SQL = """
+    WITH kinds AS (
+        SELECT source AS device, time_bucket(INTERVAL 5 MINUTE, ingestion_time) AS interval_start,
+            msg_id, count(*) AS n
+        FROM event_logs WHERE source <> '' AND ingestion_time IS NOT NULL GROUP BY ALL
+    )
+    SELECT device, interval_start, sum(n)::BIGINT AS messages,
+        first(msg_id ORDER BY n DESC, msg_id NULLS FIRST) AS commonest_msg_id,
+        coalesce(avg(sum(n)) OVER (PARTITION BY device ROWS BETWEEN UNBOUNDED PRECEDING
+            AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW), 0) AS usual_messages
+    FROM kinds GROUP BY device, interval_start
+    QUALIFY messages >= 20 AND messages > 5 * usual_messages
+"""
+
+
 def syslog_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The templates behind the log messages, counted per device, with rare and new ones marked."""
     return templates.syslog_templates(read_logs(spark, data_dir))

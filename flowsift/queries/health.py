@@ -9,13 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsift.operators import health
 from flowsift.plans import runbook
 from flowsift.queries import sql
-from flowsift.queries.snapshot import AS_OF, output_warehouse, read_flows, read_logs, read_traps
+from flowsift.queries.snapshot import AS_OF, output_warehouse, read_flows, read_raw_tables
 from flowsift.schemas import RAW_TABLES
-from flowsift.sources.tables import read_table
-
-
-def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
 
 
 def validate_ingestion(
@@ -23,7 +18,7 @@ def validate_ingestion(
 ) -> DataFrame:
     """Store the recent-activity reports, and return each raw table's size and freshness."""
     folder = output_warehouse(spark, output_dir).folder("reports")
-    flows, logs, traps = _raw_tables(spark, data_dir).values()
+    flows, logs, traps = read_raw_tables(spark, data_dir).values()
     return runbook.validate_ingestion(flows, logs, traps, folder, as_of)["table_activity"]
 
 
@@ -39,7 +34,7 @@ VALIDATE_INGESTION_SQL = " UNION ALL ".join(
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each raw table."""
-    return health.row_counts(_raw_tables(spark, data_dir))
+    return health.row_counts(read_raw_tables(spark, data_dir))
 
 
 ROW_COUNTS_SQL = f"SELECT table_name, row_count FROM ({VALIDATE_INGESTION_SQL})"
@@ -47,7 +42,7 @@ ROW_COUNTS_SQL = f"SELECT table_name, row_count FROM ({VALIDATE_INGESTION_SQL})"
 
 def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each raw table last took in a record."""
-    return health.freshness(_raw_tables(spark, data_dir))
+    return health.freshness(read_raw_tables(spark, data_dir))
 
 
 FRESHNESS_SQL = f"SELECT table_name, latest_record FROM ({VALIDATE_INGESTION_SQL})"

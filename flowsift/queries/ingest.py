@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from flowsift.operators import metrics, routing
 from flowsift.plans import exports, ingest
 from flowsift.queries import sql
-from flowsift.queries.snapshot import output_warehouse, read_flows, read_posts
-from flowsift.schemas import FLOWS, RAW_TABLES
+from flowsift.queries.snapshot import output_warehouse, read_flows, read_posts, read_raw_tables
+from flowsift.schemas import FLOWS
 from flowsift.sources import netflow_v5
 from flowsift.sources.tables import read_table
 
@@ -24,14 +24,15 @@ def setup_tables(
     schema: str | None = None,
     storage_format: str = "parquet",
 ) -> DataFrame:
-    """Create the tables in a catalog schema, load the snapshot, and describe what they then hold."""
+    """Create the tables in a catalog schema, load the snapshot, and describe their columns."""
     warehouse = replace(
         output_warehouse(spark, output_dir),
         schema=schema or f"telemetry_{uuid4().hex[:12]}",
         format=storage_format,
     )
     ingest.create_tables(warehouse)
-    ingest.append_tables(warehouse, {name: read_table(spark, data_dir, name) for name in RAW_TABLES})
+    ingest.append_tables(warehouse, read_raw_tables(spark, data_dir))
+    # Setting up again finds the tables and leaves them as they are.
     return ingest.describe_tables(ingest.create_tables(warehouse))
 
 
@@ -41,6 +42,12 @@ def unwrap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return unwrapped.withColumn("metric", F.to_json("metric"))
 
 
+def stamp_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metric with the static tags and its time of receipt added, as JSON."""
+    stamped = metrics.stamp_metrics(metrics.unwrap_metrics(read_posts(spark, data_dir)))
+    return stamped.withColumn("metric", F.to_json("metric"))
+
+
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that are not JSON, whole."""
     return metrics.rejected_payloads(read_posts(spark, data_dir))
@@ -54,7 +61,7 @@ REJECTED_PAYLOADS_SQL = """
 
 def route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where ingestion sends each metric and each unreadable post."""
-    routed = routing.route_metrics(read_posts(spark, data_dir))
+    routed = routing.route_metrics(read_posts(spark, data_dir), tables=())
     return routed.select("payload_id", "metric_no", "received_at", "destination")
 
 
@@ -143,7 +150,7 @@ INGEST_REJECTS_SQL = f"""
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running received, sent and error counters, every 30 seconds."""
-    return routing.ingest_stats(routing.route_metrics(read_posts(spark, data_dir)))
+    return routing.ingest_stats(routing.route_metrics(read_posts(spark, data_dir), tables=()))
 
 
 INGEST_STATS_SQL = f"""

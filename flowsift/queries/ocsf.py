@@ -36,6 +36,22 @@ def ocsf_batch_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 OCSF_BATCH_LOAD_SQL = sql.nested_events("batch")
 
 
+def reconcile_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append all flows to the OCSF table, and count the rows of source and target."""
+    target = loads.event_table(output_warehouse(spark, output_dir))
+    loads.store_events(read_flows(spark, data_dir, spread=True), target, run_time=AS_OF)
+    return health.reconcile_counts(read_flows(spark, data_dir), target.read())
+
+
+RECONCILE_COUNTS_SQL = """
+    SELECT unnest(['netflow_v9 (source)', 'netflow_ocsf (target)']) AS table_name,
+        count(*) AS row_count
+    FROM netflow_v9
+"""
+
+
 def ocsf_backfill(
     spark: SparkSession,
     data_dir: str,

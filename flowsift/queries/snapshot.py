@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.operators.ocsf import to_ocsf
+from flowsift.schemas import RAW_TABLES
 from flowsift.sources.scratch import scratch_folder
 from flowsift.sources.tables import Warehouse, read_table
 
@@ -19,7 +20,9 @@ def read_flows(spark: SparkSession, data_dir: str, spread: bool = False) -> Data
     return read_table(spark, data_dir, "netflow_v9", spread)
 
 
-def read_events(spark: SparkSession, data_dir: str, profile: str, spread: bool = False) -> DataFrame:
+def read_events(
+    spark: SparkSession, data_dir: str, profile: str, spread: bool = False
+) -> DataFrame:
     """The snapshot's flows as nested events. Only the fields that a query uses are computed."""
     return to_ocsf(read_flows(spark, data_dir, spread), profile, AS_OF)
 
@@ -34,6 +37,11 @@ def read_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snmp_traps")
 
 
+def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The snapshot's flows, logs and traps, in that order, by table name."""
+    return {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+
+
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's collector posts."""
     return read_table(spark, data_dir, "collector_payloads", spread=True)

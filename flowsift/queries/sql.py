@@ -20,9 +20,9 @@ def private(address: str, profile: str = "rfc1918") -> str:
     return f"regexp_matches({address}, '^({_PRIVATE_PATTERNS[profile]})')"
 
 
-def ip_type(address: str) -> str:
+def ip_type(address: str, profile: str = "runbook") -> str:
     """'Internal' or 'External'."""
-    return f"CASE WHEN {private(address, 'runbook')} THEN 'Internal' ELSE 'External' END"
+    return f"CASE WHEN {private(address, profile)} THEN 'Internal' ELSE 'External' END"
 
 
 def direction_id(profile: str) -> str:
@@ -230,7 +230,7 @@ SOURCES = """
 """
 
 DNS_RISKS = """
-    ['🟢 Normal', '🟠 Elevated', '🔴 High Volume'][1 + (count(*) > 500)::INT + (count(*) > 2000)::INT]
+    if(count(*) > 2000, '🔴 High Volume', if(count(*) > 500, '🟠 Elevated', '🟢 Normal'))
         AS volume_risk,
     if(avg(in_bytes) > 200, '⚠️ Possible Tunneling', '✅ Normal') AS tunneling_risk
 """
@@ -238,7 +238,7 @@ DNS_RISKS = """
 
 def scan_risk(ports: str) -> str:
     """The grade of a scan of so many ports."""
-    return f"['🟡 Medium', '🟠 High', '🔴 Critical'][1 + ({ports} > 50)::INT + ({ports} > 100)::INT]"
+    return f"if({ports} > 100, '🔴 Critical', if({ports} > 50, '🟠 High', '🟡 Medium'))"
 
 
 def hour_status(value: str) -> str:

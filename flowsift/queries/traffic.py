@@ -10,6 +10,26 @@ from flowsift.queries import sql
 from flowsift.queries.snapshot import output_warehouse, read_flows
 
 
+def enrich_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flow with its direction, the side that each end is on, and its service's name."""
+    return traffic.enrich_flows(read_flows(spark, data_dir))
+
+
+ENRICH_FLOWS_SQL = f"""
+    WITH known (dst_port, label) AS (
+        VALUES (0, 'ICMP/Other'), (22, 'SSH'), (53, 'DNS'), (80, 'HTTP'), (123, 'NTP'),
+            (137, 'NetBIOS'), (138, 'NetBIOS'), (443, 'HTTPS'), (853, 'DNS-over-TLS'),
+            (5353, 'mDNS')
+    )
+    SELECT netflow_v9.*, {sql.direction_id("rfc1918")} AS direction_id,
+        {sql.direction("rfc1918")} AS direction,
+        {sql.ip_type("src_ip", "rfc1918")} AS src_type,
+        {sql.ip_type("dst_ip", "rfc1918")} AS dst_type,
+        coalesce(label, 'Port ' || dst_port) AS service_name
+    FROM netflow_v9 LEFT JOIN known USING (dst_port)
+"""
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows, volume and active addresses per hour."""
     return traffic.hourly_traffic(read_flows(spark, data_dir))
@@ -65,14 +85,9 @@ def top_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_SERVICES_SQL = f"""
-    WITH known (dst_port, label) AS (
-        VALUES (0, 'ICMP/Other'), (22, 'SSH'), (53, 'DNS'), (80, 'HTTP'), (123, 'NTP'),
-            (137, 'NetBIOS'), (138, 'NetBIOS'), (443, 'HTTPS'), (853, 'DNS-over-TLS'),
-            (5353, 'mDNS')
-    )
-    SELECT dst_port, coalesce(label, 'Port ' || dst_port) AS service_name, protocol_name,
-        count(*) AS flow_count, {sql.TOTAL_MB}, {sql.TOTAL_PACKETS}
-    FROM netflow_v9 LEFT JOIN known USING (dst_port)
+    SELECT dst_port, service_name, protocol_name, count(*) AS flow_count,
+        {sql.TOTAL_MB}, {sql.TOTAL_PACKETS}
+    FROM ({ENRICH_FLOWS_SQL})
     GROUP BY ALL ORDER BY flow_count DESC, dst_port, protocol_name LIMIT 25
 """
 
@@ -88,6 +103,24 @@ TOP_TALKERS_SQL = f"""
 """
 
 
+def service_reply_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of its connections that each internal service answered."""
+    return traffic.service_reply_rates(read_flows(spark, data_dir))
+
+
+SERVICE_REPLY_RATES_SQL = f"""
+    WITH seen AS (SELECT DISTINCT src_ip, src_port, dst_ip, dst_port FROM netflow_v9)
+    SELECT ask.dst_ip AS server_ip, ask.dst_port AS server_port, count(*) AS connections,
+        count(reply.src_ip) AS answered, answered / connections AS reply_rate
+    FROM seen ask
+    LEFT JOIN seen reply ON reply.src_ip = ask.dst_ip AND reply.src_port = ask.dst_port
+        AND reply.dst_ip = ask.src_ip AND reply.dst_port = ask.src_port
+    WHERE {sql.private("ask.dst_ip")} AND ask.dst_port BETWEEN 1 AND 32767
+        AND ask.src_ip <> '' AND ask.src_port > 32767
+    GROUP BY 1, 2 HAVING answered > 0
+"""
+
+
 def interface_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each router interface's peak and 95th-percentile outgoing bit rate."""
     return traffic.interface_capacity(read_flows(spark, data_dir))

@@ -126,6 +126,7 @@ def daily_runbook(
 ) -> DataFrame:
     """Store the flows' events, run and store all twenty reports, and count each one's rows."""
     warehouse = output_warehouse(spark, output_dir)
-    events = warehouse.rebuild("runbook_events", read_events(spark, data_dir, "stream", spread=True))
+    mapped = read_events(spark, data_dir, "stream", spread=True)
+    events = warehouse.rebuild("runbook_events", mapped)
     flows, folder = read_flows(spark, data_dir), warehouse.folder("reports")
     return runbook.daily_runbook(flows, events, folder, run_date, thresholds)

@@ -25,9 +25,11 @@ def merge_into(
     if not table.has_files():
         table.replace_partitions(resolve(table.read(), incoming))
         return
+    if not (touched := table.partitions_of(incoming)):
+        return
 
     staged = files.WorkFolder(spark, journal)
-    merged = resolve(table.read_partitions(incoming), incoming)
+    merged = resolve(table.read_partitions(touched), incoming)
     conform(merged, table.columns).write.parquet(f"{staged.path}/rows")
     files.touch(spark, f"{staged.path}/ready")
     _publish(table, staged.path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -14,17 +14,20 @@ from flowsift import schemas
 from flowsift.sources import files
 
 _STREAM_LOG = "_spark_metadata"
+_OTHER_FOLDERS = ("checkpoints", "feeds", "landing", "models", "reports")
 _LEAST_BYTES_PER_TASK = 128 * 2**10
 _SMALL_FILE_BYTES = 32 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's declared columns.
+    """Read `<name>.parquet` of a snapshot, or `<name>` of a warehouse, with its declared columns.
 
     A small file is one row group, which one task reads while all other cores idle. Set `spread`
     before costly work on each row, to deal such a file out. Larger inputs are left as they are.
     """
     path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        path = f"{data_dir}/{name}"
     rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
     size = files.size_of(spark, path) if spread else 0
     tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -54,7 +57,7 @@ def _quoted(identifier: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """One stored table, from `Warehouse.table`. A stream that writes it resumes at `checkpoint`."""
+    """One stored table, from `Warehouse.table`. A stream into it resumes at `checkpoint`."""
 
     spark: SparkSession
     path: str
@@ -69,13 +72,13 @@ class Table:
         reader = self.spark.read.format(self.format).schema(self.columns)
         return reader.load(self.path).selectExpr(*map(_quoted, self.columns.names))
 
-    def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """The rows of just those partitions whose value occurs in `wanted`.
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The days, months or buckets into which `rows` fall, as text."""
+        return [value for (value,) in rows.select(self._partition_text).distinct().collect()]
 
-        The values, one per day or bucket, are fetched so that the scan is pruned by literals.
-        """
-        label = F.col(self.partition_by[0]).cast("string")
-        values = [value for (value,) in wanted.select(label).distinct().collect()]
+    def read_partitions(self, values: Sequence[str | None]) -> DataFrame:
+        """The rows of some partitions. No file of the others is opened."""
+        label = self._partition_text
         return self.read().where(label.isin(values) | (label.isNull() & F.lit(None in values)))
 
     def stream(self, **options: str | int) -> DataFrame:
@@ -110,6 +113,10 @@ class Table:
         """Whether anything has been written to the table."""
         return any(name[0] not in "_." for name in files.names_in(self.spark, self.path))
 
+    @property
+    def _partition_text(self) -> Column:
+        return F.col(self.partition_by[0]).cast("string")
+
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
 
@@ -154,11 +161,17 @@ class Warehouse:
         self, name: str, columns: StructType | None = None, partition_by: Sequence[str] = ()
     ) -> Table:
         """Open a table, creating it if missing. The standard tables need no `columns`."""
+        # Names come from presets and command lines; a wrong one must not get other data replaced.
+        if not name.isidentifier() or name in _OTHER_FOLDERS:
+            raise ValueError(f"{name!r} cannot be the name of a table")
+        columns = columns or schemas.TABLES[name]
+        if columns.names != schemas.TABLES.get(name, columns).names:
+            raise ValueError(f"{name} is a standard table with other columns")
         table = Table(
             self.spark,
             files.make_folder(self.spark, self.folder(name)),
             self.folder("checkpoints", name),
-            (columns or schemas.TABLES[name]).toNullable(),
+            columns.toNullable(),
             self.format,
             tuple(partition_by),
             self.schema and f"{self._schema_sql}.{_quoted(name)}",

@@ -1,6 +1,6 @@
 """The security detections as alerts that are raised while flows arrive.
 
-No job here sets a watermark: a late flow still raises, updates or withdraws its alert.
+Unless `forget_after` is given, a flow raises, updates or withdraws its alert however late it comes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from flowsift.functions.services import DNS_PORTS, goes_to
 from flowsift.operators.detections import dns_risks, leaves_network, scan_risk
 from flowsift.schemas import CONVERSATION
 from flowsift.sources.tables import Warehouse
-from flowsift.streaming.live import LiveTable, upsert
+from flowsift.streaming.live import LiveTable, in_periods, upsert
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 _SCAN_KEY = ("window_start", "src_ip")
@@ -56,7 +56,10 @@ def stream_exfiltration_alerts(
 
 
 def stream_dns_anomalies(
-    warehouse: Warehouse, flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    warehouse: Warehouse,
+    flows: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    forget_after: timedelta | None = None,
 ) -> LiveTable:
     """Keep `dns_alerts` current: the heavy or tunnelling DNS clients of each day.
 
@@ -67,8 +70,8 @@ def stream_dns_anomalies(
     heavy = F.col("dns_queries") > thresholds.dns_flows_elevated
     tunnels = F.coalesce(F.col("avg_bytes") > thresholds.dns_tunnel_bytes, F.lit(False))
     alerts = (
-        flows.where(goes_to(DNS_PORTS) & is_present("src_ip") & F.col("ingestion_time").isNotNull())
-        .groupBy(times.utc_day("ingestion_time").alias("day"), "src_ip")
+        in_periods(flows.where(goes_to(DNS_PORTS) & is_present("src_ip")), times.DAY, forget_after)
+        .groupBy("period", "src_ip")
         .agg(
             F.count("*").alias("dns_queries"),
             F.avg("in_bytes").alias("avg_bytes"),
@@ -76,8 +79,13 @@ def stream_dns_anomalies(
         )
         # Without one large flow the mean was never high, so there is nothing to withdraw.
         .where(heavy | (F.col("largest") > thresholds.dns_tunnel_bytes))
-        .drop("largest")
-        .select("*", *dns_risks(F.col("dns_queries"), F.col("avg_bytes"), thresholds))
+        .select(
+            times.utc_day("period.start").alias("day"),
+            "src_ip",
+            "dns_queries",
+            "avg_bytes",
+            *dns_risks(F.col("dns_queries"), F.col("avg_bytes"), thresholds),
+        )
         .withColumn("withdrawn", ~(heavy | tunnels))
         .withColumn("month", F.trunc("day", "month"))
     )
@@ -98,7 +106,7 @@ def stream_port_scans(
     batch instead files its contacts in `scan_contacts` under its own number, so a replay replaces
     them, and the windows it touched are counted again from the contacts of their days.
     """
-    windows = F.window("ingestion_time", *(f"{times.millis(s)} milliseconds" for s in (window, slide)))
+    windows = F.window("ingestion_time", times.interval_text(window), times.interval_text(slide))
     contacts = (
         flows.where(is_present("src_ip"))
         .select(windows["start"].alias("window_start"), "src_ip", "dst_ip", "dst_port")
@@ -115,7 +123,8 @@ def stream_port_scans(
 
     def file_and_recount(batch: DataFrame, batch_id: int) -> None:
         filed.replace_partitions(tally(batch, batch_id))
-        scans = _scans_touched_by(batch_id, filed.read_partitions(batch), thresholds).persist()
+        same_days = filed.read_partitions(filed.partitions_of(batch))
+        scans = _scans_touched_by(batch_id, same_days, thresholds).persist()
         try:
             upsert(table, scans, _SCAN_KEY)
         finally:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsift.functions.times import interval_text
 from flowsift.sources.merge import merge_into
 from flowsift.sources.tables import Table
 from flowsift.streaming.service import Service
@@ -46,6 +48,17 @@ class LiveTable(Service):
         return rows.drop("withdrawn", *self._hidden)
 
 
+def in_periods(rows: DataFrame, length: timedelta, forget_after: timedelta | None) -> DataFrame:
+    """Add `period`, the epoch-aligned window of `ingestion_time`. Rows without a time are left out.
+
+    With `forget_after`, an aggregation by period frees a period's state once the stream is that far
+    past it, and ignores rows that come later still. Without it, every row counts.
+    """
+    if forget_after is not None:
+        rows = rows.withWatermark("ingestion_time", interval_text(forget_after))
+    return rows.withColumn("period", F.window("ingestion_time", interval_text(length)))
+
+
 def upsert(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
     """Replace the stored row of each key in `changes`, or add it.
 

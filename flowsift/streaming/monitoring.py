@@ -1,19 +1,21 @@
 """Tables for network operations, kept current from the flow and trap streams.
 
-No job here sets a watermark: a row counts however late it comes.
+Unless `forget_after` is given, a row counts however late it comes.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions import times
 from flowsift.operators.dedupe import dedupe_flows
-from flowsift.operators.devices import INTERFACE, link_traps
+from flowsift.operators.traps import INTERFACE, link_traps
 from flowsift.schemas import FLOW_KEY
 from flowsift.sources.tables import Warehouse
-from flowsift.streaming.live import LiveTable, upsert
+from flowsift.streaming.live import LiveTable, in_periods, upsert
 
 
 def stream_dedupe(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
@@ -27,7 +29,7 @@ def stream_dedupe(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
     same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in FLOW_KEY]
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        stored = table.read_partitions(batch).alias("old")
+        stored = table.read_partitions(table.partitions_of(batch)).alias("old")
         arrivals = dedupe_flows(batch).drop("copies").alias("new")
         # Narrowing the stored keys to the batch's first lets a small batch be the broadcast side.
         seen = stored.join(arrivals, same_key, "left_semi")
@@ -36,20 +38,23 @@ def stream_dedupe(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
     return LiveTable(dated, table, append_unseen, hidden=["day"])
 
 
-def stream_traffic_rollup(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
+def stream_traffic_rollup(
+    warehouse: Warehouse, flows: DataFrame, forget_after: timedelta | None = None
+) -> LiveTable:
     """Keep `router_hours` current: each router's traffic per hour, corrected by late flows.
 
     The state is one entry per router and hour, whatever the traffic.
     """
     hours = (
-        flows.where(F.col("ingestion_time").isNotNull())
-        .groupBy(times.truncate("ingestion_time", times.HOUR).alias("hour"), "agent_host")
+        in_periods(flows, times.HOUR, forget_after)
+        .groupBy("period", "agent_host")
         .agg(
             F.count("*").alias("flow_count"),
             F.sum("in_bytes").alias("total_bytes"),
             F.sum("in_packets").alias("total_packets"),
             F.max("ingestion_time").alias("latest_record"),
         )
+        .selectExpr("period.start AS hour", "* EXCEPT (period)")
         .withColumn("month", times.utc_month("hour"))
     )
     table = warehouse.table("router_hours", hours.schema, partition_by=["month"])

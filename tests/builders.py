@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import struct
 from datetime import UTC, datetime, timedelta
 from ipaddress import IPv4Address
@@ -25,6 +26,11 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def is_internal(address: str | None) -> bool:
+    """Whether an address starts like one of the RFC 1918 ranges."""
+    return bool(re.match(r"(10|192\.168|172\.(1[6-9]|2[0-9]|3[01]))\.", address or ""))
+
+
 def flow(**columns) -> dict:
     """An ordinary outbound web flow, except for the given columns."""
     ordinary = {
@@ -62,8 +68,9 @@ def post(payload_id: int, body, **columns) -> dict:
 def v5_record(src="10.0.0.1", dst="192.0.2.1", size=100, first=0, last=0, protocol=6) -> bytes:
     """The 48 bytes of one NetFlow v5 record."""
     addresses = (int(IPv4Address(address)) for address in (src, dst, "192.0.2.254"))
-    counters, ports = (2, size, first, last), (65535, 53)
-    return struct.pack(">3I2H4I2Hx3B2H4x", *addresses, 1, 2, *counters, *ports, 27, protocol, 192, 7, 8)
+    interfaces, counters, ports, systems = (1, 2), (2, size, first, last), (65535, 53), (7, 8)
+    fields = (*addresses, *interfaces, *counters, *ports, 27, protocol, 192, *systems)
+    return struct.pack(">3I2H4I2Hx3B2H4x", *fields)
 
 
 def v5_packet(*records: bytes, version=5, count=None, uptime=0, seconds=0, sequence=0, engine=0):

@@ -90,6 +90,7 @@ def _flows(random: Random) -> list[dict]:
     for start in random.choices(range(-300_000, 900_000, 5_000), k=60):
         length = pick([0, 5_000, 9_999, 40_000])
         rows.append(flow(flow_start_ms=start, flow_end_ms=start + length, in_bytes=pick(SIZES)))
+    rows += [any_flow(src_port=pick([53, 443]), dst_port=40000) for _ in range(100)]
     for original in random.sample(rows, 150):
         rows += [original, original | {"in_bytes": pick(SIZES), "protocol_name": pick(["a", "B"])}]
         if time := original.get("ingestion_time"):
@@ -109,12 +110,14 @@ def _logs(random: Random) -> list[dict]:
         "",
         None,
     ]
-    return [
+    burst = {"source": DEVICES[0], "ingestion_time": at(hours=50)}
+    return [burst | {"msg_id": kind} for kind in ("B", "A", None) * 50] + [
         {
             "severity": random.choice([0, 3, 4, 7, None]),
             "severity_name": random.choice(["err", "ERR", " err", "", None]),
             "hostname": random.choice(["sw-1", "SW-1", None]),
             "message": random.choice(messages),
+            "event_timestamp": _maybe_time(random),
             "ingestion_time": _maybe_time(random),
             "source": random.choice(DEVICES),
         }
@@ -132,6 +135,7 @@ def _traps(random: Random) -> list[dict]:
             "trap_name": random.choice(["linkDown", "", None]),
             "agent_address": random.choice(DEVICES),
             "varbinds": random.choice(bindings),
+            "trap_timestamp": random.choice([0, 3000, 10**8, 2**32 - 9, 2**32, -1, None]),
             "ingestion_time": _maybe_time(random),
         }
         for _ in range(1500)
@@ -141,7 +145,7 @@ def _traps(random: Random) -> list[dict]:
 
 def _posts(random: Random) -> list[dict]:
     def some(**choices: list) -> dict:
-        return {key: random.choice(among) for key, among in choices.items() if random.random() < 0.8}
+        return {key: random.choice(choices[key]) for key in choices if random.random() < 0.8}
 
     def any_metric():
         texts, integers = ["a", "10.0.0.5", "", 5, None, [1, "é"]], INTEGERS * 8 + NOT_INTEGERS
@@ -182,11 +186,12 @@ def _packets(random: Random) -> list[dict]:
         return v5_packet(*records, sequence=sequence, engine=random.randint(0, 1), **clock)
 
     good = [any_packet() for _ in range(120)]
-    bad = [b"", b"\x00\x05", v5_packet(version=9), v5_packet(count=1), v5_packet(*[v5_record()] * 31)]
+    bad = [b"", b"\x00\x05", v5_packet(version=9), v5_packet(count=1)]
+    bad.append(v5_packet(*[v5_record()] * 31))
     datagrams = good + good[:30] + [packet + b"\x00" for packet in good[:30]] + bad
     return [
-        {"packet_id": n, "received_at": _time(random), "agent_host": DEVICES[n % 3], "packet": packet}
-        for n, packet in enumerate(datagrams)
+        {"packet_id": n, "received_at": _time(random), "agent_host": DEVICES[n % 3], "packet": raw}
+        for n, raw in enumerate(datagrams)
     ]
 
 

@@ -19,7 +19,9 @@ def hours_with(make, counts, size=100):
 
 def test_port_scan_grades(make):
     widths = (20, 21, 50, 51, 100, 101)
-    flows = make.flows(flow(src_ip=f"10.0.0.{n}", dst_port=p) for n in widths for p in [*range(n), None])
+    flows = make.flows(
+        flow(src_ip=f"10.0.0.{n}", dst_port=p) for n in widths for p in [*range(n), None]
+    )
     assert keyed(detections.port_scans(flows), "unique_dst_ports", "scan_risk") == {
         21: "🟡 Medium",
         50: "🟡 Medium",
@@ -43,7 +45,8 @@ def test_dns_grades_use_the_unrounded_mean(make):
         for count in (500, 501, 2000, 2001)
         for n in range(count)
     )
-    assert tuples(detections.dns_anomalies(flows), "dns_queries", "volume_risk", "tunneling_risk") == [
+    graded = detections.dns_anomalies(flows)
+    assert tuples(graded, "dns_queries", "volume_risk", "tunneling_risk") == [
         (500, "🟢 Normal", "✅ Normal"),
         (501, "🟠 Elevated", "✅ Normal"),
         (2000, "🟠 Elevated", "✅ Normal"),
@@ -55,7 +58,9 @@ def test_dns_grades_use_the_unrounded_mean(make):
 
 def test_inbound_sources(make):
     counts = {"192.0.2.50": 50, "192.0.2.51": 51, "10.0.0.7": 60}
-    flows = make.flows(flow(src_ip=ip, dst_ip="10.1.1.1") for ip, n in counts.items() for _ in range(n))
+    flows = make.flows(
+        flow(src_ip=ip, dst_ip="10.1.1.1") for ip, n in counts.items() for _ in range(n)
+    )
     assert tuples(detections.suspicious_inbound(to_ocsf(flows)), "external_ip") == [("192.0.2.51",)]
 
 

@@ -30,7 +30,9 @@ def test_distinct_hosts_are_within_five_percent(spark, data_dir):
 
 
 def test_a_sketch_stays_small_however_many_hosts_it_has_seen(spark):
-    hosts = spark.range(400_000).selectExpr("id AS src_ip", "timestamp_seconds(0) AS ingestion_time")
+    hosts = spark.range(400_000).selectExpr(
+        "id AS src_ip", "timestamp_seconds(0) AS ingestion_time"
+    )
     hourly = sketches.hourly_host_sketches(conform(hosts, FLOWS))
     assert hourly.select(F.length("unique_src_ips")).first()[0] < 17_000
     total = sketches.approx_distinct_hosts(hourly).where("period = 'all'").first()
@@ -50,7 +52,7 @@ def test_quantiles_stand_near_their_exact_rank(spark, data_dir):
         values = sorted(sizes[service])
         assert (n, least, greatest) == (len(values), values[0], values[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), quantiles):
-            near = [v for place, v in enumerate(values, 1) if abs(place - share * n) <= n / 1000 + 1]
+            near = [v for k, v in enumerate(values, 1) if abs(k - share * n) <= n / 1000 + 1]
             assert estimate in near
 
 
@@ -65,7 +67,8 @@ def test_sample_estimates_are_within_six_deviations(spark, data_dir):
         values = sizes[router]
         assert (n, total) == (len(values), sum(values))
         assert abs(estimated_flows - n) <= 60 * math.sqrt(n) + 200
-        assert abs(estimated_bytes - total) <= 60 * math.hypot(*values) + 200 * max(map(abs, values))
+        largest = max(map(abs, values))
+        assert abs(estimated_bytes - total) <= 60 * math.hypot(*values) + 200 * largest
 
 
 def test_copies_are_sampled_independently(spark, tmp_path):

@@ -71,7 +71,9 @@ def test_short_series_get_the_tables_horizon_and_sane_values(make):
 
 
 def test_traffic_forecast_counts_flows_and_gigabytes(make):
-    hours = [flow(ingestion_time=at(hours=h), in_bytes=size) for h in range(3) for size in (2**29, None)]
+    hours = [
+        flow(ingestion_time=at(hours=h), in_bytes=size) for h in range(3) for size in (2**29, None)
+    ]
     rows = tuples(forecast.forecast_traffic(make.flows([*hours, flow(ingestion_time=None)])))
     assert rows == [(at(hours=hour), 2.0, 2.0, 2.0, 0.5, 0.5, 0.5) for hour in range(3, 15)]
 
@@ -102,7 +104,8 @@ def test_backtest_beats_the_baseline_on_realistic_traffic(spark, sample_dir, war
 
 def test_backtest_never_sees_the_held_out_hours(make):
     steady = [flow(ingestion_time=at(hours=hour)) for hour in range(72)]
-    late = [flow(ingestion_time=at(hours=60))] * 500 + [flow(agent_host="new", ingestion_time=at(hours=70))]
+    late = [flow(ingestion_time=at(hours=60))] * 500
+    late.append(flow(agent_host="new", ingestion_time=at(hours=70)))
     result = forecast.forecast_backtest(make.flows(steady + late))
     assert set(tuples(result, "agent_host", "actual", "forecast")) == {
         ("10.9.9.9", 1, 1.0),

@@ -30,9 +30,9 @@ def evaluate(spark, *expressions):
 @pytest.mark.parametrize("profile", addresses.PRIVATE_PREFIXES)
 def test_private_profiles(make, profile):
     flows = make.flows(flow(src_ip=address) for address in [*PRIVATE_UNDER, None])
-    judged = flows.withColumn("private", addresses.is_private("src_ip", profile))
+    marked = flows.withColumn("private", addresses.is_private("src_ip", profile))
     expected = {address: profile in profiles for address, profiles in PRIVATE_UNDER.items()}
-    assert keyed(judged, "src_ip", "private") == expected | {None: None}
+    assert keyed(marked, "src_ip", "private") == expected | {None: None}
 
 
 def test_unknown_profile_is_refused():
@@ -41,7 +41,7 @@ def test_unknown_profile_is_refused():
 
 
 def test_halves_go_up_where_binary_fractions_would_not(spark):
-    cases = [(1005, 1000, 2), (131072, numbers.MB, 2), (-5, 2, 0), (2**63 - 1, numbers.GB, 0), (1, 0, 1)]
+    cases = [(1005, 1000, 2), (2**17, 2**20, 2), (-5, 2, 0), (2**63 - 1, 2**30, 0), (1, 0, 1)]
     ratios = (numbers.rounded_ratio(F.lit(top), bottom, digits) for top, bottom, digits in cases)
     assert evaluate(spark, *ratios) == [1.01, 0.13, -3.0, 2.0**33, None]
 
@@ -54,13 +54,13 @@ def test_floor_division_is_exact_at_both_ends_of_the_range(spark):
 
 def test_times_are_utc_even_inside_the_local_daylight_saving_gap(spark):
     moment = times.instant(datetime(2024, 3, 10, 2, 30, 9, 120300))
+    assert evaluate(spark, times.utc_day(moment)) == [date(2024, 3, 10)]
     assert evaluate(
         spark,
-        times.utc_day(moment),
         times.utc_text(moment),
         times.hour_text(times.truncate(moment, times.HOUR)),
         times.iso_millis_text(moment),
-    ) == [date(2024, 3, 10), "2024-03-10 02:30:09.1203", "2024-03-10 02:00", "2024-03-10T02:30:09.120Z"]
+    ) == ["2024-03-10 02:30:09.1203", "2024-03-10 02:00", "2024-03-10T02:30:09.120Z"]
 
 
 def test_times_before_the_epoch_are_floored(spark):
@@ -74,7 +74,8 @@ def test_times_before_the_epoch_are_floored(spark):
 def test_service_and_protocol_names(spark):
     ports = (services.service_name(F.lit(port).cast("int")) for port in (443, 138, 0, 8443, None))
     assert evaluate(spark, *ports) == ["HTTPS", "NetBIOS", "ICMP/Other", "Port 8443", None]
-    protocols = (services.protocol_number(F.lit(name), F.lit(112)) for name in ("UDP", "vrrp", " tcp"))
+    names = ("UDP", "vrrp", " tcp")
+    protocols = (services.protocol_number(F.lit(name), F.lit(112)) for name in names)
     assert evaluate(spark, *protocols) == [17, 112, 112]
 
 

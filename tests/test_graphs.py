@@ -4,10 +4,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from flowsift.functions.addresses import PRIVATE_PREFIXES
 from flowsift.operators import graphs
 from flowsift.queries.security import host_dependency_rank
-from tests.builders import at, dicts, flow, keyed, stored_rows, tuples
+from tests.builders import at, dicts, flow, is_internal, keyed, stored_rows, tuples
 
 
 def hop(source: int, target: int, minute: int = 0) -> dict:
@@ -33,14 +32,15 @@ def assert_is_page_rank(result, links: set[tuple[str, str]]) -> None:
 def test_a_long_chain_is_one_group(make):
     chain = Random(1).sample(range(100, 250), 150)
     flows = make.flows([*(hop(a, b) for a, b in pairwise(chain)), hop(9, 8), hop(8, 9), hop(7, 7)])
-    groups = graphs.admin_access_groups(flows)
-    assert tuples(groups, "group_id", "group_size") == [("10.0.0.100", 150)] * 150 + [("10.0.0.8", 2)] * 2
+    groups = tuples(graphs.admin_access_groups(flows), "group_id", "group_size")
+    assert groups == [("10.0.0.100", 150)] * 150 + [("10.0.0.8", 2)] * 2
 
 
 def test_an_earlier_arrival_by_a_longer_way_opens_later_hops(make):
     direct, detour = [hop(1, 5, 50)], [hop(1, 2, 1), hop(2, 3, 2), hop(3, 5, 3)]
     onward = [hop(5, 6, 4), hop(6, 7, 4), hop(6, 1, 9), hop(8, 1, 1)]
-    reach = graphs.compromise_reach(make.flows([flow(in_bytes=10**7 + 1), *direct, *detour, *onward]))
+    upload = flow(in_bytes=10**7 + 1)
+    reach = graphs.compromise_reach(make.flows([upload, *direct, *detour, *onward]))
     minutes = {2: 1, 3: 2, 5: 3, 6: 4}
     assert keyed(reach, "ip", "reached_at") == {"10.0.0.1": None} | {
         f"10.0.0.{host}": at(minutes=minute) for host, minute in minutes.items()
@@ -57,7 +57,7 @@ def test_rank_agrees_with_the_solved_equations(spark, data_dir):
     links = {
         (row["src_ip"], row["dst_ip"])
         for row in stored_rows(data_dir, "netflow_v9")
-        if all((row[end] or "").startswith(PRIVATE_PREFIXES["rfc1918"]) for end in ("src_ip", "dst_ip"))
+        if is_internal(row["src_ip"]) and is_internal(row["dst_ip"])
         if row["src_ip"] != row["dst_ip"] and 1 <= (row["dst_port"] or 0) <= 32767
     }
     assert_is_page_rank(host_dependency_rank(spark, data_dir), links)

@@ -54,19 +54,18 @@ def test_only_a_body_with_exactly_one_json_value_is_readable(make):
 
 
 def test_the_last_of_repeated_keys_counts(make):
-    body = '{"tags":{"telemetry_type":"x","telemetry_type":"netflow"},"fields":{"src":"a","src":"b"}}'
+    body = '{"tags":{},"tags":{"telemetry_type":"netflow"},"fields":{"src":"a","src":"b"}}'
     assert tuples(routing.normalize_netflow(make.posts(body)), "src_ip") == [("b",)]
 
 
 def test_integer_fields(make):
-    usable = [(80, 80), ("+007", 7), (12.7, 12), (-0.9, 0), (2147483647.9, 2147483647), (None, None)]
+    usable = {80: 80, "+007": 7, 12.7: 12, -0.9: 0, 2147483647.9: 2**31 - 1, None: None}
     unusable = ["", " 7", "7\n", "1.5", "1E3", "--1", True, [], {}, 2**31, "2147483648", 1e300]
-    values = [value for value, _ in usable] + unusable
+    values = [*usable, *unusable]
     posts = make.posts([metric("netflow", src_port=value) for value in values])
 
-    assert keyed(routing.normalize_netflow(posts), "metric_no", "src_port") == {
-        place: port for place, (_, port) in enumerate(usable)
-    }
+    ports = keyed(routing.normalize_netflow(posts), "metric_no", "src_port")
+    assert ports == dict(enumerate(usable.values()))
     rejects = routing.ingest_rejects(routing.route_metrics(posts))
     assert keyed(rejects, "metric_no", "bad_field") == dict.fromkeys(
         range(len(usable), len(values)), "src_port"
@@ -94,7 +93,8 @@ def test_traps_keep_every_binding_and_prefer_tags(spark, data_dir):
             assert trap[f"trap_{name}"] == text(tags.get(name), fields.get(name))
         for name in ("community", "version", "host", "source"):
             assert trap[name] == text(tags.get(name))
-        assert (trap["trap_type"], trap["agent_address"]) == (text(tags.get("type")), trap["source"])
+        assert trap["trap_type"] == text(tags.get("type"))
+        assert trap["agent_address"] == trap["source"]
 
 
 def test_archive_adds_the_stamps_and_changes_nothing_else(spark, data_dir, tmp_path):
@@ -150,8 +150,8 @@ def test_ingest_gives_every_metric_one_destination(warehouse, inbox):
         ("snmp_traps", 1, None),
         ("unrouted", 1, None),
     ]
-    flows = warehouse.table("netflow_v9").read()
-    assert tuples(flows, "src_ip", "dst_ip", "dst_port", "next_hop") == [("10.0.0.1", "", None, None)]
+    flows = warehouse.table("netflow_v9").read().select("src_ip", "dst_ip", "dst_port", "next_hop")
+    assert tuples(flows) == [("10.0.0.1", "", None, None)]
     texts = keyed(warehouse.table("ingest_quarantine").read(), "reason", "original_text")
     assert (json.loads(texts["bad_value"]), texts["invalid_json"]) == (bad, '{"metrics": [')
 

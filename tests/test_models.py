@@ -6,21 +6,19 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from flowsift.functions.addresses import PRIVATE_PREFIXES
 from flowsift.models import peer_groups, risk_classifier
 from flowsift.plans import studies
 from flowsift.queries import estimates
 from flowsift.queries.snapshot import read_flows
 from flowsift.schemas import CONVERSATION
 from flowsift.sources.tables import read_table
-from tests.builders import at, dicts, flow, keyed, stored_rows, tuples
+from tests.builders import at, dicts, flow, is_internal, keyed, stored_rows, tuples
 
 TEST_FROM = at(days=10)
 
 
 def internal_flows(data_dir):
-    rows = stored_rows(data_dir, "netflow_v9")
-    return [row for row in rows if (row["src_ip"] or "").startswith(PRIVATE_PREFIXES["rfc1918"])]
+    return [row for row in stored_rows(data_dir, "netflow_v9") if is_internal(row["src_ip"])]
 
 
 def activity(flows):
@@ -29,12 +27,17 @@ def activity(flows):
     return len(flows), sum(max(row["in_bytes"] or 0, 0) for row in flows), len(peers), len(ports)
 
 
+def flows_and_labels(spark, data_dir):
+    return read_flows(spark, data_dir), read_table(spark, data_dir, "conversation_labels")
+
+
 def examples(flows, labels):
-    return risk_classifier.with_verdicts(risk_classifier.conversation_features(flows), labels, TEST_FROM)
+    conversations = risk_classifier.conversation_features(flows)
+    return risk_classifier.with_verdicts(conversations, labels, TEST_FROM)
 
 
 def test_classifier_beats_guessing_on_later_verdicts(spark, sample_dir, warehouse):
-    flows, labels = read_flows(spark, sample_dir), read_table(spark, sample_dir, "conversation_labels")
+    flows, labels = flows_and_labels(spark, sample_dir)
     results = studies.train_risk_classifier(warehouse, flows, labels, TEST_FROM)
 
     rows = dicts(results["predictions"])
@@ -53,35 +56,39 @@ def test_each_conversation_gets_its_latest_decided_verdict(spark, data_dir):
     def conversation(row):
         return tuple(row[name] for name in CONVERSATION)
 
-    expected = {conversation(row): (None, "unlabeled") for row in stored_rows(data_dir, "netflow_v9")}
-    expected = {key: verdict for key, verdict in expected.items() if None not in key}
+    seen = map(conversation, stored_rows(data_dir, "netflow_v9"))
+    expected = {key: (None, "unlabeled") for key in seen if None not in key}
     verdicts = stored_rows(data_dir, "conversation_labels")
     for row in sorted(verdicts, key=lambda row: (row["labeled_at"], row["label_id"])):
         if row["risk_label"] is not None and conversation(row) in expected:
             split = "train" if row["labeled_at"] < TEST_FROM else "test"
             expected[conversation(row)] = (row["risk_label"], split)
 
-    found = examples(read_flows(spark, data_dir), read_table(spark, data_dir, "conversation_labels"))
+    found = examples(*flows_and_labels(spark, data_dir))
     assert tuples(found, *CONVERSATION, "risk_label", "split") == [
         key + expected[key] for key in sorted(expected)
     ]
 
 
 def test_predictions_ignore_test_labels_and_the_layout_of_the_input(spark, odd_dir):
-    flows, labels = read_flows(spark, odd_dir), read_table(spark, odd_dir, "conversation_labels")
+    flows, labels = flows_and_labels(spark, odd_dir)
     is_test = (F.col("labeled_at") >= TEST_FROM) & F.col("risk_label").isNotNull()
-    spoiled = labels.withColumn("risk_label", F.when(is_test, "leak").otherwise(F.col("risk_label")))
+    spoiled = labels.withColumn("risk_label", F.coalesce(F.when(is_test, "leak"), "risk_label"))
 
-    def predictions(rows):
+    def predictions(*inputs):
+        rows = examples(*inputs)
         return tuples(risk_classifier.predict(rows, risk_classifier.fit(rows)).drop("risk_label"))
 
-    assert predictions(examples(flows, labels)) == predictions(examples(flows.repartition(5), spoiled))
+    assert predictions(flows, labels) == predictions(flows.repartition(5), spoiled)
 
 
-@pytest.mark.parametrize(("given", "predicted"), [(at(), ("DNS Anomaly", 1.0)), (TEST_FROM, (None, None))])
+@pytest.mark.parametrize(
+    ("given", "predicted"), [(at(), ("DNS Anomaly", 1.0)), (TEST_FROM, (None, None))]
+)
 def test_one_verdict_or_none_to_learn_from(make, warehouse, given, predicted):
     verdict = flow() | {"label_id": 1, "risk_label": "DNS Anomaly", "labeled_at": given}
-    flows, labels = make.flows([flow(), flow(dst_port=1)]), make.table("conversation_labels", [verdict])
+    flows = make.flows([flow(), flow(dst_port=1)])
+    labels = make.table("conversation_labels", [verdict])
     results = studies.train_risk_classifier(warehouse, flows, labels, TEST_FROM)
     assert tuples(results["predictions"], "predicted_label", "confidence") == [predicted] * 2
 
@@ -92,7 +99,9 @@ def test_peer_groups_are_tight_and_hosts_sit_in_their_nearest(spark, data_dir, w
         by_host[row["src_ip"]].append(row)
     result = studies.cluster_hosts(warehouse, read_flows(spark, data_dir))
     hosts = tuples(result)
-    assert [row[:4] for row in hosts] == [(ip, *activity(by_host[ip])[:3]) for ip in sorted(by_host)]
+    assert [row[:4] for row in hosts] == [
+        (ip, *activity(by_host[ip])[:3]) for ip in sorted(by_host)
+    ]
     for ip, *_, dns_share, web_share, _ in hosts:
         ports = [row["dst_port"] for row in by_host[ip]]
         assert dns_share == sum(port in (53, 853, 5353) for port in ports) / len(ports)

@@ -20,7 +20,8 @@ def test_events_have_the_columns_of_the_event_table(make):
 def test_a_flow_of_only_nulls_gets_the_clock_and_whole_structs(make):
     (event,) = dicts(ocsf.to_ocsf(make.flows([{}]), product=ocsf.Product("Probe", "O'Vendor")))
     assert abs(event["time"] / 1000 - datetime.now(UTC).timestamp()) < 600
-    assert event["src_endpoint"] == {"ip": None, "port": None, "autonomous_system": {"number": None}}
+    unknown = {"ip": None, "port": None, "autonomous_system": {"number": None}}
+    assert event["src_endpoint"] == event["dst_endpoint"] == unknown
     assert event["metadata"]["product"]["vendor_name"] == "O'Vendor"
     assert (event["connection_info"]["direction"], event["raw_data"]) == ("Unknown", "{}")
 
@@ -64,8 +65,9 @@ def test_backfill_replaces_only_its_days_and_can_be_repeated(make, warehouse):
 
 
 def test_backfill_refuses_a_table_without_day_partitions(make, warehouse):
+    day = at().date()
     with pytest.raises(ValueError, match="not partitioned"):
-        loads.backfill_events(make.flows([]), loads.event_table(warehouse), at().date(), at().date())
+        loads.backfill_events(make.flows([]), loads.event_table(warehouse), day, day)
 
 
 @pytest.mark.parametrize(
@@ -104,15 +106,17 @@ def test_the_preset_decides_key_and_columns(make, warehouse):
 def test_preview_shows_the_same_newest_rows_at_every_stage(spark, make):
     flows = make.flows(flow(src_port=n, ingestion_time=at(seconds=n // 2)) for n in range(6))
     preview_mapping(flows, flow_preset(), rows=3, view_prefix="trial")
-    for view, port in (("bronze", "src_port"), ("silver", "src_port"), ("gold", "src_endpoint__port")):
+    ports = {"bronze": "src_port", "silver": "src_port", "gold": "src_endpoint__port"}
+    for view, port in ports.items():
         assert tuples(spark.table(f"trial_{view}"), port) == [(2,), (4,), (5,)]
 
 
 def test_upserts_do_not_depend_on_order_or_replays(make, warehouse):
-    first = [flow(in_bytes=5), flow(ingestion_time=None, in_bytes=9), flow(ingestion_time=at(days=3))]
+    later = at(days=3)
+    first = [flow(in_bytes=5), flow(ingestion_time=None, in_bytes=9), flow(ingestion_time=later)]
     second = [flow(in_bytes=7, protocol_name="TCP"), flow(ingestion_time=None, in_bytes=None)]
     for name, deliveries in (("one", [first, second, first]), ("other", [second, first])):
         store = replace(warehouse, location=str(Path(warehouse.location, name)))
         for delivery in deliveries:
             silver = loads.upsert_silver(store, make.flows(delivery), flow_preset())
-        assert tuples(silver, "ingestion_time", "in_bytes") == [(None, 9), (at(), 7), (at(days=3), 100)]
+        assert tuples(silver, "ingestion_time", "in_bytes") == [(None, 9), (at(), 7), (later, 100)]

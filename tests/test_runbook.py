@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 from flowsift.operators.ocsf import to_ocsf
 from flowsift.plans import runbook
 from flowsift.queries.catalog import all_queries, sql_of
-from flowsift.queries.snapshot import AS_OF, read_events, read_flows, read_logs, read_traps
+from flowsift.queries.snapshot import AS_OF, read_events, read_flows, read_raw_tables
 from flowsift.thresholds import Thresholds
 from tests.builders import flow, keyed
 from tests.comparison import assert_matches_sql
 
 
 def test_recent_reports_add_up_to_the_activity_summary(spark, odd_dir, tmp_path):
-    tables = (read(spark, odd_dir) for read in (read_flows, read_logs, read_traps))
+    tables = read_raw_tables(spark, odd_dir).values()
     reports = runbook.validate_ingestion(*tables, str(tmp_path), AS_OF)
 
     recent = keyed(reports.pop("table_activity"), "table_name", "rows_last_hour")
-    assert reports["syslog_by_severity"].agg(F.sum("event_count")).first()[0] == recent["event_logs"]
-    assert reports["traps_by_type"].agg(F.sum("trap_count")).first()[0] == recent["snmp_traps"]
+    messages = reports["syslog_by_severity"].agg(F.sum("event_count")).first()[0]
+    traps = reports["traps_by_type"].agg(F.sum("trap_count")).first()[0]
+    assert (messages, traps) == (recent["event_logs"], recent["snmp_traps"])
     for name, report in reports.items():
         assert_matches_sql(report, sql_of(all_queries()[name]), odd_dir)
 

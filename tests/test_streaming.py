@@ -1,6 +1,8 @@
 """Every streaming job across restarts, replayed batches and late rows."""
 
 import time
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -48,7 +50,7 @@ def deliver_and_crash(deliver, monkeypatch):
     return run
 
 
-def test_streamed_events_equal_batch_events_and_an_idle_run_writes_nothing(make, warehouse, deliver):
+def test_streaming_equals_batch_and_an_idle_run_writes_nothing(make, warehouse, deliver):
     def job(store, flows):
         return ingest.flows_to_ocsf(store, flows, run_time=START)
 
@@ -62,7 +64,8 @@ def test_streamed_events_equal_batch_events_and_an_idle_run_writes_nothing(make,
     flows = make.flows(first + late)
     assert tuples(warehouse.table("netflow_stream").read()) == tuples(flows)
     streamed = dicts(warehouse.table("netflow_ocsf_stream").read())
-    assert sorted(streamed, key=repr) == sorted(dicts(ocsf.to_ocsf(flows, "stream", START)), key=repr)
+    batch = dicts(ocsf.to_ocsf(flows, "stream", START))
+    assert sorted(streamed, key=repr) == sorted(batch, key=repr)
 
 
 def test_the_whole_chain_resumes_when_stopped_between_stages(spark, make, warehouse, tmp_path):
@@ -122,6 +125,17 @@ def test_rollup_corrects_a_past_hour(deliver, deliver_and_crash):
     ]
 
 
+def test_with_a_horizon_old_hours_are_closed(deliver):
+    job = partial(monitoring.stream_traffic_rollup, forget_after=timedelta(days=2))
+    flows = [flow(ingestion_time=at(days=day)) for day in (0, 8, 9)]
+    deliver(job, flows)
+    assert tuples(deliver(job, flows).current(), "hour", "flow_count") == [
+        (at(days=0), 1),
+        (at(days=8), 2),
+        (at(days=9), 2),
+    ]
+
+
 def test_a_late_trap_is_counted_but_does_not_override(deliver):
     def after(*traps):
         links = deliver(monitoring.stream_link_state, traps, "snmp_traps").current()
@@ -150,7 +164,8 @@ def test_a_disproved_tunnel_alert_is_withdrawn(deliver):
 
     job = deliver(alerts.stream_dns_anomalies, lookups("10.0.0.1", 300))
     assert tuples(job.current(), "tunneling_risk") == [("⚠️ Possible Tunneling",)]
-    job = deliver(alerts.stream_dns_anomalies, lookups("10.0.0.1", 100) + lookups("10.0.0.2", 300, 1))
+    smaller = lookups("10.0.0.1", 100) + lookups("10.0.0.2", 300, 1)
+    job = deliver(alerts.stream_dns_anomalies, smaller)
     assert job.current().isEmpty()
     assert tuples(job.table.read(), "src_ip", "withdrawn") == [("10.0.0.1", True)]
 

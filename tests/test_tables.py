@@ -48,6 +48,12 @@ def test_append_goes_by_column_name(spark, warehouse):
         table.append(spark.sql("SELECT 'a' AS source_ip"))
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/b", "checkpoints", "netflow_v9"])
+def test_a_derived_table_cannot_take_the_place_of_other_data(spark, warehouse, name):
+    with pytest.raises(ValueError):
+        warehouse.rebuild(name, spark.range(1))
+
+
 def test_a_table_takes_batch_rows_or_a_stream_but_not_both(make, warehouse):
     batch, streamed = warehouse.table("netflow_v9"), warehouse.table("netflow_stream")
     batch.append(make.flows([flow()]))
@@ -99,7 +105,9 @@ def test_iteration_uses_the_shared_folder_and_keeps_only_its_last_state(spark):
     assert shared.is_relative_to(urlparse(spark.conf.get("spark.checkpoint.dir")).path)
     before = set(shared.iterdir())
     result = iterate(
-        spark.range(1), lambda rows: rows.selectExpr("id + 1 AS id"), lambda rows: rows.first().id > 2
+        spark.range(1),
+        step=lambda rows: rows.selectExpr("id + 1 AS id"),
+        finished=lambda rows: rows.first().id > 2,
     )
     assert tuples(result) == [(3,)]
     assert len(set(shared.iterdir()) - before) == 1

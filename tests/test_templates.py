@@ -22,15 +22,17 @@ def test_values_are_masked(make):
         "dump " + "slot1=2 " * 20_000 + "end": "dump slot<num>=<num> ... end",
         "": "",
     }
-    logs = make.logs(map(log, shapes)).withColumn("shape", templates.message_shape(F.col("message")))
-    assert keyed(logs, "message", "shape") == shapes
+    logs = make.logs(map(log, shapes))
+    shaped = logs.withColumn("shape", templates.message_shape(F.col("message")))
+    assert keyed(shaped, "message", "shape") == shapes
 
 
 def test_variable_words_are_learned_but_opposites_stay_apart(make):
     logins = [f"login by {name} failed" for name in ("ann", "bo", "cy", "di")]
     others = ["link is up", "link is down", "north", "south", "east", "west"]
     counts = templates.syslog_templates(make.logs(map(log, [*logins, *others, None])))
-    assert keyed(counts, "template", "messages") == {"login by <*> failed": 4} | dict.fromkeys(others, 1)
+    expected = {"login by <*> failed": 4} | dict.fromkeys(others, 1)
+    assert keyed(counts, "template", "messages") == expected
 
 
 def test_rare_and_new_templates_stand_out(make):
@@ -46,7 +48,8 @@ def test_rare_and_new_templates_stand_out(make):
 
 
 def test_every_message_is_counted_once(spark, data_dir):
-    counted = templates.syslog_templates(read_logs(spark, data_dir)).agg(F.sum("messages")).first()[0]
+    found = templates.syslog_templates(read_logs(spark, data_dir))
+    counted = found.agg(F.sum("messages")).first()[0]
     assert counted == sum(row["message"] is not None for row in stored_rows(data_dir, "event_logs"))
 
 

@@ -66,7 +66,9 @@ def test_only_selected_and_described_conversations_reach_a_model(make):
         assert all("port 9/" in text for text in texts)
         return [labels[1]] * len(texts)
 
-    flows = make.flows(flow(dst_port=port, in_bytes=(port or 10) * 9 * MB) for port in (7, 8, 9, None))
+    flows = make.flows(
+        flow(dst_port=port, in_bytes=(port or 10) * 9 * MB) for port in (7, 8, 9, None)
+    )
     labelled = triage.classify_conversations(triage.top_conversations(flows, k=2), model)
     assert keyed(labelled, "dst_port", "risk_classification") == {9: triage.HIGH_VOLUME, None: None}
 

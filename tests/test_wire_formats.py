@@ -75,7 +75,8 @@ def test_a_known_datagram(make):
 
 
 def test_a_flow_that_spans_the_wrap_of_the_uptime_counter(make):
-    datagram = v5_packet(v5_record(size=2**32 - 1, first=2**32 - 400, last=150), uptime=100, seconds=9)
+    record = v5_record(size=2**32 - 1, first=2**32 - 400, last=150)
+    datagram = v5_packet(record, uptime=100, seconds=9)
     flows = netflow_v5.decode_netflow_v5(packets(make, datagram))
     assert tuples(flows, "in_bytes", "flow_start_ms", "flow_end_ms") == [(2**32 - 1, 8501, 9051)]
 
@@ -97,11 +98,11 @@ def test_syslog_parsing_agrees_with_a_plain_parser(spark, data_dir, warehouse):
     lines = {row["frame_id"]: row["line"] for row in stored_rows(data_dir, "syslog_frames")}
     rows = dicts(queries.parse_syslog(spark, data_dir, warehouse.location))
     assert len(rows) == len(lines) == warehouse.table("event_logs").read().count()
+    blank = dict.fromkeys([*HEADER_WORDS, "severity_name", "structured_data", "event_timestamp"])
     for row in rows:
         line = lines[row["frame_id"]]
         expected = parse_plainly(line)
         assert row["parsed"] == bool(expected), line
-        blank = dict.fromkeys([*HEADER_WORDS, "severity_name", "structured_data", "event_timestamp"])
         expected = expected or blank | {"message": line}
         row["structured_data"] = row["structured_data"] and json.loads(row["structured_data"])
         assert {name: row[name] for name in expected} == expected, line
