@@ -12,11 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from flowsift.functions.addresses import PRIVATE_PREFIXES
-from flowsift.operators import presets
+from flowsift.operators import health, presets
 from flowsift.operators.ocsf import DEFAULT_PRODUCT, Product
 from flowsift.plans import exports, ingest, ocsf, runbook
 from flowsift.queries.catalog import all_queries
-from flowsift.schemas import FLOWS, RAW_TABLES
+from flowsift.schemas import FLOWS, OCSF_EVENTS, RAW_TABLES
 from flowsift.session import build_session
 from flowsift.sources import landing
 from flowsift.sources.tables import Warehouse
@@ -92,6 +92,7 @@ def ingest_packets(args: Arguments) -> None:
     """Decode NetFlow v5 datagrams into the flow table."""
     store = _warehouse(args)
     ingest.load_packets(store, store.spark.read.parquet(args.path))
+    _show_sizes(store, "netflow_v9", "packet_quarantine")
 
 
 @_command(_option("path", "Parquet table of captured frames"), *WAREHOUSE)
@@ -99,6 +100,7 @@ def ingest_syslog(args: Arguments) -> None:
     """Parse RFC 5424 frames into the event log table."""
     store = _warehouse(args)
     ingest.load_syslog_frames(store, store.spark.read.parquet(args.path))
+    _show_sizes(store, "event_logs")
 
 
 @_command(*LANDING, _option("archive", "folder to add the metrics to"))
@@ -112,7 +114,7 @@ def archive(args: Arguments) -> None:
 def validate(args: Arguments) -> None:
     """Check that flows, logs and traps are arriving."""
     store = _warehouse(args)
-    tables = (store.table(name).read() for name in RAW_TABLES)
+    tables = (store.read(name) for name in RAW_TABLES)
     _show(**runbook.validate_ingestion(*tables, args.output or store.folder("reports"), args.as_of))
 
 
@@ -186,7 +188,7 @@ def preset_upsert(args: Arguments) -> None:
 def daily_runbook(args: Arguments) -> None:
     """Run and store the twenty operations and security reports."""
     store = _warehouse(args)
-    flows, events = _flows(store, args), ocsf.event_table(store, args.events).read()
+    flows, events = _flows(store, args), store.read(args.events, OCSF_EVENTS)
     folder, day = args.output or store.folder("reports"), args.run_date or datetime.now(UTC).date()
     _show(reports=runbook.daily_runbook(flows, events, folder, day, _thresholds(args)))
 
@@ -250,7 +252,7 @@ def _warehouse(args: Arguments) -> Warehouse:
 
 
 def _flows(store: Warehouse, args: Arguments) -> DataFrame:
-    return store.table(args.source, FLOWS).read()
+    return store.read(args.source, FLOWS)
 
 
 def _streaming_job(store: Warehouse, args: Arguments) -> Service:
@@ -300,6 +302,10 @@ def _preset(args: Arguments) -> presets.Preset:
     return presets.flow_preset()
 
 
+def _show_sizes(store: Warehouse, *tables: str) -> None:
+    _show(tables=health.row_counts({name: store.read(name) for name in tables}))
+
+
 def _show(**reports: DataFrame) -> None:
     for name, report in reports.items():
         print(name)

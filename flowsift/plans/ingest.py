@@ -87,7 +87,7 @@ def ingest_ledger(warehouse: Warehouse) -> DataFrame:
 
     def entries(table: str, day, destination, records=1, size=None) -> DataFrame:
         values = {"day": day, "destination": destination, "records": records, "size": size}
-        stored = warehouse.table(table).read()
+        stored = warehouse.read(table)
         return stored.select(*(F.lit(value).alias(name) for name, value in values.items()))
 
     ingested_on = utc_day("ingestion_time")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -180,6 +180,12 @@ class Warehouse:
             self._register(table)
         return table
 
+    def read(self, name: str, columns: StructType | None = None) -> DataFrame:
+        """The rows of a table that must exist, so that a wrong name is not taken for no data."""
+        if not files.exists(self.spark, self.folder(name)):
+            raise FileNotFoundError(f"there is no table {name} in {self.location}")
+        return replace(self, schema=None).table(name, columns).read()
+
     def rebuild(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a derived table, and return them as stored."""
         table = self.table(name, rows.schema)

@@ -61,8 +61,8 @@ def posts_to_ocsf(warehouse: Warehouse, posts: DataFrame, **mapping) -> Service:
 
 def reconciled_events(warehouse: Warehouse, source_table: str = "netflow_v9") -> DataFrame:
     """The streamed events of a job that has caught up. Raises unless there is one per flow."""
-    events = warehouse.table("netflow_ocsf_stream").read()
-    flow_count, event_count = warehouse.table(source_table).read().count(), events.count()
+    events = warehouse.read("netflow_ocsf_stream")
+    flow_count, event_count = warehouse.read(source_table).count(), events.count()
     if flow_count != event_count:
         raise RuntimeError(f"{source_table} has {flow_count} flows, but {event_count} were mapped")
     return events

@@ -49,3 +49,9 @@ def test_queries_are_listed_and_run_by_name(run, odd_dir):
 def test_a_wrong_command_line_is_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_report(run, tmp_path):
+    run(f"setup --warehouse {tmp_path}")
+    with pytest.raises(FileNotFoundError, match="no table netflow_ocsf_stream"):
+        run(f"daily-runbook --warehouse {tmp_path}")
