@@ -6,6 +6,9 @@ malformed address never raises. Every function takes the name of a column.
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,7 +38,15 @@ _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 def _private_sql(address: str, profile: str) -> str:
     if profile not in PRIVATE_PREFIXES:
         raise ValueError(f"unknown address profile {profile!r}; choose from {[*PRIVATE_PREFIXES]}")
-    tests = (f"startswith({address}, '{prefix}')" for prefix in PRIVATE_PREFIXES[profile])
+    tests = []
+    for octet, group in groupby(PRIVATE_PREFIXES[profile], lambda prefix: prefix.split(".")[0]):
+        match list(group):
+            case [prefix]:
+                tests.append(f"startswith({address}, '{prefix}')")
+            case prefixes:
+                # One test per prefix would make the generated code too long for the JIT compiler.
+                pattern = f"^({'|'.join(map(re.escape, prefixes))})"
+                tests.append(f"startswith({address}, '{octet}.') AND {address} RLIKE r'{pattern}'")
     return f"({' OR '.join(tests)})"
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from flowsift.functions.addresses import is_private
 from flowsift.functions.numbers import positive_sum
 from flowsift.functions.services import DNS_PORTS, WEB_PORTS, goes_to
-from flowsift.models.training import training_set
+from flowsift.models.training import in_fixed_layout
+from flowsift.sources.scratch import cached
 
 
 def host_profiles(flows: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def fit(profiles: DataFrame, groups: int = 6, seed: int = 0) -> PipelineModel |
         return None
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True, withStd=True)
     k_means = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-    with training_set(_with_measures(profiles), ["src_ip"], count) as rows:
+    with cached(in_fixed_layout(_with_measures(profiles), ["src_ip"], count)) as rows:
         return Pipeline(stages=[scaler, k_means]).fit(rows)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from flowsift.functions import times
 from flowsift.functions.addresses import is_private
 from flowsift.functions.services import ADMIN_PORTS, DNS_PORTS, WEB_PORTS, goes_to
-from flowsift.models.training import training_set
+from flowsift.models.training import in_fixed_layout
 from flowsift.schemas import CONVERSATION
+from flowsift.sources.scratch import cached
 
 
 def _features() -> dict[str, Column]:
@@ -80,7 +81,7 @@ def fit(examples: DataFrame, trees: int = 20, seed: int = 0) -> PipelineModel |
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=7, minInstancesPerNode=2, featureSubsetStrategy="0.5", seed=seed
     )
-    with training_set(train, CONVERSATION, count) as rows:
+    with cached(in_fixed_layout(train, CONVERSATION, count)) as rows:
         # "keep" reserves one more class, without which a forest refuses a single label.
         indexer = StringIndexer(inputCol="risk_label", outputCol="label", handleInvalid="keep")
         classes = indexer.fit(rows)

@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 _ROWS_PER_PARTITION = 250_000
 
 
-@contextmanager
-def training_set(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:
-    """Cache `count` rows in a layout that depends on nothing but their unique `key`.
+def in_fixed_layout(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Lay `count` rows out in a way that depends on nothing but their unique `key`.
 
     Spark's estimators draw random numbers by partition and position, so a seed alone gives the
     same model only if the rows lie the same way.
     """
-    laid_out = rows.repartition(2 + count // _ROWS_PER_PARTITION, *key).sortWithinPartitions(*key)
-    laid_out.persist()
-    try:
-        yield laid_out
-    finally:
-        laid_out.unpersist()
+    return rows.repartition(2 + count // _ROWS_PER_PARTITION, *key).sortWithinPartitions(*key)

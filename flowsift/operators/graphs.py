@@ -82,7 +82,7 @@ def compromise_reach(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     An intruder moves along administration flows, each strictly later than the one before. A pass
     follows only the hosts whose earliest time has just improved.
     """
-    suspects = (
+    suspects = materialize(
         flows.where(is_private("src_ip") & is_public("dst_ip"))
         .groupBy(F.col("src_ip").alias("ip"), "dst_ip")
         .agg(F.sum("in_bytes").alias("sent"))

@@ -14,6 +14,7 @@ from flowsift.plans.parallel import for_each
 from flowsift.schemas import EVENT_LOGS, FLOWS, RAW_TABLES
 from flowsift.sources import netflow_v5, syslog
 from flowsift.sources.landing import read_payloads
+from flowsift.sources.scratch import cached
 from flowsift.sources.tables import Table, Warehouse
 
 TELEMETRY_TABLES = (*RAW_TABLES, "netflow_ocsf")
@@ -66,8 +67,7 @@ def ingest_batch(warehouse: Warehouse, landing: str, layout: str = "envelopes")
 
 def ingest_posts(warehouse: Warehouse, posts: DataFrame) -> IngestCounts:
     """Append the posts' metrics to the raw tables, and account for all that go elsewhere."""
-    routed = routing.route_metrics(posts).persist()
-    try:
+    with cached(routing.route_metrics(posts)) as routed:
         counts = routing.ingest_counters(routed).first()
         append_tables(
             warehouse,
@@ -77,8 +77,6 @@ def ingest_posts(warehouse: Warehouse, posts: DataFrame) -> IngestCounts:
                 "unrouted_metrics": routing.unrouted_counts(routed),
             },
         )
-    finally:
-        routed.unpersist()
     return IngestCounts(**counts.asDict())
 
 

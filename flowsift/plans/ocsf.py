@@ -15,7 +15,7 @@ from flowsift.operators.mapping import apply_mapping
 from flowsift.operators.presets import Preset
 from flowsift.plans.parallel import for_each
 from flowsift.schemas import OCSF_EVENTS
-from flowsift.sources.merge import merge_into
+from flowsift.sources.merge import upsert_greatest
 from flowsift.sources.tables import Table, Warehouse
 
 
@@ -126,14 +126,11 @@ def upsert_silver(warehouse: Warehouse, delivery: DataFrame, preset: Preset) ->
     """Merge a delivery into a preset's silver table by its key, and return the table.
 
     Of the rows that share a key the greatest survives, so neither the order of deliveries nor a
-    replay matters. Only the days that the delivery touches are rewritten.
+    replay matters. A day is rewritten only if one of its stored rows is beaten.
     """
     silver, mapped = _silver_stage(warehouse, delivery, preset)
-
-    def keep_greatest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return dedupe_flows(stored.unionByName(incoming), preset.silver_key).drop("copies")
-
-    merge_into(silver, mapped, keep_greatest)
+    survivors = dedupe_flows(mapped, [*preset.silver_key, "day"]).drop("copies")
+    upsert_greatest(silver, survivors, preset.silver_key)
     return silver.read().drop("day")
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsift.operators import health
 from flowsift.plans import runbook
 from flowsift.queries import sql
-from flowsift.queries.snapshot import AS_OF, output_warehouse, read_flows, read_raw_tables
+from flowsift.queries.snapshot import (
+    AS_OF,
+    output_warehouse,
+    read_flows,
+    read_logs,
+    read_raw_tables,
+    read_traps,
+)
 from flowsift.schemas import RAW_TABLES
 
 

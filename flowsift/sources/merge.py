@@ -1,42 +1,102 @@
-"""Keyed updates of a partitioned table in a format that has no MERGE of its own."""
+"""Keyed writes to a partitioned table in a format that has no MERGE of its own.
+
+A row's key must decide its partition. Each function reads only the partitions that its rows fall
+into, can be run again after a crash, and expects to be the table's only writer.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsift.sources import files
+from flowsift.sources.scratch import staged
 from flowsift.sources.tables import Table, conform
 
 
-def merge_into(
-    table: Table, incoming: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that `incoming` touches by `resolve(stored, incoming)`.
+def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Append the rows, one per key, whose key the table lacks."""
+    if table.has_files():
+        rows = _join(rows, _stored_matches(table, rows, key), key, "left_anti")
+    table.append(rows)
+
+
+def upsert_greatest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Store the rows, one per key, that are new or compare greater than the stored ones.
 
-    Spark replaces a partition by deleting it and then moving new files in, so a crash in between
-    would lose stored rows. The merged rows are therefore staged in full first, and the next call
-    finishes whatever was staged but not published. One writer at a time may merge into a table.
+    Only partitions in which a stored row is beaten are rewritten. New rows for all others are
+    appended, and rows that change nothing cause no write to the table at all.
     """
-    spark = table.spark
-    journal = files.make_folder(spark, f"{table.path}/_merges")
-    _finish_interrupted(table, journal)
+    _finish_interrupted(table)
     if not table.has_files():
-        table.replace_partitions(resolve(table.read(), incoming))
-        return
-    if not (touched := table.partitions_of(incoming)):
+        table.append(rows)
         return
+    whole_row = F.struct(*table.columns.names)
+    rivals = _stored_matches(table, rows, key).select(*key, whole_row.alias("rival"))
+    winners = (
+        _join(rows.select(*key, whole_row.alias("row")), rivals, key, "left")
+        .where(F.col("rival").isNull() | (F.col("row") > F.col("rival")))
+        .select("row.*", F.col("rival").isNotNull().alias("replaces"))
+    )
+    with staged(winners) as changes:
+        replacements, written = changes.where("replaces"), changes.drop("replaces")
+        outdated = table.partitions_of(replacements)
+        if outdated:
+            kept = _join(table.read_partitions(outdated), replacements, key, "left_anti")
+            _replace(table, kept.unionByName(written.where(table.in_partitions(outdated))))
+        table.append(written.where(~table.in_partitions(outdated)))
+
+
+def upsert_latest(table: Table, rows: DataFrame, key: Sequence[str], insert: str = "true") -> None:
+    """Replace the stored row of each key, or add the row if the SQL condition `insert` holds.
+
+    Every partition that is touched is rewritten, which keeps a small, busy table in few files.
+    """
+    _finish_interrupted(table)
+    if not table.has_files():
+        table.append(rows.where(insert))
+    elif touched := table.partitions_of(rows):
+        values = [name for name in table.columns.names if name not in key]
+        merged = (
+            table.read_partitions(touched)
+            .withColumn("is_new", F.lit(False))
+            .unionByName(rows.withColumn("is_new", F.lit(True)))
+            .groupBy(*key)
+            .agg(F.max(F.struct("is_new", *values)).alias("row"), F.every("is_new").alias("unseen"))
+            .select(*key, "row.*", "unseen")
+            .where(~F.col("unseen") | F.expr(insert))
+        )
+        _replace(table, merged.drop("is_new", "unseen"))
 
-    staged = files.WorkFolder(spark, journal)
-    merged = resolve(table.read_partitions(touched), incoming)
-    conform(merged, table.columns).write.parquet(f"{staged.path}/rows")
-    files.touch(spark, f"{staged.path}/ready")
-    _publish(table, staged.path)
-    staged.remove(first="ready")
 
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    same_key = " AND ".join(f"l.`{name}` <=> r.`{name}`" for name in key)
+    return left.alias("l").join(right.alias("r"), F.expr(same_key), how)
 
-def _finish_interrupted(table: Table, journal: str) -> None:
+
+def _stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is among `rows`. For few rows, this is a scan without a shuffle."""
+    return _join(table.read_partitions(table.partitions_of(rows)), rows, key, "left_semi")
+
+
+def _replace(table: Table, rows: DataFrame) -> None:
+    """Replace the partitions in which `rows` lie.
+
+    Spark deletes a partition and then moves the new files in, so a crash in between would lose
+    stored rows. The new content is therefore put into a journal first, from which the next write
+    finishes the job.
+    """
+    entry = files.WorkFolder(table.spark, _journal(table))
+    conform(rows, table.columns).write.parquet(f"{entry.path}/rows")
+    files.touch(table.spark, f"{entry.path}/ready")
+    _publish(table, entry.path)
+    entry.remove(first="ready")
+
+
+def _finish_interrupted(table: Table) -> None:
+    journal = _journal(table)
     for name in files.names_in(table.spark, journal):
         marks = set(files.names_in(table.spark, f"{journal}/{name}"))
         if "ready" in marks and "recovered" not in marks:
@@ -44,5 +104,9 @@ def _finish_interrupted(table: Table, journal: str) -> None:
             files.touch(table.spark, f"{journal}/{name}/recovered")
 
 
-def _publish(table: Table, staged: str) -> None:
-    table.replace_partitions(table.spark.read.schema(table.columns).parquet(f"{staged}/rows"))
+def _journal(table: Table) -> str:
+    return files.make_folder(table.spark, f"{table.path}/_merges")
+
+
+def _publish(table: Table, entry: str) -> None:
+    table.replace_partitions(table.spark.read.schema(table.columns).parquet(f"{entry}/rows"))

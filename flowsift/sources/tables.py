@@ -76,10 +76,14 @@ class Table:
         """The days, months or buckets into which `rows` fall, as text."""
         return [value for (value,) in rows.select(self._partition_text).distinct().collect()]
 
+    def in_partitions(self, values: Sequence[str | None]) -> Column:
+        """Whether a row falls into one of the partitions."""
+        label = self._partition_text
+        return F.when(label.isNull(), None in values).otherwise(label.isin([*filter(None, values)]))
+
     def read_partitions(self, values: Sequence[str | None]) -> DataFrame:
         """The rows of some partitions. No file of the others is opened."""
-        label = self._partition_text
-        return self.read().where(label.isin(values) | (label.isNull() & F.lit(None in values)))
+        return self.read().where(self.in_partitions(values))
 
     def stream(self, **options: str | int) -> DataFrame:
         """The table's rows as a stream. Options such as `maxBytesPerTrigger` size the batches."""

@@ -16,8 +16,10 @@ from flowsift.functions.numbers import positive_sum
 from flowsift.functions.services import DNS_PORTS, goes_to
 from flowsift.operators.detections import dns_risks, leaves_network, scan_risk
 from flowsift.schemas import CONVERSATION
+from flowsift.sources.merge import upsert_latest
+from flowsift.sources.scratch import cached
 from flowsift.sources.tables import Warehouse
-from flowsift.streaming.live import LiveTable, in_periods, upsert
+from flowsift.streaming.live import LiveTable, bucket_of, in_periods, keep_current
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 _SCAN_KEY = ("window_start", "src_ip")
@@ -49,10 +51,9 @@ def stream_exfiltration_alerts(
         .where(F.col("most_ever") > limit)
         .drop("most_ever")
         .withColumn("withdrawn", F.col("total_bytes") <= limit)
-        .withColumn("bucket", F.pmod(F.hash(*CONVERSATION), F.lit(buckets)))
     )
-    table = warehouse.table("exfiltration_alerts", alerts.schema, partition_by=["bucket"])
-    return LiveTable(alerts, table, lambda batch, _: upsert(table, batch, CONVERSATION), ["bucket"])
+    bucket = bucket_of(CONVERSATION, buckets)
+    return keep_current(warehouse, "exfiltration_alerts", alerts, CONVERSATION, bucket=bucket)
 
 
 def stream_dns_anomalies(
@@ -87,10 +88,8 @@ def stream_dns_anomalies(
             *dns_risks(F.col("dns_queries"), F.col("avg_bytes"), thresholds),
         )
         .withColumn("withdrawn", ~(heavy | tunnels))
-        .withColumn("month", F.trunc("day", "month"))
     )
-    table = warehouse.table("dns_alerts", alerts.schema, partition_by=["month"])
-    return LiveTable(alerts, table, lambda changes, _: upsert(table, changes, key), ["month"])
+    return keep_current(warehouse, "dns_alerts", alerts, key, month=F.trunc("day", "month"))
 
 
 def stream_port_scans(
@@ -124,11 +123,8 @@ def stream_port_scans(
     def file_and_recount(batch: DataFrame, batch_id: int) -> None:
         filed.replace_partitions(tally(batch, batch_id))
         same_days = filed.read_partitions(filed.partitions_of(batch))
-        scans = _scans_touched_by(batch_id, same_days, thresholds).persist()
-        try:
-            upsert(table, scans, _SCAN_KEY)
-        finally:
-            scans.unpersist()
+        with cached(_scans_touched_by(batch_id, same_days, thresholds)) as scans:
+            upsert_latest(table, scans, _SCAN_KEY)
 
     return LiveTable(contacts, table, file_and_recount, hidden=["month"])
 

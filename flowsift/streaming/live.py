@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.times import interval_text
-from flowsift.sources.merge import merge_into
-from flowsift.sources.tables import Table
+from flowsift.sources.merge import upsert_latest
+from flowsift.sources.scratch import cached
+from flowsift.sources.tables import Table, Warehouse
 from flowsift.streaming.service import Service
 
 
@@ -29,11 +30,8 @@ class LiveTable(Service):
         hidden: Sequence[str] = (),
     ):
         def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
+            with cached(batch):
                 apply(batch, batch_id)
-            finally:
-                batch.unpersist()
 
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached)
         super().__init__([writer.option("checkpointLocation", table.checkpoint)])
@@ -48,6 +46,29 @@ class LiveTable(Service):
         return rows.drop("withdrawn", *self._hidden)
 
 
+def keep_current(
+    warehouse: Warehouse, name: str, groups: DataFrame, key: Sequence[str], **partition: Column
+) -> LiveTable:
+    """Upsert the changed groups of a streaming aggregation into a table after each batch.
+
+    `partition` names and derives the table's partition column. A group marked `withdrawn` is
+    stored only over an alert that was raised earlier, which leaves a record of the withdrawal.
+    """
+    rows = groups.withColumns(partition)
+    table = warehouse.table(name, rows.schema, partition_by=[*partition])
+    insert = "NOT withdrawn" if "withdrawn" in rows.columns else "true"
+
+    def upsert(changes: DataFrame, _: int) -> None:
+        upsert_latest(table, changes, key, insert)
+
+    return LiveTable(rows, table, upsert, hidden=[*partition])
+
+
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """A partition value for a key without a time. `buckets` is fixed for the life of a table."""
+    return F.pmod(F.hash(*key), F.lit(buckets))
+
+
 def in_periods(rows: DataFrame, length: timedelta, forget_after: timedelta | None) -> DataFrame:
     """Add `period`, the epoch-aligned window of `ingestion_time`. Rows without a time are left out.
 
@@ -57,25 +78,3 @@ def in_periods(rows: DataFrame, length: timedelta, forget_after: timedelta | Non
     if forget_after is not None:
         rows = rows.withWatermark("ingestion_time", interval_text(forget_after))
     return rows.withColumn("period", F.window("ingestion_time", interval_text(length)))
-
-
-def upsert(table: Table, changes: DataFrame, key: Sequence[str]) -> None:
-    """Replace the stored row of each key in `changes`, or add it.
-
-    In a table of alerts, a change marked `withdrawn` is stored only over an alert that was raised
-    earlier, which leaves a record of the withdrawal.
-    """
-    values = [name for name in changes.columns if name not in key]
-
-    def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        rows = (
-            stored.withColumn("is_new", F.lit(False))
-            .unionByName(incoming.withColumn("is_new", F.lit(True)))
-            .groupBy(*key)
-            .agg(F.max(F.struct("is_new", *values)).alias("row"), F.every("is_new").alias("unseen"))
-        )
-        if "withdrawn" in values:
-            rows = rows.where(~(F.col("row.withdrawn") & F.col("unseen")))
-        return rows.select(*key, "row.*").drop("is_new")
-
-    merge_into(table, changes, newest)

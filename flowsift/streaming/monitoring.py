@@ -14,8 +14,9 @@ from flowsift.functions import times
 from flowsift.operators.dedupe import dedupe_flows
 from flowsift.operators.traps import INTERFACE, link_traps
 from flowsift.schemas import FLOW_KEY
+from flowsift.sources.merge import insert_missing
 from flowsift.sources.tables import Warehouse
-from flowsift.streaming.live import LiveTable, in_periods, upsert
+from flowsift.streaming.live import LiveTable, bucket_of, in_periods, keep_current
 
 
 def stream_dedupe(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
@@ -26,14 +27,9 @@ def stream_dedupe(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
     """
     dated = flows.withColumn("day", times.utc_day("ingestion_time"))
     table = warehouse.table("netflow_deduped", dated.schema, partition_by=["day"])
-    same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in FLOW_KEY]
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        stored = table.read_partitions(table.partitions_of(batch)).alias("old")
-        arrivals = dedupe_flows(batch).drop("copies").alias("new")
-        # Narrowing the stored keys to the batch's first lets a small batch be the broadcast side.
-        seen = stored.join(arrivals, same_key, "left_semi")
-        table.append(arrivals.join(seen, same_key, "left_anti"))
+        insert_missing(table, dedupe_flows(batch, [*FLOW_KEY, "day"]).drop("copies"), FLOW_KEY)
 
     return LiveTable(dated, table, append_unseen, hidden=["day"])
 
@@ -55,11 +51,9 @@ def stream_traffic_rollup(
             F.max("ingestion_time").alias("latest_record"),
         )
         .selectExpr("period.start AS hour", "* EXCEPT (period)")
-        .withColumn("month", times.utc_month("hour"))
     )
-    table = warehouse.table("router_hours", hours.schema, partition_by=["month"])
     key = ("hour", "agent_host")
-    return LiveTable(hours, table, lambda changes, _: upsert(table, changes, key), ["month"])
+    return keep_current(warehouse, "router_hours", hours, key, month=times.utc_month("hour"))
 
 
 def stream_link_state(warehouse: Warehouse, traps: DataFrame, buckets: int = 4) -> LiveTable:
@@ -77,7 +71,6 @@ def stream_link_state(warehouse: Warehouse, traps: DataFrame, buckets: int = 4)
             F.count_if(~F.col("is_up")).alias("down_traps"),
             F.count_if("is_up").alias("up_traps"),
         )
-        .withColumn("bucket", F.pmod(F.hash("agent_address"), F.lit(buckets)))
     )
-    table = warehouse.table("link_states", links.schema, partition_by=["bucket"])
-    return LiveTable(links, table, lambda changes, _: upsert(table, changes, INTERFACE), ["bucket"])
+    bucket = bucket_of(["agent_address"], buckets)
+    return keep_current(warehouse, "link_states", links, INTERFACE, bucket=bucket)

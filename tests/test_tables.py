@@ -4,16 +4,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowsift.queries.ingest import setup_tables
 from flowsift.schemas import RAW_TABLES
-from flowsift.sources.merge import merge_into
+from flowsift.sources.merge import upsert_greatest, upsert_latest
 from flowsift.sources.scratch import iterate, scratch_folder
 from flowsift.sources.tables import Table
 from flowsift.streaming.service import Service
-from tests.builders import dicts, flow, stored_rows, tuples
+from tests.builders import dicts, flow, keyed, stored_rows, tuples
 
 
 @pytest.mark.parametrize("storage_format", ["parquet", "orc"])
@@ -64,40 +62,61 @@ def test_a_table_takes_batch_rows_or_a_stream_but_not_both(make, warehouse):
         batch.sink(streamed.stream())
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
-    rows = spark.sql("VALUES (1, 'a'), (2, 'b'), (3, NULL) AS t (id, part)")
-    table = warehouse.table("parts", rows.schema, ["part"])
-    merge_into(table, rows, DataFrame.union)
-    untouched = set(Path(warehouse.location, "parts/part=a").iterdir())
+@pytest.fixture
+def scores(spark):
+    return lambda values: spark.sql(f"VALUES {values} AS t (id, part, score)")
 
-    merge_into(table, rows.where("id > 1").withColumn("id", F.col("id") * 10), DataFrame.union)
 
-    assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, None), (20, "b"), (30, None)]
-    assert set(Path(warehouse.location, "parts/part=a").iterdir()) == untouched
-    assert not list(Path(warehouse.location, "parts/_merges").iterdir())
+@pytest.fixture
+def score_table(warehouse, scores):
+    rows = scores("(1, 'a', 5), (2, 'b', 5), (3, NULL, 5)")
+    table = warehouse.table("scores", rows.schema, ["part"])
+    table.append(rows)
+    return table
+
+
+def data_files(warehouse, part):
+    return set(Path(warehouse.location, "scores").glob(f"part={part}/*.parquet"))
+
+
+def test_only_partitions_with_a_beaten_row_are_rewritten(warehouse, scores, score_table):
+    delivery = scores("(1, 'a', 4), (4, 'a', 1), (3, NULL, 6), (5, NULL, 1)")
+    untouched = data_files(warehouse, "[ab]")
+    upsert_greatest(score_table, delivery, ["id"])
+    assert keyed(score_table.read(), "id", "score") == {1: 5, 2: 5, 3: 6, 4: 1, 5: 1}
+    assert data_files(warehouse, "[ab]") > untouched
+    assert not list(Path(warehouse.location, "scores/_merges").iterdir())
+
+    before_replay = data_files(warehouse, "*")
+    upsert_greatest(score_table, delivery, ["id"])
+    assert data_files(warehouse, "*") == before_replay
 
 
-def test_a_merge_that_dies_with_a_partition_gone_loses_nothing(spark, warehouse, monkeypatch):
-    def delivery(number):
-        return spark.sql(f"SELECT {number} AS id, 'a' AS part")
+def test_the_insert_condition_applies_to_new_keys_only(warehouse, scores, score_table):
+    untouched = data_files(warehouse, "b")
+    changes = scores("(1, 'a', 0), (4, 'a', 0), (5, NULL, 1)")
+    upsert_latest(score_table, changes, ["id"], insert="score > 0")
+    assert keyed(score_table.read(), "id", "score") == {1: 0, 2: 5, 3: 5, 5: 1}
+    assert data_files(warehouse, "b") == untouched
 
-    def add_new(stored, incoming):
-        return stored.union(incoming).distinct()
 
+@pytest.mark.parametrize("upsert", [upsert_greatest, upsert_latest])
+def test_dying_with_a_partition_gone_loses_nothing(
+    warehouse, scores, score_table, monkeypatch, upsert
+):
     def die_halfway(self, rows):
-        shutil.rmtree(Path(warehouse.location, "parts/part=a"))
+        shutil.rmtree(Path(warehouse.location, "scores/part=a"))
         raise OSError("lost the connection")
 
-    table = warehouse.table("parts", delivery(1).schema, ["part"])
-    merge_into(table, delivery(1), add_new)
+    score_table.append(scores("(4, 'a', 5)"))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace_partitions", die_halfway)
-        merge_into(table, delivery(2), add_new)
-    assert table.read().isEmpty()
+        upsert(score_table, scores("(1, 'a', 6)"), ["id"])
+    assert not data_files(warehouse, "a")
 
-    for number in (2, 3, 4):
-        merge_into(table, delivery(number), add_new)
-    assert tuples(table.read(), "id") == [(1,), (2,), (3,), (4,)]
+    for delivery in ("(1, 'a', 7)", "(2, 'b', 8)"):
+        upsert(score_table, scores(delivery), ["id"])
+    assert keyed(score_table.read(), "id", "score") == {1: 7, 2: 8, 3: 5, 4: 5}
 
 
 def test_iteration_uses_the_shared_folder_and_keeps_only_its_last_state(spark):
