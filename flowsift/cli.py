@@ -54,10 +54,12 @@ WAREHOUSE = (
     _option("--warehouse", "folder that holds the tables", required=True),
     _option("--schema", "catalog schema in which to list the tables"),
     _option("--format", "storage format of the tables", default="parquet"),
+    _option("--flat", "do not partition new tables by day", action="store_true"),
 )
 LAYOUT = _option("--layout", "how posts lie in files", choices=landing.LAYOUTS, default="envelopes")
 LANDING = (_option("landing", "folder of collector posts"), LAYOUT)
 SOURCE = _option("--source", "name of the flow table", default="netflow_v9")
+TARGET = _option("--target", "name of the event table", default="netflow_ocsf")
 OUTPUT = _option("--output", "folder to write to, if not the warehouse")
 PRESET = _option("--preset", "JSON file of a preset; see preset-show", type=Path)
 THRESHOLDS = _option(
@@ -121,16 +123,14 @@ def validate(args: Arguments) -> None:
 @_command(
     *WAREHOUSE,
     SOURCE,
-    _option("--target", "name of the event table"),
+    TARGET,
     _option("--overwrite", "replace the stored events", action="store_true"),
-    _option("--by-day", "partition by day, which ocsf-backfill needs", action="store_true"),
     *MAPPING,
 )
 def ocsf_load(args: Arguments) -> None:
     """Map all stored flows to nested OCSF events, and validate the load."""
     store = _warehouse(args)
-    target = ocsf.event_table(store, args.target, args.by_day)
-    flows = _flows(store, args)
+    flows, target = _flows(store, args), ocsf.event_table(store, args.target)
     _show(**ocsf.ocsf_batch_load(store, flows, target, args.overwrite, **_mapping(args)))
 
 
@@ -139,13 +139,13 @@ def ocsf_load(args: Arguments) -> None:
     _option("last_day", "last day to reload", type=date.fromisoformat),
     *WAREHOUSE,
     SOURCE,
-    _option("--target", "name of an event table that was loaded with --by-day"),
+    TARGET,
     *MAPPING,
 )
 def ocsf_backfill(args: Arguments) -> None:
     """Map a range of days again, and reconcile the events with the flows."""
     store = _warehouse(args)
-    flows, target = _flows(store, args), ocsf.event_table(store, args.target, by_day=True)
+    flows, target = _flows(store, args), ocsf.event_table(store, args.target)
     _show(days=ocsf.backfill_events(flows, target, args.first_day, args.last_day, **_mapping(args)))
 
 
@@ -217,6 +217,14 @@ def stream(args: Arguments) -> None:
     _streaming_job(_warehouse(args), args).run(args.always_on, args.interval)
 
 
+@_command(_option("statement", "Spark SQL over the tables, by their plain names"), *WAREHOUSE)
+def sql(args: Arguments) -> None:
+    """Run your own SQL over the tables of a warehouse."""
+    store = _warehouse(args)
+    store.create_views()
+    _show(result=store.spark.sql(args.statement))
+
+
 @_command()
 def queries(_: Arguments) -> None:
     """List the ready-made queries."""
@@ -248,7 +256,7 @@ def query(args: Arguments) -> None:
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, args.schema, args.format)
+    return Warehouse(build_session(), args.warehouse, args.schema, args.format, not args.flat)
 
 
 def _flows(store: Warehouse, args: Arguments) -> DataFrame:

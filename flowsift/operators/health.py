@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowsift.functions import times
 from flowsift.functions.numbers import gigabytes
 from flowsift.operators.ocsf import event_time
-from flowsift.operators.ranking import ranked, top
+from flowsift.operators.ranking import contenders, ranked, top
 
 
 def stack(parts: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -23,7 +23,18 @@ def stack(parts: Mapping[str, DataFrame], label: str = "table_name") -> DataFram
 
 def is_recent(as_of: datetime | None, lookback: timedelta) -> Column:
     """Whether a row was taken in strictly after `as_of` (by default now) minus `lookback`."""
-    return F.col("ingestion_time") > times.shift(times.instant(as_of), -lookback)
+    return F.col("ingestion_time") > _since(as_of, lookback)
+
+
+def recent(rows: DataFrame, as_of: datetime | None, lookback: timedelta) -> DataFrame:
+    """The rows for which `is_recent` holds. Earlier partitions of a table by `day` are skipped."""
+    if "day" in rows.columns:
+        rows = rows.where(F.col("day") >= times.utc_day(_since(as_of, lookback)))
+    return rows.where(is_recent(as_of, lookback))
+
+
+def _since(as_of: datetime | None, lookback: timedelta) -> Column:
+    return times.shift(times.instant(as_of), -lookback)
 
 
 def table_activity(
@@ -54,7 +65,7 @@ def recent_top_talkers(
     """The address pairs that moved the most bytes lately."""
     pair = ("src_ip", "dst_ip", "protocol_name")
     totals = (
-        flows.where(is_recent(as_of, lookback))
+        recent(flows, as_of, lookback)
         .groupBy(*pair)
         .agg(
             F.count("*").alias("flow_count"),
@@ -69,7 +80,7 @@ def syslog_by_severity(
     logs: DataFrame, as_of: datetime | None = None, lookback: timedelta = times.HOUR
 ) -> DataFrame:
     """Recent messages per severity and device, most first."""
-    groups = logs.where(is_recent(as_of, lookback)).groupBy("severity_name", "hostname")
+    groups = recent(logs, as_of, lookback).groupBy("severity_name", "hostname")
     return ranked(groups.agg(F.count("*").alias("event_count")), "event_count")
 
 
@@ -77,7 +88,7 @@ def traps_by_type(
     traps: DataFrame, as_of: datetime | None = None, lookback: timedelta = times.HOUR
 ) -> DataFrame:
     """Recent traps per trap name and device, most first."""
-    groups = traps.where(is_recent(as_of, lookback)).groupBy("trap_name", "agent_address")
+    groups = recent(traps, as_of, lookback).groupBy("trap_name", "agent_address")
     counts = groups.agg(F.count("*").alias("trap_count"), F.max("ingestion_time").alias("latest"))
     return ranked(counts, "trap_count")
 
@@ -87,7 +98,7 @@ def ingestion_rate(
 ) -> DataFrame:
     """Records taken in during each recent minute. Minutes without records are absent."""
     return (
-        rows.where(is_recent(as_of, lookback))
+        recent(rows, as_of, lookback)
         .groupBy(times.truncate("ingestion_time", times.MINUTE).alias("minute"))
         .agg(F.count("*").alias("records"))
         .orderBy("minute")
@@ -100,7 +111,7 @@ def latest_flows(flows: DataFrame, k: int = 20) -> DataFrame:
         "ingestion_time src_ip dst_ip src_port dst_port protocol_name in_bytes in_packets "
         "tcp_flags next_hop agent_host"
     ).split()
-    return top(flows.select(*shown), k, "ingestion_time")
+    return top(contenders(flows, k, "ingestion_time").select(*shown), k, "ingestion_time")
 
 
 def reconcile_counts(flows: DataFrame, events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from flowsift.functions.addresses import direction_sql
 from flowsift.functions.numbers import gigabytes
 from flowsift.functions.times import instant, utc_day
 from flowsift.operators.mapping import Field, apply_mapping, nest
-from flowsift.operators.ranking import ranked, top
+from flowsift.operators.ranking import contenders, ranked, top
 
 # What OCSF 1.3.0 calls a record of traffic that was observed and needs no action.
 OCSF_VERSION = "1.3.0"
@@ -132,18 +132,18 @@ def event_outline(events: DataFrame, *leading: str) -> DataFrame:
 
 def largest_ocsf_events(events: DataFrame, k: int = 10) -> DataFrame:
     """The events that moved the most bytes."""
-    return top(event_outline(events, "time"), k, "bytes_in")
+    return top(event_outline(contenders(events, k, "traffic.bytes_in"), "time"), k, "bytes_in")
 
 
 def latest_ocsf_events(events: DataFrame, k: int = 20) -> DataFrame:
     """The newest events."""
     leading = ("timestamp_millis(time) AS event_time", "activity_name", "severity", "status")
-    return top(event_outline(events, *leading), k, "event_time")
+    return top(event_outline(contenders(events, k, "time"), *leading), k, "event_time")
 
 
 def largest_gold_events(gold: DataFrame, k: int = 10) -> DataFrame:
     """The flat events that moved the most bytes, without their `raw_data`."""
-    return top(gold.drop("raw_data"), k, "traffic__bytes_in")
+    return top(contenders(gold, k, "traffic__bytes_in").drop("raw_data"), k, "traffic__bytes_in")
 
 
 def _totals(events: DataFrame, *by: str | Column) -> DataFrame:

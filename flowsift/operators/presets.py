@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from flowsift.functions.addresses import direction_sql
 from flowsift.operators.mapping import Field, apply_mapping, check_fields
 from flowsift.operators.ocsf import DEFAULT_PRODUCT, Product, event_fields
-from flowsift.operators.ranking import top
+from flowsift.operators.ranking import contenders, top
 from flowsift.schemas import FLOW_KEY, FLOWS
 
 # The columns of the bronze stage, and the flow columns behind the two that are renamed.
@@ -117,7 +117,8 @@ def preview_mapping(
     The stages also become the temporary views `<view_prefix>_bronze`, `_silver` and `_gold`. The
     sample is fully ordered, so every stage shows the same rows.
     """
-    stages = preset.stages(top(source, rows, preset.primary_key[0]))
+    time = preset.primary_key[0]
+    stages = preset.stages(top(contenders(source, rows, time), rows, time))
     for name, stage in stages._asdict().items():
         stage.createOrReplaceTempView(f"{view_prefix}_{name}")
     return stages

@@ -20,6 +20,16 @@ def top(rows: DataFrame, k: int, by: str, ties: Sequence[str] | None = None) ->
     return ranked(rows, by, ties).limit(k)
 
 
+def contenders(rows: DataFrame, k: int, by: str) -> DataFrame:
+    """The rows of a wide table that can be among its top `k`, ties included.
+
+    Finding the k-th greatest value reads one column. As a literal bound, that value then lets the
+    scan of all the other columns skip nearly every row group.
+    """
+    best = top(rows.select(F.col(by).alias("value")), k, "value").toArrow()["value"].drop_null()
+    return rows.where(F.col(by) >= best[-1].as_py()) if len(best) == k > 0 else rows
+
+
 def with_distinct_counts(
     leaders: DataFrame, rows: DataFrame, key: str, **counted: str
 ) -> DataFrame:

@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from flowsift.functions import times
 from flowsift.operators import health, ocsf
@@ -19,22 +18,15 @@ from flowsift.sources.merge import upsert_greatest
 from flowsift.sources.tables import Table, Warehouse
 
 
-def event_table(warehouse: Warehouse, name: str | None = None, by_day: bool = False) -> Table:
-    """Open or create a table of nested events.
-
-    With `by_day` it has an extra partition column, `day`, so that single days can be reloaded.
-    """
-    if not by_day:
-        return warehouse.table(name or "netflow_ocsf", OCSF_EVENTS)
-    columns = StructType([*OCSF_EVENTS.fields, StructField("day", DateType())])
-    return warehouse.table(name or "netflow_ocsf_by_day", columns, partition_by=["day"])
+def event_table(warehouse: Warehouse, name: str = "netflow_ocsf") -> Table:
+    """Open or create a table of nested events."""
+    return warehouse.table(name, OCSF_EVENTS)
 
 
 def store_events(flows: DataFrame, target: Table, overwrite: bool = False, **mapping) -> None:
     """Append one event per flow, or replace all events. `mapping` goes to `to_ocsf`."""
-    events = ocsf.to_ocsf(flows, **mapping)
     write = target.overwrite if overwrite else target.append
-    write(_with_day(events) if target.partition_by else events)
+    write(ocsf.to_ocsf(flows, **mapping))
 
 
 def ocsf_batch_load(
@@ -84,8 +76,7 @@ def backfill_events(
     # Testing the bare column lets the scan skip the row groups of other days.
     taken_in = F.col("ingestion_time")
     chosen = in_range(taken_in) | (taken_in.isNull() & in_range(times.instant(run_time)))
-    events = ocsf.to_ocsf(flows.where(chosen), profile, run_time, product)
-    target.replace_partitions(_with_day(events))
+    target.replace_partitions(ocsf.to_ocsf(flows.where(chosen), profile, run_time, product))
 
     days = reconcile_days(flows, target.read(), run_time)
     reloaded = F.col("day").between(first_day, last_day).alias("reloaded")
@@ -138,7 +129,3 @@ def _silver_stage(warehouse: Warehouse, rows: DataFrame, preset: Preset) -> tupl
     """The silver table, which is partitioned by the day of the key's time, and rows for it."""
     mapped = preset.to_silver(rows).withColumn("day", times.utc_day(preset.silver_key[0]))
     return warehouse.table(preset.silver_table, mapped.schema, partition_by=["day"]), mapped
-
-
-def _with_day(events: DataFrame) -> DataFrame:
-    return events.withColumn("day", times.utc_day(ocsf.event_time()))

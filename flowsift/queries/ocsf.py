@@ -61,7 +61,7 @@ def ocsf_backfill(
 ) -> DataFrame:
     """Load all events, reload some days with the exact private ranges, and reconcile each day."""
     flows = read_flows(spark, data_dir)
-    target = loads.event_table(output_warehouse(spark, output_dir), by_day=True)
+    target = loads.event_table(output_warehouse(spark, output_dir, by_day=True))
     loads.store_events(flows, target, overwrite=True, run_time=AS_OF)
     return loads.backfill_events(flows, target, first_day, last_day, run_time=AS_OF)
 

@@ -47,6 +47,8 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "collector_payloads", spread=True)
 
 
-def output_warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:
-    """A warehouse in `output_dir`, or in a new shared folder."""
-    return Warehouse(spark, output_dir or scratch_folder(spark).path)
+def output_warehouse(
+    spark: SparkSession, output_dir: str | None = None, by_day: bool = False
+) -> Warehouse:
+    """A warehouse in `output_dir`, or in a new shared folder. By default it has no partitions."""
+    return Warehouse(spark, output_dir or scratch_folder(spark).path, by_day=by_day)

@@ -8,9 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from flowsift import schemas
+from flowsift.functions.times import utc_day
 from flowsift.sources import files
 
 _STREAM_LOG = "_spark_metadata"
@@ -28,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):
         path = f"{data_dir}/{name}"
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path).drop("day")
     size = files.size_of(spark, path) if spread else 0
     tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 and size < _SMALL_FILE_BYTES else rows
@@ -51,45 +52,50 @@ def conform(rows: DataFrame, columns: StructType) -> DataFrame:
     )
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 @dataclass(frozen=True)
 class Table:
-    """One stored table, from `Warehouse.table`. A stream into it resumes at `checkpoint`."""
+    """One stored table, from `Warehouse.table`.
+
+    A stream into it resumes at `checkpoint`. With `day_of`, the table derives its partition
+    column `day` from that time by itself.
+    """
 
     spark: SparkSession
     path: str
     checkpoint: str
     columns: StructType
-    format: str = "parquet"
-    partition_by: tuple[str, ...] = ()
-    catalog_name: str | None = None
+    format: str
+    partition_by: tuple[str, ...]
+    day_of: Column | None
+    catalog_name: str | None
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
         reader = self.spark.read.format(self.format).schema(self.columns)
         return reader.load(self.path).selectExpr(*map(_quoted, self.columns.names))
 
+    def stream(self, **options: str | int) -> DataFrame:
+        """The table's rows as a stream. Options such as `maxBytesPerTrigger` size the batches."""
+        reader = self.spark.readStream.format(self.format).schema(self.columns)
+        return reader.options(**options).load(self.path)
+
+    def has_files(self) -> bool:
+        """Whether anything has been written to the table."""
+        return _first_entry(self.spark, self.path) is not None
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The days, months or buckets into which `rows` fall, as text."""
-        return [value for (value,) in rows.select(self._partition_text).distinct().collect()]
+        return [value for (value,) in rows.select(self._partition_text()).distinct().collect()]
 
     def in_partitions(self, values: Sequence[str | None]) -> Column:
         """Whether a row falls into one of the partitions."""
-        label = self._partition_text
+        label = self._partition_text()
         return F.when(label.isNull(), None in values).otherwise(label.isin([*filter(None, values)]))
 
     def read_partitions(self, values: Sequence[str | None]) -> DataFrame:
         """The rows of some partitions. No file of the others is opened."""
         return self.read().where(self.in_partitions(values))
 
-    def stream(self, **options: str | int) -> DataFrame:
-        """The table's rows as a stream. Options such as `maxBytesPerTrigger` size the batches."""
-        reader = self.spark.readStream.format(self.format).schema(self.columns)
-        return reader.options(**options).load(self.path)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name."""
         self._save(self._writer(rows).mode("append"))
@@ -108,26 +114,32 @@ class Table:
         """A writer that appends a stream to the table exactly once."""
         if not self._is_streamed() and self.has_files():
             raise ValueError(f"{self.path} holds batch rows, which a stream's file log would hide")
-        writer = conform(rows, self.columns).writeStream.format(self.format)
+        writer = self._conformed(rows).writeStream.format(self.format)
         return writer.partitionBy(*self.partition_by).options(
             path=self.path, checkpointLocation=self.checkpoint
         )
 
-    def has_files(self) -> bool:
-        """Whether anything has been written to the table."""
-        return any(name[0] not in "_." for name in files.names_in(self.spark, self.path))
+    def refresh_catalog(self) -> None:
+        """Let SQL users see the files and partitions written so far."""
+        if self.catalog_name and self.partition_by:
+            self.spark.catalog.recoverPartitions(self.catalog_name)
+        elif self.catalog_name:
+            self.spark.catalog.refreshTable(self.catalog_name)
 
-    @property
     def _partition_text(self) -> Column:
         return F.col(self.partition_by[0]).cast("string")
 
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.columns)
+        return rows if self.day_of is None else rows.withColumn("day", utc_day(self.day_of))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._is_streamed():
             raise ValueError(f"{self.path} is written by a stream; readers would miss batch rows")
-        rows = conform(rows, self.columns)
+        rows = self._conformed(rows)
         if self.partition_by:
             # Small partitions get one file each, and large ones are split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -137,25 +149,21 @@ class Table:
         writer.save(self.path)
         self.refresh_catalog()
 
-    def refresh_catalog(self) -> None:
-        """Let SQL users see the files and partitions written so far."""
-        if self.catalog_name and self.partition_by:
-            self.spark.catalog.recoverPartitions(self.catalog_name)
-        elif self.catalog_name:
-            self.spark.catalog.refreshTable(self.catalog_name)
-
 
 @dataclass(frozen=True)
 class Warehouse:
     """Where jobs keep their tables, reports, models and stream checkpoints.
 
-    With a `schema`, every table is also listed in the session's catalog as `schema.table`.
+    With a `schema`, every table is also listed in the session's catalog as `schema.table`. With
+    `by_day`, new tables of flows, logs, traps or events are partitioned by an extra column, `day`.
+    A table that already has files keeps its layout.
     """
 
     spark: SparkSession
     location: str
     schema: str | None = None
     format: str = "parquet"
+    by_day: bool = True
 
     def folder(self, *parts: str) -> str:
         """The path of a folder inside the warehouse."""
@@ -171,14 +179,21 @@ class Warehouse:
         columns = columns or schemas.TABLES[name]
         if columns.names != schemas.TABLES.get(name, columns).names:
             raise ValueError(f"{name} is a standard table with other columns")
+
+        path = files.make_folder(self.spark, self.folder(name))
+        day_of = None if partition_by else self._partition_time(path, columns)
+        if day_of is not None:
+            columns = StructType([*columns.fields, StructField("day", DateType())])
+            partition_by = ["day"]
         table = Table(
             self.spark,
-            files.make_folder(self.spark, self.folder(name)),
+            path,
             self.folder("checkpoints", name),
             columns.toNullable(),
             self.format,
             tuple(partition_by),
-            self.schema and f"{self._schema_sql}.{_quoted(name)}",
+            day_of,
+            self.schema and f"{self._schema_sql()}.{_quoted(name)}",
         )
         if self.schema:
             self._register(table)
@@ -196,16 +211,43 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    @property
+    def create_views(self) -> None:
+        """Make every table that has rows a temporary view under its own name."""
+        for name in files.names_in(self.spark, self.location):
+            is_table = name.isidentifier() and name not in _OTHER_FOLDERS
+            if is_table and _first_entry(self.spark, self.folder(name)):
+                self.spark.read.load(self.folder(name), self.format).createOrReplaceTempView(name)
+
+    def _partition_time(self, path: str, columns: StructType) -> Column | None:
+        """The time by whose day a table is partitioned, if it holds telemetry and is."""
+        if columns.names == schemas.OCSF_EVENTS.names:
+            time = F.timestamp_millis("time")
+        elif any(columns.names == schemas.TABLES[raw].names for raw in schemas.RAW_TABLES):
+            time = F.col("ingestion_time")
+        else:
+            return None
+        written = _first_entry(self.spark, path)
+        by_day = written.startswith("day=") if written else self.by_day
+        return time if by_day else None
+
     def _schema_sql(self) -> str:
         return ".".join(map(_quoted, self.schema.split(".")))
 
     def _register(self, table: Table) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_sql}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_sql()}")
         partitions = ", ".join(map(_quoted, table.partition_by))
+        layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({table.columns.toDDL()}) "
-            f"USING {table.format} {partitions and f'PARTITIONED BY ({partitions})'} "
-            f"LOCATION {table.path!r}"
+            f"USING {table.format} {layout} LOCATION {table.path!r}"
         )
         table.refresh_catalog()
+
+
+def _first_entry(spark: SparkSession, folder: str) -> str | None:
+    """The name of any one data file or partition in a table's folder."""
+    return next((name for name in files.names_in(spark, folder) if name[0] not in "_."), None)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

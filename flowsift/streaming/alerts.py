@@ -22,8 +22,6 @@ from flowsift.sources.tables import Warehouse
 from flowsift.streaming.live import LiveTable, bucket_of, in_periods, keep_current
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-_SCAN_KEY = ("window_start", "src_ip")
-
 
 def stream_exfiltration_alerts(
     warehouse: Warehouse,
@@ -96,8 +94,8 @@ def stream_port_scans(
     warehouse: Warehouse,
     flows: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    window: timedelta = timedelta(minutes=10),
     slide: timedelta = timedelta(minutes=5),
+    slides_per_window: int = 2,
 ) -> LiveTable:
     """Keep `port_scan_alerts` current: sources that try many ports within a sliding window.
 
@@ -105,47 +103,57 @@ def stream_port_scans(
     batch instead files its contacts in `scan_contacts` under its own number, so a replay replaces
     them, and the windows it touched are counted again from the contacts of their days.
     """
-    windows = F.window("ingestion_time", times.interval_text(window), times.interval_text(slide))
-    contacts = (
-        flows.where(is_present("src_ip"))
-        .select(windows["start"].alias("window_start"), "src_ip", "dst_ip", "dst_port")
-        .withColumn("day", times.utc_day("window_start"))
+    contacts = flows.where(is_present("src_ip") & F.col("ingestion_time").isNotNull()).select(
+        times.slot("ingestion_time", slide).alias("slot"), "src_ip", "dst_ip", "dst_port"
     )
-
-    def tally(rows: DataFrame, batch_id: int) -> DataFrame:
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("flows"))
-        return counted.withColumn("batch", F.lit(batch_id).cast("long"))
+    slot, reach = F.col("slot"), slides_per_window - 1
+    day = times.utc_day(times.slot_start(slot, slide))
+
+    def tally(batch: DataFrame, batch_id: int) -> DataFrame:
+        counted = batch.groupBy(*contacts.columns).agg(F.count("*").alias("flows"))
+        return counted.withColumns({"day": day, "batch": F.lit(batch_id).cast("long")})
+
+    def alerts_from(filed_contacts: DataFrame, batch_id: int) -> DataFrame:
+        scans = _scans_touched_by(batch_id, filed_contacts, reach, thresholds.scan_ports)
+        start = times.slot_start(F.col("window"), slide)
+        return scans.select(
+            start.alias("window_start"),
+            *scans.columns[1:],
+            scan_risk(F.col("unique_dst_ports"), thresholds).alias("scan_risk"),
+            times.utc_month(start).alias("month"),
+        )
 
     filed = warehouse.table("scan_contacts", tally(contacts, 0).schema, ["day", "batch"])
-    columns = _scans_touched_by(0, filed.read(), thresholds).schema
-    table = warehouse.table("port_scan_alerts", columns, partition_by=["month"])
+    table = warehouse.table("port_scan_alerts", alerts_from(filed.read(), 0).schema, ["month"])
 
     def file_and_recount(batch: DataFrame, batch_id: int) -> None:
         filed.replace_partitions(tally(batch, batch_id))
-        same_days = filed.read_partitions(filed.partitions_of(batch))
-        with cached(_scans_touched_by(batch_id, same_days, thresholds)) as scans:
-            upsert_latest(table, scans, _SCAN_KEY)
+        nearby = batch.select(F.explode(F.sequence(slot - reach, slot + reach)).alias("slot"))
+        same_days = filed.read_partitions(filed.partitions_of(nearby.withColumn("day", day)))
+        with cached(alerts_from(same_days, batch_id)) as alerts:
+            upsert_latest(table, alerts, ["window_start", "src_ip"])
 
     return LiveTable(contacts, table, file_and_recount, hidden=["month"])
 
 
-def _scans_touched_by(batch_id: int, contacts: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _scans_touched_by(batch_id: int, contacts: DataFrame, reach: int, max_ports: int) -> DataFrame:
+    """The scans in the windows that a batch added to. A window is numbered by its first slot."""
+    slot, window = F.col("slot"), F.col("window")
     # A plain row count rules out nearly every window before any distinct values are counted.
     candidates = (
-        contacts.groupBy(*_SCAN_KEY)
+        contacts.withColumn("window", F.explode(F.sequence(slot - reach, slot)))
+        .groupBy("window", "src_ip")
         .agg(F.count("*").alias("contacts"), F.max("batch").alias("latest_batch"))
-        .where((F.col("contacts") > thresholds.scan_ports) & (F.col("latest_batch") == batch_id))
+        .where((F.col("contacts") > max_ports) & (F.col("latest_batch") == batch_id))
+        .select("window", "src_ip", F.explode(F.sequence(window, window + reach)).alias("slot"))
     )
-    ports = F.col("unique_dst_ports")
     return (
-        contacts.join(candidates.hint("rebalance"), list(_SCAN_KEY), "left_semi")
-        .groupBy(*_SCAN_KEY)
+        contacts.join(candidates, ["slot", "src_ip"])
+        .groupBy("window", "src_ip")
         .agg(
             F.count_distinct("dst_port").alias("unique_dst_ports"),
             F.count_distinct("dst_ip").alias("unique_dst_ips"),
             F.sum("flows").alias("flow_count"),
         )
-        .where(ports > thresholds.scan_ports)
-        .withColumn("scan_risk", scan_risk(ports, thresholds))
-        .withColumn("month", times.utc_month("window_start"))
+        .where(F.col("unique_dst_ports") > max_ports)
     )

@@ -1,4 +1,5 @@
 import json
+import shlex
 
 import pytest
 
@@ -12,7 +13,7 @@ def run(spark, capsys):
     zone = spark.conf.get("spark.sql.session.timeZone")
 
     def command(line: str) -> str:
-        main(line.split())
+        main(shlex.split(line))
         return capsys.readouterr().out
 
     yield command
@@ -36,8 +37,8 @@ def test_from_posts_to_events_and_alerts(run, tmp_path):
     (tmp_path / "preset.json").write_text(run("preset-show").replace("network_activity", "flat"))
     assert run(f"preset-load {store} --preset {tmp_path}/preset.json") == "events=1\n"
     run(f"stream ocsf {store}")
-    for table in ("flat", "netflow_ocsf_stream"):
-        assert list((tmp_path / "store" / table).glob("*.parquet"))
+    statement = "SELECT traffic.bytes_in + traffic__bytes_in FROM netflow_ocsf_stream JOIN flat"
+    assert "1800" in run(f"sql '{statement} USING (time)' {store}")
 
 
 def test_queries_are_listed_and_run_by_name(run, odd_dir):

@@ -53,7 +53,7 @@ def test_loading_appends_unless_told_to_overwrite(make, warehouse):
 def test_backfill_replaces_only_its_days_and_can_be_repeated(make, warehouse):
     moments = [at(days=1, microseconds=-1), at(days=1), None, at(days=2)]
     flows = make.flows(flow(src_ip="172.20.0.1", ingestion_time=time) for time in moments)
-    target, day = loads.event_table(warehouse, by_day=True), at(days=1).date()
+    target, day = loads.event_table(warehouse), at(days=1).date()
     loads.store_events(flows, target, run_time=at(days=1))
     for _ in range(2):
         days = loads.backfill_events(flows, target, day, day, run_time=at(days=1))
@@ -65,9 +65,9 @@ def test_backfill_replaces_only_its_days_and_can_be_repeated(make, warehouse):
 
 
 def test_backfill_refuses_a_table_without_day_partitions(make, warehouse):
-    day = at().date()
+    flat, day = replace(warehouse, by_day=False), at().date()
     with pytest.raises(ValueError, match="not partitioned"):
-        loads.backfill_events(make.flows([]), loads.event_table(warehouse), day, day)
+        loads.backfill_events(make.flows([]), loads.event_table(flat), day, day)
 
 
 @pytest.mark.parametrize(

@@ -71,6 +71,8 @@ def test_a_report_on_events_reads_only_the_flow_columns_it_needs(plan):
     ("name", "pushed"),
     [
         ("recent_top_talkers", "GreaterThan(ingestion_time"),
+        ("latest_flows", "GreaterThanOrEqual(ingestion_time"),
+        ("largest_ocsf_events", "GreaterThanOrEqual(in_bytes"),
         ("dns_anomalies", "In(dst_port"),
         ("exfiltration_candidates", "StringStartsWith(src_ip"),
         ("link_outages", "In(trap_oid"),

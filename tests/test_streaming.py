@@ -62,8 +62,8 @@ def test_streaming_equals_batch_and_an_idle_run_writes_nothing(make, warehouse,
 
     assert set(Path(warehouse.location).rglob("*.parquet")) == written
     flows = make.flows(first + late)
-    assert tuples(warehouse.table("netflow_stream").read()) == tuples(flows)
-    streamed = dicts(warehouse.table("netflow_ocsf_stream").read())
+    assert tuples(warehouse.read("netflow_stream").drop("day")) == tuples(flows)
+    streamed = dicts(warehouse.read("netflow_ocsf_stream").drop("day"))
     batch = dicts(ocsf.to_ocsf(flows, "stream", START))
     assert sorted(streamed, key=repr) == sorted(batch, key=repr)
 

@@ -5,13 +5,14 @@ from urllib.parse import urlparse
 
 import pytest
 
+from flowsift.operators.health import ingestion_rate
 from flowsift.queries.ingest import setup_tables
-from flowsift.schemas import RAW_TABLES
+from flowsift.schemas import FLOWS, RAW_TABLES
 from flowsift.sources.merge import upsert_greatest, upsert_latest
 from flowsift.sources.scratch import iterate, scratch_folder
-from flowsift.sources.tables import Table
+from flowsift.sources.tables import Table, read_table
 from flowsift.streaming.service import Service
-from tests.builders import dicts, flow, keyed, stored_rows, tuples
+from tests.builders import at, dicts, flow, keyed, stored_rows, tuples
 
 
 @pytest.mark.parametrize("storage_format", ["parquet", "orc"])
@@ -38,6 +39,24 @@ def test_sql_users_see_new_rows_and_partitions(spark, warehouse):
     assert tuples(spark.table("listed.parts")) == [(1, "a"), (2, "b")]
 
 
+def test_recent_reports_open_only_the_latest_days(make, warehouse):
+    table = warehouse.table("netflow_v9")
+    table.append(make.flows(flow(ingestion_time=at(minutes=m)) for m in (-5000, -10, 10)))
+    # The old day's file is ruined on purpose: reading it would fail.
+    (old,) = Path(warehouse.location).glob("netflow_v9/day=2024-01-13/*.parquet")
+    old.write_bytes(b"not parquet")
+    assert tuples(ingestion_rate(table.read(), at()), "records") == [(1,), (1,)]
+
+
+@pytest.mark.parametrize("by_day", [True, False])
+def test_a_table_keeps_the_layout_it_was_first_written_in(make, warehouse, by_day):
+    for layout in (by_day, not by_day):
+        replace(warehouse, by_day=layout).table("netflow_v9").append(make.flows([flow()]))
+    stored = warehouse.read("netflow_v9")
+    assert (stored.count(), "day" in stored.columns) == (2, by_day)
+    assert read_table(warehouse.spark, warehouse.location, "netflow_v9").columns == FLOWS.names
+
+
 def test_append_goes_by_column_name(spark, warehouse):
     table = warehouse.table("netflow_v9")
     table.append(spark.sql("SELECT 'b' AS dst_ip, 'a' AS src_ip"))
