@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowsift.functions import times
 from flowsift.functions.addresses import is_present
 from flowsift.functions.numbers import floor_div
-from flowsift.operators.sequences import number_runs
+from flowsift.operators.sequences import led_by, number_runs
 from flowsift.schemas import FLOW_KEY
 
 FIVE_TUPLE = ("src_ip", "dst_ip", "src_port", "dst_port", "protocol")
@@ -45,7 +45,7 @@ def drop_resent_flows(flows: DataFrame, within: timedelta = timedelta(minutes=5)
         F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("copies")
     )
     return (
-        number_runs(spans, content, times.micros(within))
+        number_runs(spans, led_by("src_port", content), times.micros(within))
         .groupBy(*content, "run")
         .agg(
             F.timestamp_micros(F.min("start")).alias("ingestion_time"),
@@ -75,7 +75,7 @@ def flow_sessions(flows: DataFrame, idle_timeout: timedelta = timedelta(seconds=
     ]
     spans = records.groupBy(*CONNECTION, floor_div(F.col("start"), idle)).agg(*merged)
     return (
-        number_runs(spans, CONNECTION, idle)
+        number_runs(spans, led_by("src_port", CONNECTION), idle)
         .groupBy(*CONNECTION, "run")
         .agg(*merged)
         .drop("run")
@@ -89,7 +89,7 @@ def double_counted_traffic(flows: DataFrame) -> DataFrame:
     A flow is the same if its ends, protocol, start and end are. It is credited to the router with
     the least address, and is `redundant` at the others: network-wide totals overstate by that much.
     """
-    flow = (*FIVE_TUPLE, "flow_start_ms", "flow_end_ms")
+    flow = ("flow_start_ms", "flow_end_ms", *FIVE_TUPLE)
     reports = (
         flows.where(is_present("agent_host"))
         .dropna(subset=["flow_start_ms", "flow_end_ms"])

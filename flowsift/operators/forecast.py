@@ -1,16 +1,18 @@
 """Hourly traffic forecasts.
 
-The model of a series is a least-squares line plus a level for each phase. A phase is an hour of
-the day once two days are known, and weekends get their own hours once a week is known. Everything
-is window arithmetic over one row per series and hour, so any number of series is fitted in
-parallel, and sums run in time order, so the same input gives the same digits.
+A series is its mean plus three least-squares effects: a trend, the hour of the day, and how
+weekends differ at that hour. Each effect is damped by the share of it that noise would explain, so
+an exact pattern is continued in full while a sparse, noisy series falls back on its mean.
+
+Everything is window arithmetic over one row per series and hour, so any number of series is fitted
+in parallel. Sums run in time order, so the same input gives the same digits.
 """
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowsift.functions import times
@@ -18,7 +20,9 @@ from flowsift.functions.addresses import is_present
 from flowsift.functions.numbers import GB, floor_div
 
 _DAY_HOURS = 24
-_WEEK_HOURS = 7 * _DAY_HOURS
+# Hours of history that the daily and the weekend effect need.
+_HOURS_FOR_DAILY = 36
+_HOURS_FOR_WEEKEND = 7 * _DAY_HOURS
 _BOUNDS = ("forecast", "lower", "upper")
 
 
@@ -31,51 +35,50 @@ def forecast_series(history: DataFrame, hours: int, width: float, floor: float =
     """
     if hours < 1 or not 0 < width < 1:
         raise ValueError("hours must be at least 1, and width must lie between 0 and 1")
-    hour, value = F.col("hour"), F.col("value")
-    series, phase = _all_rows_of("series"), _all_rows_of("series", "phase")
-    # Measuring time and value from their phase's means leaves one slope to fit per series.
-    lead, residual = F.col("lead"), value - F.col("level")
-    known_lead = F.when(value.isNotNull(), lead)
-    fitted = (
-        _every_hour(history, hours)
-        .withColumn("phase", _phase(hour, F.count(value).over(series)))
-        .withColumns(
-            {
-                "level": F.avg(value).over(phase),
-                "lead": hour - F.avg(F.when(value.isNotNull(), hour)).over(phase),
-                "level_weight": 1 / F.count(value).over(phase),
-            }
-        )
+    value, series = F.col("value"), _all_rows_of("series")
+    parameters = {"trend": 1, "daily": _DAY_HOURS - 1, "weekend": _DAY_HOURS}
+
+    def squares(term: Column) -> Column:
+        return F.sum(F.when(value.isNotNull(), term * term)).over(series)
+
+    def trust(effect: str) -> Column:
+        by_chance = _ratio(parameters[effect] * F.col("noise"), f"{effect}_squares")
+        return F.greatest(1 - by_chance, F.lit(0.0))
+
+    # Each phase's level uses up one degree of freedom, and so does the slope.
+    freedom = F.sum(F.when(value.isNotNull(), 1 - 1 / F.col("phase.count"))).over(series) - 1
+    residual = value - F.col("whole.mean") - sum(map(F.col, parameters))
+    future = (
+        _with_effects(_every_hour(history, hours))
         .withColumns(
             {
-                "lead_squares": F.sum(known_lead * lead).over(series),
-                "lead_products": F.sum(residual * lead).over(series),
+                "peak": F.max(value).over(series),
+                "noise": squares(residual) / F.greatest(F.round(freedom), F.lit(1)),
+                **{f"{effect}_squares": squares(F.col(effect)) for effect in parameters},
             }
         )
-        .withColumn("fit", F.col("level") + lead * _ratio(F.col("lead_products"), "lead_squares"))
+        .where(value.isNull())
     )
-    # Each phase's level uses up one degree of freedom, and so does the slope.
-    freedom = F.sum(F.when(value.isNotNull(), 1 - F.col("level_weight"))).over(series) - 1
-    future = fitted.withColumns(
-        {
-            "noise": F.sum(F.pow(value - F.col("fit"), 2)).over(series)
-            / F.greatest(F.round(freedom), F.lit(1)),
-            "peak": F.max(value).over(series),
-            "mean": F.avg(value).over(series),
-        }
-    ).where(value.isNull())
-
-    variance = F.col("noise") * (1 + F.col("level_weight") + _ratio(lead * lead, "lead_squares"))
+    fit = F.col("whole.mean") + sum(trust(effect) * F.col(effect) for effect in parameters)
+
+    # The variance of each estimated effect, in units of the noise.
+    doubt = {
+        "trend": _ratio(F.pow("lead", 2), "lead_squares"),
+        "daily": F.expr("1 / clock.count - 1 / whole.count"),
+        "weekend": F.expr("1 / phase.count - 1 / clock.count"),
+    }
+    doubt_of_fit = 1 / F.col("whole.count") + sum(trust(name) ** 2 * doubt[name] for name in doubt)
+    variance = F.col("noise") * (1 + doubt_of_fit)
     margin = NormalDist().inv_cdf((1 + width) / 2) * F.sqrt(variance)
     # A steep line through a few points would run away, so twice the peak is the ceiling.
-    forecast = F.greatest(F.least("fit", 2 * F.col("peak")), F.lit(floor))
+    forecast = F.greatest(F.least(fit, 2 * F.col("peak")), F.lit(floor))
     return future.select(
         "series",
         "hour",
         forecast.alias("forecast"),
         F.greatest(forecast - margin, F.lit(floor)).alias("lower"),
         (forecast + margin).alias("upper"),
-        "mean",
+        "whole.mean",
     )
 
 
@@ -117,8 +120,10 @@ def forecast_by_protocol(
 
 
 def forecast_backtest(flows: DataFrame, hours: int = 12) -> DataFrame:
-    """Each router's last `hours`: the `actual` count, a `forecast` made without them, and the
-    router's earlier mean as a `baseline` to beat."""
+    """Each router's `actual` flows in the last `hours`, beside a `forecast` made without them.
+
+    The `baseline` to beat is the router's mean over the earlier hours.
+    """
     counts = _hourly_counts(flows.where(is_present("agent_host")), "agent_host")
     earlier = (
         _with_last_hour(counts)
@@ -177,23 +182,59 @@ def _every_hour(history: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def _phase(hour: Column, known_hours: Column) -> Column:
+def _with_effects(hours: DataFrame) -> DataFrame:
+    """Add each hour's `trend`, `daily` and `weekend` effect, fitted on the hours with a value.
+
+    Three nested groups are summarized on the way: the `whole` series, the hours with the same
+    `clock` time, and of those the `phase`: the ones on weekends, or the ones on other days.
+    """
+    hour, value, series = F.col("hour"), F.col("value"), _all_rows_of("series")
+
+    def summary(group: WindowSpec) -> Column:
+        return F.struct(
+            F.count(value).over(group).alias("count"),
+            F.avg(value).over(group).alias("mean"),
+            F.avg(F.when(value.isNotNull(), hour)).over(group).alias("middle"),
+        )
+
+    def step(finer: str, coarser: str) -> Column:
+        """How far one group's mean lies above another's, beyond what the trend explains."""
+        later = F.col(f"{finer}.middle") - F.col(f"{coarser}.middle")
+        return F.col(f"{finer}.mean") - F.col(f"{coarser}.mean") - F.col("slope") * later
+
+    known, lead = F.col("whole.count"), F.col("lead")
     # The epoch began on a Thursday, which is day 3 of a week that starts with Monday as 0.
     is_weekend = F.pmod(floor_div(hour, _DAY_HOURS) + 3, F.lit(7)) >= 5
-    of_day = F.pmod(hour, F.lit(_DAY_HOURS))
+    groups = {
+        "of_day": F.when(known >= _HOURS_FOR_DAILY, F.pmod(hour, F.lit(_DAY_HOURS))),
+        "is_weekend": (known >= _HOURS_FOR_WEEKEND) & is_weekend,
+    }
+    # Comparing only hours of the same phase keeps the cycles out of the slope.
+    lead_squares = F.sum(F.when(value.isNotNull(), lead * lead)).over(series)
+    lead_products = F.sum(lead * (value - F.col("phase.mean"))).over(series)
     return (
-        F.when(known_hours < 2 * _DAY_HOURS, 0)
-        .when((known_hours >= _WEEK_HOURS) & is_weekend, of_day + _DAY_HOURS)
-        .otherwise(of_day)
+        hours.withColumn("whole", summary(series))
+        .withColumns(groups)
+        .withColumn("clock", summary(_all_rows_of("series", "of_day")))
+        .withColumn("phase", summary(_all_rows_of("series", *groups)))
+        .withColumn("lead", hour - F.col("phase.middle"))
+        .withColumns({"lead_squares": lead_squares, "slope": _ratio(lead_products, lead_squares)})
+        .withColumns(
+            {
+                "trend": F.col("slope") * (hour - F.col("whole.middle")),
+                "daily": step("clock", "whole"),
+                "weekend": step("phase", "clock"),
+            }
+        )
     )
 
 
-def _all_rows_of(*keys: str):
+def _all_rows_of(*keys: str) -> WindowSpec:
     in_order = Window.partitionBy(*keys).orderBy("hour")
     return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _ratio(numerator: Column, denominator: str) -> Column:
+def _ratio(numerator: Column, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 

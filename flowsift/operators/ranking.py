@@ -21,13 +21,16 @@ def top(rows: DataFrame, k: int, by: str, ties: Sequence[str] | None = None) ->
 
 
 def contenders(rows: DataFrame, k: int, by: str) -> DataFrame:
-    """The rows of a wide table that can be among its top `k`, ties included.
+    """Rows of a wide table that include its top `k` by an integer or time column, and all ties.
 
     Finding the k-th greatest value reads one column. As a literal bound, that value then lets the
     scan of all the other columns skip nearly every row group.
     """
-    best = top(rows.select(F.col(by).alias("value")), k, "value").toArrow()["value"].drop_null()
-    return rows.where(F.col(by) >= best[-1].as_py()) if len(best) == k > 0 else rows
+    values = rows.select(F.col(by).alias("value"))
+    best = top(values, k, "value")
+    found, least = best.agg(F.count("value"), F.min("value").cast("long")).first()
+    bound = F.lit(least).cast(values.schema["value"].dataType)
+    return rows.where(F.col(by) >= bound) if found == k else rows
 
 
 def with_distinct_counts(

@@ -18,6 +18,15 @@ from flowsift.sources.scratch import materialize
 _BLOCK_WIDTH = 4096
 
 
+def led_by(leading: str, keys: Sequence[str]) -> list[str]:
+    """The same keys with one in front.
+
+    Spark sorts on the first eight bytes of the first key and compares whole rows only on a tie, so
+    a number with many values sorts faster than addresses, which all begin alike.
+    """
+    return [leading, *(key for key in keys if key != leading)]
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], shown: Sequence[str]
 ) -> DataFrame:

@@ -113,7 +113,8 @@ def trap_log_correlation(
     Joining traps to their logs would be quadratic in a storm, when a device sends both in bursts.
     Time is instead cut into slots of length `within`. The stretch before a trap is then the tail
     of one slot plus the head of the next, and so is the stretch after it. Each trap puts four
-    probes among the logs, and running totals over each slot answer them.
+    probes among the logs, and running totals over each slot answer them. Logs of the same instant
+    are merged first, so a task holds at most one row per instant of one device's slot.
     """
     reach = times.micros(within)
     trap = ("agent_address", "trap_oid", "trap_time")
@@ -162,7 +163,7 @@ def trap_log_correlation(
 
 def _answer_probes(timeline: DataFrame) -> DataFrame:
     """Give each probe the totals of its slot's logs up to it (`head`) or from it on (`tail`)."""
-    in_slot = Window.partitionBy("agent_address", "slot")
+    in_slot = Window.partitionBy("slot", "agent_address")
     head, tail = in_slot.orderBy("at"), in_slot.orderBy(F.desc("at"))
     with_text = F.when(F.col("message").isNotNull(), F.struct("at", "message"))
     totals = {

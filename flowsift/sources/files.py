@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -52,6 +53,11 @@ class WorkFolder:
         self._spark = spark
         self.path = make_folder(spark, f"{parent}/{uuid4().hex}")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.deleteOnExit(location)
+
     def remove(self, first: str | None = None) -> None:
         """Remove the folder, starting with the entry called `first`."""
         for path in ([f"{self.path}/{first}"] if first else []) + [self.path]:

@@ -4,7 +4,8 @@ Two layouts are read:
 
 * `envelopes`: many posts to a file, one JSON line each, with `payload_id`, `received_at`,
   `content_encoding` and the `body` as a string. Prefer it: it avoids a file per post.
-* `bodies`: each file is the body of one post. Its modification time is the time of receipt.
+* `bodies`: each file is the body of one post. Its modification time is the time of receipt. Spark
+  skips files of no bytes, so an empty post leaves no trace in the quarantine.
 
 In both, a body may span several lines.
 """

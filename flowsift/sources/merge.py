@@ -46,7 +46,9 @@ def upsert_greatest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         if outdated:
             kept = _join(table.read_partitions(outdated), replacements, key, "left_anti")
             _replace(table, kept.unionByName(written.where(table.in_partitions(outdated))))
-        table.append(written.where(~table.in_partitions(outdated)))
+        additions = written.where(~table.in_partitions(outdated))
+        if not additions.isEmpty():
+            table.append(additions)
 
 
 def upsert_latest(table: Table, rows: DataFrame, key: Sequence[str], insert: str = "true") -> None:

@@ -24,12 +24,13 @@ def scratch_folder(spark: SparkSession) -> WorkFolder:
 
 
 def _store(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+    folder.remove_at_exit()
     rows.write.parquet(f"{folder.path}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a written table.
+    """Compute rows once and return them as a written table, which lasts as long as the session.
 
     The table outlives lost executors and has a measured size, from which Spark chooses between
     broadcasting and shuffling it.

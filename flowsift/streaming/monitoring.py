@@ -34,6 +34,16 @@ def stream_dedupe(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
     return LiveTable(dated, table, append_unseen, hidden=["day"])
 
 
+def dedupe_recent(flows: DataFrame, forget_after: timedelta) -> DataFrame:
+    """The stream without repeated keys, for short triggers at which `stream_dedupe` scans too much.
+
+    Keys stay in the state store for `forget_after`. A flow that comes later than that is dropped
+    even if it is new, and is counted in the query's `numRowsDroppedByWatermark`.
+    """
+    watermarked = flows.withWatermark("ingestion_time", times.interval_text(forget_after))
+    return watermarked.dropDuplicates(list(FLOW_KEY))
+
+
 def stream_traffic_rollup(
     warehouse: Warehouse, flows: DataFrame, forget_after: timedelta | None = None
 ) -> LiveTable:

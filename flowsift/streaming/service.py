@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from itertools import chain
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,7 +31,7 @@ class Service:
                 for query in queries:
                     query.awaitTermination()
 
-    def running(self, interval: str = "10 seconds"):
+    def running(self, interval: str = "10 seconds") -> AbstractContextManager[list[StreamingQuery]]:
         """A context in which all stages poll every `interval`. Leaving it stops them all."""
         return _started(chain.from_iterable(self.stages), processingTime=interval)
 

@@ -10,14 +10,12 @@ from tests.builders import metric
 @pytest.fixture
 def run(spark, capsys):
     """Run a command line in the tests' session and return what it printed."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
 
     def command(line: str) -> str:
         main(shlex.split(line))
         return capsys.readouterr().out
 
-    yield command
-    spark.conf.set("spark.sql.session.timeZone", zone)
+    return command
 
 
 def test_from_posts_to_events_and_alerts(run, tmp_path):

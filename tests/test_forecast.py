@@ -55,6 +55,23 @@ def test_intervals_hold_their_share_of_held_out_values(spark):
     assert 0.87 < np.mean(inside) < 0.93
 
 
+def test_noise_is_not_mistaken_for_a_pattern(spark):
+    noise = np.random.default_rng(6).normal(100, 10, (30, TEN_DAYS))
+    found = predict(spark, {f"s{n}": row for n, row in enumerate(noise)})
+    assert np.std([row["forecast"] for rows in found.values() for row in rows]) < 2
+
+
+@pytest.mark.parametrize("days", [2, 3, 8, 11, 12])
+def test_backtest_beats_the_baseline_on_a_noisy_daily_cycle(make, days):
+    cycle = 20 + 12 * np.sin(np.arange(24 * days) / 24 * math.tau)
+    counts = np.random.default_rng(days).poisson(cycle)
+    flows = make.flows(
+        flow(ingestion_time=at(hours=hour)) for hour, n in enumerate(counts) for _ in range(n)
+    )
+    (errors,) = dicts(forecast.backtest_errors(forecast.forecast_backtest(flows)))
+    assert errors["forecast_mae"] < errors["baseline_mae"]
+
+
 def test_short_series_get_the_tables_horizon_and_sane_values(make):
     counts = {("tcp", 0): 1, (None, 3): 1, (None, 4): 9, ("", 4): 2}
     flows = make.flows(

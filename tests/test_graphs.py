@@ -47,6 +47,15 @@ def test_an_earlier_arrival_by_a_longer_way_opens_later_hops(make):
     }
 
 
+def test_a_long_detour_that_arrives_earlier_corrects_all_hosts_behind_it(make):
+    detour = [hop(host, host + 1, host) for host in range(1, 20)]
+    shortcut = [hop(1, 15, 100), hop(15, 16, 101)]
+    reach = graphs.compromise_reach(make.flows([flow(in_bytes=10**7 + 1), *detour, *shortcut]))
+    assert keyed(reach.where("NOT is_suspect"), "ip", "reached_at") == {
+        f"10.0.0.{host}": at(minutes=host - 1) for host in range(2, 21)
+    }
+
+
 def test_rank_converges_where_two_hosts_trap_it(make):
     flows = [hop(1, 2), hop(2, 1), hop(3, 4), *(hop(client, 1) for client in range(3, 40))]
     links = {(row["src_ip"], row["dst_ip"]) for row in flows}

@@ -14,7 +14,7 @@ from flowsift.queries import ingest as queries
 from flowsift.queries.snapshot import read_flows, read_posts
 from flowsift.schemas import FLOWS
 from flowsift.sources import landing
-from tests.builders import START, dicts, keyed, metric, stored_rows, tuples
+from tests.builders import START, dicts, keyed, metric, post, stored_rows, tuples, write_snapshot
 from tests.odd_snapshot import BROKEN_BODIES
 
 
@@ -113,6 +113,17 @@ def test_archive_adds_the_stamps_and_changes_nothing_else(spark, data_dir, tmp_p
     assert max(file.read_bytes().count(b"\n") for file in tmp_path.glob("part-*")) == 150
 
 
+def test_stamps_fill_missing_and_null_tags_only(spark, tmp_path):
+    sent = {"tags": {"collector": None, "environment": 0}, "fields": {"ingestion_time": 1}}
+    snapshot = write_snapshot(tmp_path, collector_payloads=[post(7, [sent, "no object"])])
+    assert by_origin(queries.stamp_metrics(spark, snapshot), "metric") == {
+        (7, 0): {
+            "tags": {"collector": "agent", "environment": 0},
+            "fields": {"ingestion_time": "2024-01-17T00:00:00.000Z"},
+        }
+    }
+
+
 def test_json_records_restore_the_table(spark, data_dir, tmp_path):
     flows = read_flows(spark, data_dir)
     restored = from_json_records(exports.export_records(flows, str(tmp_path)), FLOWS)

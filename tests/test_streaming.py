@@ -115,6 +115,17 @@ def test_dedupe_keeps_one_whole_row_per_key(spark, odd_dir, deliver, deliver_and
     assert set(tuples(kept)) <= set(tuples(flows))
 
 
+def test_dedupe_with_a_horizon_remembers_keys_across_a_restart(warehouse, deliver):
+    def job(store, flows):
+        survivors = monitoring.dedupe_recent(flows, timedelta(hours=1))
+        return Service([store.table("netflow_stream").sink(survivors)])
+
+    deliver(job, [flow(), flow(in_bytes=7), {}])
+    deliver(job, [{}, *(flow(ingestion_time=at(minutes=-late)) for late in (0, 5, 500))])
+    kept = warehouse.read("netflow_stream")
+    assert tuples(kept, "ingestion_time") == [(None,), (at(minutes=-5),), (START,)]
+
+
 def test_rollup_corrects_a_past_hour(deliver, deliver_and_crash):
     job, recent = monitoring.stream_traffic_rollup, flow(ingestion_time=at(days=40))
     deliver(job, [flow(agent_host=None, in_bytes=None), recent, flow(ingestion_time=None)])
