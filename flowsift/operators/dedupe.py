@@ -12,7 +12,7 @@ from flowsift.functions import times
 from flowsift.functions.addresses import is_present
 from flowsift.functions.numbers import floor_div
 from flowsift.operators.sequences import led_by, number_runs
-from flowsift.schemas import FLOW_KEY
+from flowsift.schemas import FLOW_KEY, FLOWS
 
 FIVE_TUPLE = ("src_ip", "dst_ip", "src_port", "dst_port", "protocol")
 CONNECTION = ("agent_host", *FIVE_TUPLE)
@@ -37,9 +37,10 @@ def drop_resent_flows(flows: DataFrame, within: timedelta = timedelta(minutes=5)
     """Remove resends, which differ from their original only in `ingestion_time`.
 
     A row is a resend if an equal one, kept or not, came at most `within` before it. Each kept row
-    counts itself and its resends in `copies`.
+    counts itself and its resends in `copies`. Equal rows are first merged per slot of time, so even
+    a flow that is resent without end stays a small group.
     """
-    content = [name for name in flows.columns if name != "ingestion_time"]
+    content = [name for name in FLOWS.names if name != "ingestion_time"]
     time = F.unix_micros("ingestion_time")
     spans = flows.groupBy(*content, times.slot("ingestion_time", within)).agg(
         F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("copies")
@@ -51,14 +52,15 @@ def drop_resent_flows(flows: DataFrame, within: timedelta = timedelta(minutes=5)
             F.timestamp_micros(F.min("start")).alias("ingestion_time"),
             F.sum("copies").alias("copies"),
         )
-        .select(*flows.columns, "copies")
+        .select(*FLOWS.names, "copies")
     )
 
 
 def flow_sessions(flows: DataFrame, idle_timeout: timedelta = timedelta(seconds=15)) -> DataFrame:
     """Join the records of a connection into sessions, which end after `idle_timeout` of quiet.
 
-    Records with the same start and end are one record, with their greatest counters.
+    Records with the same start and end are one record, with their greatest counters. They are
+    merged per slot of time before they are ordered, so the busiest connection stays a small group.
     """
     idle = times.millis(idle_timeout)
     records = (

@@ -18,6 +18,7 @@ from flowsift.sources.tables import Table, conform
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, one per key, whose key the table lacks."""
+    _finish_interrupted(table)
     if table.has_files():
         rows = _join(rows, _stored_matches(table, rows, key), key, "left_anti")
     table.append(rows)
@@ -98,6 +99,10 @@ def _replace(table: Table, rows: DataFrame) -> None:
 
 
 def _finish_interrupted(table: Table) -> None:
+    # Hadoop's committer adds the finished tasks of a killed append to the next one. An empty
+    # append takes them in now, so that their rows are seen and not written a second time.
+    if files.exists(table.spark, f"{table.path}/_temporary"):
+        table.append(table.read().limit(0))
     journal = _journal(table)
     for name in files.names_in(table.spark, journal):
         marks = set(files.names_in(table.spark, f"{journal}/{name}"))

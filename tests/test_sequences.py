@@ -76,6 +76,12 @@ def test_a_chain_of_resends_ends_at_the_first_longer_gap(make):
     assert tuples(kept, "ingestion_time", "copies") == [(None, 2), (at(), 3), (moments[3], 1)]
 
 
+def test_a_resend_is_recognized_in_the_next_days_partition(make, warehouse):
+    table = warehouse.table("netflow_v9")
+    table.append(make.flows(flow(ingestion_time=at(minutes=minute)) for minute in (-1, 1)))
+    assert tuples(dedupe.drop_resent_flows(table.read()), "copies") == [(2,)]
+
+
 def test_a_long_record_holds_its_session_open(make):
     far = 2**63 - 1
     spans = [(0, 100_000), (20_000, 21_000), (115_000, 115_000), (130_001, 130_001), (-far, -far)]

@@ -8,7 +8,7 @@ import pytest
 from flowsift.operators.health import ingestion_rate
 from flowsift.queries.ingest import setup_tables
 from flowsift.schemas import FLOWS, RAW_TABLES
-from flowsift.sources.merge import upsert_greatest, upsert_latest
+from flowsift.sources.merge import insert_missing, upsert_greatest, upsert_latest
 from flowsift.sources.scratch import iterate, scratch_folder
 from flowsift.sources.tables import Table, read_table
 from flowsift.streaming.service import Service
@@ -138,6 +138,16 @@ def test_dying_with_a_partition_gone_loses_nothing(
     assert keyed(score_table.read(), "id", "score") == {1: 7, 2: 8, 3: 5, 4: 5}
 
 
+@pytest.mark.parametrize("write", [insert_missing, upsert_greatest])
+def test_the_finished_tasks_of_a_killed_append_are_not_doubled(scores, score_table, write):
+    delivery = scores("(4, 'a', 1), (5, 'a', 1)")
+    # This is where Hadoop's committer parks a finished task until its job commits.
+    parked = f"{score_table.path}/_temporary/0/task_202401170000_0001_m_000000/part=a"
+    delivery.where("id = 4").drop("part").write.parquet(parked)
+    write(score_table, delivery, ["id"])
+    assert tuples(score_table.read(), "id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_iteration_uses_the_shared_folder_and_keeps_only_its_last_state(spark):
     shared = Path(urlparse(scratch_folder(spark).path).path).parent
     assert shared.is_relative_to(urlparse(spark.conf.get("spark.checkpoint.dir")).path)
