@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -50,6 +50,10 @@ def _threshold(setting: str) -> tuple[str, float]:
     return name, type(getattr(DEFAULT_THRESHOLDS, name))(value)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 WAREHOUSE = (
     _option("--warehouse", "folder that holds the tables", required=True),
     _option("--schema", "catalog schema in which to list the tables"),
@@ -207,6 +211,7 @@ def feed(args: Arguments) -> None:
     _option("--always-on", "keep running instead of stopping when caught up", action="store_true"),
     _option("--interval", "how often to poll when always on", default="10 seconds"),
     _option("--batch-bytes", "most input per micro-batch", type=int, default=16 * 2**30),
+    _option("--forget-after", "hours after which traffic and dns ignore late rows", type=_hours),
     _option("--landing", "folder of collector posts, if not <warehouse>/landing"),
     LAYOUT,
     THRESHOLDS,
@@ -283,7 +288,7 @@ def _streaming_job(store: Warehouse, args: Arguments) -> Service:
         case "dedupe":
             return monitoring.stream_dedupe(store, flows())
         case "traffic":
-            return monitoring.stream_traffic_rollup(store, flows())
+            return monitoring.stream_traffic_rollup(store, flows(), args.forget_after)
         case "link-state":
             return monitoring.stream_link_state(store, store.table("snmp_traps").stream(**pace))
         case "port-scans":
@@ -291,7 +296,7 @@ def _streaming_job(store: Warehouse, args: Arguments) -> Service:
         case "exfiltration":
             return alerts.stream_exfiltration_alerts(store, flows(), _thresholds(args))
         case "dns":
-            return alerts.stream_dns_anomalies(store, flows(), _thresholds(args))
+            return alerts.stream_dns_anomalies(store, flows(), _thresholds(args), args.forget_after)
     raise ValueError(f"unknown streaming job {args.job!r}")
 
 

@@ -14,9 +14,11 @@ from flowsift.queries.snapshot import AS_OF, output_warehouse, read_events, read
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
-def top_threats(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_threats(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """The ten sources that most need attention, by port spread or volume."""
-    return triage.top_threats(read_flows(spark, data_dir))
+    return triage.top_threats(read_flows(spark, data_dir), thresholds)
 
 
 TOP_THREATS_SQL = f"""
@@ -27,9 +29,11 @@ TOP_THREATS_SQL = f"""
 """
 
 
-def handoff_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+def handoff_brief(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """The top threats as lines of findings, and as a prompt for a shift handoff."""
-    return triage.handoff_brief(top_threats(spark, data_dir))
+    return triage.handoff_brief(top_threats(spark, data_dir, thresholds))
 
 
 HANDOFF_BRIEF_SQL = f"""
@@ -48,9 +52,11 @@ def threat_narrative(spark: SparkSession, data_dir: str, model: Writer | None =
     return narratives.threat_narrative(top_threats(spark, data_dir), model)
 
 
-def top_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_conversations(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """The 25 largest conversations, with the side that each end is on."""
-    return triage.top_conversations(read_flows(spark, data_dir))
+    return triage.top_conversations(read_flows(spark, data_dir), thresholds)
 
 
 TOP_CONVERSATIONS_SQL = f"""
@@ -68,9 +74,11 @@ def classify_conversations(
     return triage.classify_conversations(top_conversations(spark, data_dir), model)
 
 
-def security_posture(spark: SparkSession, data_dir: str) -> DataFrame:
+def security_posture(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """The whole network's traffic and risk indicators in one row."""
-    return triage.security_posture(read_flows(spark, data_dir))
+    return triage.security_posture(read_flows(spark, data_dir), thresholds)
 
 
 SECURITY_POSTURE_SQL = f"""
@@ -89,9 +97,11 @@ SECURITY_POSTURE_SQL = f"""
 """
 
 
-def posture_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+def posture_brief(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """The security posture as labelled lines, and as a prompt for an executive summary."""
-    return triage.posture_brief(security_posture(spark, data_dir))
+    return triage.posture_brief(security_posture(spark, data_dir, thresholds), thresholds)
 
 
 POSTURE_BRIEF_SQL = rf"""
