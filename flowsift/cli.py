@@ -20,7 +20,7 @@ from flowsift.schemas import FLOWS, OCSF_EVENTS, RAW_TABLES
 from flowsift.session import build_session
 from flowsift.sources import landing
 from flowsift.sources.tables import Warehouse
-from flowsift.streaming import alerts, monitoring
+from flowsift.streaming import alerts, monitoring, scans
 from flowsift.streaming import ingest as streams
 from flowsift.streaming.service import Service
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -292,7 +292,7 @@ def _streaming_job(store: Warehouse, args: Arguments) -> Service:
         case "link-state":
             return monitoring.stream_link_state(store, store.table("snmp_traps").stream(**pace))
         case "port-scans":
-            return alerts.stream_port_scans(store, flows(), _thresholds(args))
+            return scans.stream_port_scans(store, flows(), _thresholds(args))
         case "exfiltration":
             return alerts.stream_exfiltration_alerts(store, flows(), _thresholds(args))
         case "dns":

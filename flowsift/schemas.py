@@ -163,6 +163,26 @@ PACKET_QUARANTINE = StructType(
     PACKETS.fields + _table(("reason", TEXT, "Why the datagram could not be decoded")).fields
 )
 
+SCAN_CONTACTS = _table(
+    ("slot", LONG, "Number of the slot of time, counted from the epoch"),
+    ("src_ip", TEXT, "Address that made contact"),
+    ("dst_ip", TEXT, "Address it contacted"),
+    ("dst_port", INT, "Port it contacted"),
+    ("flows", LONG, "How many such flows the batch held"),
+    ("day", DateType(), "UTC day on which the slot begins"),
+    ("batch", LONG, "Micro-batch that filed the row"),
+)
+
+PORT_SCAN_ALERTS = _table(
+    ("window_start", TIME, "When the window begins"),
+    ("src_ip", TEXT, "The scanning address"),
+    ("unique_dst_ports", LONG, "Different ports it tried in the window"),
+    ("unique_dst_ips", LONG, "Different addresses it tried in the window"),
+    ("flow_count", LONG, "Its flows in the window"),
+    ("scan_risk", TEXT, "Grade of the scan"),
+    ("month", DateType(), "First day of the window's UTC month"),
+)
+
 RAW_TABLES = ("netflow_v9", "event_logs", "snmp_traps")
 
 TABLES = {
@@ -179,6 +199,8 @@ TABLES = {
     "ingest_quarantine": INGEST_QUARANTINE,
     "unrouted_metrics": UNROUTED_METRICS,
     "packet_quarantine": PACKET_QUARANTINE,
+    "scan_contacts": SCAN_CONTACTS,
+    "port_scan_alerts": PORT_SCAN_ALERTS,
 }
 
 # What identifies one flow record, and one conversation.

@@ -1,4 +1,4 @@
-"""The security detections as alerts that are raised while flows arrive.
+"""Exfiltration and DNS alerts that are raised while flows arrive.
 
 Unless `forget_after` is given, a flow raises, updates or withdraws its alert however late it comes.
 """
@@ -14,10 +14,8 @@ from flowsift.functions import times
 from flowsift.functions.addresses import is_present
 from flowsift.functions.numbers import positive_sum
 from flowsift.functions.services import DNS_PORTS, goes_to
-from flowsift.operators.detections import dns_risks, leaves_network, scan_risk
+from flowsift.operators.detections import dns_risks, leaves_network
 from flowsift.schemas import CONVERSATION
-from flowsift.sources.merge import upsert_latest
-from flowsift.sources.scratch import cached
 from flowsift.sources.tables import Warehouse
 from flowsift.streaming.live import LiveTable, bucket_of, in_periods, keep_current
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -88,72 +86,3 @@ def stream_dns_anomalies(
         .withColumn("withdrawn", ~(heavy | tunnels))
     )
     return keep_current(warehouse, "dns_alerts", alerts, key, month=F.trunc("day", "month"))
-
-
-def stream_port_scans(
-    warehouse: Warehouse,
-    flows: DataFrame,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    slide: timedelta = timedelta(minutes=5),
-    slides_per_window: int = 2,
-) -> LiveTable:
-    """Keep `port_scan_alerts` current: sources that try many ports within a sliding window.
-
-    Exact distinct counts in a state store would put all targets of a scanner into one entry. Each
-    batch instead files its contacts in `scan_contacts` under its own number, so a replay replaces
-    them, and the windows it touched are counted again from the contacts of their days.
-    """
-    contacts = flows.where(is_present("src_ip") & F.col("ingestion_time").isNotNull()).select(
-        times.slot("ingestion_time", slide).alias("slot"), "src_ip", "dst_ip", "dst_port"
-    )
-    slot, reach = F.col("slot"), slides_per_window - 1
-    day = times.utc_day(times.slot_start(slot, slide))
-
-    def tally(batch: DataFrame, batch_id: int) -> DataFrame:
-        counted = batch.groupBy(*contacts.columns).agg(F.count("*").alias("flows"))
-        return counted.withColumns({"day": day, "batch": F.lit(batch_id).cast("long")})
-
-    def alerts_from(filed_contacts: DataFrame, batch_id: int) -> DataFrame:
-        scans = _scans_touched_by(batch_id, filed_contacts, reach, thresholds.scan_ports)
-        start = times.slot_start(F.col("window"), slide)
-        return scans.select(
-            start.alias("window_start"),
-            *scans.columns[1:],
-            scan_risk(F.col("unique_dst_ports"), thresholds).alias("scan_risk"),
-            times.utc_month(start).alias("month"),
-        )
-
-    filed = warehouse.table("scan_contacts", tally(contacts, 0).schema, ["day", "batch"])
-    table = warehouse.table("port_scan_alerts", alerts_from(filed.read(), 0).schema, ["month"])
-
-    def file_and_recount(batch: DataFrame, batch_id: int) -> None:
-        filed.replace_partitions(tally(batch, batch_id))
-        nearby = batch.select(F.explode(F.sequence(slot - reach, slot + reach)).alias("slot"))
-        same_days = filed.read_partitions(filed.partitions_of(nearby.withColumn("day", day)))
-        with cached(alerts_from(same_days, batch_id)) as alerts:
-            upsert_latest(table, alerts, ["window_start", "src_ip"])
-
-    return LiveTable(contacts, table, file_and_recount, hidden=["month"])
-
-
-def _scans_touched_by(batch_id: int, contacts: DataFrame, reach: int, max_ports: int) -> DataFrame:
-    """The scans in the windows that a batch added to. A window is numbered by its first slot."""
-    slot, window = F.col("slot"), F.col("window")
-    # A plain row count rules out nearly every window before any distinct values are counted.
-    candidates = (
-        contacts.withColumn("window", F.explode(F.sequence(slot - reach, slot)))
-        .groupBy("window", "src_ip")
-        .agg(F.count("*").alias("contacts"), F.max("batch").alias("latest_batch"))
-        .where((F.col("contacts") > max_ports) & (F.col("latest_batch") == batch_id))
-        .select("window", "src_ip", F.explode(F.sequence(window, window + reach)).alias("slot"))
-    )
-    return (
-        contacts.join(candidates, ["slot", "src_ip"])
-        .groupBy("window", "src_ip")
-        .agg(
-            F.count_distinct("dst_port").alias("unique_dst_ports"),
-            F.count_distinct("dst_ip").alias("unique_dst_ips"),
-            F.sum("flows").alias("flow_count"),
-        )
-        .where(F.col("unique_dst_ports") > max_ports)
-    )

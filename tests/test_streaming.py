@@ -13,7 +13,7 @@ from flowsift.queries.snapshot import read_flows
 from flowsift.schemas import FLOW_KEY, RAW_TABLES, TABLES
 from flowsift.sources import landing
 from flowsift.sources.tables import Table
-from flowsift.streaming import alerts, ingest, monitoring
+from flowsift.streaming import alerts, ingest, monitoring, scans
 from flowsift.streaming.service import Service
 from tests.builders import START, at, dicts, flow, link_trap, metric, tuples
 
@@ -185,6 +185,17 @@ def test_a_scan_is_found_across_batches_and_across_midnight(deliver, deliver_and
     def probes(ports, minute):
         return [flow(dst_port=port, ingestion_time=at(minutes=minute)) for port in ports]
 
-    assert deliver(alerts.stream_port_scans, probes(range(20), 4)).current().isEmpty()
-    job = deliver_and_crash(alerts.stream_port_scans, probes(range(10, 21), -5))
+    assert deliver(scans.stream_port_scans, probes(range(20), 4)).current().isEmpty()
+    job = deliver_and_crash(scans.stream_port_scans, probes(range(10, 21), -5))
     assert tuples(job.current()) == [(at(minutes=-5), "10.0.0.1", 21, 1, 31, "🟡 Medium")]
+
+
+def test_a_later_batch_does_not_shrink_an_alert_that_spans_midnight(deliver):
+    probes = [flow(dst_port=port, ingestion_time=at(seconds=port - 30)) for port in range(60)]
+    deliver(scans.stream_port_scans, probes)
+    job = deliver(scans.stream_port_scans, [flow(ingestion_time=at(hours=12))])
+    assert tuples(job.current(), "window_start", "unique_dst_ports") == [
+        (at(minutes=-10), 30),
+        (at(minutes=-5), 60),
+        (START, 30),
+    ]
