@@ -44,7 +44,7 @@ def _private_sql(address: str, profile: str) -> str:
             case [prefix]:
                 tests.append(f"startswith({address}, '{prefix}')")
             case prefixes:
-                # One test per prefix would make the generated code too long for the JIT compiler.
+                # The octet can be pushed into the scan, and spares most rows the pattern.
                 pattern = f"^({'|'.join(map(re.escape, prefixes))})"
                 tests.append(f"startswith({address}, '{octet}.') AND {address} RLIKE r'{pattern}'")
     return f"({' OR '.join(tests)})"

@@ -82,21 +82,26 @@ def ingest_posts(warehouse: Warehouse, posts: DataFrame) -> IngestCounts:
 
 def ingest_ledger(warehouse: Warehouse) -> DataFrame:
     """Records and bytes per day and destination, read back from what ingestion stored."""
-
-    def entries(table: str, day, destination, records=1, size=None) -> DataFrame:
-        values = {"day": day, "destination": destination, "records": records, "size": size}
-        stored = warehouse.read(table)
-        return stored.select(*(F.lit(value).alias(name) for name, value in values.items()))
-
-    ingested_on = utc_day("ingestion_time")
-    return (
-        entries("netflow_v9", ingested_on, "netflow_v9", size=F.col("in_bytes"))
-        .union(entries("event_logs", ingested_on, "event_logs"))
-        .union(entries("snmp_traps", ingested_on, "snmp_traps"))
-        .union(entries("ingest_quarantine", utc_day("received_at"), F.col("reason")))
-        .union(entries("unrouted_metrics", F.col("day"), routing.UNROUTED, F.col("records")))
-        .groupBy("day", "destination")
-        .agg(F.sum("records").alias("records"), F.sum("size").alias("total_bytes"))
+    written = (
+        warehouse.read(name).select(
+            utc_day("ingestion_time").alias("day"),
+            F.lit(name).alias("destination"),
+            *(["in_bytes"] if name == "netflow_v9" else []),
+        )
+        for name in RAW_TABLES
+    )
+    refused = warehouse.read("ingest_quarantine").select(
+        utc_day("received_at").alias("day"), F.col("reason").alias("destination")
+    )
+    # Unrouted metrics are stored as counts; every other row stands for one record.
+    entries = warehouse.read("unrouted_metrics").select(
+        "day", F.lit(routing.UNROUTED).alias("destination"), "records"
+    )
+    for rows in (*written, refused):
+        singles = rows.withColumn("records", F.lit(1))
+        entries = entries.unionByName(singles, allowMissingColumns=True)
+    return entries.groupBy("day", "destination").agg(
+        F.sum("records").alias("records"), F.sum("in_bytes").alias("total_bytes")
     )
 
 

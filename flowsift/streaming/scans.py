@@ -18,7 +18,7 @@ from flowsift.functions import times
 from flowsift.functions.addresses import is_present
 from flowsift.operators.detections import scan_risk
 from flowsift.sources.merge import upsert_latest
-from flowsift.sources.scratch import cached, staged
+from flowsift.sources.scratch import cached
 from flowsift.sources.tables import Warehouse
 from flowsift.streaming.live import LiveTable
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -68,11 +68,12 @@ def stream_port_scans(
         touched = batch.select("slot").distinct().select(windows.holding("slot").alias("window"))
         needed = touched.select(windows.slots_of("window").alias("slot")).withColumn("day", day)
         stored = filed.read_partitions(filed.partitions_of(needed))
-        with (
-            staged(_busy_windows(stored, windows, thresholds)) as busy,
-            cached(_alerts(stored.join(busy, ["slot", "src_ip"]), batch_id, thresholds)) as alerts,
-        ):
-            upsert_latest(table, alerts, ["window_start", "src_ip"])
+        with cached(_busy_windows(stored, windows, thresholds)) as busy:
+            # Counting also fills the cache, so Spark plans the join from the measured size.
+            if busy.count():
+                members = stored.join(busy, ["slot", "src_ip"])
+                with cached(_alerts(members, batch_id, thresholds)) as alerts:
+                    upsert_latest(table, alerts, ["window_start", "src_ip"])
 
     return LiveTable(contacts, table, file_and_recount, hidden=["month"])
 
