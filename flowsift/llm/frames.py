@@ -96,3 +96,14 @@ def annotate(
 def join_side(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A written table of narrow rows, broadcast if a count shows it small and shuffled if not."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def frequency_cut_off(counts: DataFrame, count: Column, max_rows: int) -> int:
+    """The least power of two that the `count` of at most `max_rows` rows reaches."""
+    sizes = counts.groupBy(F.length(F.bin(count)).alias("digits")).count().collect()
+    reached = 0
+    for digits, size in sorted(sizes, reverse=True):
+        reached += size
+        if reached > max_rows:
+            return 1 << digits
+    return 1
