@@ -11,8 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm import credentials, decontamination, pii
+from flowsift.llm import (
+    credentials,
+    decontamination,
+    embeddings,
+    lm_scoring,
+    minhash,
+    pieces,
+    pii,
+    quality,
+    toxicity,
+    warc,
+)
+from flowsift.llm.labelled import in_fold
 from flowsift.llm.spans import listing
+from flowsift.sources.scratch import scratch_folder
+
+MIN_QUALITY = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +75,66 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's email and IP addresses, card and phone numbers and other identifiers."""
     found = pii.find_pii(read(spark, data_dir, "documents"))
     return _span_report(found, "pii", ("email", "ip", "card", "phone"))
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.85 on five words."""
+    return minhash.near_duplicate_groups(read(spark, data_dir, "documents"), threshold=0.85)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of neighbours at a cosine of 0.9, and its group of near copies."""
+    return embeddings.near_duplicate_vectors(read(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page, then look every URL up in the index and describe the records read back.
+
+    Without `output_dir`, the archive lasts as long as the session.
+    """
+    if output_dir is None:
+        folder = scratch_folder(spark)
+        folder.remove_at_exit()
+        output_dir = folder.path
+    pages = read(spark, data_dir, "pages")
+    warc.write_archive(pages, output_dir, min_revisit_bytes=0)
+    return warc.fetch(pages, output_dir).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def _verdicts(scored: DataFrame, held_out: Column, cut_off: float) -> DataFrame:
+    predicted = (F.col("score") >= cut_off).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_fold() -> Column:
+    """The quarter of the documents whose quality labels are kept back to test the model."""
+    return in_fold(2, 4)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a model of its lines, and whether that is good enough to keep."""
+    docs = read(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, read(spark, data_dir, "labels").where(~quality_fold()))
+    return _verdicts(quality.score_quality(docs, model), quality_fold(), MIN_QUALITY)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids with a tenth of the merges dropped, checked by decoding."""
+    encoded = pieces.encode(read(spark, data_dir, "documents"), pieces.load_vocabulary(model_file))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is by context mixing and by word counts, learnt from four fifths."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(1, 5)
+    scores = lm_scoring.score_texts(docs, lm_scoring.fit_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better a model of toxic text explains each document than one of ordinary text."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(toxicity.score_toxicity(docs, model), held_out, 0.5)
