@@ -196,12 +196,14 @@ class _Segmentation:
 def _encode_chunk(
     vocabulary: Vocabulary, texts: list[str], keys: np.ndarray, dropout: float
 ) -> pa.ListArray:
-    texts = [text and vocabulary.prefix + text for text in texts]
+    # A character without a piece closes each text, so that no merge reaches into the next.
+    texts = [(text and vocabulary.prefix + text) + _SPACE_MARK for text in texts]
     lengths = [len(text) for text in texts]
     bounds, joined = offsets(lengths), "".join(texts)
     places = np.repeat(keys - bounds[:-1], lengths) + np.arange(len(joined))
     segmentation = _Segmentation(vocabulary, joined, mix(places.view(np.uint64)), dropout)
     segmentation.merge_all()
+    segmentation.pieces[bounds[1:] - 1] = _MERGED_AWAY
 
     # A piece is put out at its first byte. A character without a piece puts out all its bytes.
     data = np.frombuffer(joined.encode(), np.uint8)
