@@ -74,11 +74,13 @@ def _split_lines(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
 
 
 def _with_neighbours(features: np.ndarray, n_lines: np.ndarray) -> np.ndarray:
-    """Each line's features, how its two neighbours differ from it, and a constant."""
+    """Each line's features, how its two neighbours differ or that they lack, and a constant."""
     bounds = offsets(n_lines)
     before, after = (np.roll(features, shift, axis=0) - features for shift in (1, -1))
     before[bounds[:-1]] = after[bounds[1:] - 1] = 0
-    return np.hstack([features, before, after, np.ones((len(features), 1), features.dtype)])
+    flags = np.zeros((len(features), 3), features.dtype)
+    flags[bounds[:-1], 0] = flags[bounds[1:] - 1, 1] = flags[:, 2] = 1
+    return np.hstack([features, before, after, flags])
 
 
 @dataclass(frozen=True)
@@ -97,14 +99,14 @@ def fit_quality(
     text_col: str = "text",
     max_docs: int = 8_000,
     max_lines: int = 100_000,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
 ) -> QualityModel:
     """Fit on whole labelled documents: at most `max_docs`, with at most `max_lines` lines in all.
 
-    A line takes its document's label, 1 for good. Documents are chained in twos, so that the model
-    also sees good and bad lines meet. Executors compute the features of the sample, and only those
-    are collected. Null and contradictory labels are ignored, and copies count once. With no
-    labelled text at all, the model scores everything 0.5.
+    A line takes its document's label, 1 for good. Every fourth document is chained to the one
+    before it, so that the model also sees good and bad lines meet. Executors compute the features
+    of the sample, and only those are collected. Null and contradictory labels are ignored, and
+    copies count once. With no labelled text at all, the model scores everything 0.5.
     """
 
     def describe(texts: pa.Array) -> Columns:
@@ -128,7 +130,7 @@ def fit_quality(
 
     n_lines, n_features = rows["n_lines"].to_numpy(), _describe([b""])[0].shape[1]
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, n_features)
-    chains = np.add.reduceat(n_lines, np.arange(0, len(n_lines), 2))
+    chains = np.add.reduceat(n_lines, np.flatnonzero(np.arange(len(n_lines)) % 4 != 3))
     weights, coupling = chain_crf.fit(
         _with_neighbours(features.astype(np.float64), chains),
         np.repeat(rows["label"].to_numpy(), n_lines).astype(np.float64),
