@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from flowsift.llm.chain_crf import sigmoid
 from flowsift.llm.frames import Columns, annotate, chunks, frequency_cut_off, text_of
 from flowsift.llm.labelled import labelled_sample
-from flowsift.llm.words import offsets, split_words, utf8
+from flowsift.llm.words import combine, offsets, split_words, utf8
 from flowsift.sources.scratch import materialize
 
 _CLASSES = ("ordinary", "toxic")
 _WITHOUT_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 # The token that ends a text and is the context of its first word.
 _BOUNDARY = 0
+_LEAST_ODDS = 1000
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +45,8 @@ class ToxicityModel:
     """Interpolated Kneser-Ney tables with a column for the ordinary and one for the toxic class.
 
     P(word | previous) = `direct`[pair] + `backoff`[previous] * `continuation`[word]. The last row
-    of each table stands for whatever `words` or `pairs` lack.
+    of each table stands for whatever `words` or `pairs` lack. `prior` is the log odds that a text
+    is toxic before it is read.
     """
 
     words: pd.Index
@@ -52,6 +54,7 @@ class ToxicityModel:
     direct: np.ndarray
     backoff: np.ndarray
     continuation: np.ndarray
+    prior: float
 
     def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Both classes' probabilities, for positions in `words` with -1 for an unknown word."""
@@ -65,12 +68,16 @@ def _pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pair of words once for each text that has it, so that repetition carries no weight."""
     for batch in batches:
         for part in chunks(batch["text"]):
             tokens, per_text = tokenize(batch["text"][part])
-            shifted = {name: np.roll(tokens, i) for i, name in enumerate(("word", "previous", "left"))}
-            own = {n: np.repeat(batch[n][part].to_numpy(), per_text) for n in ("label", "source")}
-            yield pa.record_batch(shifted | own)
+            rows = {name: np.roll(tokens, i) for i, name in enumerate(("word", "previous", "left"))}
+            rows["left"][rows["previous"] == _BOUNDARY] = _BOUNDARY
+            for name in ("label", "source"):
+                rows[name] = np.repeat(batch[name][part].to_numpy(), per_text)
+            key = combine([rows[name].view(np.uint64) for name in ("source", "previous", "word")])
+            yield pa.record_batch(rows).filter(~pd.Index(key).duplicated())
 
 
 def _seen(name: str) -> Column:
@@ -91,13 +98,16 @@ def _count(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
             _seen("`left`").alias("contexts"),
         )
     )
+    # A pair gives its count to its first word as a context, and one predecessor to its second.
+    roles = pairs.selectExpr("previous AS word", "shared AS as_context").unionByName(
+        pairs, allowMissingColumns=True
+    )
     words = materialize(
-        pairs.groupBy("word").agg(
-            F.count("*").alias("shared"),
-            *(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES),
+        roles.groupBy("word").agg(
+            *(F.count_if(F.col(name) > 0).alias(name) for name in ("shared", *_CLASSES)),
             F.bit_or("sources").alias("sources"),
             _seen("previous").alias("contexts"),
-            F.sum("shared").alias("occurrences"),
+            F.sum("as_context").alias("as_context"),
         )
     )
     return words, pairs
@@ -111,7 +121,7 @@ def _most_frequent(counts: DataFrame, count: str, max_rows: int, *keys: str) ->
 
 
 def _is_distinctive(counts: pd.DataFrame, shares: np.ndarray) -> np.ndarray:
-    """A likelihood-ratio test against the classes' shares, at about one false alarm in all.
+    """A likelihood-ratio test against the classes' shares, corrected for the number of tests.
 
     An expression has only as many independent uses as it has both documents and left contexts.
     Thus neither one long document nor a passage in many copies can make it distinctive.
@@ -119,7 +129,8 @@ def _is_distinctive(counts: pd.DataFrame, shares: np.ndarray) -> np.ndarray:
     own = counts[list(_CLASSES)].to_numpy(float)
     own /= own.sum(axis=1, keepdims=True)
     divergence = (own * np.log(np.where(own > 0, own / shares, 1))).sum(axis=1)
-    return counts["variety"].to_numpy() * divergence > log(len(counts) + 1)
+    uses = counts["variety"].to_numpy()
+    return uses * divergence > np.log(np.bincount(uses)[uses] + _LEAST_ODDS)
 
 
 def _discounted(
@@ -156,7 +167,8 @@ def fit_toxicity(
         return sums[0], sizes / sizes.sum()
 
     (n_pairs, word_shares), (_, pair_shares) = totals(all_words), totals(all_pairs)
-    words = _most_frequent(all_words, "occurrences", max_entries, "word")
+    _, text_shares = totals(all_pairs.where(F.col("word") == _BOUNDARY))
+    words = _most_frequent(all_words, "as_context", max_entries, "word")
     pairs = _most_frequent(all_pairs, "shared", max_entries, "previous", "word")
     index = pd.Index(words["word"])
     pairs = pairs[pairs["previous"].isin(index) & pairs["word"].isin(index)]
@@ -170,7 +182,8 @@ def fit_toxicity(
     direct = _discounted(
         pairs, telling[word] | _is_distinctive(pairs, pair_shares), pair_shares, discount
     )
-    freed = np.append(words["occurrences"], 1) - np.bincount(previous, pairs["shared"] - discount, size)
+    taken = np.bincount(previous, pairs["shared"] - discount, size)
+    freed = np.append(words["as_context"], 1) - taken
     mass = np.column_stack([np.bincount(previous, column, size) + freed for column in direct.T])
     return ToxicityModel(
         words=index,
@@ -178,6 +191,7 @@ def fit_toxicity(
         direct=np.vstack([direct / mass[previous], nothing]).astype(np.float32),
         backoff=(freed[:, None] / mass).astype(np.float32),
         continuation=(continuation / continuation.sum(axis=0)).astype(np.float32),
+        prior=log(text_shares[1] / text_shares[0]),
     )
 
 
@@ -186,8 +200,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add each class's mean log likelihood a token, and a `score` from 0 to 1 that compares them.
 
-    `ordinary_likelihood` and `toxic_likelihood` are in nats. The score is the chance that `span`
-    tokens with that difference are toxic, at even odds, so 0.5 means that the models are level.
+    `ordinary_likelihood` and `toxic_likelihood` are in nats. The score is the chance that the text
+    is toxic, with its log odds normalised to a length of `span` tokens. It is 0.5 where both
+    classes are equally likely, and does not saturate merely because a text is long.
 
     Only the text is used, all of it, and nothing is shuffled. Every row stays, repeated or not, and
     an empty table gives none. A null or empty text has its boundary as its one token. Columns of
@@ -202,7 +217,7 @@ def score_toxicity(
         return {
             "ordinary_likelihood": ordinary,
             "toxic_likelihood": toxic,
-            "score": sigmoid(span * (toxic - ordinary)),
+            "score": sigmoid(span * (toxic - ordinary + model.prior / per_text)),
         }
 
     schema = "ordinary_likelihood double, toxic_likelihood double, score double"
