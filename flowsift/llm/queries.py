@@ -103,6 +103,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+REVISITS_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes,
+        if(page_id = original, 'response', 'revisit') AS record_type,
+        nullif(original, page_id) AS refers_to
+    FROM (
+        SELECT *, min(page_id) OVER (PARTITION BY payload) AS original
+        FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+    )
+"""
+
+
 def _verdicts(scored: DataFrame, held_out: Column, cut_off: float) -> DataFrame:
     predicted = (F.col("score") >= cut_off).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -133,6 +144,29 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+# DuckDB has no CRC-32, so the bits of the id are folded with its polynomial, 0xEDB88320.
+UNIGRAM_SCORES_SQL = r"""
+    WITH folded AS (
+        SELECT doc_id, text, xor(4294967295, list_reduce(
+            flatten([[(ascii(c) >> b & 1)::BIGINT FOR b IN range(8)]
+                FOR c IN string_split(doc_id::VARCHAR, '')]),
+            lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295
+        )) % 5 = 1 AS held_out
+        FROM documents
+    ), tokens AS (
+        SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), ' end')) AS token
+        FROM folded
+    ), counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+        (SELECT sum(c) FROM counts)::BIGINT AS train_tokens,
+        sum(log10((coalesce(c, 0) + 0.5) / (SELECT sum(c) + 0.5 * (count(*) + 1) FROM counts)))
+            AS base_score
+    FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better a model of toxic text explains each document than one of ordinary text."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(0, 5)
