@@ -55,7 +55,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
-    return redacted.select(F.inline(F.array(row)))
+    return redacted.select(row.alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
