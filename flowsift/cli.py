@@ -120,7 +120,7 @@ def archive(args: Arguments) -> None:
 def validate(args: Arguments) -> None:
     """Check that flows, logs and traps are arriving."""
     store = _warehouse(args)
-    tables = (store.read(name) for name in RAW_TABLES)
+    tables = (store.read(name, with_partitions=True) for name in RAW_TABLES)
     _show(**runbook.validate_ingestion(*tables, args.output or store.folder("reports"), args.as_of))
 
 

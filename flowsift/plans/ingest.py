@@ -44,6 +44,7 @@ def describe_tables(tables: Mapping[str, Table]) -> DataFrame:
 
     def describe(table: Table) -> DataFrame:
         rows = table.spark.table(table.catalog_name) if table.catalog_name else table.read()
+        described = [field for field in rows.schema if field.name in table.shown]
         columns = (
             F.struct(
                 F.lit(field.name).alias("column_name"),
@@ -53,7 +54,7 @@ def describe_tables(tables: Mapping[str, Table]) -> DataFrame:
                 F.count(field.name).alias("filled_count"),
                 F.lit(field.metadata.get("comment", "")).alias("comment"),
             )
-            for position, field in enumerate(rows.schema, start=1)
+            for position, field in enumerate(described, start=1)
         )
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 

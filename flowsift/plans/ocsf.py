@@ -78,7 +78,7 @@ def backfill_events(
     chosen = in_range(taken_in) | (taken_in.isNull() & in_range(times.instant(run_time)))
     target.replace_partitions(ocsf.to_ocsf(flows.where(chosen), profile, run_time, product))
 
-    days = reconcile_days(flows, target.read(), run_time)
+    days = reconcile_days(flows, target.read(with_partitions=True), run_time)
     reloaded = F.col("day").between(first_day, last_day).alias("reloaded")
     return days.select("day", reloaded, *days.columns[1:])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.operators import devices, templates, traps
 from flowsift.queries import sql
-from flowsift.queries.snapshot import AS_OF, read_flows, read_logs, read_raw_tables, read_traps
+from flowsift.queries.snapshot import now, read_flows, read_logs, read_raw_tables, read_traps
 from flowsift.sources.tables import read_table
 
 
@@ -57,9 +57,9 @@ EXPORTER_QUALITY_SQL = f"""
 """
 
 
-def device_silences(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def device_silences(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Stretches of more than six hours in which a device sent nothing."""
-    return devices.device_silences(*read_raw_tables(spark, data_dir).values(), as_of)
+    return devices.device_silences(*read_raw_tables(spark, data_dir).values(), as_of or now())
 
 
 DEVICE_SILENCES_SQL = f"""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.operators import sketches
 from flowsift.plans import studies
-from flowsift.queries.snapshot import output_warehouse, read_flows
+from flowsift.queries.snapshot import now, output_warehouse, read_flows
 from flowsift.sources.tables import read_table
 
 
@@ -53,9 +53,10 @@ def train_risk_classifier(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    test_from: datetime = datetime(2024, 1, 27, tzinfo=UTC),
+    test_from: datetime | None = None,
 ) -> DataFrame:
-    """Learn the analysts' verdicts from before `test_from`, and label every conversation."""
+    """Learn the verdicts from before `test_from` (four days ago), and label every conversation."""
+    test_from = test_from or now() - timedelta(days=4)
     warehouse, flows = output_warehouse(spark, output_dir), read_flows(spark, data_dir)
     labels = read_table(spark, data_dir, "conversation_labels")
     return studies.train_risk_classifier(warehouse, flows, labels, test_from)["predictions"]
@@ -72,8 +73,9 @@ def host_anomaly_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_scored_day: date = date(2024, 1, 24),
+    first_scored_day: date | None = None,
 ) -> DataFrame:
-    """Each later day of each internal host, scored against a baseline of the earlier days."""
+    """Each host's days from `first_scored_day` (a week ago), scored against the earlier ones."""
+    first_scored_day = first_scored_day or now().date() - timedelta(days=7)
     warehouse = output_warehouse(spark, output_dir)
     return studies.score_host_days(warehouse, read_flows(spark, data_dir), first_scored_day)

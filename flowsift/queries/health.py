@@ -10,7 +10,7 @@ from flowsift.operators import health
 from flowsift.plans import runbook
 from flowsift.queries import sql
 from flowsift.queries.snapshot import (
-    AS_OF,
+    now,
     output_warehouse,
     read_flows,
     read_logs,
@@ -21,12 +21,12 @@ from flowsift.schemas import RAW_TABLES
 
 
 def validate_ingestion(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Store the recent-activity reports, and return each raw table's size and freshness."""
     folder = output_warehouse(spark, output_dir).folder("reports")
-    flows, logs, traps = read_raw_tables(spark, data_dir).values()
-    return runbook.validate_ingestion(flows, logs, traps, folder, as_of)["table_activity"]
+    flows, logs, traps = read_raw_tables(spark, data_dir, with_day=True).values()
+    return runbook.validate_ingestion(flows, logs, traps, folder, as_of or now())["table_activity"]
 
 
 VALIDATE_INGESTION_SQL = " UNION ALL ".join(
@@ -55,9 +55,11 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 FRESHNESS_SQL = f"SELECT table_name, latest_record FROM ({VALIDATE_INGESTION_SQL})"
 
 
-def recent_top_talkers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def recent_top_talkers(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The ten address pairs that moved the most bytes in the last hour."""
-    return health.recent_top_talkers(read_flows(spark, data_dir), as_of)
+    return health.recent_top_talkers(read_flows(spark, data_dir, with_day=True), as_of or now())
 
 
 RECENT_TOP_TALKERS_SQL = f"""
@@ -68,9 +70,11 @@ RECENT_TOP_TALKERS_SQL = f"""
 """
 
 
-def syslog_by_severity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def syslog_by_severity(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The last hour's syslog messages per severity and device."""
-    return health.syslog_by_severity(read_logs(spark, data_dir), as_of)
+    return health.syslog_by_severity(read_logs(spark, data_dir, with_day=True), as_of or now())
 
 
 SYSLOG_BY_SEVERITY_SQL = f"""
@@ -79,9 +83,9 @@ SYSLOG_BY_SEVERITY_SQL = f"""
 """
 
 
-def traps_by_type(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def traps_by_type(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The last hour's traps per name and device."""
-    return health.traps_by_type(read_traps(spark, data_dir), as_of)
+    return health.traps_by_type(read_traps(spark, data_dir, with_day=True), as_of or now())
 
 
 TRAPS_BY_TYPE_SQL = f"""
@@ -90,9 +94,9 @@ TRAPS_BY_TYPE_SQL = f"""
 """
 
 
-def ingestion_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def ingestion_rate(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Flow records taken in per minute over the last half hour."""
-    return health.ingestion_rate(read_flows(spark, data_dir), as_of)
+    return health.ingestion_rate(read_flows(spark, data_dir, with_day=True), as_of or now())
 
 
 INGESTION_RATE_SQL = f"""

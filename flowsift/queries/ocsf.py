@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from flowsift.operators import health, mapping, ocsf, presets
 from flowsift.plans import ocsf as loads
 from flowsift.queries import sql
 from flowsift.queries.cleaning import DEDUPE_FLOWS_SQL
-from flowsift.queries.snapshot import AS_OF, output_warehouse, read_events, read_flows, read_logs
+from flowsift.queries.snapshot import now, output_warehouse, read_events, read_flows, read_logs
 
 # Syslog messages as OCSF base events.
 LOG_EVENT_FIELDS = (
@@ -29,7 +28,7 @@ LOG_EVENT_FIELDS = (
 def ocsf_batch_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append all flows to the OCSF table, store the load's checks, and return the table."""
     warehouse = output_warehouse(spark, output_dir)
-    loads.ocsf_batch_load(warehouse, read_flows(spark, data_dir, spread=True), run_time=AS_OF)
+    loads.ocsf_batch_load(warehouse, read_flows(spark, data_dir), run_time=now())
     return loads.event_table(warehouse).read()
 
 
@@ -41,7 +40,7 @@ def reconcile_counts(
 ) -> DataFrame:
     """Append all flows to the OCSF table, and count the rows of source and target."""
     target = loads.event_table(output_warehouse(spark, output_dir))
-    loads.store_events(read_flows(spark, data_dir, spread=True), target, run_time=AS_OF)
+    loads.store_events(read_flows(spark, data_dir), target, run_time=now())
     return health.reconcile_counts(read_flows(spark, data_dir), target.read())
 
 
@@ -52,34 +51,6 @@ RECONCILE_COUNTS_SQL = """
 """
 
 
-def ocsf_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_day: date = date(2024, 1, 22),
-    last_day: date = date(2024, 1, 24),
-) -> DataFrame:
-    """Load all events, reload some days with the exact private ranges, and reconcile each day."""
-    flows = read_flows(spark, data_dir)
-    target = loads.event_table(output_warehouse(spark, output_dir, by_day=True))
-    loads.store_events(flows, target, overwrite=True, run_time=AS_OF)
-    return loads.backfill_events(flows, target, first_day, last_day, run_time=AS_OF)
-
-
-OCSF_BACKFILL_SQL = f"""
-    SELECT day, reloaded, count(*) AS source_rows, count(*) AS target_rows,
-        sum(in_bytes)::BIGINT AS source_bytes, sum(in_bytes)::BIGINT AS target_bytes,
-        count(*) FILTER (if(reloaded, {sql.private("src_ip")}, {sql.private("src_ip", "batch")}))
-            AS outbound_events
-    FROM (
-        SELECT *, coalesce(ingestion_time, {sql.AS_OF})::DATE AS day,
-            day BETWEEN '2024-01-22' AND '2024-01-24' AS reloaded
-        FROM netflow_v9
-    )
-    GROUP BY ALL
-"""
-
-
 def direction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch events' totals per direction."""
     return ocsf.direction_breakdown(read_events(spark, data_dir, "batch"))
@@ -137,7 +108,7 @@ def mapping_consistency(
 ) -> DataFrame:
     """Store the events, and count the stored ones by their constant labels."""
     target = loads.event_table(output_warehouse(spark, output_dir))
-    loads.store_events(read_flows(spark, data_dir, spread=True), target, run_time=AS_OF)
+    loads.store_events(read_flows(spark, data_dir), target, run_time=now())
     return ocsf.mapping_consistency(target.read())
 
 

@@ -1,7 +1,8 @@
-"""Inputs, outputs and default dates of the ready-made queries."""
+"""Inputs, outputs and the clock of the ready-made queries."""
 
 from __future__ import annotations
 
+import os
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,44 +12,52 @@ from flowsift.schemas import RAW_TABLES
 from flowsift.sources.scratch import scratch_folder
 from flowsift.sources.tables import Warehouse, read_table
 
-# A snapshot is history, so its queries take this moment for "now" unless told otherwise.
-AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
+NOW_VARIABLE = "FLOWSIFT_NOW"
 
 
-def read_flows(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def now() -> datetime:
+    """The clock, or the ISO 8601 time in `$FLOWSIFT_NOW` when history is being replayed."""
+    pinned = os.environ.get(NOW_VARIABLE)
+    moment = datetime.fromisoformat(pinned) if pinned else datetime.now(UTC)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def read_flows(spark: SparkSession, data_dir: str, with_day: bool = False) -> DataFrame:
     """The snapshot's flow table."""
-    return read_table(spark, data_dir, "netflow_v9", spread)
+    return read_table(spark, data_dir, "netflow_v9", with_day)
 
 
-def read_events(
-    spark: SparkSession, data_dir: str, profile: str, spread: bool = False
-) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
     """The snapshot's flows as nested events. Only the fields that a query uses are computed."""
-    return to_ocsf(read_flows(spark, data_dir, spread), profile, AS_OF)
+    return to_ocsf(read_flows(spark, data_dir), profile, now())
 
 
-def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_logs(spark: SparkSession, data_dir: str, with_day: bool = False) -> DataFrame:
     """The snapshot's syslog table."""
-    return read_table(spark, data_dir, "event_logs")
+    return read_table(spark, data_dir, "event_logs", with_day)
 
 
-def read_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_traps(spark: SparkSession, data_dir: str, with_day: bool = False) -> DataFrame:
     """The snapshot's trap table."""
-    return read_table(spark, data_dir, "snmp_traps")
+    return read_table(spark, data_dir, "snmp_traps", with_day)
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_raw_tables(
+    spark: SparkSession, data_dir: str, with_day: bool = False
+) -> dict[str, DataFrame]:
     """The snapshot's flows, logs and traps, in that order, by table name."""
-    return {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+    return {name: read_table(spark, data_dir, name, with_day) for name in RAW_TABLES}
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's collector posts."""
-    return read_table(spark, data_dir, "collector_payloads", spread=True)
+    return read_table(spark, data_dir, "collector_payloads")
 
 
-def output_warehouse(
-    spark: SparkSession, output_dir: str | None = None, by_day: bool = False
-) -> Warehouse:
-    """A warehouse in `output_dir`, or in a new shared folder. By default it has no partitions."""
-    return Warehouse(spark, output_dir or scratch_folder(spark).path, by_day=by_day)
+def output_warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:
+    """A warehouse in `output_dir`, or in a new shared folder that lasts as long as the session."""
+    if output_dir is None:
+        folder = scratch_folder(spark)
+        folder.remove_at_exit()
+        output_dir = folder.path
+    return Warehouse(spark, output_dir)

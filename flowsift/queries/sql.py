@@ -3,7 +3,7 @@
 They are written apart from the Spark expressions on purpose, so that each checks the other.
 """
 
-AS_OF = "TIMESTAMPTZ '2024-01-31 00:00:00+00'"
+AS_OF = "current_timestamp"
 LAST_HOUR = f"ingestion_time > {AS_OF} - INTERVAL 1 HOUR"
 IS_DNS = "dst_port IN (53, 853, 5353)"
 
@@ -245,3 +245,8 @@ def hour_status(value: str) -> str:
     """The grade of an hour by how many standard deviations its value lies above the mean."""
     score = f"({value} - avg({value}) OVER ()) / nullif(stddev_samp({value}) OVER (), 0)"
     return f"if({score} > 2, '🔴 Anomaly', if({score} > 1, '🟠 Warning', '🟢 Normal'))"
+
+
+def at_time(statement: str, moment: str) -> str:
+    """The statement with an ISO 8601 time in place of the clock."""
+    return statement.replace(AS_OF, f"TIMESTAMPTZ '{moment}'")

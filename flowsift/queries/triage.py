@@ -10,7 +10,7 @@ from flowsift.operators import narratives, triage
 from flowsift.operators.inference import Classifier, Writer
 from flowsift.plans import runbook
 from flowsift.queries import sql
-from flowsift.queries.snapshot import AS_OF, output_warehouse, read_events, read_flows
+from flowsift.queries.snapshot import now, output_warehouse, read_events, read_flows
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
@@ -131,12 +131,12 @@ def daily_runbook(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = AS_OF.date(),
+    run_date: date | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Store the flows' events, run and store all twenty reports, and count each one's rows."""
     warehouse = output_warehouse(spark, output_dir)
-    mapped = read_events(spark, data_dir, "stream", spread=True)
+    mapped = read_events(spark, data_dir, "stream")
     events = warehouse.rebuild("runbook_events", mapped)
     flows, folder = read_flows(spark, data_dir), warehouse.folder("reports")
-    return runbook.daily_runbook(flows, events, folder, run_date, thresholds)
+    return runbook.daily_runbook(flows, events, folder, run_date or now().date(), thresholds)

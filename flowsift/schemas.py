@@ -203,6 +203,19 @@ TABLES = {
     "port_scan_alerts": PORT_SCAN_ALERTS,
 }
 
+DESCRIPTION = "Network telemetry from routers and other devices, raw and as OCSF events"
+TABLE_DESCRIPTIONS = {
+    "netflow_v9": "Flow records as routers exported them",
+    "event_logs": "Syslog messages of network devices",
+    "snmp_traps": "SNMP notifications with their variable bindings",
+    "netflow_ocsf": "Flows as OCSF Network Activity events, loaded in batch",
+    "netflow_stream": "Unchanged copy of the flows that the OCSF stream has taken in",
+    "netflow_ocsf_stream": "Flows as OCSF Network Activity events, loaded by the stream",
+    "ingest_quarantine": "Posts and metrics that ingestion refused, with the reason",
+    "unrouted_metrics": "Counts of the metrics that no table takes",
+    "packet_quarantine": "Datagrams that could not be decoded, with the reason",
+}
+
 # What identifies one flow record, and one conversation.
 FLOW_KEY = ("ingestion_time", "src_ip", "dst_ip", "src_port", "dst_port", "protocol")
 CONVERSATION = ("src_ip", "dst_ip", "dst_port", "protocol_name")

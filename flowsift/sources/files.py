@@ -39,13 +39,6 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The length in bytes of a single file; 0 for a folder."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _locate(spark, path)

@@ -8,31 +8,33 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from flowsift import schemas
-from flowsift.functions.times import utc_day
+from flowsift.functions import times
 from flowsift.sources import files
 
 _STREAM_LOG = "_spark_metadata"
 _OTHER_FOLDERS = ("checkpoints", "feeds", "landing", "models", "reports")
-_LEAST_BYTES_PER_TASK = 128 * 2**10
-_SMALL_FILE_BYTES = 32 * 2**20
+_DAY = StructField("day", DateType(), metadata={"comment": "UTC day of the row; its partition"})
+_HOUR = StructField(
+    "epoch_hour", LongType(), metadata={"comment": "Hours from 1970 to the row; its partition"}
+)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read `<name>.parquet` of a snapshot, or `<name>` of a warehouse, with its declared columns.
+def read_table(spark: SparkSession, data_dir: str, name: str, with_day: bool = False) -> DataFrame:
+    """Read `<name>.parquet` of a snapshot, or `<name>` of a warehouse.
 
-    A small file is one row group, which one task reads while all other cores idle. Set `spread`
-    before costly work on each row, to deal such a file out. Larger inputs are left as they are.
+    A standard table has its declared columns, and any other those of its files. `with_day` also
+    shows the partition column where there is one, so that a filter on it can skip whole days.
     """
     path = f"{data_dir}/{name}.parquet"
     if not files.exists(spark, path):
         path = f"{data_dir}/{name}"
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(path).drop("day")
-    size = files.size_of(spark, path) if spread else 0
-    tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size < _SMALL_FILE_BYTES else rows
+    if name not in schemas.TABLES:
+        return spark.read.parquet(path)
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    return rows if with_day else rows.drop("day")
 
 
 def conform(rows: DataFrame, columns: StructType) -> DataFrame:
@@ -56,8 +58,8 @@ def conform(rows: DataFrame, columns: StructType) -> DataFrame:
 class Table:
     """One stored table, from `Warehouse.table`.
 
-    A stream into it resumes at `checkpoint`. With `day_of`, the table derives its partition
-    column `day` from that time by itself.
+    A stream into it resumes at `checkpoint`. With `partition_value`, the table derives its
+    partition column from the other columns by itself.
     """
 
     spark: SparkSession
@@ -66,18 +68,23 @@ class Table:
     columns: StructType
     format: str
     partition_by: tuple[str, ...]
-    day_of: Column | None
+    partition_value: Column | None
     catalog_name: str | None
 
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
-        reader = self.spark.read.format(self.format).schema(self.columns)
-        return reader.load(self.path).selectExpr(*map(_quoted, self.columns.names))
+    def read(self, with_partitions: bool = False) -> DataFrame:
+        """The rows that the table holds now, without a derived partition column unless asked."""
+        return self._load([self.path], with_partitions)
 
     def stream(self, **options: str | int) -> DataFrame:
         """The table's rows as a stream. Options such as `maxBytesPerTrigger` size the batches."""
         reader = self.spark.readStream.format(self.format).schema(self.columns)
-        return reader.options(**options).load(self.path)
+        return reader.options(**options).load(self.path).selectExpr(*map(_quoted, self.shown))
+
+    @property
+    def shown(self) -> list[str]:
+        """The columns that readers see and writers supply."""
+        hidden = self.partition_by if self.partition_value is not None else ()
+        return [name for name in self.columns.names if name not in hidden]
 
     def has_files(self) -> bool:
         """Whether anything has been written to the table."""
@@ -126,15 +133,23 @@ class Table:
         elif self.catalog_name:
             self.spark.catalog.refreshTable(self.catalog_name)
 
+    def _load(self, paths: list[str], with_partitions: bool = False) -> DataFrame:
+        reader = self.spark.read.format(self.format).schema(self.columns)
+        names = self.columns.names if with_partitions else self.shown
+        return reader.load(paths, basePath=self.path).selectExpr(*map(_quoted, names))
+
     def _partition_text(self) -> Column:
-        return F.col(self.partition_by[0]).cast("string")
+        derived = self.partition_value
+        return (F.col(self.partition_by[0]) if derived is None else derived).cast("string")
 
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         rows = conform(rows, self.columns)
-        return rows if self.day_of is None else rows.withColumn("day", utc_day(self.day_of))
+        if self.partition_value is None:
+            return rows
+        return rows.withColumn(self.partition_by[0], self.partition_value)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._is_streamed():
@@ -170,9 +185,16 @@ class Warehouse:
         return "/".join([self.location.rstrip("/"), *parts])
 
     def table(
-        self, name: str, columns: StructType | None = None, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        columns: StructType | None = None,
+        partition_by: Sequence[str] = (),
+        by_hour_of: str | None = None,
     ) -> Table:
-        """Open a table, creating it if missing. The standard tables need no `columns`."""
+        """Open a table, creating it if missing. The standard tables need no `columns`.
+
+        A table that is searched by key should be partitioned `by_hour_of` a time in that key.
+        """
         # Names come from presets and command lines; a wrong one must not get other data replaced.
         if not name.isidentifier() or name in _OTHER_FOLDERS:
             raise ValueError(f"{name!r} cannot be the name of a table")
@@ -181,10 +203,13 @@ class Warehouse:
             raise ValueError(f"{name} is a standard table with other columns")
 
         path = files.make_folder(self.spark, self.folder(name))
-        day_of = None if partition_by else self._partition_time(path, columns)
-        if day_of is not None:
-            columns = StructType([*columns.fields, StructField("day", DateType())])
-            partition_by = ["day"]
+        derived, value = None, None
+        if by_hour_of:
+            derived, value = _HOUR, times.slot(by_hour_of, times.HOUR)
+        elif not partition_by and (time := self._partition_time(path, columns)) is not None:
+            derived, value = _DAY, times.utc_day(time)
+        if derived:
+            columns, partition_by = StructType([*columns.fields, derived]), [derived.name]
         table = Table(
             self.spark,
             path,
@@ -192,18 +217,25 @@ class Warehouse:
             columns.toNullable(),
             self.format,
             tuple(partition_by),
-            day_of,
+            value,
             self.schema and f"{self._schema_sql()}.{_quoted(name)}",
         )
         if self.schema:
-            self._register(table)
+            self._register(name, table)
         return table
 
-    def read(self, name: str, columns: StructType | None = None) -> DataFrame:
-        """The rows of a table that must exist, so that a wrong name is not taken for no data."""
+    def read(
+        self, name: str, columns: StructType | None = None, with_partitions: bool = False
+    ) -> DataFrame:
+        """The rows of a table that must exist, so that a wrong name is not taken for no data.
+
+        Without `columns`, a table that is not a standard one has the columns of its files.
+        """
         if not files.exists(self.spark, self.folder(name)):
             raise FileNotFoundError(f"there is no table {name} in {self.location}")
-        return replace(self, schema=None).table(name, columns).read()
+        if not columns and name not in schemas.TABLES:
+            return self.spark.read.load(self.folder(name), self.format).drop(_HOUR.name)
+        return replace(self, schema=None).table(name, columns).read(with_partitions)
 
     def rebuild(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a derived table, and return them as stored."""
@@ -233,13 +265,16 @@ class Warehouse:
     def _schema_sql(self) -> str:
         return ".".join(map(_quoted, self.schema.split(".")))
 
-    def _register(self, table: Table) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_sql()}")
+    def _register(self, name: str, table: Table) -> None:
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {self._schema_sql()} COMMENT {schemas.DESCRIPTION!r}"
+        )
+        comment = schemas.TABLE_DESCRIPTIONS.get(name, "Derived from the telemetry tables")
         partitions = ", ".join(map(_quoted, table.partition_by))
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({table.columns.toDDL()}) "
-            f"USING {table.format} {layout} LOCATION {table.path!r}"
+            f"USING {table.format} {layout} COMMENT {comment!r} LOCATION {table.path!r}"
         )
         table.refresh_catalog()
 

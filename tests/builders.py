@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import struct
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from ipaddress import IPv4Address
 from pathlib import Path
@@ -97,6 +98,11 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def ruin(files: Iterable[Path]) -> None:
+    """Corrupt data files for a test, so that any job which opens one fails."""
+    assert [file.write_bytes(b"not parquet") for file in files], "there was nothing to ruin"
+
+
 class Tables:
     """Makes DataFrames of the standard tables from dictionaries."""
 

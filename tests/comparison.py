@@ -9,6 +9,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flowsift.queries.snapshot import now
+from flowsift.queries.sql import at_time
+
 SNAPSHOT_TABLES = (
     "netflow_v9 event_logs snmp_traps collector_payloads netflow_packets syslog_frames "
     "conversation_labels"
@@ -23,7 +26,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return pa.table(connection.sql(statement))
+        return pa.table(connection.sql(at_time(statement, now().isoformat())))
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:

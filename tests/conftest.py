@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from flowsift.queries.snapshot import NOW_VARIABLE
 from flowsift.session import build_session
 from flowsift.sources.tables import Warehouse
 from tests import builders, odd_snapshot
@@ -27,9 +28,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def pinned_clock(monkeypatch):
+    """The ready-made queries take the end of the test snapshots for now."""
+    monkeypatch.setenv(NOW_VARIABLE, builders.at(days=14).isoformat())
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Two weeks of realistic telemetry."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

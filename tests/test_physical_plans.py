@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -11,8 +12,8 @@ QUERIES = all_queries()
 
 @pytest.fixture
 def plan(spark, sample_dir, capsys):
-    def explain(name: str) -> str:
-        QUERIES[name](spark, sample_dir).explain("formatted")
+    def explain(name: str, scale: str = "sf0.01") -> str:
+        QUERIES[name](spark, str(Path(sample_dir).with_name(scale))).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -34,7 +35,7 @@ def columns_read(plan_text: str) -> set[str]:
     ],
 )
 def test_decoding_and_mapping_neither_shuffle_nor_leave_the_jvm(plan, name):
-    assert not re.search("Exchange|Python", plan(name))
+    assert not re.search("Exchange|Python", plan(name) + plan(name, "sf0.1"))
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from flowsift.operators.ocsf import to_ocsf
 from flowsift.plans import runbook
 from flowsift.queries.catalog import all_queries, sql_of
-from flowsift.queries.snapshot import AS_OF, read_events, read_flows, read_raw_tables
+from flowsift.queries.snapshot import now, read_events, read_flows, read_raw_tables
 from flowsift.thresholds import Thresholds
 from tests.builders import flow, keyed
 from tests.comparison import assert_matches_sql
@@ -13,7 +13,7 @@ from tests.comparison import assert_matches_sql
 
 def test_recent_reports_add_up_to_the_activity_summary(spark, odd_dir, tmp_path):
     tables = read_raw_tables(spark, odd_dir).values()
-    reports = runbook.validate_ingestion(*tables, str(tmp_path), AS_OF)
+    reports = runbook.validate_ingestion(*tables, str(tmp_path), now())
 
     recent = keyed(reports.pop("table_activity"), "table_name", "rows_last_hour")
     messages = reports["syslog_by_severity"].agg(F.sum("event_count")).first()[0]

@@ -1,18 +1,21 @@
 import shutil
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from flowsift.operators.health import ingestion_rate
+from flowsift.queries.health import recent_top_talkers
 from flowsift.queries.ingest import setup_tables
+from flowsift.queries.snapshot import NOW_VARIABLE
 from flowsift.schemas import FLOWS, RAW_TABLES
 from flowsift.sources.merge import insert_missing, upsert_greatest, upsert_latest
 from flowsift.sources.scratch import iterate, scratch_folder
 from flowsift.sources.tables import Table, read_table
 from flowsift.streaming.service import Service
-from tests.builders import at, dicts, flow, keyed, stored_rows, tuples
+from tests.builders import at, dicts, flow, keyed, ruin, stored_rows, tuples
 
 
 @pytest.mark.parametrize("storage_format", ["parquet", "orc"])
@@ -28,7 +31,10 @@ def test_setup_describes_every_column_and_keeps_rows(spark, odd_dir, tmp_path, s
         assert column["filled_count"] == len(values) - values.count(None)
         assert column["comment"] and " " not in column["data_type"]
     assert spark.table(f"{schema}.snmp_traps").columns == list(stored["snmp_traps"][0])
-    assert list((tmp_path / "snmp_traps").glob(f"*.{storage_format}"))
+    assert list((tmp_path / "snmp_traps").glob(f"day=*/*.{storage_format}"))
+    assert all(column.description for column in spark.catalog.listColumns(f"{schema}.snmp_traps"))
+    assert len({spark.catalog.getTable(f"{schema}.{name}").description for name in stored}) == 4
+    assert spark.catalog.getDatabase(schema).description
 
 
 def test_sql_users_see_new_rows_and_partitions(spark, warehouse):
@@ -45,14 +51,24 @@ def test_recent_reports_open_only_the_latest_days(make, warehouse):
     # The old day's file is ruined on purpose: reading it would fail.
     (old,) = Path(warehouse.location).glob("netflow_v9/day=2024-01-13/*.parquet")
     old.write_bytes(b"not parquet")
-    assert tuples(ingestion_rate(table.read(), at()), "records") == [(1,), (1,)]
+    assert tuples(ingestion_rate(table.read(with_partitions=True), at()), "records") == [(1,), (1,)]
+
+
+def test_a_query_on_a_live_warehouse_goes_by_the_clock(spark, make, warehouse, monkeypatch):
+    monkeypatch.delenv(NOW_VARIABLE)
+    ages = {"10.0.0.1": timedelta(minutes=5), "10.0.0.2": timedelta(minutes=65)}
+    fresh = [flow(src_ip=ip, ingestion_time=datetime.now(UTC) - age) for ip, age in ages.items()]
+    warehouse.table("netflow_v9").append(make.flows([*fresh, flow()]))
+    ruin(Path(warehouse.location).glob("netflow_v9/day=2024-01-17/*.parquet"))
+    assert tuples(recent_top_talkers(spark, warehouse.location), "src_ip") == [("10.0.0.1",)]
 
 
 @pytest.mark.parametrize("by_day", [True, False])
 def test_a_table_keeps_the_layout_it_was_first_written_in(make, warehouse, by_day):
     for layout in (by_day, not by_day):
         replace(warehouse, by_day=layout).table("netflow_v9").append(make.flows([flow()]))
-    stored = warehouse.read("netflow_v9")
+    assert warehouse.read("netflow_v9").columns == FLOWS.names
+    stored = warehouse.read("netflow_v9", with_partitions=True)
     assert (stored.count(), "day" in stored.columns) == (2, by_day)
     assert read_table(warehouse.spark, warehouse.location, "netflow_v9").columns == FLOWS.names
 
