@@ -97,7 +97,8 @@ def ingest_posts(args: Arguments) -> None:
 def ingest_packets(args: Arguments) -> None:
     """Decode NetFlow v5 datagrams into the flow table."""
     store = _warehouse(args)
-    ingest.load_packets(store, store.spark.read.parquet(args.path))
+    run_id = landing.delivery_id(store.spark, args.path)
+    ingest.load_packets(store, store.spark.read.parquet(args.path), run_id)
     _show_sizes(store, "netflow_v9", "packet_quarantine")
 
 
@@ -105,7 +106,8 @@ def ingest_packets(args: Arguments) -> None:
 def ingest_syslog(args: Arguments) -> None:
     """Parse RFC 5424 frames into the event log table."""
     store = _warehouse(args)
-    ingest.load_syslog_frames(store, store.spark.read.parquet(args.path))
+    run_id = landing.delivery_id(store.spark, args.path)
+    ingest.load_syslog_frames(store, store.spark.read.parquet(args.path), run_id)
     _show_sizes(store, "event_logs")
 
 
@@ -280,7 +282,7 @@ def _streaming_job(store: Warehouse, args: Arguments) -> Service:
 
     match args.job:
         case "ingest":
-            return streams.stream_ingest(store, posts())
+            return streams.StreamingIngest(store, posts())
         case "posts-to-ocsf":
             return streams.posts_to_ocsf(store, posts(), **_mapping(args))
         case "ocsf":

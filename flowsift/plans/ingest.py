@@ -13,7 +13,7 @@ from flowsift.operators import health, routing
 from flowsift.plans.parallel import for_each
 from flowsift.schemas import EVENT_LOGS, FLOWS, RAW_TABLES
 from flowsift.sources import netflow_v5, syslog
-from flowsift.sources.landing import read_payloads
+from flowsift.sources.landing import delivery_id, read_payloads
 from flowsift.sources.scratch import cached
 from flowsift.sources.tables import Table, Warehouse
 
@@ -33,10 +33,12 @@ def create_tables(warehouse: Warehouse) -> dict[str, Table]:
     return {name: warehouse.table(name) for name in TELEMETRY_TABLES}
 
 
-def append_tables(warehouse: Warehouse, rows: Mapping[str, DataFrame]) -> None:
-    """Append each DataFrame to the table of its name."""
+def append_tables(
+    warehouse: Warehouse, rows: Mapping[str, DataFrame], run_id: str | None = None
+) -> None:
+    """Append each DataFrame to the table of its name, and only once for each `run_id`."""
     tables = {name: warehouse.table(name) for name in rows}
-    for_each(warehouse.spark, tables, lambda name: tables[name].append(rows[name]))
+    for_each(warehouse.spark, tables, lambda name: tables[name].append(rows[name], run_id))
 
 
 def describe_tables(tables: Mapping[str, Table]) -> DataFrame:
@@ -62,13 +64,19 @@ def describe_tables(tables: Mapping[str, Table]) -> DataFrame:
 
 
 def ingest_batch(warehouse: Warehouse, landing: str, layout: str = "envelopes") -> IngestCounts:
-    """Ingest every post in a landing folder. Running it again ingests the posts again."""
-    return ingest_posts(warehouse, read_payloads(warehouse.spark, landing, layout))
+    """Ingest every post in a landing folder.
 
+    The folder's files identify the run. A retry, wherever the first attempt died, therefore stores
+    each row once. A folder whose files have changed is a new delivery, and is ingested whole.
+    """
+    posts = read_payloads(warehouse.spark, landing, layout)
+    return ingest_posts(warehouse, posts, delivery_id(warehouse.spark, landing))
 
-def ingest_posts(warehouse: Warehouse, posts: DataFrame) -> IngestCounts:
+
+def ingest_posts(warehouse: Warehouse, posts: DataFrame, run_id: str | None = None) -> IngestCounts:
     """Append the posts' metrics to the raw tables, and account for all that go elsewhere."""
     with cached(routing.route_metrics(posts)) as routed:
+        # This also fills the cache. The counts are returned only if every write succeeds.
         counts = routing.ingest_counters(routed).first()
         append_tables(
             warehouse,
@@ -77,6 +85,7 @@ def ingest_posts(warehouse: Warehouse, posts: DataFrame) -> IngestCounts:
                 "ingest_quarantine": routing.ingest_rejects(routed),
                 "unrouted_metrics": routing.unrouted_counts(routed),
             },
+            run_id,
         )
     return IngestCounts(**counts.asDict())
 
@@ -113,7 +122,7 @@ def quarantine_rejects(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
     return quarantine.read()
 
 
-def load_packets(warehouse: Warehouse, packets: DataFrame) -> DataFrame:
+def load_packets(warehouse: Warehouse, packets: DataFrame, run_id: str | None = None) -> DataFrame:
     """Append the flows of NetFlow v5 datagrams, quarantine bad ones, and return the flows."""
     flows = netflow_v5.decode_netflow_v5(packets)
     append_tables(
@@ -122,12 +131,15 @@ def load_packets(warehouse: Warehouse, packets: DataFrame) -> DataFrame:
             "netflow_v9": flows.select(*FLOWS.names),
             "packet_quarantine": netflow_v5.rejected_packets(packets),
         },
+        run_id,
     )
     return flows
 
 
-def load_syslog_frames(warehouse: Warehouse, frames: DataFrame) -> DataFrame:
+def load_syslog_frames(
+    warehouse: Warehouse, frames: DataFrame, run_id: str | None = None
+) -> DataFrame:
     """Append a row for every syslog frame, parsed or not, and return the rows."""
     logs = syslog.parse_syslog(frames)
-    warehouse.table("event_logs").append(logs.select(*EVENT_LOGS.names))
+    warehouse.table("event_logs").append(logs.select(*EVENT_LOGS.names), run_id)
     return logs

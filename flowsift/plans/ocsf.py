@@ -117,15 +117,16 @@ def upsert_silver(warehouse: Warehouse, delivery: DataFrame, preset: Preset) ->
     """Merge a delivery into a preset's silver table by its key, and return the table.
 
     Of the rows that share a key the greatest survives, so neither the order of deliveries nor a
-    replay matters. A day is rewritten only if one of its stored rows is beaten.
+    replay matters. An hour is rewritten only if one of its stored rows is beaten.
     """
     silver, mapped = _silver_stage(warehouse, delivery, preset)
-    survivors = dedupe_flows(mapped, [*preset.silver_key, "day"]).drop("copies")
+    survivors = dedupe_flows(mapped, preset.silver_key).drop("copies")
     upsert_greatest(silver, survivors, preset.silver_key)
-    return silver.read().drop("day")
+    return silver.read()
 
 
 def _silver_stage(warehouse: Warehouse, rows: DataFrame, preset: Preset) -> tuple[Table, DataFrame]:
-    """The silver table, which is partitioned by the day of the key's time, and rows for it."""
-    mapped = preset.to_silver(rows).withColumn("day", times.utc_day(preset.silver_key[0]))
-    return warehouse.table(preset.silver_table, mapped.schema, partition_by=["day"]), mapped
+    """The silver table, which is partitioned by the hour of the key's time, and rows for it."""
+    mapped = preset.to_silver(rows)
+    table = warehouse.table(preset.silver_table, mapped.schema, by_hour_of=preset.silver_key[0])
+    return table, mapped

@@ -169,7 +169,7 @@ SCAN_CONTACTS = _table(
     ("dst_ip", TEXT, "Address it contacted"),
     ("dst_port", INT, "Port it contacted"),
     ("flows", LONG, "How many such flows the batch held"),
-    ("day", DateType(), "UTC day on which the slot begins"),
+    ("slot_start", TIME, "When the slot begins"),
     ("batch", LONG, "Micro-batch that filed the row"),
 )
 
@@ -180,7 +180,14 @@ PORT_SCAN_ALERTS = _table(
     ("unique_dst_ips", LONG, "Different addresses it tried in the window"),
     ("flow_count", LONG, "Its flows in the window"),
     ("scan_risk", TEXT, "Grade of the scan"),
-    ("month", DateType(), "First day of the window's UTC month"),
+)
+
+INGEST_COUNTERS = _table(
+    ("table_name", TEXT, "Raw table that the records were bound for"),
+    ("received", LONG, "Records that one batch or resend routed to the table"),
+    ("sent", LONG, "Those that were written"),
+    ("errors", LONG, "Those that had a bad value, or whose write failed"),
+    ("day", DateType(), "UTC day on which they were counted"),
 )
 
 RAW_TABLES = ("netflow_v9", "event_logs", "snmp_traps")
@@ -199,8 +206,7 @@ TABLES = {
     "ingest_quarantine": INGEST_QUARANTINE,
     "unrouted_metrics": UNROUTED_METRICS,
     "packet_quarantine": PACKET_QUARANTINE,
-    "scan_contacts": SCAN_CONTACTS,
-    "port_scan_alerts": PORT_SCAN_ALERTS,
+    "ingest_counters": INGEST_COUNTERS,
 }
 
 DESCRIPTION = "Network telemetry from routers and other devices, raw and as OCSF events"
@@ -213,6 +219,7 @@ TABLE_DESCRIPTIONS = {
     "netflow_ocsf_stream": "Flows as OCSF Network Activity events, loaded by the stream",
     "ingest_quarantine": "Posts and metrics that ingestion refused, with the reason",
     "unrouted_metrics": "Counts of the metrics that no table takes",
+    "ingest_counters": "What each batch of the streaming ingest received, wrote and failed on",
     "packet_quarantine": "Datagrams that could not be decoded, with the reason",
 }
 

@@ -34,9 +34,46 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Names of the entries of a folder, fetched as they are asked for."""
+    """Names of the entries of a folder, fetched as they are asked for. A missing one has none."""
     file_system, location = _locate(spark, folder)
-    return (entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return (entry.getPath().getName() for entry in entries)
+
+
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file below a folder, by its relative path. Hidden names are left out."""
+    file_system, location = _locate(spark, folder)
+
+    def walk(parent: JavaObject, prefix: str) -> Iterator[tuple[str, int]]:
+        for entry in file_system.listStatus(parent):
+            path = entry.getPath()
+            if (name := path.getName())[0] in "_.":
+                continue
+            if entry.isFile():
+                yield prefix + name, entry.getLen()
+            else:
+                yield from walk(path, f"{prefix}{name}/")
+
+    return dict(walk(location, ""))
+
+
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below `source` to the same places below `target`. None is replaced."""
+    file_system, origin = _locate(spark, source)
+    child = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def merge(folder: JavaObject, destination: JavaObject) -> None:
+        for entry in file_system.listStatus(folder):
+            path = entry.getPath()
+            if (name := path.getName())[0] in "_.":
+                continue
+            place = child(destination, name)
+            if file_system.isDirectory(place):
+                merge(path, place)
+            elif file_system.exists(place) or not file_system.rename(path, place):
+                raise OSError(f"cannot move {path} to {place}")
+
+    merge(origin, child(target))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -34,6 +34,13 @@ def stream_payloads(
     return _posts(spark.readStream.options(**options), folder, layout)
 
 
+def delivery_id(spark: SparkSession, path: str) -> str:
+    """An id for the files at a path, from their names, sizes and times. None of them is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return listed.agg(F.concat_ws("-", F.lit("delivery"), F.count("*"), digest)).first()[0]
+
+
 def land_payloads(posts: DataFrame, folder: str) -> None:
     """Add posts to a landing folder as envelopes, gzipping those that travelled gzipped."""
     gzipped = F.col("content_encoding").eqNullSafe("gzip")

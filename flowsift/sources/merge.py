@@ -6,19 +6,21 @@ into, can be run again after a crash, and expects to be the table's only writer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.sources import files
 from flowsift.sources.scratch import staged
-from flowsift.sources.tables import Table, conform
+from flowsift.sources.tables import Table, latest_versions
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, one per key, whose key the table lacks."""
-    _finish_interrupted(table)
+    table.finish_interrupted()
     if table.has_files():
         rows = _join(rows, _stored_matches(table, rows, key), key, "left_anti")
     table.append(rows)
@@ -30,11 +32,11 @@ def upsert_greatest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     Only partitions in which a stored row is beaten are rewritten. New rows for all others are
     appended, and rows that change nothing cause no write to the table at all.
     """
-    _finish_interrupted(table)
+    table.finish_interrupted()
     if not table.has_files():
         table.append(rows)
         return
-    whole_row = F.struct(*table.columns.names)
+    whole_row = F.struct(*table.shown)
     rivals = _stored_matches(table, rows, key).select(*key, whole_row.alias("rival"))
     winners = (
         _join(rows.select(*key, whole_row.alias("row")), rivals, key, "left")
@@ -44,76 +46,62 @@ def upsert_greatest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     with staged(winners) as changes:
         replacements, written = changes.where("replaces"), changes.drop("replaces")
         outdated = table.partitions_of(replacements)
+        is_outdated = table.partition_text().isin(outdated)
         if outdated:
             kept = _join(table.read_partitions(outdated), replacements, key, "left_anti")
-            _replace(table, kept.unionByName(written.where(table.in_partitions(outdated))))
-        additions = written.where(~table.in_partitions(outdated))
+            with table.journalled(kept.unionByName(written.where(is_outdated))) as content:
+                table.replace_partitions(content)
+        additions = written.where(~is_outdated)
         if not additions.isEmpty():
             table.append(additions)
 
 
-def upsert_latest(table: Table, rows: DataFrame, key: Sequence[str], insert: str = "true") -> None:
-    """Replace the stored row of each key, or add the row if the SQL condition `insert` holds.
+def append_versions(table: Table, rows: DataFrame, key: Sequence[str], insert: str | None) -> None:
+    """Append rows from `with_version`, which supersede the stored ones without rewriting any.
 
-    Every partition that is touched is rewritten, which keeps a small, busy table in few files.
+    A row whose key is new is stored only if the SQL condition `insert` holds, where one is given.
     """
-    _finish_interrupted(table)
-    if not table.has_files():
-        table.append(rows.where(insert))
-    elif touched := table.partitions_of(rows):
-        values = [name for name in table.columns.names if name not in key]
-        merged = (
-            table.read_partitions(touched)
-            .withColumn("is_new", F.lit(False))
-            .unionByName(rows.withColumn("is_new", F.lit(True)))
-            .groupBy(*key)
-            .agg(F.max(F.struct("is_new", *values)).alias("row"), F.every("is_new").alias("unseen"))
-            .select(*key, "row.*", "unseen")
-            .where(~F.col("unseen") | F.expr(insert))
-        )
-        _replace(table, merged.drop("is_new", "unseen"))
-
-
-def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    same_key = " AND ".join(f"l.`{name}` <=> r.`{name}`" for name in key)
-    return left.alias("l").join(right.alias("r"), F.expr(same_key), how)
-
-
-def _stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is among `rows`. For few rows, this is a scan without a shuffle."""
-    return _join(table.read_partitions(table.partitions_of(rows)), rows, key, "left_semi")
+    table.finish_interrupted()
+    if insert:
+        updates = rows.where(f"NOT ({insert})")
+        stored = table.read_partitions(table.partitions_of(updates))
+        rows = rows.where(insert).unionByName(_join(updates, stored, key, "left_semi"))
+    table.append(rows)
 
 
-def _replace(table: Table, rows: DataFrame) -> None:
-    """Replace the partitions in which `rows` lie.
+def compact(table: Table, target_bytes: int = 128 * 2**20) -> None:
+    """Merge each partition's files toward `target_bytes`, and drop superseded versions.
 
-    Spark deletes a partition and then moves the new files in, so a crash in between would lose
-    stored rows. The new content is therefore put into a journal first, from which the next write
-    finishes the job.
+    A partition whose files average half the target or more, or that has one file, is left alone.
     """
-    entry = files.WorkFolder(table.spark, _journal(table))
-    conform(rows, table.columns).write.parquet(f"{entry.path}/rows")
-    files.touch(table.spark, f"{entry.path}/ready")
-    _publish(table, entry.path)
-    entry.remove(first="ready")
+    if not table.partition_by or table.is_tied_to_a_stream():
+        raise ValueError(f"{table.path} has no partitions, or a stream tracks its files by name")
+    table.finish_interrupted()
+    # Merged files are smaller than their parts, so a partition may take a second pass.
+    while wanted := {
+        partition: ceil(sum(sizes) / target_bytes)
+        for partition, sizes in table.file_sizes().items()
+        if len(sizes) > ceil(2 * sum(sizes) / target_bytes)
+    }:
+        with table.journalled(latest_versions(table.read_partitions(wanted))) as rows:
+            table.replace_partitions(_one_task_per_file(table, rows, wanted), rebalance=False)
 
 
-def _finish_interrupted(table: Table) -> None:
-    # Hadoop's committer adds the finished tasks of a killed append to the next one. An empty
-    # append takes them in now, so that their rows are seen and not written a second time.
-    if files.exists(table.spark, f"{table.path}/_temporary"):
-        table.append(table.read().limit(0))
-    journal = _journal(table)
-    for name in files.names_in(table.spark, journal):
-        marks = set(files.names_in(table.spark, f"{journal}/{name}"))
-        if "ready" in marks and "recovered" not in marks:
-            _publish(table, f"{journal}/{name}")
-            files.touch(table.spark, f"{journal}/{name}/recovered")
+def _one_task_per_file(table: Table, stored: DataFrame, n_files: Mapping[str, int]) -> DataFrame:
+    def of_partition(numbers: Iterable[int]) -> Column:
+        by_name = F.from_json(F.lit(json.dumps(dict(zip(n_files, numbers)))), "map<string,int>")
+        return by_name[table.partition_text()]
 
+    first, count = map(of_partition, (accumulate(n_files.values(), initial=0), n_files.values()))
+    task = first + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), count)
+    return stored.repartitionById(sum(n_files.values()), task)
 
-def _journal(table: Table) -> str:
-    return files.make_folder(table.spark, f"{table.path}/_merges")
 
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    same_key = " AND ".join(f"l.`{name}` <=> r.`{name}`" for name in key)
+    return left.alias("l").join(right.alias("r"), F.expr(same_key), how)
 
-def _publish(table: Table, entry: str) -> None:
-    table.replace_partitions(table.spark.read.schema(table.columns).parquet(f"{entry}/rows"))
+
+def _stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is among `rows`. For few rows, this is a scan without a shuffle."""
+    return _join(table.read_partitions(table.partitions_of(rows)), rows, key, "left_semi")

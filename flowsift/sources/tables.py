@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +17,9 @@ from flowsift import schemas
 from flowsift.functions import times
 from flowsift.sources import files
 
-_STREAM_LOG = "_spark_metadata"
+_STREAM_LOG, _STREAM_SOURCE = "_spark_metadata", "_read_by_a_stream"
+_RUNS, _JOURNAL = "_runs", "_merges"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OTHER_FOLDERS = ("checkpoints", "feeds", "landing", "models", "reports")
 _DAY = StructField("day", DateType(), metadata={"comment": "UTC day of the row; its partition"})
 _HOUR = StructField(
@@ -54,6 +59,22 @@ def conform(rows: DataFrame, columns: StructType) -> DataFrame:
     )
 
 
+def with_version(rows: DataFrame, key: Sequence[str], version: int) -> DataFrame:
+    """Mark rows as a `row_version` of their key. The key is stored with the column's metadata."""
+    marker = F.lit(version).cast("long").alias("row_version", metadata={"key": list(key)})
+    return rows.select("*", marker)
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Of rows from `with_version`, the latest of each key. Other rows are returned as they are."""
+    key = "row_version" in rows.columns and rows.schema["row_version"].metadata.get("key")
+    if not key:
+        return rows
+    values = [name for name in rows.columns if name not in (*key, "row_version")]
+    latest = rows.groupBy(*key).agg(F.max(F.struct("row_version", *values)).alias("latest"))
+    return latest.select(*key, "latest.*").select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class Table:
     """One stored table, from `Warehouse.table`.
@@ -77,6 +98,7 @@ class Table:
 
     def stream(self, **options: str | int) -> DataFrame:
         """The table's rows as a stream. Options such as `maxBytesPerTrigger` size the batches."""
+        files.make_folder(self.spark, f"{self.path}/{_STREAM_SOURCE}")
         reader = self.spark.readStream.format(self.format).schema(self.columns)
         return reader.options(**options).load(self.path).selectExpr(*map(_quoted, self.shown))
 
@@ -90,32 +112,93 @@ class Table:
         """Whether anything has been written to the table."""
         return _first_entry(self.spark, self.path) is not None
 
-    def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The days, months or buckets into which `rows` fall, as text."""
-        return [value for (value,) in rows.select(self._partition_text()).distinct().collect()]
-
-    def in_partitions(self, values: Sequence[str | None]) -> Column:
-        """Whether a row falls into one of the partitions."""
-        label = self._partition_text()
-        return F.when(label.isNull(), None in values).otherwise(label.isin([*filter(None, values)]))
-
-    def read_partitions(self, values: Sequence[str | None]) -> DataFrame:
-        """The rows of some partitions. No file of the others is opened."""
-        return self.read().where(self.in_partitions(values))
+    def partition_text(self) -> Column:
+        """The day, hour or bucket into which a row falls, as its folder spells it."""
+        derived = self.partition_value
+        value = F.col(self.partition_by[0]) if derived is None else derived
+        return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which `rows` fall."""
+        return [value for (value,) in rows.select(self.partition_text()).distinct().collect()]
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each data file, by partition."""
+        sizes = defaultdict(list)
+        for path, size in files.data_files(self.spark, self.path).items():
+            sizes[path.partition("/")[0].partition("=")[2]].append(size)
+        return dict(sizes)
+
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The rows of some partitions. The others are not even listed, however many there are."""
+        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
+        return self._load([folder for folder in folders if files.exists(self.spark, folder)])
+
+    def append(self, rows: DataFrame, run_id: str | None = None) -> None:
+        """Add rows by column name. With a `run_id`, they are added once however often it is tried.
+
+        The files are written aside and then moved in, so a killed write leaves nothing that a
+        later one could pick up. A retry finds a finished write of its run and moves what is left.
+        """
+        self.finish_interrupted()
+        attempt = run_id and self._finished_write(run_id)
+        if not attempt:
+            folder = files.WorkFolder(self.spark, f"{self.path}/{_RUNS}/{run_id or 'unnamed'}")
+            self._writer(rows).save(f"{folder.path}/rows")
+            files.touch(self.spark, f"{folder.path}/ready")
+            attempt = folder.path
+        files.move_data(self.spark, f"{attempt}/rows", self.path)
+        if not run_id:
+            folder.remove()
+        self.refresh_catalog()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows by column name."""
-        self._save(self._writer(rows).mode("append"))
+    def has_run(self, run_id: str) -> bool:
+        """Whether the rows of a run have been written."""
+        return self._finished_write(run_id) is not None
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static"))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partition(self, value: str, rows: DataFrame) -> None:
+        """Make `rows`, which lack the partition column and may be none, one whole partition."""
+        column = self.partition_by[0]
+        writer = conform(rows, self.columns).drop(column).write
+        writer.save(f"{self.path}/{column}={value}", self.format, "overwrite")
+        self.refresh_catalog()
+
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions in which `rows` lie and leave all others alone."""
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
+        self._save(writer.mode("overwrite"))
+
+    @contextmanager
+    def journalled(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """A safe copy of the new content of some partitions, for the time that they are replaced.
+
+        Spark deletes a partition and then moves the new files in, so a crash in between would lose
+        stored rows. If the block does not finish, the next write finishes the job from the copy.
+        """
+        entry = files.WorkFolder(self.spark, f"{self.path}/{_JOURNAL}")
+        conform(rows, self.columns).write.parquet(f"{entry.path}/rows")
+        files.touch(self.spark, f"{entry.path}/ready")
+        yield self.spark.read.schema(self.columns).parquet(f"{entry.path}/rows")
+        entry.remove(first="ready")
+
+    def finish_interrupted(self) -> None:
+        """Complete any replacement of partitions that a crash left in the journal."""
+        journal = f"{self.path}/{_JOURNAL}"
+        for entry in [f"{journal}/{name}" for name in files.names_in(self.spark, journal)]:
+            marks = set(files.names_in(self.spark, entry))
+            if "ready" in marks and "recovered" not in marks:
+                self.replace_partitions(self.spark.read.schema(self.columns).parquet(f"{entry}/rows"))
+                files.touch(self.spark, f"{entry}/recovered")
+
+    def is_tied_to_a_stream(self) -> bool:
+        """Whether a stream tracks the table's files by name, so that none may be rewritten."""
+        return self._is_streamed() or files.exists(self.spark, f"{self.path}/{_STREAM_SOURCE}")
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the table exactly once."""
@@ -138,9 +221,12 @@ class Table:
         names = self.columns.names if with_partitions else self.shown
         return reader.load(paths, basePath=self.path).selectExpr(*map(_quoted, names))
 
-    def _partition_text(self) -> Column:
-        derived = self.partition_value
-        return (F.col(self.partition_by[0]) if derived is None else derived).cast("string")
+    def _finished_write(self, run_id: str) -> str | None:
+        if not re.fullmatch(r"[\w-]+", run_id):
+            raise ValueError(f"{run_id!r} cannot be the id of a run")
+        run = f"{self.path}/{_RUNS}/{run_id}"
+        attempts = (f"{run}/{name}" for name in files.names_in(self.spark, run))
+        return next((path for path in attempts if files.exists(self.spark, f"{path}/ready")), None)
 
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
@@ -151,11 +237,11 @@ class Table:
             return rows
         return rows.withColumn(self.partition_by[0], self.partition_value)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         if self._is_streamed():
             raise ValueError(f"{self.path} is written by a stream; readers would miss batch rows")
         rows = self._conformed(rows)
-        if self.partition_by:
+        if self.partition_by and rebalance:
             # Small partitions get one file each, and large ones are split over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.format(self.format).partitionBy(*self.partition_by)
@@ -248,7 +334,8 @@ class Warehouse:
         for name in files.names_in(self.spark, self.location):
             is_table = name.isidentifier() and name not in _OTHER_FOLDERS
             if is_table and _first_entry(self.spark, self.folder(name)):
-                self.spark.read.load(self.folder(name), self.format).createOrReplaceTempView(name)
+                rows = self.spark.read.load(self.folder(name), self.format)
+                latest_versions(rows).createOrReplaceTempView(name)
 
     def _partition_time(self, path: str, columns: StructType) -> Column | None:
         """The time by whose day a table is partitioned, if it holds telemetry and is."""

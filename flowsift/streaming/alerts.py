@@ -17,7 +17,7 @@ from flowsift.functions.services import DNS_PORTS, goes_to
 from flowsift.operators.detections import dns_risks, leaves_network
 from flowsift.schemas import CONVERSATION
 from flowsift.sources.tables import Warehouse
-from flowsift.streaming.live import LiveTable, bucket_of, in_periods, keep_current
+from flowsift.streaming.live import LiveTable, Periods, keep_current
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
@@ -48,8 +48,7 @@ def stream_exfiltration_alerts(
         .drop("most_ever")
         .withColumn("withdrawn", F.col("total_bytes") <= limit)
     )
-    bucket = bucket_of(CONVERSATION, buckets)
-    return keep_current(warehouse, "exfiltration_alerts", alerts, CONVERSATION, bucket=bucket)
+    return keep_current(warehouse, "exfiltration_alerts", alerts, CONVERSATION, buckets)
 
 
 def stream_dns_anomalies(
@@ -63,26 +62,26 @@ def stream_dns_anomalies(
     A tunnelling alert is withdrawn if later, smaller flows bring the day's mean down again. The
     state is one entry per client and day.
     """
-    key = ("day", "src_ip")
     heavy = F.col("dns_queries") > thresholds.dns_flows_elevated
     tunnels = F.coalesce(F.col("avg_bytes") > thresholds.dns_tunnel_bytes, F.lit(False))
-    alerts = (
-        in_periods(flows.where(goes_to(DNS_PORTS) & is_present("src_ip")), times.DAY, forget_after)
-        .groupBy("period", "src_ip")
-        .agg(
-            F.count("*").alias("dns_queries"),
-            F.avg("in_bytes").alias("avg_bytes"),
-            F.max("in_bytes").alias("largest"),
-        )
+
+    def alerts(clients: DataFrame) -> DataFrame:
         # Without one large flow the mean was never high, so there is nothing to withdraw.
-        .where(heavy | (F.col("largest") > thresholds.dns_tunnel_bytes))
-        .select(
+        return clients.where(heavy | (F.col("largest") > thresholds.dns_tunnel_bytes)).select(
             times.utc_day("period.start").alias("day"),
             "src_ip",
             "dns_queries",
             "avg_bytes",
             *dns_risks(F.col("dns_queries"), F.col("avg_bytes"), thresholds),
+            (~(heavy | tunnels)).alias("withdrawn"),
         )
-        .withColumn("withdrawn", ~(heavy | tunnels))
+
+    days = Periods(flows.where(goes_to(DNS_PORTS) & is_present("src_ip")), times.DAY, forget_after)
+    totals = days.totals(
+        "src_ip",
+        F.count("*").alias("dns_queries"),
+        F.avg("in_bytes").alias("avg_bytes"),
+        F.max("in_bytes").alias("largest"),
     )
-    return keep_current(warehouse, "dns_alerts", alerts, key, month=F.trunc("day", "month"))
+    key = ("day", "src_ip")
+    return days.keep_current(warehouse, "dns_alerts", totals, alerts, key, F.col("day"))

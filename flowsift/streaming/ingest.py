@@ -1,35 +1,123 @@
 """From posts to raw tables to OCSF events, incrementally.
 
-Every step is stateless and appends through Spark's file sink, whose log makes a batch visible
-exactly once, to readers and to the next step alike. A job can therefore stop at any point, also
-between two steps, and late rows are never dropped.
+Every step is stateless and makes a batch visible exactly once, to readers and to the next step
+alike. A job can therefore stop at any point, also between two steps, and late rows are never
+dropped.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from flowsift.functions.times import utc_day
 from flowsift.operators import ocsf, routing
-from flowsift.schemas import RAW_TABLES
-from flowsift.sources.tables import Warehouse
-from flowsift.streaming.service import Service
+from flowsift.plans.ingest import IngestCounts
+from flowsift.plans.parallel import for_each
+from flowsift.schemas import RAW_TABLES, TABLES
+from flowsift.sources.merge import compact
+from flowsift.sources.tables import Table, Warehouse
+from flowsift.streaming.live import BATCHES_PER_FOLD
+from flowsift.streaming.service import Service, batch_run_id, for_each_batch
 
+Counters = Mapping[str, IngestCounts]
 
-def stream_ingest(warehouse: Warehouse, posts: DataFrame) -> Service:
-    """Ingest a stream of posts into the three raw tables and the quarantine.
+_log = logging.getLogger(__name__)
+_NOTHING = IngestCounts(received=0, sent=0, errors=0)
 
-    Parsing is the costly part, so it happens once, into `routed_metrics`. Each table is then fed
-    from its own few columns of that.
+
+def log_counters(counters: Counters) -> None:
+    """Write each table's counters to the log."""
+    for name, counts in counters.items():
+        _log.info("%s: received=%d sent=%d errors=%d", name, *counts)
+
+
+class StreamingIngest(Service):
+    """Ingests a stream of posts into the three raw tables and the quarantine, parsing each once.
+
+    A table that refuses a write stops neither the stream nor the other tables. Its records count
+    as errors and wait in `undelivered_<table>` for `resend`. `report` gets the running counters.
     """
-    parsed = routing.route_metrics(posts)
-    routed = warehouse.table("routed_metrics", parsed.schema)
-    outputs = {table: routing.rows_for(routed.stream(), table) for table in RAW_TABLES}
-    outputs["ingest_quarantine"] = routing.ingest_rejects(routed.stream())
-    return Service(
-        [routed.sink(parsed)], [warehouse.table(name).sink(rows) for name, rows in outputs.items()]
-    )
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        posts: DataFrame,
+        report: Callable[[Counters], None] = log_counters,
+    ):
+        self._warehouse = warehouse
+        names = (*RAW_TABLES, "ingest_quarantine", "ingest_counters")
+        self._tables = {name: warehouse.table(name) for name in names}
+        checkpoint = warehouse.folder("checkpoints", "ingest")
+        writer = for_each_batch(routing.route_metrics(posts), self._ingest, checkpoint)
+        super().__init__([writer], reporters=[lambda: report(running_counters(warehouse))])
+
+    def _ingest(self, routed: DataFrame, batch_id: int) -> None:
+        run_id = batch_run_id(routed, batch_id)
+        by_type = routing.ingest_counters(routed, F.col("telemetry_type")).collect()
+        counted = {routing.TABLE_OF_TYPE[row.telemetry_type]: row for row in by_type}
+
+        def deliver(name: str) -> IngestCounts:
+            row = counted[name]
+            sent = row.sent if self._write(name, routing.rows_for(routed, name), run_id) else 0
+            return IngestCounts(row.received, sent, row.received - sent)
+
+        counters = for_each(self._warehouse.spark, counted, deliver)
+        self._tables["ingest_quarantine"].append(routing.ingest_rejects(routed), run_id)
+        _record(self._tables["ingest_counters"], counters, run_id)
+        if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+            compact(self._tables["ingest_counters"])
+
+    def _write(self, name: str, rows: DataFrame, run_id: str) -> bool:
+        undelivered = _undelivered(self._warehouse, name)
+        # Once set aside, rows are left to `resend`, also when their batch is replayed.
+        if not undelivered.has_run(run_id):
+            try:
+                self._tables[name].append(rows, run_id)
+                return True
+            except (OSError, Py4JJavaError, PySparkException) as error:
+                _log.warning("%s refused a write, which is kept for resending: %.300s", name, error)
+        undelivered.append(rows.withColumn("run_id", F.lit(run_id)), run_id)
+        return False
+
+
+def resend(warehouse: Warehouse) -> None:
+    """Write the records whose write failed, and count them again. Repeating it adds nothing."""
+    counters = warehouse.table("ingest_counters")
+    for name in RAW_TABLES:
+        undelivered = _undelivered(warehouse, name)
+        for run_id in undelivered.file_sizes():
+            resend_id = f"resend-{name}-{run_id}"
+            rows = undelivered.read_partitions([run_id]).drop("run_id")
+            count = 0 if counters.has_run(resend_id) else rows.count()
+            warehouse.table(name).append(rows, run_id)
+            _record(counters, {name: IngestCounts(count, count, 0)}, resend_id)
+
+
+def running_counters(warehouse: Warehouse) -> Counters:
+    """Each raw table's counters since the stream first started."""
+    sums = warehouse.table("ingest_counters").read().groupBy("table_name").sum(*IngestCounts._fields)
+    stored = {name: IngestCounts(*counts) for name, *counts in sums.collect()}
+    return dict.fromkeys(RAW_TABLES, _NOTHING) | stored
+
+
+def _undelivered(warehouse: Warehouse, name: str) -> Table:
+    columns = StructType([*TABLES[name].fields, StructField("run_id", StringType())])
+    return warehouse.table(f"undelivered_{name}", columns, partition_by=["run_id"])
+
+
+def _record(table: Table, counters: Counters, run_id: str) -> None:
+    if counters:
+        values = ", ".join(str((name, *counts)) for name, counts in counters.items())
+        rows = table.spark.sql(f"VALUES {values}").toDF("table_name", *IngestCounts._fields)
+        table.append(rows.withColumn("day", utc_day(F.now())), run_id)
 
 
 def stream_flows(warehouse: Warehouse, flows: DataFrame) -> Service:
@@ -56,7 +144,7 @@ def flows_to_ocsf(warehouse: Warehouse, flows: DataFrame, **mapping) -> Service:
 
 def posts_to_ocsf(warehouse: Warehouse, posts: DataFrame, **mapping) -> Service:
     """Posts to the raw tables and on to OCSF events. `mapping` goes to `stream_ocsf`."""
-    return stream_ingest(warehouse, posts).then(stream_ocsf(warehouse, "netflow_v9", **mapping))
+    return StreamingIngest(warehouse, posts).then(stream_ocsf(warehouse, "netflow_v9", **mapping))
 
 
 def reconciled_events(warehouse: Warehouse, source_table: str = "netflow_v9") -> DataFrame:

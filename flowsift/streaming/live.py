@@ -1,4 +1,8 @@
-"""Keyed tables that a stream keeps current."""
+"""Keyed tables that a stream keeps current.
+
+A batch appends its changed rows as new versions and rewrites nothing, so it costs as much as it
+changes. Readers take the latest version of each key, and old versions are folded away now and then.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.times import interval_text
-from flowsift.sources.merge import upsert_latest
-from flowsift.sources.scratch import cached
-from flowsift.sources.tables import Table, Warehouse
-from flowsift.streaming.service import Service
+from flowsift.sources.merge import append_versions, compact
+from flowsift.sources.tables import Table, Warehouse, latest_versions, with_version
+from flowsift.streaming.service import Service, batch_run_id, for_each_batch
+
+BATCHES_PER_FOLD = 100
 
 
 class LiveTable(Service):
     """A service that hands each micro-batch to `apply`, which brings `table` up to date.
 
     After a failure Spark replays the last batch, so applying one twice must change nothing.
-    `hidden` names the table's bookkeeping columns.
+    `hidden` names the table's bookkeeping columns. Every `BATCHES_PER_FOLD` batches, the table and
+    its `helpers` are compacted.
     """
 
     def __init__(
@@ -28,53 +34,102 @@ class LiveTable(Service):
         table: Table,
         apply: Callable[[DataFrame, int], None],
         hidden: Sequence[str] = (),
+        helpers: Sequence[Table] = (),
     ):
-        def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                apply(batch, batch_id)
-
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached)
-        super().__init__([writer.option("checkpointLocation", table.checkpoint)])
+        def apply_and_fold(batch: DataFrame, batch_id: int) -> None:
+            apply(batch, batch_id)
+            if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+                for stored in (table, *helpers):
+                    if not stored.is_tied_to_a_stream():
+                        compact(stored)
+
+        super().__init__([for_each_batch(stream, apply_and_fold, table.checkpoint)])
         self.table = table
         self._hidden = hidden
 
     def current(self) -> DataFrame:
         """The table as it stands, without withdrawn alerts."""
-        rows = self.table.read()
+        rows = latest_versions(self.table.read())
         if "withdrawn" in rows.columns:
             rows = rows.where(~F.col("withdrawn"))
-        return rows.drop("withdrawn", *self._hidden)
+        return rows.drop("withdrawn", "row_version", *self._hidden)
 
 
-def keep_current(
-    warehouse: Warehouse, name: str, groups: DataFrame, key: Sequence[str], **partition: Column
-) -> LiveTable:
-    """Upsert the changed groups of a streaming aggregation into a table after each batch.
+def versioned_table(
+    warehouse: Warehouse, name: str, like: DataFrame, key: Sequence[str], **partition: Column
+) -> tuple[Table, Callable[[DataFrame, int], None]]:
+    """A table for rows `like` these, and a function that stores the changed rows of a batch.
 
-    `partition` names and derives the table's partition column. A group marked `withdrawn` is
+    `partition` names the partition column and derives it from the key. A row marked `withdrawn` is
     stored only over an alert that was raised earlier, which leaves a record of the withdrawal.
     """
-    rows = groups.withColumns(partition)
-    table = warehouse.table(name, rows.schema, partition_by=[*partition])
-    insert = "NOT withdrawn" if "withdrawn" in rows.columns else "true"
+    key = list(dict.fromkeys([*key, *partition]))
+    columns = with_version(like.withColumns(partition), key, 0).schema
+    table = warehouse.table(name, columns, partition_by=[*partition])
+    insert = "NOT withdrawn" if "withdrawn" in like.columns else None
 
-    def upsert(changes: DataFrame, _: int) -> None:
-        upsert_latest(table, changes, key, insert)
+    def store(changes: DataFrame, batch_id: int) -> None:
+        versions = with_version(changes.withColumns(partition), key, batch_id)
+        append_versions(table, versions, key, insert)
 
-    return LiveTable(rows, table, upsert, hidden=[*partition])
+    return table, store
 
 
-def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    """A partition value for a key without a time. `buckets` is fixed for the life of a table."""
-    return F.pmod(F.hash(*key), F.lit(buckets))
+def keep_current(
+    warehouse: Warehouse, name: str, groups: DataFrame, key: Sequence[str], buckets: int
+) -> LiveTable:
+    """Store the changed groups of a streaming aggregation after each batch.
+
+    The table is partitioned by a hash of the key into `buckets`, which is fixed for its life.
+    """
+    bucket = F.pmod(F.hash(*key), F.lit(buckets))
+    table, store = versioned_table(warehouse, name, groups, key, bucket=bucket)
+    return LiveTable(groups, table, store, hidden=["bucket"])
 
 
-def in_periods(rows: DataFrame, length: timedelta, forget_after: timedelta | None) -> DataFrame:
-    """Add `period`, the epoch-aligned window of `ingestion_time`. Rows without a time are left out.
+class Periods:
+    """A stream of flows in the epoch-aligned periods of their `ingestion_time`.
 
-    With `forget_after`, an aggregation by period frees a period's state once the stream is that far
-    past it, and ignores rows that come later still. Without it, every row counts.
+    With `forget_after`, a period's state is freed once the stream is that far past it. Flows that
+    come later still cannot be counted, and are stored whole in the table `<name>_late_flows`.
     """
-    if forget_after is not None:
-        rows = rows.withWatermark("ingestion_time", interval_text(forget_after))
-    return rows.withColumn("period", F.window("ingestion_time", interval_text(length)))
+
+    def __init__(self, flows: DataFrame, length: timedelta, forget_after: timedelta | None):
+        self._flows, self._forget_after = flows, forget_after
+        self._period = F.window("ingestion_time", interval_text(length)).alias("period")
+
+    def totals(self, by: str, *measures: Column) -> DataFrame:
+        """The measures for each `period` and value of `by`. Flows without a time are left out."""
+        flows = self._flows
+        if self._forget_after is not None:
+            flows = flows.withWatermark("ingestion_time", interval_text(self._forget_after))
+        return flows.groupBy(self._period, by).agg(*measures)
+
+    def keep_current(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        totals: DataFrame,
+        present: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        day: Column,
+    ) -> LiveTable:
+        """Store what `present` makes of the changed `totals` after each batch, by `day`."""
+        table, store = versioned_table(warehouse, name, present(totals), key, day=day)
+        hidden = [] if "day" in key else ["day"]
+        if self._forget_after is None:
+            return LiveTable(totals, table, lambda batch, n: store(present(batch), n), hidden)
+
+        late = warehouse.table(f"{name}_late_flows", self._flows.schema)
+
+        def store_both(batch: DataFrame, batch_id: int) -> None:
+            counted, flows = batch.where("flow IS NULL").drop("flow"), batch.where("flow IS NOT NULL")
+            store(present(counted), batch_id)
+            # The state store turned a flow away exactly if no total of its period has changed.
+            missed = flows.join(counted.select("period").distinct(), "period", "left_anti")
+            if not missed.isEmpty():
+                late.append(missed.select("flow.*"), batch_run_id(batch, batch_id))
+
+        arrivals = self._flows.select(self._period, F.struct(*self._flows.columns).alias("flow"))
+        both = totals.unionByName(arrivals, allowMissingColumns=True)
+        return LiveTable(both, table, store_both, hidden)

@@ -16,32 +16,21 @@ from flowsift.operators.traps import INTERFACE, link_traps
 from flowsift.schemas import FLOW_KEY
 from flowsift.sources.merge import insert_missing
 from flowsift.sources.tables import Warehouse
-from flowsift.streaming.live import LiveTable, bucket_of, in_periods, keep_current
+from flowsift.streaming.live import LiveTable, Periods, keep_current
 
 
 def stream_dedupe(warehouse: Warehouse, flows: DataFrame) -> LiveTable:
     """Append the first flow of each primary key to `netflow_deduped`.
 
     A state store would have to hold every key forever. The table already does, so each batch is
-    checked against the stored keys of its own days. A replayed batch finds its rows there too.
+    checked against the stored keys of its own hours. A replayed batch finds its rows there too.
     """
-    dated = flows.withColumn("day", times.utc_day("ingestion_time"))
-    table = warehouse.table("netflow_deduped", dated.schema, partition_by=["day"])
+    table = warehouse.table("netflow_deduped", flows.schema, by_hour_of="ingestion_time")
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        insert_missing(table, dedupe_flows(batch, [*FLOW_KEY, "day"]).drop("copies"), FLOW_KEY)
+        insert_missing(table, dedupe_flows(batch).drop("copies"), FLOW_KEY)
 
-    return LiveTable(dated, table, append_unseen, hidden=["day"])
-
-
-def dedupe_recent(flows: DataFrame, forget_after: timedelta) -> DataFrame:
-    """The stream without repeated keys, for short triggers at which `stream_dedupe` scans too much.
-
-    Keys stay in the state store for `forget_after`. A flow that comes later than that is dropped
-    even if it is new, and is counted in the query's `numRowsDroppedByWatermark`.
-    """
-    watermarked = flows.withWatermark("ingestion_time", times.interval_text(forget_after))
-    return watermarked.dropDuplicates(list(FLOW_KEY))
+    return LiveTable(flows, table, append_unseen)
 
 
 def stream_traffic_rollup(
@@ -51,19 +40,20 @@ def stream_traffic_rollup(
 
     The state is one entry per router and hour, whatever the traffic.
     """
-    hours = (
-        in_periods(flows, times.HOUR, forget_after)
-        .groupBy("period", "agent_host")
-        .agg(
-            F.count("*").alias("flow_count"),
-            F.sum("in_bytes").alias("total_bytes"),
-            F.sum("in_packets").alias("total_packets"),
-            F.max("ingestion_time").alias("latest_record"),
-        )
-        .selectExpr("period.start AS hour", "* EXCEPT (period)")
+
+    def rows(routers: DataFrame) -> DataFrame:
+        return routers.selectExpr("period.start AS hour", "* EXCEPT (period)")
+
+    hours = Periods(flows, times.HOUR, forget_after)
+    totals = hours.totals(
+        "agent_host",
+        F.count("*").alias("flow_count"),
+        F.sum("in_bytes").alias("total_bytes"),
+        F.sum("in_packets").alias("total_packets"),
+        F.max("ingestion_time").alias("latest_record"),
     )
     key = ("hour", "agent_host")
-    return keep_current(warehouse, "router_hours", hours, key, month=times.utc_month("hour"))
+    return hours.keep_current(warehouse, "router_hours", totals, rows, key, times.utc_day("hour"))
 
 
 def stream_link_state(warehouse: Warehouse, traps: DataFrame, buckets: int = 4) -> LiveTable:
@@ -82,5 +72,4 @@ def stream_link_state(warehouse: Warehouse, traps: DataFrame, buckets: int = 4)
             F.count_if("is_up").alias("up_traps"),
         )
     )
-    bucket = bucket_of(["agent_address"], buckets)
-    return keep_current(warehouse, "link_states", links, INTERFACE, bucket=bucket)
+    return keep_current(warehouse, "link_states", links, INTERFACE, buckets)

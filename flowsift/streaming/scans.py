@@ -2,8 +2,7 @@
 
 Exact distinct counts in a state store would put all targets of a scanner into one entry, and
 could never be freed without dropping late flows. Each batch instead files its contacts in a table
-under its own number, so that a replay replaces them, and the windows it touched are counted again
-from the contacts of their days.
+by hour. The windows of the sources that it touched are then counted again from those hours alone.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 from flowsift.functions import times
 from flowsift.functions.addresses import is_present
 from flowsift.operators.detections import scan_risk
-from flowsift.sources.merge import upsert_latest
+from flowsift.schemas import PORT_SCAN_ALERTS, SCAN_CONTACTS
 from flowsift.sources.scratch import cached
 from flowsift.sources.tables import Warehouse
-from flowsift.streaming.live import LiveTable
+from flowsift.streaming.live import LiveTable, versioned_table
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
@@ -54,43 +53,38 @@ def stream_port_scans(
     windows: SlidingWindows = TEN_MINUTES_EVERY_FIVE,
 ) -> LiveTable:
     """Keep `port_scan_alerts` current: the sources that try many ports within one window."""
-    filed = warehouse.table("scan_contacts", partition_by=["day", "batch"])
-    table = warehouse.table("port_scan_alerts", partition_by=["month"])
+    filed = warehouse.table("scan_contacts", SCAN_CONTACTS, by_hour_of="slot_start")
+    table, store_alerts = versioned_table(
+        warehouse,
+        "port_scan_alerts",
+        warehouse.spark.createDataFrame([], PORT_SCAN_ALERTS),
+        key=["window_start", "src_ip"],
+        day=times.utc_day("window_start"),
+    )
     contacts = flows.where(is_present("src_ip") & F.col("ingestion_time").isNotNull()).select(
         times.slot("ingestion_time", windows.slide).alias("slot"), "src_ip", "dst_ip", "dst_port"
     )
-    day = times.utc_day(windows.start("slot"))
 
     def file_and_recount(batch: DataFrame, batch_id: int) -> None:
+        slot_start = windows.start("slot").alias("slot_start")
         tallies = batch.groupBy(*batch.columns).agg(F.count("*").alias("flows"))
-        filed.replace_partitions(tallies.withColumns({"day": day, "batch": F.lit(batch_id)}))
-
-        touched = batch.select("slot").distinct().select(windows.holding("slot").alias("window"))
-        needed = touched.select(windows.slots_of("window").alias("slot")).withColumn("day", day)
-        stored = filed.read_partitions(filed.partitions_of(needed))
-        with cached(_busy_windows(stored, windows, thresholds)) as busy:
-            # Counting also fills the cache, so Spark plans the join from the measured size.
-            if busy.count():
-                members = stored.join(busy, ["slot", "src_ip"])
-                with cached(_alerts(members, batch_id, thresholds)) as alerts:
-                    upsert_latest(table, alerts, ["window_start", "src_ip"])
+        filed.append(tallies.select("*", slot_start, F.lit(batch_id).alias("batch")))
 
-    return LiveTable(contacts, table, file_and_recount, hidden=["month"])
+        needed = _windows_holding(batch, windows)
+        stored = filed.read_partitions(filed.partitions_of(needed.select(slot_start)))
+        with cached(stored.join(needed, ["slot", "src_ip"], "left_semi")) as nearby:
+            busy = _windows_holding(_busy_slots(nearby, windows, thresholds), windows)
+            members = nearby.join(busy.intersect(needed), ["slot", "src_ip"])
+            # A replayed batch files the same tallies again.
+            store_alerts(_alerts(members.distinct(), thresholds), batch_id)
 
+    return LiveTable(contacts, table, file_and_recount, hidden=["day"], helpers=[filed])
 
-def _busy_windows(
-    contacts: DataFrame, windows: SlidingWindows, thresholds: Thresholds
-) -> DataFrame:
-    """Each slot of each window in which a source may be scanning.
 
-    To pass the threshold in a window, a source must pass a slot's share of it in some slot. That
-    plain row count rules out nearly every window before any distinct values are counted.
-    """
+def _windows_holding(contacts: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Each slot of each window in which a source has one of the contacts."""
     return (
-        contacts.groupBy("slot", "src_ip")
-        .count()
-        .where(F.col("count") * windows.slots > thresholds.scan_ports)
-        .select("src_ip", windows.holding("slot").alias("window"))
+        contacts.select("src_ip", windows.holding("slot").alias("window"))
         .distinct()
         .select(
             windows.start("window").alias("window_start"),
@@ -100,7 +94,17 @@ def _busy_windows(
     )
 
 
-def _alerts(members: DataFrame, batch_id: int, thresholds: Thresholds) -> DataFrame:
+def _busy_slots(contacts: DataFrame, windows: SlidingWindows, thresholds: Thresholds) -> DataFrame:
+    """The slots in which a source may be scanning.
+
+    To pass the threshold in a window, a source must pass a slot's share of it in some slot. That
+    plain row count rules out nearly every window before any distinct values are counted.
+    """
+    counts = contacts.groupBy("slot", "src_ip").count()
+    return counts.where(F.col("count") * windows.slots > thresholds.scan_ports)
+
+
+def _alerts(members: DataFrame, thresholds: Thresholds) -> DataFrame:
     ports = F.col("unique_dst_ports")
     return (
         members.groupBy("window_start", "src_ip")
@@ -108,11 +112,7 @@ def _alerts(members: DataFrame, batch_id: int, thresholds: Thresholds) -> DataFr
             F.count_distinct("dst_port").alias("unique_dst_ports"),
             F.count_distinct("dst_ip").alias("unique_dst_ips"),
             F.sum("flows").alias("flow_count"),
-            F.max("batch").alias("latest_batch"),
         )
-        # A window that this batch did not touch may reach into a day that was not read.
-        .where((ports > thresholds.scan_ports) & (F.col("latest_batch") == batch_id))
-        .drop("latest_batch")
+        .where(ports > thresholds.scan_ports)
         .withColumn("scan_risk", scan_risk(ports, thresholds))
-        .withColumn("month", times.utc_month("window_start"))
     )

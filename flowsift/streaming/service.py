@@ -2,39 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from itertools import chain
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flowsift.sources.scratch import cached
+
+
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str
+) -> DataStreamWriter:
+    """A writer that computes each micro-batch once and hands it to `apply` with its number."""
+
+    def apply_cached(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached)
+    return writer.option("checkpointLocation", checkpoint)
+
+
+def batch_run_id(batch: DataFrame, batch_id: int) -> str:
+    """An id that a micro-batch keeps when it is replayed, and that no other stream has."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{query}-{batch_id}"
+
 
 class Service:
-    """Streaming queries in stages. A stage reads what the stages before it write."""
+    """Streaming queries in stages. A stage reads what the stages before it write.
+
+    `reporters` are called at intervals while the service runs, and when it has caught up.
+    """
 
-    def __init__(self, *stages: Sequence[DataStreamWriter]):
+    def __init__(
+        self, *stages: Sequence[DataStreamWriter], reporters: Sequence[Callable[[], None]] = ()
+    ):
         self.stages = stages
+        self.reporters = reporters
 
     def then(self, later: Service) -> Service:
         """This service followed by one that reads its output."""
-        return Service(*self.stages, *later.stages)
+        return Service(*self.stages, *later.stages, reporters=[*self.reporters, *later.reporters])
 
-    def run(self, always_on: bool = False, interval: str = "10 seconds") -> None:
+    def run(
+        self, always_on: bool = False, interval: str = "10 seconds", report_seconds: float = 30
+    ) -> None:
         """Process what has arrived and return, or keep going until a query fails or is stopped."""
         if always_on:
             with self.running(interval) as queries:
-                while not any(query.awaitTermination(1) for query in queries):
-                    pass
-            return
-        for stage in self.stages:
-            with _started(stage, availableNow=True) as queries:
-                for query in queries:
-                    query.awaitTermination()
+                self._wait(queries, any, report_seconds)
+        else:
+            for stage in self.stages:
+                with _started(stage, availableNow=True) as queries:
+                    self._wait(queries, all, report_seconds)
+        self.report()
+
+    def report(self) -> None:
+        """Call the reporters now."""
+        for reporter in self.reporters:
+            reporter()
 
     def running(self, interval: str = "10 seconds") -> AbstractContextManager[list[StreamingQuery]]:
         """A context in which all stages poll every `interval`. Leaving it stops them all."""
         return _started(chain.from_iterable(self.stages), processingTime=interval)
 
+    def _wait(
+        self, queries: list[StreamingQuery], ended: Callable[[Iterable], bool], report_seconds: float
+    ) -> None:
+        reported = time.monotonic()
+        while not ended(query.awaitTermination(1) for query in queries):
+            if time.monotonic() - reported >= report_seconds:
+                reported = time.monotonic()
+                self.report()
+
 
 @contextmanager
 def _started(writers: Iterable[DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:

@@ -13,7 +13,7 @@ from flowsift.plans import exports, ingest
 from flowsift.queries import ingest as queries
 from flowsift.queries.snapshot import read_flows, read_posts
 from flowsift.schemas import FLOWS
-from flowsift.sources import landing
+from flowsift.sources import files, landing
 from tests.builders import START, dicts, keyed, metric, post, stored_rows, tuples, write_snapshot
 from tests.odd_snapshot import BROKEN_BODIES
 
@@ -173,3 +173,23 @@ def test_a_damaged_envelope_is_quarantined(warehouse, inbox):
     ingest.ingest_batch(warehouse, str(inbox))
     quarantine = warehouse.table("ingest_quarantine").read()
     assert tuples(quarantine, "reason", "original_text") == [("invalid_json", whole[:30])]
+
+
+@pytest.mark.parametrize("step", ["touch", "move_data"], ids=["while writing", "while publishing"])
+def test_a_killed_ingest_holds_each_row_once_after_a_retry(
+    make, warehouse, tmp_path, monkeypatch, step
+):
+    def die_on_logs(spark, path, *rest):
+        if "event_logs" in path:
+            raise OSError("lost the connection")
+        original(spark, path, *rest)
+
+    inbox, original = str(tmp_path / "inbox"), getattr(files, step)
+    landing.land_payloads(make.posts([metric("netflow"), metric("syslog"), metric("cpu")], "{"), inbox)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, step, die_on_logs)
+        ingest.ingest_batch(warehouse, inbox)
+    assert ingest.ingest_batch(warehouse, inbox) == (2, 2, 0)
+    assert tuples(ingest.ingest_ledger(warehouse), "destination", "records") == [
+        (name, 1) for name in ("event_logs", "invalid_json", "netflow_v9", "unrouted")
+    ]

@@ -12,10 +12,10 @@ from flowsift.operators import health, ocsf
 from flowsift.queries.snapshot import read_flows
 from flowsift.schemas import FLOW_KEY, RAW_TABLES, TABLES
 from flowsift.sources import landing
-from flowsift.sources.tables import Table
-from flowsift.streaming import alerts, ingest, monitoring, scans
+from flowsift.sources.tables import Table, latest_versions
+from flowsift.streaming import alerts, ingest, live, monitoring, scans
 from flowsift.streaming.service import Service
-from tests.builders import START, at, dicts, flow, link_trap, metric, tuples
+from tests.builders import START, at, dicts, flow, link_trap, metric, ruin, tuples
 
 
 @pytest.fixture
@@ -115,15 +115,60 @@ def test_dedupe_keeps_one_whole_row_per_key(spark, odd_dir, deliver, deliver_and
     assert set(tuples(kept)) <= set(tuples(flows))
 
 
-def test_dedupe_with_a_horizon_remembers_keys_across_a_restart(warehouse, deliver):
-    def job(store, flows):
-        survivors = monitoring.dedupe_recent(flows, timedelta(hours=1))
-        return Service([store.table("netflow_stream").sink(survivors)])
+def files_away_from(warehouse, table, moment):
+    """The data files of all hours but that of the moment."""
+    own = f"epoch_hour={int(moment.timestamp()) // 3600}"
+    found = Path(warehouse.location, table).glob("epoch_hour=*/*.parquet")
+    return [file for file in found if file.parent.name != own]
+
+
+def test_deduplicating_a_late_row_reads_only_its_own_hour(warehouse, deliver):
+    deliver(monitoring.stream_dedupe, [flow(ingestion_time=at(hours=h)) for h in (0, 29, 30, 31, 90)])
+    late = at(hours=30)
+    ruin(files_away_from(warehouse, "netflow_deduped", late))
+    arrivals = [flow(ingestion_time=late), flow(ingestion_time=late, dst_port=22)]
+    table = deliver(monitoring.stream_dedupe, arrivals).table
+    stored = table.read_partitions([str(int(late.timestamp()) // 3600)])
+    assert tuples(stored, "dst_port") == [(22,), (443,)]
+
+
+def test_a_late_probe_reads_only_the_contacts_of_its_own_hour(warehouse, deliver):
+    moments = [at(hours=hour, minutes=30) for hour in (0, 29, 30, 31, 90)]
+    history = [flow(dst_port=port, ingestion_time=time) for time in moments for port in range(20)]
+    deliver(scans.stream_port_scans, history)
+    ruin(files_away_from(warehouse, "scan_contacts", moments[2]))
+    job = deliver(scans.stream_port_scans, [flow(ingestion_time=moments[2])])
+    assert tuples(job.current(), "window_start", "unique_dst_ports") == [
+        (at(hours=30, minutes=25), 21),
+        (at(hours=30, minutes=30), 21),
+    ]
+
+
+def test_the_files_and_versions_of_old_batches_are_folded(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(live, "BATCHES_PER_FOLD", 2)
+    for ports in (range(21), range(22)):
+        job = deliver(scans.stream_port_scans, [flow(dst_port=port) for port in ports])
+    assert tuples(job.table.read(), "unique_dst_ports", "flow_count") == [(22, 43)] * 2
+    assert len(list(Path(warehouse.location).glob("scan_contacts/epoch_hour=*/*.parquet"))) == 1
+
+
+def test_a_refused_write_is_counted_kept_and_resent_once(spark, make, warehouse, tmp_path):
+    folder, reports = str(tmp_path / "landing"), []
+    batch = [metric("netflow"), metric("syslog"), metric("syslog", severity_code="grave")]
+    landing.land_payloads(make.posts(batch).coalesce(1), folder)
+    job = ingest.StreamingIngest(warehouse, landing.stream_payloads(spark, folder), reports.append)
+    # A file stands where the day's folder belongs.
+    obstacle = Path(warehouse.location, "event_logs/day=2024-01-17")
+    obstacle.touch()
+    job.run()
+    obstacle.unlink()
+    assert reports[-1] == {"netflow_v9": (1, 1, 0), "event_logs": (2, 0, 2), "snmp_traps": (0, 0, 0)}
+    assert [warehouse.read(name).count() for name in RAW_TABLES] == [1, 0, 0]
 
-    deliver(job, [flow(), flow(in_bytes=7), {}])
-    deliver(job, [{}, *(flow(ingestion_time=at(minutes=-late)) for late in (0, 5, 500))])
-    kept = warehouse.read("netflow_stream")
-    assert tuples(kept, "ingestion_time") == [(None,), (at(minutes=-5),), (START,)]
+    for _ in range(2):
+        ingest.resend(warehouse)
+        assert ingest.running_counters(warehouse)["event_logs"] == (3, 1, 2)
+        assert [warehouse.read(name).count() for name in RAW_TABLES] == [1, 1, 0]
 
 
 def test_rollup_corrects_a_past_hour(deliver, deliver_and_crash):
@@ -136,7 +181,7 @@ def test_rollup_corrects_a_past_hour(deliver, deliver_and_crash):
     ]
 
 
-def test_with_a_horizon_old_hours_are_closed(deliver):
+def test_with_a_horizon_old_hours_are_closed_and_their_flows_kept(make, warehouse, deliver):
     job = partial(monitoring.stream_traffic_rollup, forget_after=timedelta(days=2))
     flows = [flow(ingestion_time=at(days=day)) for day in (0, 8, 9)]
     deliver(job, flows)
@@ -145,6 +190,8 @@ def test_with_a_horizon_old_hours_are_closed(deliver):
         (at(days=8), 2),
         (at(days=9), 2),
     ]
+    turned_away = warehouse.read("router_hours_late_flows", TABLES["netflow_v9"])
+    assert tuples(turned_away) == tuples(make.flows(flows[:1]))
 
 
 def test_a_late_trap_is_counted_but_does_not_override(deliver):
@@ -178,7 +225,7 @@ def test_a_disproved_tunnel_alert_is_withdrawn(deliver):
     smaller = lookups("10.0.0.1", 100) + lookups("10.0.0.2", 300, 1)
     job = deliver(alerts.stream_dns_anomalies, smaller)
     assert job.current().isEmpty()
-    assert tuples(job.table.read(), "src_ip", "withdrawn") == [("10.0.0.1", True)]
+    assert tuples(latest_versions(job.table.read()), "src_ip", "withdrawn") == [("10.0.0.1", True)]
 
 
 def test_a_scan_is_found_across_batches_and_across_midnight(deliver, deliver_and_crash):

@@ -11,9 +11,9 @@ from flowsift.queries.health import recent_top_talkers
 from flowsift.queries.ingest import setup_tables
 from flowsift.queries.snapshot import NOW_VARIABLE
 from flowsift.schemas import FLOWS, RAW_TABLES
-from flowsift.sources.merge import insert_missing, upsert_greatest, upsert_latest
+from flowsift.sources.merge import append_versions, compact, insert_missing, upsert_greatest
 from flowsift.sources.scratch import iterate, scratch_folder
-from flowsift.sources.tables import Table, read_table
+from flowsift.sources.tables import Table, latest_versions, read_table, with_version
 from flowsift.streaming.service import Service
 from tests.builders import at, dicts, flow, keyed, ruin, stored_rows, tuples
 
@@ -127,31 +127,59 @@ def test_only_partitions_with_a_beaten_row_are_rewritten(warehouse, scores, scor
     assert data_files(warehouse, "*") == before_replay
 
 
-def test_the_insert_condition_applies_to_new_keys_only(warehouse, scores, score_table):
-    untouched = data_files(warehouse, "b")
-    changes = scores("(1, 'a', 0), (4, 'a', 0), (5, NULL, 1)")
-    upsert_latest(score_table, changes, ["id"], insert="score > 0")
-    assert keyed(score_table.read(), "id", "score") == {1: 0, 2: 5, 3: 5, 5: 1}
+def test_new_versions_rewrite_nothing_until_they_are_folded(spark, warehouse, scores):
+    first = with_version(scores("(1, 'a', 5), (2, 'b', 5), (3, NULL, 5)"), ["id"], 0)
+    table = warehouse.table("scores", first.schema, ["part"])
+    table.append(first)
+    before, untouched = data_files(warehouse, "*"), data_files(warehouse, "b")
+    changes = with_version(scores("(1, 'a', 0), (4, 'a', 0), (5, NULL, 1)"), ["id"], 1)
+    append_versions(table, changes, ["id"], insert="score > 0")
+
+    expected = {1: 0, 2: 5, 3: 5, 5: 1}
+    warehouse.create_views()
+    assert keyed(spark.table("scores"), "id", "score") == expected
+    assert keyed(latest_versions(table.read()), "id", "score") == expected
+    assert data_files(warehouse, "*") > before
+    compact(table)
+    assert keyed(table.read(), "id", "score") == expected
     assert data_files(warehouse, "b") == untouched
 
 
-@pytest.mark.parametrize("upsert", [upsert_greatest, upsert_latest])
+def test_compaction_keeps_repeated_rows_and_meets_the_target_size(spark, warehouse):
+    rows = spark.range(3000).selectExpr("sha2(string(id), 256) AS noise", "nullif(id % 2, 0) AS part")
+    table = warehouse.table("scores", rows.schema, ["part"])
+    for _ in range(4):
+        table.append(rows)
+    compact(table, target_bytes=300_000)
+    assert tuples(table.read()) == sorted(tuples(rows) * 4)
+    for sizes in table.file_sizes().values():
+        assert len(sizes) <= -(-sum(sizes) // 150_000) < 4 and max(sizes) <= 600_000
+
+
+def test_a_table_that_feeds_a_stream_is_not_compacted(score_table):
+    score_table.stream()
+    with pytest.raises(ValueError, match="a stream tracks"):
+        compact(score_table)
+
+
+@pytest.mark.parametrize("rewrite", [upsert_greatest, lambda table, *_: compact(table)])
 def test_dying_with_a_partition_gone_loses_nothing(
-    warehouse, scores, score_table, monkeypatch, upsert
+    warehouse, scores, score_table, monkeypatch, rewrite
 ):
-    def die_halfway(self, rows):
+    def die_halfway(self, rows, rebalance=True):
         shutil.rmtree(Path(warehouse.location, "scores/part=a"))
         raise OSError("lost the connection")
 
     score_table.append(scores("(4, 'a', 5)"))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace_partitions", die_halfway)
-        upsert(score_table, scores("(1, 'a', 6)"), ["id"])
+        rewrite(score_table, scores("(1, 'a', 6)"), ["id"])
     assert not data_files(warehouse, "a")
 
+    score_table.append(scores("(5, 'a', 1)"))
     for delivery in ("(1, 'a', 7)", "(2, 'b', 8)"):
-        upsert(score_table, scores(delivery), ["id"])
-    assert keyed(score_table.read(), "id", "score") == {1: 7, 2: 8, 3: 5, 4: 5}
+        upsert_greatest(score_table, scores(delivery), ["id"])
+    assert keyed(score_table.read(), "id", "score") == {1: 7, 2: 8, 3: 5, 4: 5, 5: 1}
 
 
 @pytest.mark.parametrize("write", [insert_missing, upsert_greatest])
