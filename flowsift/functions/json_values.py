@@ -58,9 +58,9 @@ def as_integer(value: Column | str, path: str, sql_type: str) -> Column:
     """A number with its fraction cut off, or an optionally signed string of digits.
 
     Null for anything else, and for a value that overflows `sql_type`. The cast alone would also
-    accept booleans and padded text.
+    accept booleans and padded text, and would turn the double 2^63 into the greatest bigint.
     """
-    numeric = as_text(value, path).rlike(r"\A[-+.0-9E]+\z")
+    numeric = as_text(value, path).rlike(r"\A(?!9\.223372036854776E18)[-+.0-9E]+\z")
     return F.when(numeric, F.try_variant_get(value, path, sql_type))
 
 

@@ -18,20 +18,28 @@ from pyspark.sql import functions as F
 from flowsift.functions import times
 from flowsift.functions.addresses import is_present
 from flowsift.functions.numbers import GB, floor_div
+from flowsift.sources.scratch import materialize
 
 _DAY_HOURS = 24
-# Hours of history that the daily and the weekend effect need.
-_HOURS_FOR_DAILY = 36
-_HOURS_FOR_WEEKEND = 7 * _DAY_HOURS
 _BOUNDS = ("forecast", "lower", "upper")
 
 
-def forecast_series(history: DataFrame, hours: int, width: float, floor: float = 0.0) -> DataFrame:
+def forecast_series(
+    history: DataFrame,
+    hours: int,
+    width: float,
+    floor: float = 0.0,
+    daily_from: int = 36,
+    weekend_from: int = 7 * _DAY_HOURS,
+) -> DataFrame:
     """Forecast the `hours` that follow `last_hour`, with a prediction interval of share `width`.
 
     `history` has a `series`, an `hour` counted from the epoch, its `value`, and the `last_hour`
     that is known. Hours that are missing after a series' first count as 0. The result has
-    `series`, `hour`, `forecast`, `lower`, `upper`, and the series' plain `mean`.
+    `series`, `hour`, `forecast`, `lower` and `upper`.
+
+    A series gets its daily effect once it has `daily_from` hours, and its weekend effect once it
+    has `weekend_from`. With fewer, hardly any hour repeats, so noise cannot be told from a cycle.
     """
     if hours < 1 or not 0 < width < 1:
         raise ValueError("hours must be at least 1, and width must lie between 0 and 1")
@@ -49,7 +57,7 @@ def forecast_series(history: DataFrame, hours: int, width: float, floor: float =
     freedom = F.sum(F.when(value.isNotNull(), 1 - 1 / F.col("phase.count"))).over(series) - 1
     residual = value - F.col("whole.mean") - sum(map(F.col, parameters))
     future = (
-        _with_effects(_every_hour(history, hours))
+        _with_effects(_every_hour(history, hours), daily_from, weekend_from)
         .withColumns(
             {
                 "peak": F.max(value).over(series),
@@ -78,7 +86,42 @@ def forecast_series(history: DataFrame, hours: int, width: float, floor: float =
         forecast.alias("forecast"),
         F.greatest(forecast - margin, F.lit(floor)).alias("lower"),
         (forecast + margin).alias("upper"),
-        "whole.mean",
+    )
+
+
+def forecast_pooled(history: DataFrame, hours: int) -> DataFrame:
+    """Forecast many sparse series that share one rhythm, such as the routers of a network.
+
+    No single one shows how its weekends differ, so the weekday and weekend shapes are taken from
+    all together, smoothed over neighbouring hours, and scaled to each series. Bursts are first cut
+    off at the series' upper Tukey fence. `history` is as for `forecast_series`. The result has
+    `series`, `hour`, `forecast`, and the series' plain `mean`.
+    """
+    value, series = F.col("value"), _all_rows_of("series")
+    low, high = (F.percentile(F.nullifzero(value), share).over(series) for share in (0.25, 0.75))
+    usual = F.when(value.isNotNull(), F.ceil(F.least(value, high + 1.5 * (high - low))))
+    timeline = materialize(
+        _every_hour(history, hours).withColumns(
+            {"usual": usual, "clock": F.pmod("hour", F.lit(_DAY_HOURS)), "weekend": _is_weekend()}
+        )
+    )
+    nearby = F.array(*(F.pmod(F.col("clock") + step, F.lit(_DAY_HOURS)) for step in (-1, 0, 1)))
+    # A kind of day, or an hour, that the history lacks takes the level of what there is.
+    fallbacks = (F.avg("level").over(Window.partitionBy(*keys)) for keys in (["clock"], []))
+    shape = (
+        timeline.withColumn("clock", F.explode(nearby))
+        .groupBy("clock", "weekend")
+        .agg(F.avg(F.col("usual").cast("decimal(24,4)")).alias("level"))
+        .withColumn("level", F.coalesce("level", *fallbacks).cast("double"))
+    )
+    expected = F.sum(F.when(value.isNotNull(), F.col("level"))).over(series)
+    forecast = F.col("level") * _ratio(F.sum("usual").over(series), expected)
+    # The shape has 48 rows at most.
+    return (
+        timeline.join(F.broadcast(shape), ["clock", "weekend"])
+        .withColumns({"forecast": forecast, "mean": F.avg(value).over(series)})
+        .where(value.isNull())
+        .select("series", "hour", "forecast", "mean")
     )
 
 
@@ -131,7 +174,7 @@ def forecast_backtest(flows: DataFrame, hours: int = 12) -> DataFrame:
         .where(F.col("hour") <= F.col("last_hour"))
     )
     return (
-        forecast_series(earlier, hours, width=0.9)
+        forecast_pooled(earlier, hours)
         .join(counts, ["series", "hour"], "left")
         .select(
             F.col("series").alias("agent_host"),
@@ -182,7 +225,7 @@ def _every_hour(history: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def _with_effects(hours: DataFrame) -> DataFrame:
+def _with_effects(hours: DataFrame, daily_from: int, weekend_from: int) -> DataFrame:
     """Add each hour's `trend`, `daily` and `weekend` effect, fitted on the hours with a value.
 
     Three nested groups are summarized on the way: the `whole` series, the hours with the same
@@ -203,11 +246,9 @@ def _with_effects(hours: DataFrame) -> DataFrame:
         return F.col(f"{finer}.mean") - F.col(f"{coarser}.mean") - F.col("slope") * later
 
     known, lead = F.col("whole.count"), F.col("lead")
-    # The epoch began on a Thursday, which is day 3 of a week that starts with Monday as 0.
-    is_weekend = F.pmod(floor_div(hour, _DAY_HOURS) + 3, F.lit(7)) >= 5
     groups = {
-        "of_day": F.when(known >= _HOURS_FOR_DAILY, F.pmod(hour, F.lit(_DAY_HOURS))),
-        "is_weekend": (known >= _HOURS_FOR_WEEKEND) & is_weekend,
+        "of_day": F.when(known >= daily_from, F.pmod(hour, F.lit(_DAY_HOURS))),
+        "is_weekend": (known >= weekend_from) & _is_weekend(),
     }
     # Comparing only hours of the same phase keeps the cycles out of the slope.
     lead_squares = F.sum(F.when(value.isNotNull(), lead * lead)).over(series)
@@ -229,6 +270,11 @@ def _with_effects(hours: DataFrame) -> DataFrame:
     )
 
 
+def _is_weekend() -> Column:
+    # The epoch began on a Thursday, which is day 3 of a week that starts with Monday as 0.
+    return F.pmod(floor_div(F.col("hour"), _DAY_HOURS) + 3, F.lit(7)) >= 5
+
+
 def _all_rows_of(*keys: str) -> WindowSpec:
     in_order = Window.partitionBy(*keys).orderBy("hour")
     return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

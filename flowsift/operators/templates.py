@@ -2,11 +2,13 @@
 
 Values that look like values (addresses, numbers, quoted text) are masked first, which reduces the
 logs to their distinct shapes. Variable words, such as account names, cannot be told by their looks
-and are learned from the shapes: a position is variable if several shapes differ there alone.
+and are learned from the shapes: a position is variable if several shapes differ there alone, or if
+they agree on all their common words and have words of their own there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -39,37 +41,68 @@ def message_shape(message: Column) -> Column:
 
 
 def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
-    """The `template` of each distinct `shape`.
+    """The `template` of each distinct `shape`. A wildcard takes `min_variants` shapes to show.
 
-    A word becomes a wildcard if at least `min_variants` shapes agree on all words but that one.
-    The hash of "all words but one" is the XOR of all words' hashes with that one taken out again,
-    so the work is linear in the number of words, and no two shapes are ever compared.
+    A set of words is hashed as the XOR of their hashes, so the work is linear in the number of
+    words, and no two shapes are ever compared.
     """
+    drafts = materialize(_generalize(shapes, _varying_alone, min_variants).toDF("shape", "draft"))
+    distinct = drafts.select(F.col("draft").alias("shape")).distinct()
+    final = _generalize(distinct, _varying_together, min_variants).toDF("draft", "template")
+    return drafts.join(final, "draft").select("shape", "template")
+
+
+def _varying_alone(words: DataFrame, min_variants: int) -> DataFrame:
+    """The words that are the only difference between enough shapes."""
+    contexts = words.withColumn("context", F.col("all_words").bitwiseXOR(F.col("word")))
+    return _in_large_groups(contexts, ["context", "place"], min_variants, "left_semi")
+
+
+def _varying_together(words: DataFrame, min_variants: int) -> DataFrame:
+    """The rare words of shapes that are mostly common words, if enough shapes share those."""
+    rare = _in_large_groups(words, ["word", "length"], min_variants, "left_anti")
+    skeletons = (
+        rare.groupBy("shape_id", "length", "all_words")
+        .agg(F.collect_list("place").alias("places"), F.bit_xor("word").alias("rare_words"))
+        .where(2 * F.size("places") <= F.col("length"))
+        .withColumn("skeleton", F.col("all_words").bitwiseXOR(F.col("rare_words")))
+    )
+    shared = _in_large_groups(skeletons, ["skeleton", "length"], min_variants, "left_semi")
+    return shared.select("shape_id", F.explode("places").alias("place"))
+
+
+def _in_large_groups(rows: DataFrame, keys: list[str], size: int, how: str) -> DataFrame:
+    large = rows.groupBy(*keys).count().where(F.col("count") >= size)
+    return rows.join(large.hint("rebalance"), keys, how)
+
+
+def _generalize(
+    shapes: DataFrame, find_variable: Callable[[DataFrame, int], DataFrame], min_variants: int
+) -> DataFrame:
+    """Each `shape`, and the same with wildcards for the words that `find_variable` picks."""
     words = F.split("shape", " ")
     hashes = F.transform(words, lambda word, place: F.xxhash64(place, word))
     all_words = F.aggregate("hashes", F.lit(0).cast("long"), lambda xor, h: xor.bitwiseXOR(h))
     identified = shapes.withColumn("shape_id", F.unhex(F.sha2("shape", 256)))
-    contexts = (
+    placed = (
         identified.withColumn("hashes", hashes)
-        .select("shape_id", "hashes", all_words.alias("all_words"))
-        .select("shape_id", "all_words", F.posexplode("hashes").alias("place", "word"))
-        .select("shape_id", "place", F.col("all_words").bitwiseXOR(F.col("word")).alias("context"))
+        .withColumns({"all_words": all_words, "length": F.size("hashes")})
+        .select("shape_id", "length", "all_words", F.posexplode("hashes").alias("place", "word"))
     )
-    varied = contexts.groupBy("context", "place").count().where(F.col("count") >= min_variants)
     variable_places = (
-        contexts.join(varied.hint("rebalance"), ["context", "place"], "left_semi")
+        find_variable(placed, min_variants)
         .groupBy("shape_id")
         .agg(F.collect_list("place").alias("variable"))
     )
 
-    def generalize(word: Column, place: Column) -> Column:
+    def masked(word: Column, place: Column) -> Column:
         return F.when(F.array_contains("variable", place), WILDCARD).otherwise(word)
 
     # A template of nothing but wildcards would say nothing, so such a shape stays as it is.
     keeps_a_word = F.size("variable") < F.size(words)
-    template = F.when(keeps_a_word, F.array_join(F.transform(words, generalize), " "))
+    template = F.when(keeps_a_word, F.array_join(F.transform(words, masked), " "))
     return identified.join(variable_places, "shape_id", "left").select(
-        "shape", F.coalesce(template, "shape").alias("template")
+        "shape", F.coalesce(template, "shape")
     )
 
 

@@ -104,7 +104,7 @@ def top_talkers(flows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def service_reply_rates(flows: DataFrame) -> DataFrame:
-    """For each internal service that ever answers: the share of its connections that it answered.
+    """For each internal service, silent ones too: the share of its connections that it answered.
 
     A reply is a flow of its own, in the other direction. Reversing replies puts both halves of
     a connection into one group, so no join is needed.
@@ -120,15 +120,14 @@ def service_reply_rates(flows: DataFrame) -> DataFrame:
     connection = ("server_ip", "server_port", "client_ip", "client_port")
     either = F.coalesce(half("dst", "src", False), half("src", "dst", True))
     return (
-        flows.select(either.alias("half"))
+        flows.select(either.alias("half"), "protocol")
         .where(F.col("half").isNotNull())
-        .select("half.*")
-        .groupBy(*connection)
+        .select("half.*", "protocol")
+        .groupBy(*connection, "protocol")
         .agg(F.bool_or("is_reply").alias("replied"), F.bool_or(~F.col("is_reply")).alias("asked"))
         .where("asked")
-        .groupBy("server_ip", "server_port")
+        .groupBy("server_ip", "server_port", "protocol")
         .agg(F.count("*").alias("connections"), F.count_if("replied").alias("answered"))
-        .where(F.col("answered") > 0)
         .withColumn("reply_rate", F.col("answered") / F.col("connections"))
     )
 

@@ -78,8 +78,10 @@ def link_outages(traps: DataFrame, flap_within: timedelta = timedelta(minutes=10
 def device_reboots(traps: DataFrame) -> DataFrame:
     """Restarts of devices, whether or not a coldStart trap got through.
 
-    A device has restarted if a trap's uptime is shorter than the time since its previous trap.
-    A trap that is merely late does not look like that, and a wrap of the counter is ruled out.
+    A device has restarted if a trap's uptime is shorter than the time since its previous trap, and
+    the counter cannot have wrapped. A trap from just after an earlier restart looks the same if it
+    comes very late, so the next trap settles the matter: its uptime must be that short too. A
+    restart that only a device's newest trap shows is listed, but not yet `confirmed`.
     """
     uptime, order = F.col("trap_timestamp"), ("ingestion_time", "trap_timestamp")
     readings = (
@@ -90,7 +92,9 @@ def device_reboots(traps: DataFrame) -> DataFrame:
     )
     earlier_uptime = F.col("previous.trap_timestamp")
     elapsed = times.micros_between("previous.ingestion_time", "ingestion_time")
-    restarted = (uptime < earlier_uptime) & (uptime * _TICK_MICROS < elapsed)
+    until_next = times.micros_between("previous.ingestion_time", "next.ingestion_time")
+    next_agrees = F.col("next.trap_timestamp") * _TICK_MICROS < until_next
+    restarted = (uptime * _TICK_MICROS < elapsed) & F.coalesce(next_agrees, F.lit(True))
     wrapped = (_TICKS_UNTIL_WRAP - earlier_uptime) * _TICK_MICROS <= elapsed
     booted = F.timestamp_micros(F.unix_micros("ingestion_time") - uptime * _TICK_MICROS)
     return (
@@ -101,6 +105,7 @@ def device_reboots(traps: DataFrame) -> DataFrame:
             booted.alias("booted_at"),
             F.col("previous.ingestion_time").alias("last_trap_before"),
             floor_div(earlier_uptime, 100).alias("uptime_seconds_before"),
+            next_agrees.isNotNull().alias("confirmed"),
         )
     )
 

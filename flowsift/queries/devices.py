@@ -130,12 +130,13 @@ def device_reboots(spark: SparkSession, data_dir: str) -> DataFrame:
 DEVICE_REBOOTS_SQL = """
     SELECT agent_address, ingestion_time - to_milliseconds(10 * trap_timestamp) AS booted_at,
         lag(ingestion_time) OVER history AS last_trap_before,
-        lag(trap_timestamp) OVER history // 100 AS uptime_seconds_before
-    FROM snmp_traps
+        lag(trap_timestamp) OVER history // 100 AS uptime_seconds_before,
+        lead(ingestion_time) OVER history IS NOT NULL AS confirmed
+    FROM (SELECT DISTINCT agent_address, ingestion_time, trap_timestamp FROM snmp_traps)
     WHERE agent_address <> '' AND ingestion_time IS NOT NULL
         AND trap_timestamp BETWEEN 0 AND 4294967295
     WINDOW history AS (PARTITION BY agent_address ORDER BY ingestion_time, trap_timestamp)
-    QUALIFY booted_at > last_trap_before AND trap_timestamp < lag(trap_timestamp) OVER history
+    QUALIFY least(booted_at, lead(booted_at) OVER history) > last_trap_before
         AND last_trap_before + to_milliseconds(10 * (4294967296 - lag(trap_timestamp) OVER history))
             > ingestion_time
 """

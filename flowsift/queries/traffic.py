@@ -109,15 +109,17 @@ def service_reply_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERVICE_REPLY_RATES_SQL = f"""
-    WITH seen AS (SELECT DISTINCT src_ip, src_port, dst_ip, dst_port FROM netflow_v9)
-    SELECT ask.dst_ip AS server_ip, ask.dst_port AS server_port, count(*) AS connections,
-        count(reply.src_ip) AS answered, answered / connections AS reply_rate
+    WITH seen AS (SELECT DISTINCT src_ip, src_port, dst_ip, dst_port, protocol FROM netflow_v9)
+    SELECT ask.dst_ip AS server_ip, ask.dst_port AS server_port, ask.protocol,
+        count(*) AS connections, count(reply.src_ip) AS answered,
+        answered / connections AS reply_rate
     FROM seen ask
     LEFT JOIN seen reply ON reply.src_ip = ask.dst_ip AND reply.src_port = ask.dst_port
         AND reply.dst_ip = ask.src_ip AND reply.dst_port = ask.src_port
+        AND reply.protocol IS NOT DISTINCT FROM ask.protocol
     WHERE {sql.private("ask.dst_ip")} AND ask.dst_port BETWEEN 1 AND 32767
         AND ask.src_ip <> '' AND ask.src_port > 32767
-    GROUP BY 1, 2 HAVING answered > 0
+    GROUP BY 1, 2, 3
 """
 
 

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,14 @@ def test_backtest_beats_the_baseline_on_realistic_traffic(spark, sample_dir, war
         assert baseline == pytest.approx(sum(earlier.values()) / (cut - min(earlier) + 1))
 
 
+@pytest.mark.parametrize("days", range(10, 14), ids=["Friday", "Saturday", "Sunday", "Monday"])
+def test_backtest_beats_the_baseline_whatever_day_the_table_ends_on(spark, sample_dir, days):
+    flows = read_flows(spark, str(Path(sample_dir).with_name("sf0.1")))
+    result = forecast.forecast_backtest(flows.where(flows.ingestion_time < at(days=days)))
+    (errors,) = dicts(forecast.backtest_errors(result))
+    assert errors["forecast_mae"] < errors["baseline_mae"]
+
+
 def test_backtest_never_sees_the_held_out_hours(make):
     steady = [flow(ingestion_time=at(hours=hour)) for hour in range(72)]
     late = [flow(ingestion_time=at(hours=60))] * 500

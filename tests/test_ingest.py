@@ -193,3 +193,8 @@ def test_a_killed_ingest_holds_each_row_once_after_a_retry(
     assert tuples(ingest.ingest_ledger(warehouse), "destination", "records") == [
         (name, 1) for name in ("event_logs", "invalid_json", "netflow_v9", "unrouted")
     ]
+
+
+def test_a_double_just_beyond_64_bits_is_a_bad_value(make):
+    posts = make.posts([metric("netflow", in_bytes=size) for size in (2.0**63, 2**63 - 1)])
+    assert tuples(routing.normalize_netflow(posts), "metric_no", "in_bytes") == [(1, 2**63 - 1)]

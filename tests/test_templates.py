@@ -1,6 +1,7 @@
 """Log templates. The messages and account names are made up for the tests."""
 
 from collections import defaultdict
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -35,6 +36,16 @@ def test_variable_words_are_learned_but_opposites_stay_apart(make):
     assert keyed(counts, "template", "messages") == expected
 
 
+def test_words_that_vary_together_are_learned(make):
+    names = ["".join(letters) for letters in product("klmnopqr", "stuvw")]
+    logins = [f"login by {name} from desk-of-{name} failed" for name in names]
+    counts = templates.syslog_templates(make.logs(map(log, [*logins, "login service is back up now"])))
+    assert keyed(counts, "template", "messages") == {
+        "login by <*> from <*> failed": 40,
+        "login service is back up now": 1,
+    }
+
+
 def test_rare_and_new_templates_stand_out(make):
     usual = [log(f"lease {n}", day=n % 10) for n in range(500)]
     odd = [log("fan 1 stopped"), log("core dumped", day=9), log("lease 1", "10.9.0.2", day=9)]
