@@ -6,17 +6,21 @@ written to shared storage between passes, so a lost executor costs one pass at m
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.addresses import is_private, is_public
 from flowsift.functions.services import is_service_port
 from flowsift.operators.hunting import admin_flows, internal_flows
-from flowsift.sources.scratch import iterate, materialize
+from flowsift.sources.scratch import cached, iterate, materialize
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 _BEFORE_ALL_TIME = -(2**63)
 _RANK_STEPS_PER_PASS = 8
+_LINKS_PER_SHARE = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -55,6 +59,34 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
 
 
+@contextmanager
+def laid_out(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition written links by `src_ip` once; yield a function that joins hosts (`ip`) to them.
+
+    Only the hosts are shuffled for that join. A hub's links are dealt into shares of bounded size,
+    and the hub is repeated for each.
+    """
+    needed = F.ceil(F.count("*") / _LINKS_PER_SHARE).alias("shares")
+    hubs = materialize(links.groupBy("src_ip").agg(needed).where("shares > 1"))
+    place, shares = ["src_ip", "share"], F.coalesce("shares", F.lit(1))
+    dealt = links.join(hubs, "src_ip", "left").select(
+        *links.columns, F.pmod(F.xxhash64(*links.columns), shares).alias("share")
+    )
+
+    def follow(hosts: DataFrame) -> DataFrame:
+        return (
+            hosts.withColumnRenamed("ip", "src_ip")
+            .join(hubs, "src_ip", "left")
+            .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+            .join(arranged, place)
+        )
+
+    with cached(dealt.repartition(*place).sortWithinPartitions(*place)) as arranged:
+        # Spark plans with a cached table's partitioning only once the cache is filled.
+        arranged.count()
+        yield follow
+
+
 def admin_access_groups(flows: DataFrame) -> DataFrame:
     """Hosts that chains of remote administration link, grouped under their least address."""
     ends = ("src_ip", "dst_ip")
@@ -94,11 +126,12 @@ def compromise_reach(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
         admin_flows(flows)
         .where(F.col("ingestion_time").isNotNull())
         .select("src_ip", "dst_ip", F.unix_micros("ingestion_time").alias("at"))
+        .distinct()
     )
 
     def advance(hosts: DataFrame) -> DataFrame:
-        onward = (F.col("src_ip") == F.col("ip")) & (F.col("at") > F.col("reached"))
-        arrivals = hops.join(hosts.where("improved"), onward).selectExpr("dst_ip AS ip", "at")
+        onward = follow(hosts.where("improved")).where(F.col("at") > F.col("reached"))
+        arrivals = onward.selectExpr("dst_ip AS ip", "at")
         earliest = F.least(F.min("reached"), F.min("at"))
         return (
             hosts.unionByName(arrivals, allowMissingColumns=True)
@@ -109,7 +142,8 @@ def compromise_reach(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
             )
         )
 
-    hosts = iterate(suspects, advance, lambda hosts: hosts.where("improved").isEmpty())
+    with laid_out(hops) as follow:
+        hosts = iterate(suspects, advance, lambda hosts: hosts.where("improved").isEmpty())
     is_suspect = F.col("reached") == _BEFORE_ALL_TIME
     return hosts.select(
         "ip",
@@ -141,15 +175,15 @@ def host_dependency_rank(
     base = hosts.selectExpr("*", "1D AS weight", "0D AS gain")
     shares = [f"{damping}D * {name} / callees AS {name}" for name in ("weight", "gain")]
     sums = [F.sum(name).alias(name) for name in start.columns[1:]]
-    from_caller = F.col("ip") == F.col("src_ip")
 
     def spread(ranks: DataFrame) -> DataFrame:
         for _ in range(_RANK_STEPS_PER_PASS):
-            inflow = ranks.join(links, from_caller).selectExpr("dst_ip AS ip", *shares)
+            inflow = follow(ranks).selectExpr("dst_ip AS ip", *shares)
             ranks = base.unionByName(inflow, allowMissingColumns=True).groupBy("ip").agg(*sums)
         return ranks
 
     still_moving = F.col("gain") > tolerance / (1 + tolerance)
-    ranks = iterate(start, spread, lambda ranks: ranks.where(still_moving).isEmpty())
+    with laid_out(links) as follow:
+        ranks = iterate(start, spread, lambda ranks: ranks.where(still_moving).isEmpty())
     score = F.col("weight") / ranks.agg(F.sum("weight")).scalar()
     return ranks.select("ip", "callers", "callees", score.alias("score"))

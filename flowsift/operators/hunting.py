@@ -9,6 +9,7 @@ from flowsift.functions import times
 from flowsift.functions.addresses import is_present, is_private, is_public
 from flowsift.functions.services import ADMIN_PORTS, goes_to
 from flowsift.operators.detections import port_scanners
+from flowsift.sources.scratch import materialize
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 SYN, ACK = 2, 16
@@ -111,11 +112,14 @@ def scanner_log_mentions(
     """For each port scanner, how often, where and how gravely device logs name it.
 
     Messages are cut into runs of digits and dots, which turns the search into an equality join
-    and keeps 10.0.0.5 from matching inside 10.0.0.53.
+    and keeps 10.0.0.5 from matching inside 10.0.0.53. Only the runs that name a scanner are counted.
     """
+    scanners = port_scanners(flows.where(is_present("src_ip")), thresholds)
+    scanners = materialize(scanners.select("src_ip", "unique_dst_ports"))
     runs = F.regexp_extract_all("message", F.lit(r"(?<![0-9.])(?:\.*+[0-9]++)++"), 0)
     mentions = (
         logs.withColumn("src_ip", F.explode(F.array_distinct(runs)))
+        .join(scanners, "src_ip", "left_semi")
         .groupBy("src_ip")
         .agg(
             F.count("*").alias("log_count"),
@@ -125,9 +129,4 @@ def scanner_log_mentions(
             F.max("ingestion_time").alias("last_logged"),
         )
     )
-    scanners = port_scanners(flows.where(is_present("src_ip")), thresholds)
-    return (
-        scanners.select("src_ip", "unique_dst_ports")
-        .join(mentions, "src_ip", "left")
-        .fillna(0, ["log_count", "device_count"])
-    )
+    return scanners.join(mentions, "src_ip", "left").fillna(0, ["log_count", "device_count"])

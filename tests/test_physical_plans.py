@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from flowsift.operators import graphs
 from flowsift.queries.catalog import all_queries
 
 QUERIES = all_queries()
@@ -87,3 +88,21 @@ def test_filters_reach_the_scan(plan, name, pushed):
 def test_top_lists_do_not_sort_the_table(plan, name):
     text = plan(name)
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
+
+
+def test_log_tokens_are_matched_with_scanners_before_they_are_counted(plan):
+    tree = plan("scanner_log_mentions").split("\n\n")[0]
+    assert tree.rindex("HashAggregate") < tree.index("LeftSemi") < tree.index("Generate")
+
+
+def test_a_graph_pass_shuffles_no_links_and_splits_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_LINKS_PER_SHARE", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = session.range(3000).selectExpr("string(id DIV 2900) AS src_ip", "string(id) AS dst_ip")
+    with graphs.laid_out(links) as follow:
+        reached = follow(session.range(2).selectExpr("string(id) AS ip"))
+        text = reached._jdf.queryExecution().executedPlan().toString()
+        shares = [row["count"] for row in reached.groupBy("src_ip", "share").count().collect()]
+    assert text.count("ENSURE_REQUIREMENTS") == 1
+    assert sum(shares) == 3000 and max(shares) < 200
