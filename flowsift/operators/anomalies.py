@@ -43,6 +43,11 @@ def _exceeds(spread: Column, deviations: float) -> Column:
 
 def hourly_anomalies(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every hour, graded by how far its flows and volume lie above the mean. Dips are normal."""
+    return grade_hours(by_hour(flows), thresholds)
+
+
+def grade_hours(hours: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """`hourly_anomalies` from the rows of `by_hour`."""
 
     def status(spread: Column) -> Column:
         return (
@@ -51,11 +56,7 @@ def hourly_anomalies(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
             .otherwise(NORMAL)
         )
 
-    hours = by_hour(
-        flows,
-        F.count_distinct("src_ip").alias("unique_src_ips"),
-        F.count_distinct("dst_port").alias("unique_dst_ports"),
-    )
+    hours = hours.drop("total_packets", "unique_dst_ips")
     graded = _with_spread(hours, "count", F.col("flow_count"))
     graded = _with_spread(graded, "volume", F.round(F.col("total_gb") * 100).cast("long"))
     count = F.col("count")

@@ -13,6 +13,7 @@ from flowsift.functions.numbers import KB, megabytes, rounded_ratio
 from flowsift.functions.services import DNS_PORTS, goes_to
 from flowsift.operators.ocsf import event_outline
 from flowsift.operators.ranking import ranked, top, with_distinct_counts
+from flowsift.operators.summaries import flow_count, sized_flow_count
 from flowsift.schemas import CONVERSATION
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -31,11 +32,11 @@ def scan_risk(ports: Column, thresholds: Thresholds) -> Column:
     )
 
 
-def dns_risks(flow_count: Column, mean_bytes: Column, thresholds: Thresholds) -> list[Column]:
+def dns_risks(lookups: Column, mean_bytes: Column, thresholds: Thresholds) -> list[Column]:
     """The `volume_risk` and `tunneling_risk` of a DNS client."""
     volume = (
-        F.when(flow_count > thresholds.dns_flows_high, DNS_HIGH)
-        .when(flow_count > thresholds.dns_flows_elevated, DNS_ELEVATED)
+        F.when(lookups > thresholds.dns_flows_high, DNS_HIGH)
+        .when(lookups > thresholds.dns_flows_elevated, DNS_ELEVATED)
         .otherwise(DNS_NORMAL)
     )
     tunneling = F.when(mean_bytes > thresholds.dns_tunnel_bytes, TUNNELING).otherwise(NO_TUNNELING)
@@ -51,7 +52,7 @@ def port_scanners(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     """Every source that contacted suspiciously many different ports."""
     sources = flows.groupBy("src_ip").agg(
         F.count_distinct("dst_port").alias("unique_dst_ports"),
-        F.count("*").alias("flow_count"),
+        flow_count(flows).alias("flow_count"),
         megabytes(F.sum("in_bytes")).alias("total_mb"),
     )
     return sources.where(F.col("unique_dst_ports") > thresholds.scan_ports)
@@ -84,9 +85,9 @@ def exfiltration_candidates(
         .groupBy(*CONVERSATION)
         .agg(
             sent.alias("sent"),
-            F.count("*").alias("flow_count"),
+            flow_count(flows).alias("flow_count"),
             F.sum("in_packets").alias("total_packets"),
-            F.count("in_bytes").alias("sized_flows"),
+            sized_flow_count(flows).alias("sized_flows"),
         )
         .where(F.col("sent") > thresholds.exfiltration_bytes)
         .select(
@@ -102,15 +103,16 @@ def exfiltration_candidates(
 
 def dns_anomalies(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every DNS client, graded by volume and by flow sizes that hint at a tunnel; busiest first."""
+    sent, sized = F.sum("in_bytes"), sized_flow_count(flows)
     clients = (
         flows.where(goes_to(DNS_PORTS))
         .groupBy("src_ip")
         .agg(
-            F.count("*").alias("dns_queries"),
-            rounded_ratio(F.sum("in_bytes"), KB, 1).alias("total_kb"),
-            rounded_ratio(F.sum("in_bytes"), F.count("in_bytes"), 0).alias("avg_bytes_per_query"),
+            flow_count(flows).alias("dns_queries"),
+            rounded_ratio(sent, KB, 1).alias("total_kb"),
+            rounded_ratio(sent, sized, 0).alias("avg_bytes_per_query"),
             F.count_distinct("dst_ip").alias("unique_dns_servers"),
-            *dns_risks(F.count("*"), F.avg("in_bytes"), thresholds),
+            *dns_risks(flow_count(flows), F.try_divide(sent, sized), thresholds),
         )
     )
     return ranked(clients, "dns_queries", ["src_ip"])
@@ -126,7 +128,7 @@ def suspicious_inbound(
         .withColumnRenamed("src_ip", "external_ip")
     )
     sources = inbound.groupBy("external_ip").agg(
-        F.count("*").alias("flow_count"),
+        flow_count(events).alias("flow_count"),
         megabytes(F.sum("bytes_in")).alias("total_mb"),
         F.sum("packets_in").alias("total_packets"),
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flowsift.functions import times
 from flowsift.functions.addresses import is_present
 from flowsift.functions.numbers import GB, floor_div
+from flowsift.operators.summaries import flow_count
 from flowsift.sources.scratch import materialize
 
 _DAY_HOURS = 24
@@ -129,7 +130,7 @@ def forecast_traffic(
     flows: DataFrame, hours: int = 12, width: float = 0.95, floor: float = 0.0
 ) -> DataFrame:
     """Flow count and gigabytes for each of the coming hours, with prediction intervals."""
-    measures = {"flow_count": F.count("*") * 1.0, "total_gb": F.sum("in_bytes") / GB}
+    measures = {"flow_count": flow_count(flows) * 1.0, "total_gb": F.sum("in_bytes") / GB}
     history = (
         _timed(flows)
         .groupBy("hour")
@@ -204,7 +205,7 @@ def _timed(flows: DataFrame) -> DataFrame:
 
 def _hourly_counts(flows: DataFrame, series: str) -> DataFrame:
     groups = _timed(flows).groupBy(F.col(series).alias("series"), "hour")
-    return groups.agg(F.count("*").alias("value"))
+    return groups.agg(flow_count(flows).alias("value"))
 
 
 def _with_last_hour(history: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from flowsift.functions import times
 from flowsift.functions.numbers import gigabytes
 from flowsift.operators.ocsf import event_time
 from flowsift.operators.ranking import contenders, ranked, top
+from flowsift.operators.summaries import earliest, flow_count, latest
 
 
 def stack(parts: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -124,9 +125,9 @@ def table_health(flows: DataFrame, events: DataFrame) -> DataFrame:
 
     def extent(rows: DataFrame, time: Column, byte_count: str) -> DataFrame:
         return rows.agg(
-            F.count("*").alias("total_rows"),
-            F.min(time).alias("earliest_record"),
-            F.max(time).alias("latest_record"),
+            flow_count(rows).alias("total_rows"),
+            earliest(rows, time).alias("earliest_record"),
+            latest(rows, time).alias("latest_record"),
             gigabytes(F.sum(byte_count)).alias("total_gb"),
         )
 

@@ -1,7 +1,7 @@
 """Batch inference with a language model that the caller supplies.
 
 A model is any picklable callable. It is shipped to the executors and called there on batches of
-texts, so it can wrap local weights or the client of a service. The library bundles none.
+texts, so it can wrap local weights or the client of a service. `RuleModel` is the default.
 """
 
 from __future__ import annotations
@@ -26,6 +26,12 @@ class Classifier(Protocol):
     def __call__(self, texts: list[str], labels: Sequence[str]) -> list[str]: ...
 
 
+class Model(Protocol):
+    """Acts as a `Classifier` when it is given `labels`, and otherwise as a `Writer`."""
+
+    def __call__(self, prompts: list[str], **settings) -> list[str]: ...
+
+
 def generate_text(
     rows: DataFrame,
     prompt: str,

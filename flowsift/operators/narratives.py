@@ -1,76 +1,70 @@
-"""Prose for a shift handoff and for management.
+"""Prose for a shift handoff and for management, and the record of what a model was asked.
 
-With a language model, the brief's prompt is sent to it. Without one, fixed rules draft a plain
-note from the same figures, so that the job also runs offline. `written_by` says which happened.
+Every model gets the same prompts. The default one drafts by fixed rules, so that the job also runs
+offline, and `written_by` says whether it or the caller's wrote a text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.numbers import fixed_point
-from flowsift.functions.text import render
 from flowsift.operators import triage
 from flowsift.operators.inference import Writer, generate_text
+from flowsift.operators.rule_model import RuleModel
+from flowsift.schemas import CONVERSATION
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-_OUTSIDE_SCAN = (
-    "- {src_ip} tried {unique_ports} ports on {unique_targets} hosts from outside. Unless it is a "
-    "server answering its clients, block it and check which ports replied."
-)
-_INSIDE_SCAN = (
-    "- {src_ip} reached {unique_ports} ports on {unique_targets} hosts from inside. Unless it is a "
-    "server or an approved scanner, isolate it and examine it."
-)
-_BULK_SENDER = (
-    "- {src_ip} sent {total_mb} MB in {flows} flows. Ask its owner whether a backup or transfer "
-    "was planned."
-)
-_NO_THREATS = "No source stood out by port spread or volume."
+_MAX_TOKENS = 1024
+# For each text: the column of its brief that holds the facts, and the temperature.
+_TASKS = {"threat_narrative": ("findings", 0.3), "posture_narrative": ("facts", 0.2)}
 
-_OVERVIEW = "The network carried {total_flows} flows from {unique_src_ips} sources."
-_SCAN_ACTION = "Action: review the {scan_candidates} sources with a wide port spread."
-_DNS_ACTION = "Action: confirm that the {dns_heavy_hitters} heavy DNS clients are resolvers."
-_WATCH = "Keep watching outbound volume and hourly peaks."
 
-
-def threat_narrative(
-    threats: DataFrame, model: Writer | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
+def threat_narrative(threats: DataFrame, model: Writer = RuleModel()) -> DataFrame:
     """One row: the shift handoff on `top_threats`."""
-    if model:
-        return _ask(model, triage.handoff_brief(threats), temperature=0.3)
-    scans = F.col("unique_ports") > thresholds.threat_ports
-    advice = (
-        F.when(scans & (F.col("ip_type") == "External"), render(_OUTSIDE_SCAN))
-        .when(scans, render(_INSIDE_SCAN))
-        .otherwise(render(_BULK_SENDER, total_mb=fixed_point("total_mb", 1)))
-    )
-    lines = triage.in_threat_order(advice)
-    note = F.when(F.size(lines) == 0, _NO_THREATS).otherwise(F.array_join(lines, "\n"))
-    return threats.agg(note.alias("narrative"), F.lit("rules").alias("written_by"))
+    return _narrative("threat_narrative", triage.handoff_brief(threats), model)
 
 
 def posture_narrative(
-    posture: DataFrame, model: Writer | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    posture: DataFrame, model: Writer = RuleModel(), thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """One row: the executive summary of `security_posture`, with a risk level and actions."""
-    if model:
-        return _ask(model, triage.posture_brief(posture, thresholds), temperature=0.2)
-    scans, heavy_dns = F.col("scan_candidates") > 0, F.col("dns_heavy_hitters") > 0
-    level = F.when(scans & heavy_dns, "High").when(scans | heavy_dns, "Medium").otherwise("Low")
-    note = F.concat_ws(
-        "\n",
-        render("Risk level: {level}.", level=level),
-        render(_OVERVIEW),
-        F.when(scans, render(_SCAN_ACTION)),
-        F.when(heavy_dns, render(_DNS_ACTION)),
-        F.lit(_WATCH),
+    return _narrative("posture_narrative", triage.posture_brief(posture, thresholds), model)
+
+
+def model_calls(
+    handoff_brief: DataFrame, posture_brief: DataFrame, classified: DataFrame, model: Writer
+) -> DataFrame:
+    """Every prompt with its settings and answer: the two narratives, and the labels already given."""
+    # The conversations are a top list, so this window holds a few rows.
+    by_size = Window.orderBy(F.desc("total_mb"), *map(F.asc_nulls_last, CONVERSATION))
+    labels = classified.select(
+        F.lit("classification").alias("task"),
+        F.row_number().over(by_size).alias("item"),
+        F.col("description").alias("facts"),
+        F.col("description").alias("prompt"),
+        F.col("risk_classification").alias("answer"),
+    )
+    return (
+        _ask("threat_narrative", handoff_brief, model)
+        .unionByName(_ask("posture_narrative", posture_brief, model))
+        .unionByName(labels, allowMissingColumns=True)
     )
-    return posture.select(note.alias("narrative"), F.lit("rules").alias("written_by"))
 
 
-def _ask(model: Writer, brief: DataFrame, temperature: float) -> DataFrame:
-    written = generate_text(brief, "prompt", model, "narrative", temperature)
-    return written.select("narrative", F.lit("model").alias("written_by"))
+def _narrative(task: str, brief: DataFrame, model: Writer) -> DataFrame:
+    author = F.lit("rules" if isinstance(model, RuleModel) else "model").alias("written_by")
+    return _ask(task, brief, model).select(F.col("answer").alias("narrative"), author)
+
+
+def _ask(task: str, brief: DataFrame, model: Writer) -> DataFrame:
+    facts, temperature = _TASKS[task]
+    call = brief.select(
+        F.lit(task).alias("task"),
+        F.lit(1).alias("item"),
+        F.col(facts).alias("facts"),
+        "prompt",
+        F.lit(_MAX_TOKENS).alias("max_tokens"),
+        F.lit(temperature).alias("temperature"),
+    )
+    return generate_text(call, "prompt", model, "answer", temperature, _MAX_TOKENS)

@@ -18,6 +18,7 @@ from flowsift.functions.numbers import gigabytes
 from flowsift.functions.times import instant, utc_day
 from flowsift.operators.mapping import Field, apply_mapping, nest
 from flowsift.operators.ranking import contenders, ranked, top
+from flowsift.operators.summaries import EVENT_LABELS, flow_count
 
 # What OCSF 1.3.0 calls a record of traffic that was observed and needs no action.
 OCSF_VERSION = "1.3.0"
@@ -127,6 +128,7 @@ def event_outline(events: DataFrame, *leading: str) -> DataFrame:
         "connection_info.direction",
         "traffic.*",
         "metadata.product.vendor_name AS vendor",
+        *{"merged"}.intersection(events.columns),
     )
 
 
@@ -173,7 +175,7 @@ def direction_by_protocol(events: DataFrame) -> DataFrame:
     """Volume and active addresses for each direction and protocol, largest first."""
     groups = event_outline(events).groupBy("direction", "protocol")
     totals = groups.agg(
-        F.count("*").alias("flow_count"),
+        flow_count(events).alias("flow_count"),
         gigabytes(F.sum("bytes_in")).alias("total_gb"),
         F.sum("packets_in").alias("total_packets"),
         F.count_distinct("src_ip").alias("unique_src_ips"),
@@ -184,5 +186,4 @@ def direction_by_protocol(events: DataFrame) -> DataFrame:
 
 def mapping_consistency(events: DataFrame) -> DataFrame:
     """Events per combination of their constant labels. A sound table gives a single row."""
-    labels = ("activity_name", "category_name", "class_name", "severity", "status")
-    return ranked(events.groupBy(*labels).agg(F.count("*").alias("cnt")), "cnt")
+    return ranked(events.groupBy(*EVENT_LABELS).agg(flow_count(events).alias("cnt")), "cnt")

@@ -14,6 +14,7 @@ from flowsift.functions.services import LAST_SERVICE_PORT, is_service_port, serv
 from flowsift.operators.ocsf import with_direction
 from flowsift.operators.ranking import ranked, top, with_distinct_counts
 from flowsift.operators.sequences import nearest_rank
+from flowsift.operators.summaries import flow_count
 from flowsift.schemas import CONVERSATION
 
 
@@ -28,14 +29,17 @@ def enrich_flows(flows: DataFrame, profile: str = "rfc1918") -> DataFrame:
     )
 
 
-def by_hour(flows: DataFrame, *measures: Column) -> DataFrame:
-    """Flows, gigabytes and further `measures` per `hour`. Flows without a time have a null hour."""
+def by_hour(flows: DataFrame) -> DataFrame:
+    """All hourly measures, of which Spark computes those used. A null time gives a null `hour`."""
     return (
         flows.groupBy(times.truncate("ingestion_time", times.HOUR).alias("hour"))
         .agg(
             F.count("*").alias("flow_count"),
             gigabytes(F.sum("in_bytes")).alias("total_gb"),
-            *measures,
+            F.sum("in_packets").alias("total_packets"),
+            F.count_distinct("src_ip").alias("unique_src_ips"),
+            F.count_distinct("dst_ip").alias("unique_dst_ips"),
+            F.count_distinct("dst_port").alias("unique_dst_ports"),
         )
         .withColumn("hour", times.hour_text("hour"))
     )
@@ -43,19 +47,19 @@ def by_hour(flows: DataFrame, *measures: Column) -> DataFrame:
 
 def hourly_traffic(flows: DataFrame) -> DataFrame:
     """Flows, volume and active addresses for each hour."""
-    return by_hour(
-        flows,
-        F.sum("in_packets").alias("total_packets"),
-        F.count_distinct("src_ip").alias("unique_src_ips"),
-        F.count_distinct("dst_ip").alias("unique_dst_ips"),
-    ).orderBy("hour")
+    return traffic_trend(by_hour(flows))
+
+
+def traffic_trend(hours: DataFrame) -> DataFrame:
+    """`hourly_traffic` from the rows of `by_hour`."""
+    return hours.drop("unique_dst_ports").orderBy("hour")
 
 
 def protocol_distribution(flows: DataFrame) -> DataFrame:
     """Traffic per protocol name as stored, with each one's share of all flows."""
-    all_flows = flows.agg(F.count("*")).scalar()
+    all_flows = flows.agg(flow_count(flows)).scalar()
     totals = flows.groupBy("protocol_name").agg(
-        F.count("*").alias("flow_count"),
+        flow_count(flows).alias("flow_count"),
         gigabytes(F.sum("in_bytes")).alias("total_gb"),
         F.sum("in_packets").alias("total_packets"),
     )
@@ -78,7 +82,7 @@ def top_destinations(flows: DataFrame, k: int = 20) -> DataFrame:
 def _top_addresses(flows: DataFrame, address: str, k: int, **counted: str) -> DataFrame:
     totals = flows.groupBy(address).agg(
         ip_type(address).alias("ip_type"),
-        F.count("*").alias("flow_count"),
+        flow_count(flows).alias("flow_count"),
         megabytes(F.sum("in_bytes")).alias("total_mb"),
     )
     leaders = top(totals, k, "total_mb", [address])
@@ -89,7 +93,7 @@ def top_services(flows: DataFrame, k: int = 25) -> DataFrame:
     """The destination ports and protocols with the most flows."""
     service = ("dst_port", "protocol_name")
     totals = flows.groupBy(*service).agg(
-        F.count("*").alias("flow_count"),
+        flow_count(flows).alias("flow_count"),
         megabytes(F.sum("in_bytes")).alias("total_mb"),
         F.sum("in_packets").alias("total_packets"),
     )

@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.addresses import ip_type
 from flowsift.functions.numbers import fixed_point, gigabytes, megabytes, rounded_ratio
-from flowsift.functions.services import DNS_PORTS, HTTPS_PORT, WEB_PORTS, goes_to
+from flowsift.functions.services import DNS_PORTS, HTTPS_PORT, goes_to
 from flowsift.functions.text import render
 from flowsift.functions.times import utc_text
 from flowsift.operators.inference import Classifier, classify_text
 from flowsift.operators.ranking import top, with_distinct_counts
-from flowsift.schemas import CONVERSATION
+from flowsift.operators.rule_model import RuleModel
+from flowsift.operators.summaries import earliest, flow_count, latest
+from flowsift.schemas import CONVERSATION, RISK_LABELS
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-# The verdicts that a conversation can get.
-NORMAL = "Normal Traffic"
-HIGH_VOLUME = "High Volume - Investigate"
-EXFILTRATION = "Potential Data Exfiltration"
-COMMAND_AND_CONTROL = "Possible C2 Communication"
-DNS_ANOMALY = "DNS Anomaly"
-RISK_LABELS = (NORMAL, HIGH_VOLUME, EXFILTRATION, COMMAND_AND_CONTROL, DNS_ANOMALY)
-
 # Formats of the texts that analysts and models read.
 FINDING_FORMAT = (
     "IP: {src_ip} ({ip_type}) - {unique_ports} unique ports, {unique_targets} targets, "
@@ -55,11 +49,6 @@ POSTURE_INSTRUCTION = (
     "keep watching.\n\n"
 )
 
-# Limits of the built-in classification rules, in megabytes and flows.
-_EXFILTRATION_MB = 100
-_HIGH_VOLUME_MB = 10
-_CHATTY_FLOWS = 50
-
 
 def top_threats(
     flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, k: int = 10
@@ -67,7 +56,7 @@ def top_threats(
     """Of the sources that stand out by port spread or by volume, those with the most ports."""
     sources = flows.groupBy("src_ip").agg(
         F.count_distinct("dst_port").alias("unique_ports"),
-        F.count("*").alias("flows"),
+        flow_count(flows).alias("flows"),
         F.sum("in_bytes").alias("sent"),
     )
     notable = sources.where(
@@ -106,7 +95,7 @@ def top_conversations(
     """The largest conversations, with the side of the network that each end is on."""
     large = (
         flows.groupBy(*CONVERSATION)
-        .agg(F.count("*").alias("flow_count"), F.sum("in_bytes").alias("sent"))
+        .agg(flow_count(flows).alias("flow_count"), F.sum("in_bytes").alias("sent"))
         .where(F.col("sent") > thresholds.conversation_bytes)
         .select(
             *CONVERSATION,
@@ -119,27 +108,11 @@ def top_conversations(
     return top(large, k, "total_mb", CONVERSATION)
 
 
-def classify_conversations(conversations: DataFrame, model: Classifier | None = None) -> DataFrame:
-    """Add a `description` and a `risk_classification` to the rows of `top_conversations`.
-
-    Without a `model`, the label comes from a few rules of thumb on the described facts.
-    """
+def classify_conversations(conversations: DataFrame, model: Classifier = RuleModel()) -> DataFrame:
+    """Add a `description` to the rows of `top_conversations`, and the model's label for it."""
     description = render(CONVERSATION_FORMAT, total_mb=fixed_point("total_mb", 2))
     described = conversations.withColumn("description", description)
-    if model:
-        return classify_text(described, "description", RISK_LABELS, model, "risk_classification")
-
-    outbound = (F.col("src_type") == "Internal") & (F.col("dst_type") == "External")
-    chatty = ~goes_to(WEB_PORTS) & (F.col("flow_count") > _CHATTY_FLOWS)
-    label = (
-        F.when(F.col("description").isNull(), None)
-        .when(goes_to(DNS_PORTS), DNS_ANOMALY)
-        .when(outbound & (F.col("total_mb") > _EXFILTRATION_MB), EXFILTRATION)
-        .when(outbound & chatty, COMMAND_AND_CONTROL)
-        .when(F.col("total_mb") > _HIGH_VOLUME_MB, HIGH_VOLUME)
-        .otherwise(NORMAL)
-    )
-    return described.withColumn("risk_classification", label)
+    return classify_text(described, "description", RISK_LABELS, model, "risk_classification")
 
 
 def security_posture(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -158,10 +131,10 @@ def security_posture(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     sources = (
         flows.groupBy("src_ip", "dst_port")
         .agg(
-            F.count("*").alias("flows"),
+            flow_count(flows).alias("flows"),
             F.sum("in_bytes").alias("bytes"),
-            F.min("ingestion_time").alias("first_seen"),
-            F.max("ingestion_time").alias("last_seen"),
+            earliest(flows).alias("first_seen"),
+            latest(flows).alias("last_seen"),
         )
         .groupBy("src_ip")
         .agg(

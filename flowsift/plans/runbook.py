@@ -8,8 +8,21 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.operators import anomalies, detections, forecast, health, ocsf, traffic, triage
+from flowsift.operators import (
+    anomalies,
+    detections,
+    forecast,
+    health,
+    narratives,
+    ocsf,
+    summaries,
+    traffic,
+    triage,
+)
+from flowsift.operators.inference import Model
+from flowsift.operators.rule_model import RuleModel
 from flowsift.plans.parallel import for_each
+from flowsift.sources.scratch import materialize
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 Reports = Mapping[str, Callable[[], DataFrame]]
@@ -40,44 +53,67 @@ def daily_runbook(
     folder: str,
     run_date: date,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    model: Model | None = None,
 ) -> DataFrame:
     """Run all twenty reports over the flows and their OCSF events; return the stored row counts.
 
-    A report is stored in `<folder>/<report>/run_date=<date>`. The date labels the run and filters
-    nothing. A rerun replaces the reports of its own date only.
+    A report is stored in `<folder>/<report>/run_date=<date>`, and beside them, as `model_calls`,
+    all that the model was asked and answered. The date labels the run and filters nothing. A rerun
+    replaces the reports of its own date only.
+
+    Four summaries are written first. Apart from the two lists of newest rows, the reports read
+    those and not the large tables.
     """
+    spark, run = flows.sparkSession, f"run_date={run_date:%Y-%m-%d}"
+    model = model or RuleModel(thresholds.threat_ports)
+    shared = {
+        "conversations": summaries.by_conversation(flows),
+        "protocol_hours": summaries.by_protocol_and_hour(flows),
+        "hours": traffic.by_hour(flows),
+        "event_totals": summaries.events_by_conversation(events),
+    }
+    written = for_each(spark, shared, lambda name: materialize(shared[name]))
+    talks, protocol_hours, hours, event_totals = written.values()
     reports = {
-        "table_health": lambda: health.table_health(flows, events),
+        "table_health": lambda: health.table_health(talks, event_totals),
         "latest_flows": lambda: health.latest_flows(flows),
         "latest_ocsf_events": lambda: ocsf.latest_ocsf_events(events),
-        "mapping_consistency": lambda: ocsf.mapping_consistency(events),
-        "hourly_traffic": lambda: traffic.hourly_traffic(flows),
-        "protocol_distribution": lambda: traffic.protocol_distribution(flows),
-        "top_sources": lambda: traffic.top_sources(flows),
-        "top_destinations": lambda: traffic.top_destinations(flows),
-        "top_services": lambda: traffic.top_services(flows),
-        "direction_by_protocol": lambda: ocsf.direction_by_protocol(events),
-        "port_scans": lambda: detections.port_scans(flows, thresholds),
-        "exfiltration_candidates": lambda: detections.exfiltration_candidates(flows, thresholds),
-        "dns_anomalies": lambda: detections.dns_anomalies(flows, thresholds),
-        "hourly_anomalies": lambda: anomalies.hourly_anomalies(flows, thresholds),
-        "suspicious_inbound": lambda: detections.suspicious_inbound(events, thresholds),
-        "forecast_traffic": lambda: forecast.forecast_traffic(flows),
-        "forecast_by_protocol": lambda: forecast.forecast_by_protocol(flows),
-        "handoff_brief": lambda: triage.handoff_brief(triage.top_threats(flows, thresholds)),
+        "mapping_consistency": lambda: ocsf.mapping_consistency(event_totals),
+        "hourly_traffic": lambda: traffic.traffic_trend(hours),
+        "protocol_distribution": lambda: traffic.protocol_distribution(protocol_hours),
+        "top_sources": lambda: traffic.top_sources(talks),
+        "top_destinations": lambda: traffic.top_destinations(talks),
+        "top_services": lambda: traffic.top_services(talks),
+        "direction_by_protocol": lambda: ocsf.direction_by_protocol(event_totals),
+        "port_scans": lambda: detections.port_scans(talks, thresholds),
+        "exfiltration_candidates": lambda: detections.exfiltration_candidates(talks, thresholds),
+        "dns_anomalies": lambda: detections.dns_anomalies(talks, thresholds),
+        "hourly_anomalies": lambda: anomalies.grade_hours(hours, thresholds),
+        "suspicious_inbound": lambda: detections.suspicious_inbound(event_totals, thresholds),
+        "forecast_traffic": lambda: forecast.forecast_traffic(protocol_hours),
+        "forecast_by_protocol": lambda: forecast.forecast_by_protocol(protocol_hours),
+        "handoff_brief": lambda: triage.handoff_brief(triage.top_threats(talks, thresholds)),
         "classify_conversations": lambda: triage.classify_conversations(
-            triage.top_conversations(flows, thresholds)
+            triage.top_conversations(talks, thresholds), model
         ),
         "posture_brief": lambda: triage.posture_brief(
-            triage.security_posture(flows, thresholds), thresholds
+            triage.security_posture(talks, thresholds), thresholds
         ),
     }
-    stored = _store(flows.sparkSession, reports, folder, f"run_date={run_date:%Y-%m-%d}")
+    stored = _store(spark, reports, folder, run)
+    asked = [stored[name] for name in ("handoff_brief", "posture_brief", "classify_conversations")]
+    _store(spark, {"model_calls": lambda: narratives.model_calls(*asked, model)}, folder, run)
     return health.row_counts(stored).select(
         F.lit(run_date).alias("run_date"), F.col("table_name").alias("report"), "row_count"
     )
 
 
+def read_report(spark: SparkSession, folder: str, report: str, run_date: date) -> DataFrame:
+    """A report that `daily_runbook` stored, led by its `run_date`."""
+    rows = spark.read.parquet(f"{folder}/{report}/run_date={run_date:%Y-%m-%d}")
+    return rows.select(F.lit(run_date).alias("run_date"), "*")
+
+
 def _store(spark: SparkSession, reports: Reports, folder: str, run: str) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
         report, path = reports[name](), f"{folder}/{name}/{run}"

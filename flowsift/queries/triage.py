@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.operators import narratives, triage
-from flowsift.operators.inference import Classifier, Writer
+from flowsift.operators.inference import Classifier, Model, Writer
+from flowsift.operators.rule_model import RuleModel
 from flowsift.plans import runbook
 from flowsift.queries import sql
 from flowsift.queries.snapshot import now, output_warehouse, read_events, read_flows
@@ -47,7 +48,7 @@ HANDOFF_BRIEF_SQL = f"""
 """
 
 
-def threat_narrative(spark: SparkSession, data_dir: str, model: Writer | None = None) -> DataFrame:
+def threat_narrative(spark: SparkSession, data_dir: str, model: Writer = RuleModel()) -> DataFrame:
     """The shift handoff, written by the caller's language model or else drafted by rules."""
     return narratives.threat_narrative(top_threats(spark, data_dir), model)
 
@@ -68,7 +69,7 @@ TOP_CONVERSATIONS_SQL = f"""
 
 
 def classify_conversations(
-    spark: SparkSession, data_dir: str, model: Classifier | None = None
+    spark: SparkSession, data_dir: str, model: Classifier = RuleModel()
 ) -> DataFrame:
     """The largest conversations in words, each labelled by the caller's model or else by rules."""
     return triage.classify_conversations(top_conversations(spark, data_dir), model)
@@ -122,7 +123,7 @@ POSTURE_BRIEF_SQL = rf"""
 """
 
 
-def posture_narrative(spark: SparkSession, data_dir: str, model: Writer | None = None) -> DataFrame:
+def posture_narrative(spark: SparkSession, data_dir: str, model: Writer = RuleModel()) -> DataFrame:
     """The executive summary, written by the caller's language model or else drafted by rules."""
     return narratives.posture_narrative(security_posture(spark, data_dir), model)
 
@@ -133,10 +134,9 @@ def daily_runbook(
     output_dir: str | None = None,
     run_date: date | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    model: Model | None = None,
 ) -> DataFrame:
-    """Store the flows' events, run and store all twenty reports, and count each one's rows."""
-    warehouse = output_warehouse(spark, output_dir)
-    mapped = read_events(spark, data_dir, "stream")
-    events = warehouse.rebuild("runbook_events", mapped)
-    flows, folder = read_flows(spark, data_dir), warehouse.folder("reports")
-    return runbook.daily_runbook(flows, events, folder, run_date or now().date(), thresholds)
+    """Run and store all twenty reports and the model's texts, and count each report's rows."""
+    flows, events = read_flows(spark, data_dir), read_events(spark, data_dir, "stream")
+    folder = output_warehouse(spark, output_dir).folder("reports")
+    return runbook.daily_runbook(flows, events, folder, run_date or now().date(), thresholds, model)

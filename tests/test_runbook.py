@@ -7,7 +7,7 @@ from flowsift.plans import runbook
 from flowsift.queries.catalog import all_queries, sql_of
 from flowsift.queries.snapshot import now, read_events, read_flows, read_raw_tables
 from flowsift.thresholds import Thresholds
-from tests.builders import flow, keyed
+from tests.builders import flow, keyed, tuples
 from tests.comparison import assert_matches_sql
 
 
@@ -41,3 +41,27 @@ def test_a_rerun_replaces_its_own_date_only(spark, make, odd_dir, tmp_path):
     for report in counts:
         if statement := sql_of(all_queries()[report]):
             assert_matches_sql(stored(report, today), statement, odd_dir)
+
+
+def test_the_runbook_shares_its_scans_and_records_the_models_calls(spark, make, tmp_path):
+    scans = spark.sparkContext.accumulator(0)
+
+    def count_scan(batches):
+        scans.add(1)
+        yield from batches
+
+    def model(prompts, labels=None, **settings):
+        return [labels[-1] if labels else repr(settings) for _ in prompts]
+
+    rows = make.flows([flow(in_bytes=2**23), flow(in_bytes=2**30, dst_port=None)]).coalesce(1)
+    flows, today = rows.mapInArrow(count_scan, rows.schema), date(2024, 1, 31)
+    runbook.daily_runbook(flows, to_ocsf(flows), str(tmp_path), today, model=model)
+    assert scans.value <= 8
+
+    calls = runbook.read_report(spark, str(tmp_path), "model_calls", today)
+    assert tuples(calls, "task", "item", "temperature", "answer") == [
+        ("classification", 1, None, None),
+        ("classification", 2, None, "DNS Anomaly"),
+        ("posture_narrative", 1, 0.2, "{'max_tokens': 1024, 'temperature': 0.2}"),
+        ("threat_narrative", 1, 0.3, "{'max_tokens': 1024, 'temperature': 0.3}"),
+    ]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from flowsift.operators import narratives, triage
+from flowsift.schemas import HIGH_VOLUME
 from tests.builders import dicts, flow, keyed, tuples
 
 MB = 2**20
@@ -70,7 +71,7 @@ def test_only_selected_and_described_conversations_reach_a_model(make):
         flow(dst_port=port, in_bytes=(port or 10) * 9 * MB) for port in (7, 8, 9, None)
     )
     labelled = triage.classify_conversations(triage.top_conversations(flows, k=2), model)
-    assert keyed(labelled, "dst_port", "risk_classification") == {9: triage.HIGH_VOLUME, None: None}
+    assert keyed(labelled, "dst_port", "risk_classification") == {9: HIGH_VOLUME, None: None}
 
 
 def test_an_answer_that_is_no_label_fails_the_job(troubled):
