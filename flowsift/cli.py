@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
@@ -69,6 +71,11 @@ PRESET = _option("--preset", "JSON file of a preset; see preset-show", type=Path
 THRESHOLDS = _option(
     "--threshold", "NAME=VALUE; may be repeated", type=_threshold, action="append", default=[]
 )
+MODEL = _option("--model", "module:callable of a language model", type=pkgutil.resolve_name)
+RESULT = (
+    _option("--save", "new folder for the whole result as Parquet"),
+    _option("--rows", "how many rows to print if the result is not saved", type=int, default=50),
+)
 MAPPING = (
     _option("--profile", "definition of private addresses", choices=PRIVATE_PREFIXES),
     _option("--run-time", "time for flows that have none", type=datetime.fromisoformat),
@@ -161,18 +168,21 @@ def preset_show(_: Arguments) -> None:
     print(presets.flow_preset().to_json())
 
 
-@_command(*WAREHOUSE, SOURCE, PRESET, _option("--rows", "sample size", type=int, default=1000))
+@_command(*WAREHOUSE, PRESET, _option("--rows", "sample size", type=int, default=1000))
 def preset_preview(args: Arguments) -> None:
-    """Show each stage of a preset on the newest flows, without writing."""
-    flows = _flows(_warehouse(args), args)
-    _show(**presets.preview_mapping(flows, _preset(args), args.rows)._asdict())
+    """Show each stage of a preset on the newest rows of its source, without writing."""
+    preset = _preset(args)
+    source = _warehouse(args).read(preset.source_table)
+    _show(**presets.preview_mapping(source, preset, args.rows)._asdict())
 
 
-@_command(*WAREHOUSE, SOURCE, PRESET)
+@_command(*WAREHOUSE, PRESET, _option("--registry", "JSON list of preset files", type=Path))
 def preset_load(args: Arguments) -> None:
-    """Rebuild a preset's silver and gold tables from the stored flows."""
+    """Rebuild the silver and gold tables of a preset, or of a registry, from their sources."""
     store = _warehouse(args)
-    print(f"events={ocsf.load_preset(store, _flows(store, args), _preset(args)).count()}")
+    chosen = presets.read_registry(args.registry) if args.registry else [_preset(args)]
+    for name, gold in ocsf.load_registry(store, store.read, chosen).items():
+        print(f"{name}={gold.count()}")
 
 
 @_command(_option("path", "Parquet table of delivered flows"), *WAREHOUSE, PRESET)
@@ -190,13 +200,14 @@ def preset_upsert(args: Arguments) -> None:
     _option("--run-date", "default: today", type=date.fromisoformat),
     OUTPUT,
     THRESHOLDS,
+    MODEL,
 )
 def daily_runbook(args: Arguments) -> None:
-    """Run and store the twenty operations and security reports."""
+    """Run and store the twenty operations and security reports, and the model's narratives."""
     store = _warehouse(args)
     flows, events = _flows(store, args), store.read(args.events, OCSF_EVENTS)
     folder, day = args.output or store.folder("reports"), args.run_date or datetime.now(UTC).date()
-    _show(reports=runbook.daily_runbook(flows, events, folder, day, _thresholds(args)))
+    _show(reports=runbook.daily_runbook(flows, events, folder, day, _thresholds(args), args.model))
 
 
 @_command(*WAREHOUSE, SOURCE, OUTPUT, THRESHOLDS)
@@ -221,15 +232,31 @@ def feed(args: Arguments) -> None:
 )
 def stream(args: Arguments) -> None:
     """Run a streaming job from where it last stopped."""
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("flowsift").setLevel(logging.INFO)
     _streaming_job(_warehouse(args), args).run(args.always_on, args.interval)
 
 
-@_command(_option("statement", "Spark SQL over the tables, by their plain names"), *WAREHOUSE)
+@_command(*WAREHOUSE)
+def resend(args: Arguments) -> None:
+    """Deliver the records that a table refused during streaming ingestion."""
+    store = _warehouse(args)
+    streams.resend(store)
+    _show_sizes(store, *RAW_TABLES)
+
+
+@_command(*WAREHOUSE, _option("--target-mb", "size of a merged file", type=int, default=128))
+def compact(args: Arguments) -> None:
+    """Merge the small files of the raw tables. Stop their writers first."""
+    _show(days=ingest.compact_tables(_warehouse(args), args.target_mb * 2**20))
+
+
+@_command(_option("statement", "Spark SQL over the tables' plain names"), *WAREHOUSE, *RESULT)
 def sql(args: Arguments) -> None:
     """Run your own SQL over the tables of a warehouse."""
     store = _warehouse(args)
     store.create_views()
-    _show(result=store.spark.sql(args.statement))
+    _deliver("result", store.spark.sql(args.statement), args)
 
 
 @_command()
@@ -242,7 +269,8 @@ def queries(_: Arguments) -> None:
 @_command(
     _option("name", "see the queries command", choices=all_queries(), metavar="name"),
     _option("data", "a folder with one <table>.parquet per table, or a Parquet warehouse"),
-    _option("--save", "new folder for the whole result as Parquet"),
+    *RESULT,
+    MODEL,
     _option("--output-dir", "where a query that stores tables or models puts them"),
     _option("--as-of", "what a query on recent rows takes for now", type=datetime.fromisoformat),
     THRESHOLDS,
@@ -250,16 +278,12 @@ def queries(_: Arguments) -> None:
 def query(args: Arguments) -> None:
     """Run a ready-made query over a folder of tables."""
     function = all_queries()[args.name]
-    given = {name: getattr(args, name) for name in ("output_dir", "as_of") if getattr(args, name)}
+    given = {name: vars(args)[name] for name in ("output_dir", "as_of", "model") if vars(args)[name]}
     if args.threshold:
         given["thresholds"] = _thresholds(args)
     if unused := given.keys() - inspect.signature(function).parameters.keys():
         raise SystemExit(f"{args.name} does not take {', '.join(sorted(unused))}")
-    result = function(build_session(), args.data, **given)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(**{args.name: result})
+    _deliver(args.name, function(build_session(), args.data, **given), args)
 
 
 def _warehouse(args: Arguments) -> Warehouse:
@@ -321,6 +345,14 @@ def _show_sizes(store: Warehouse, *tables: str) -> None:
     _show(tables=health.row_counts({name: store.read(name) for name in tables}))
 
 
+def _deliver(name: str, result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        print(name)
+        result.show(args.rows, truncate=False)
+
+
 def _show(**reports: DataFrame) -> None:
     for name, report in reports.items():
         print(name)

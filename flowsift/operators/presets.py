@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from flowsift.operators.ocsf import DEFAULT_PRODUCT, Product, event_fields
 from flowsift.operators.ranking import contenders, top
 from flowsift.schemas import FLOW_KEY, FLOWS
 
+# The bundled presets, which map logs and traps to one table of device events.
+DEVICE_REGISTRY = Path(__file__).parent.parent / "presets" / "registry.json"
+
 # The columns of the bronze stage, and the flow columns behind the two that are renamed.
 BRONZE_COLUMNS = (
     "src_ip dst_ip src_port dst_port protocol_num protocol_name in_bytes in_packets tcp_flags tos "
@@ -42,7 +46,9 @@ class Preset:
     """How one source becomes flat OCSF events.
 
     `primary_key` names columns of the source, its time first. `silver_key` names the same columns
-    as the silver stage calls them.
+    as the silver stage calls them. The bronze stage reads `source_table`, and is known to the
+    others as `bronze_table` without being stored. `silver_input` and `gold_input` may name the
+    source or any earlier stage's table; by default each stage reads the one before it.
     """
 
     primary_key: Sequence[str]
@@ -52,12 +58,22 @@ class Preset:
     gold: Sequence[Field]
     silver_table: str
     gold_table: str
+    source_table: str = "netflow_v9"
+    bronze_table: str = "bronze"
+    silver_input: str | None = None
+    gold_input: str | None = None
 
     def __post_init__(self) -> None:
         if not self.primary_key or len(self.primary_key) != len(self.silver_key):
             raise ValueError("primary_key and silver_key must name the same, non-empty key")
         for fields in (self.bronze, self.silver, self.gold):
             check_fields(fields)
+        names = [self.source_table, self.bronze_table, self.silver_table, self.gold_table]
+        if len(set(names)) < len(names):
+            raise ValueError(f"the source and the stages need different names, not {names}")
+        for wanted, earlier in ((self.silver_input, names[:2]), (self.gold_input, names[:3])):
+            if wanted not in (None, *earlier):
+                raise ValueError(f"unknown input {wanted!r}; that stage can read {earlier}")
 
     @classmethod
     def from_json(cls, text: str) -> Preset:
@@ -70,9 +86,8 @@ class Preset:
 
     def stages(self, source: DataFrame) -> Stages:
         """Map every source row through the three stages."""
-        bronze = self.to_bronze(source)
-        silver = apply_mapping(bronze, self.silver)
-        return Stages(bronze, silver, apply_mapping(silver, self.gold))
+        silver = self.to_silver(source)
+        return Stages(self.to_bronze(source), silver, self.to_gold(source, silver))
 
     def to_bronze(self, source: DataFrame) -> DataFrame:
         """Map every source row to the bronze stage."""
@@ -80,7 +95,20 @@ class Preset:
 
     def to_silver(self, source: DataFrame) -> DataFrame:
         """Map every source row as far as the silver stage."""
-        return apply_mapping(self.to_bronze(source), self.silver)
+        given = source if self.silver_input == self.source_table else self.to_bronze(source)
+        return apply_mapping(given, self.silver)
+
+    def to_gold(self, source: DataFrame, silver: DataFrame) -> DataFrame:
+        """The gold stage of source rows whose `silver` stage is at hand."""
+        if self.gold_input == self.bronze_table:
+            return apply_mapping(self.to_bronze(source), self.gold)
+        return apply_mapping(source if self.gold_input == self.source_table else silver, self.gold)
+
+
+def read_registry(index: Path = DEVICE_REGISTRY) -> list[Preset]:
+    """The presets of a registry: a JSON list of preset files, relative to its own folder."""
+    names = json.loads(index.read_text())
+    return [Preset.from_json((index.parent / name).read_text()) for name in names]
 
 
 def flow_preset(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from flowsift.plans.parallel import for_each
 from flowsift.schemas import EVENT_LOGS, FLOWS, RAW_TABLES
 from flowsift.sources import netflow_v5, syslog
 from flowsift.sources.landing import delivery_id, read_payloads
+from flowsift.sources.merge import TARGET_FILE_BYTES, compact
 from flowsift.sources.scratch import cached
 from flowsift.sources.tables import Table, Warehouse
 
@@ -63,6 +65,37 @@ def describe_tables(tables: Mapping[str, Table]) -> DataFrame:
     return health.stack({name: describe(table) for name, table in tables.items()})
 
 
+def compact_tables(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the small files of the raw tables, and describe each day as it is afterwards."""
+
+    def compacted(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        before = table.file_sizes()
+        compact(table, target_bytes)
+        figures = {
+            day: {
+                "files_before": len(before.get(day, ())),
+                "files_after": len(sizes),
+                "bytes_after": sum(sizes),
+            }
+            for day, sizes in table.file_sizes().items()
+        }
+        layout = "map<string, struct<files_before: long, files_after: long, bytes_after: long>>"
+        of_day = F.from_json(F.lit(json.dumps(figures)), layout)[F.col("partition")]
+        return (
+            table.read(with_partitions=True)
+            .groupBy("day", table.partition_text().alias("partition"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct(F.struct(*table.shown)).alias("distinct_rows"),
+            )
+            .select("day", "row_count", "distinct_rows", F.inline(F.array(of_day)))
+            .withColumn("table_comment", F.lit(table.description()).cast("string"))
+        )
+
+    return health.stack(for_each(warehouse.spark, RAW_TABLES, compacted))
+
+
 def ingest_batch(warehouse: Warehouse, landing: str, layout: str = "envelopes") -> IngestCounts:
     """Ingest every post in a landing folder.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from flowsift.functions import times
 from flowsift.operators import health, ocsf
 from flowsift.operators.dedupe import dedupe_flows
-from flowsift.operators.mapping import apply_mapping
 from flowsift.operators.presets import Preset
 from flowsift.plans.parallel import for_each
 from flowsift.schemas import OCSF_EVENTS
@@ -103,14 +103,39 @@ def reconcile_days(flows: DataFrame, events: DataFrame, run_time: datetime) -> D
 
 
 def load_preset(warehouse: Warehouse, source: DataFrame, preset: Preset) -> DataFrame:
-    """Rebuild a preset's silver and gold tables from one row per primary key; return the gold.
+    """Rebuild a preset's silver and gold rows from one row per primary key; return the gold table.
 
-    Duplicates are resolved on the source's own columns, before the bronze stage drops some.
+    Duplicates are resolved on the source's own columns, before the bronze stage drops some. Presets
+    may share a gold table: each replaces only its own partition, named after its silver table.
     """
     survivors = dedupe_flows(source, preset.primary_key).drop("copies")
     silver, mapped = _silver_stage(warehouse, survivors, preset)
     silver.overwrite(mapped)
-    return warehouse.rebuild(preset.gold_table, apply_mapping(silver.read(), preset.gold))
+    events = preset.to_gold(survivors, silver.read())
+    columns = events.withColumn("preset", F.lit(preset.silver_table)).schema
+    gold = warehouse.table(preset.gold_table, columns, partition_by=["preset"])
+    gold.overwrite_partition(preset.silver_table, events)
+    return gold.read().drop("preset")
+
+
+def load_registry(
+    warehouse: Warehouse, read_source: Callable[[str], DataFrame], presets: Sequence[Preset]
+) -> dict[str, DataFrame]:
+    """Load each preset from the table that it names, and return the gold tables by name.
+
+    Nothing is written unless every source exists, every preset fits its source, and the presets
+    agree on their tables.
+    """
+    sources = {preset.source_table: read_source(preset.source_table) for preset in presets}
+    layouts: dict[str, list] = {}
+    for preset in presets:
+        layout = preset.stages(sources[preset.source_table]).gold.dtypes
+        if layouts.setdefault(preset.gold_table, layout) != layout:
+            raise ValueError(f"the presets disagree on the columns of {preset.gold_table}")
+    names = [*sources, *(preset.silver_table for preset in presets), *layouts]
+    if len(set(names)) < len(names):
+        raise ValueError(f"one preset would overwrite a table of another: {sorted(names)}")
+    return {p.gold_table: load_preset(warehouse, sources[p.source_table], p) for p in presets}
 
 
 def upsert_silver(warehouse: Warehouse, delivery: DataFrame, preset: Preset) -> DataFrame:

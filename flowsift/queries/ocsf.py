@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from flowsift.plans import ocsf as loads
 from flowsift.queries import sql
 from flowsift.queries.cleaning import DEDUPE_FLOWS_SQL
 from flowsift.queries.snapshot import now, output_warehouse, read_events, read_flows, read_logs
+from flowsift.sources.tables import read_table
 
 # Syslog messages as OCSF base events.
 LOG_EVENT_FIELDS = (
@@ -184,6 +187,36 @@ def preset_gold_load(
 PRESET_GOLD_LOAD_SQL = sql.gold_rows(f"({DEDUPE_FLOWS_SQL})", "stream")
 
 
+def preset_registry_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry: Path = presets.DEVICE_REGISTRY,
+) -> DataFrame:
+    """Load every preset of a registry, and return the first gold table: logs and traps in one."""
+    warehouse, read = output_warehouse(spark, output_dir), partial(read_table, spark, data_dir)
+    return next(iter(loads.load_registry(warehouse, read, presets.read_registry(registry)).values()))
+
+
+PRESET_REGISTRY_LOAD_SQL = f"""
+    SELECT 'event_logs' AS metadata__log_name, {sql.INGESTION_MILLIS} AS time, source AS device__ip,
+        msg_id AS metadata__event_code,
+        CASE WHEN severity BETWEEN 0 AND 7 THEN [6, 5, 5, 4, 3, 2, 1, 1][severity + 1] ELSE 0 END
+            AS severity_id,
+        message, structured_data AS raw_data
+    FROM (
+        SELECT DISTINCT ON (ingestion_time, source, msg_id, message) *
+        FROM event_logs ORDER BY COLUMNS(*) DESC NULLS LAST
+    )
+    UNION ALL
+    SELECT 'snmp_traps', {sql.INGESTION_MILLIS}, agent_address, trap_oid, 0, trap_name, varbinds
+    FROM (
+        SELECT DISTINCT ON (ingestion_time, agent_address, trap_oid, varbinds) *
+        FROM snmp_traps ORDER BY COLUMNS(*) DESC NULLS LAST
+    )
+"""
+
+
 def preset_preview(
     spark: SparkSession, data_dir: str, preset: presets.Preset | None = None, rows: int = 1000
 ) -> DataFrame:

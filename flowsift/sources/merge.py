@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from flowsift.sources.scratch import staged
 from flowsift.sources.tables import Table, latest_versions
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, one per key, whose key the table lacks."""
@@ -69,7 +71,7 @@ def append_versions(table: Table, rows: DataFrame, key: Sequence[str], insert: s
     table.append(rows)
 
 
-def compact(table: Table, target_bytes: int = 128 * 2**20) -> None:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge each partition's files toward `target_bytes`, and drop superseded versions.
 
     A partition whose files average half the target or more, or that has one file, is left alone.

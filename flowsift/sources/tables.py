@@ -108,6 +108,10 @@ class Table:
         hidden = self.partition_by if self.partition_value is not None else ()
         return [name for name in self.columns.names if name not in hidden]
 
+    def description(self) -> str | None:
+        """What the catalog says about the table, if it is listed."""
+        return self.catalog_name and self.spark.catalog.getTable(self.catalog_name).description
+
     def has_files(self) -> bool:
         """Whether anything has been written to the table."""
         return _first_entry(self.spark, self.path) is not None

@@ -9,7 +9,7 @@ import json
 from datetime import datetime, timedelta
 from random import Random
 
-from flowsift.operators.triage import RISK_LABELS
+from flowsift.schemas import RISK_LABELS
 from flowsift.schemas import CONVERSATION
 from tests.builders import LINK_OIDS, at, flow, metric, post, v5_packet, v5_record
 

@@ -1,10 +1,13 @@
 import json
 import shlex
+import sys
+from types import SimpleNamespace
 
 import pytest
 
 from flowsift.cli import main
-from tests.builders import metric
+from flowsift.operators.presets import DEVICE_REGISTRY
+from tests.builders import START, flow, metric, tuples
 
 
 @pytest.fixture
@@ -33,7 +36,7 @@ def test_from_posts_to_events_and_alerts(run, tmp_path):
     assert "port_scan" in run(f"feed {store} --threshold scan_ports=0")
 
     (tmp_path / "preset.json").write_text(run("preset-show").replace("network_activity", "flat"))
-    assert run(f"preset-load {store} --preset {tmp_path}/preset.json") == "events=1\n"
+    assert run(f"preset-load {store} --preset {tmp_path}/preset.json") == "flat=1\n"
     run(f"stream ocsf {store}")
     statement = "SELECT traffic.bytes_in + traffic__bytes_in FROM netflow_ocsf_stream JOIN flat"
     assert "1800" in run(f"sql '{statement} USING (time)' {store}")
@@ -54,3 +57,37 @@ def test_a_missing_table_is_an_error_and_not_an_empty_report(run, tmp_path):
     run(f"setup --warehouse {tmp_path}")
     with pytest.raises(FileNotFoundError, match="no table netflow_ocsf_stream"):
         run(f"daily-runbook --warehouse {tmp_path}")
+
+
+def test_a_whole_sql_result_can_be_saved(run, spark, tmp_path):
+    run(f"sql 'SELECT * FROM range(500)' --warehouse {tmp_path}/store --save {tmp_path}/result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 500
+
+
+def test_presets_load_logs_and_traps_into_one_table(run, make, warehouse):
+    store, registry = f"--warehouse {warehouse.location}", f"--registry {DEVICE_REGISTRY}"
+    entry = {"ingestion_time": START, "message": "fan stopped"}
+    warehouse.table("event_logs").append(make.logs([entry | {"severity": n} for n in (0, 3)]))
+    with pytest.raises(FileNotFoundError, match="no table snmp_traps"):
+        run(f"preset-load {store} {registry}")
+
+    warehouse.table("snmp_traps").append(make.traps([{"trap_name": "coldStart"}]))
+    assert run(f"preset-load {store} {registry}") == "device_events=2\n"
+    run(f"preset-load {store} --preset {DEVICE_REGISTRY.with_name('event_logs.json')}")
+    events = tuples(warehouse.read("device_events"), "metadata__log_name", "severity_id", "message")
+    assert events == [("event_logs", 4, "fan stopped"), ("snmp_traps", 0, "coldStart")]
+
+
+def test_a_named_model_reaches_narratives_labels_and_the_runbook(run, make, warehouse, monkeypatch):
+    def answer(prompts, labels=None, **_):
+        return [labels[-1] if labels else "all quiet"] * len(prompts)
+
+    monkeypatch.setitem(sys.modules, "stand_in", SimpleNamespace(answer=answer))
+    warehouse.table("netflow_v9").append(make.flows([flow(in_bytes=2**30)]))
+    warehouse.table("netflow_ocsf_stream")
+    where = f"{warehouse.location} --model stand_in:answer"
+    assert "all quiet" in run(f"query threat_narrative {where}")
+    assert "DNS Anomaly" in run(f"query classify_conversations {where}")
+    run(f"daily-runbook --warehouse {where}")
+    calls = warehouse.spark.read.parquet(warehouse.folder("reports", "model_calls"))
+    assert tuples(calls, "answer") == [("DNS Anomaly",), ("all quiet",), ("all quiet",)]

@@ -95,6 +95,24 @@ def test_a_preset_survives_being_written_as_json():
     assert Preset.from_json(flow_preset().to_json()) == flow_preset()
 
 
+def test_a_stage_reads_the_input_that_it_names(make):
+    preset = replace(flow_preset(), gold=[{"name": "hop", "from": "next_hop"}], gold_input="netflow_v9")
+    assert tuples(preset.stages(make.flows([flow(next_hop="10.0.0.9")])).gold) == [("10.0.0.9",)]
+    with pytest.raises(ValueError, match="unknown input"):
+        replace(preset, silver_input="network_activity")
+
+
+def test_one_beaten_row_rewrites_only_its_hour(make, warehouse):
+    def stored_files():
+        return set(Path(warehouse.location).glob("netflow_normalized/epoch_hour=*/*.parquet"))
+
+    hours = [flow(ingestion_time=at(hours=hour)) for hour in range(4)]
+    loads.upsert_silver(warehouse, make.flows(hours), flow_preset())
+    before = stored_files()
+    silver = loads.upsert_silver(warehouse, make.flows([flow(in_bytes=101)]), flow_preset())
+    assert (len(before), len(before & stored_files()), len(silver.columns)) == (4, 3, 18)
+
+
 def test_the_preset_decides_key_and_columns(make, warehouse):
     key, gold = ["ingestion_time", "src_ip"], [{"name": "size", "from": "in_bytes"}]
     preset = replace(flow_preset(), primary_key=key, silver_key=key, gold=gold, gold_table="sizes")
