@@ -15,6 +15,7 @@ from flowsift.functions import times
 from flowsift.functions.addresses import is_private
 from flowsift.functions.services import ADMIN_PORTS, DNS_PORTS, WEB_PORTS, goes_to
 from flowsift.models.training import in_fixed_layout
+from flowsift.operators.tuning import latest_verdicts
 from flowsift.schemas import CONVERSATION
 from flowsift.sources.scratch import cached
 
@@ -54,18 +55,13 @@ def conversation_features(flows: DataFrame) -> DataFrame:
 
 def with_verdicts(conversations: DataFrame, labels: DataFrame, test_from: datetime) -> DataFrame:
     """Add each conversation's latest `risk_label`, and its `split` by the time of that verdict."""
-    verdicts = (
-        labels.dropna(subset=["risk_label"])
-        .groupBy(*CONVERSATION)
-        .agg(F.max(F.struct("labeled_at", "label_id", "risk_label")).alias("verdict"))
-    )
     split = (
         F.when(F.col("verdict").isNull(), "unlabeled")
         .when(F.col("verdict.labeled_at") < times.instant(test_from), "train")
         .otherwise("test")
     )
     return (
-        conversations.join(verdicts, list(CONVERSATION), "left")
+        conversations.join(latest_verdicts(labels), list(CONVERSATION), "left")
         .withColumns({"risk_label": F.col("verdict.risk_label"), "split": split})
         .drop("verdict")
     )

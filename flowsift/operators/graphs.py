@@ -60,26 +60,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def laid_out(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition written links by `src_ip` once; yield a function that joins hosts (`ip`) to them.
+def laid_out(links: DataFrame, degrees: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition written links by `src_ip` once; yield a function that joins hosts to their links.
 
-    Only the hosts are shuffled for that join. A hub's links are dealt into shares of bounded size,
-    and the hub is repeated for each.
+    Only the hosts are shuffled for that join. Both they and `degrees` have an `ip` and its number
+    of links, `degree`. A hub's links are dealt into shares of bounded size, and the hub is repeated
+    for each.
     """
-    needed = F.ceil(F.count("*") / _LINKS_PER_SHARE).alias("shares")
-    hubs = materialize(links.groupBy("src_ip").agg(needed).where("shares > 1"))
-    place, shares = ["src_ip", "share"], F.coalesce("shares", F.lit(1))
-    dealt = links.join(hubs, "src_ip", "left").select(
-        *links.columns, F.pmod(F.xxhash64(*links.columns), shares).alias("share")
-    )
+    place, shares = ["src_ip", "share"], F.floor(F.col("degree") / _LINKS_PER_SHARE) + 1
+    hubs = materialize(degrees.where(shares > 1).selectExpr("ip AS src_ip", "degree"))
+    share = F.zeroifnull(F.pmod(F.xxhash64(*links.columns), shares)).alias("share")
+    dealt = links.join(hubs, "src_ip", "left").select(*links.columns, share)
 
     def follow(hosts: DataFrame) -> DataFrame:
-        return (
-            hosts.withColumnRenamed("ip", "src_ip")
-            .join(hubs, "src_ip", "left")
-            .withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-            .join(arranged, place)
-        )
+        repeated = hosts.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        return repeated.withColumnRenamed("ip", "src_ip").join(arranged, place)
 
     with cached(dealt.repartition(*place).sortWithinPartitions(*place)) as arranged:
         # Spark plans with a cached table's partitioning only once the cache is filled.
@@ -128,9 +123,11 @@ def compromise_reach(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
         .select("src_ip", "dst_ip", F.unix_micros("ingestion_time").alias("at"))
         .distinct()
     )
+    senders = hops.groupBy(F.col("src_ip").alias("ip"))
+    degrees = materialize(senders.agg(F.count("*").alias("degree")))
 
     def advance(hosts: DataFrame) -> DataFrame:
-        onward = follow(hosts.where("improved")).where(F.col("at") > F.col("reached"))
+        onward = follow(hosts.where("improved").join(degrees, "ip")).where("`at` > reached")
         arrivals = onward.selectExpr("dst_ip AS ip", "at")
         earliest = F.least(F.min("reached"), F.min("at"))
         return (
@@ -142,7 +139,7 @@ def compromise_reach(flows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
             )
         )
 
-    with laid_out(hops) as follow:
+    with laid_out(hops, degrees) as follow:
         hosts = iterate(suspects, advance, lambda hosts: hosts.where("improved").isEmpty())
     is_suspect = F.col("reached") == _BEFORE_ALL_TIME
     return hosts.select(
@@ -176,14 +173,17 @@ def host_dependency_rank(
     shares = [f"{damping}D * {name} / callees AS {name}" for name in ("weight", "gain")]
     sums = [F.sum(name).alias(name) for name in start.columns[1:]]
 
+    def with_degree(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("degree", F.col("callees"))
+
     def spread(ranks: DataFrame) -> DataFrame:
         for _ in range(_RANK_STEPS_PER_PASS):
-            inflow = follow(ranks).selectExpr("dst_ip AS ip", *shares)
+            inflow = follow(with_degree(ranks)).selectExpr("dst_ip AS ip", *shares)
             ranks = base.unionByName(inflow, allowMissingColumns=True).groupBy("ip").agg(*sums)
         return ranks
 
     still_moving = F.col("gain") > tolerance / (1 + tolerance)
-    with laid_out(links) as follow:
+    with laid_out(links, with_degree(hosts)) as follow:
         ranks = iterate(start, spread, lambda ranks: ranks.where(still_moving).isEmpty())
     score = F.col("weight") / ranks.agg(F.sum("weight")).scalar()
     return ranks.select("ip", "callers", "callees", score.alias("score"))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsift.operators import devices, templates, traps
+from flowsift.operators import devices, outages, templates, traps
 from flowsift.queries import sql
 from flowsift.queries.snapshot import now, read_flows, read_logs, read_raw_tables, read_traps
 from flowsift.sources.tables import read_table
@@ -185,3 +185,23 @@ LOG_BURSTS_SQL = """
 def syslog_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The templates behind the log messages, counted per device, with rare and new ones marked."""
     return templates.syslog_templates(read_logs(spark, data_dir))
+
+
+def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic that used each failed link in the hour before, and how many senders went silent."""
+    return outages.outage_impact(read_traps(spark, data_dir), read_flows(spark, data_dir))
+
+
+OUTAGE_IMPACT_SQL = f"""
+    SELECT agent_address, if_index, down_at, up_at, count(f.ingestion_time) AS flow_count,
+        coalesce(sum(in_bytes), 0)::BIGINT AS total_bytes,
+        count(DISTINCT nullif(src_ip, '')) AS senders,
+        count(DISTINCT nullif(src_ip, '')) FILTER (NOT EXISTS (
+            FROM netflow_v9 later WHERE later.src_ip = f.src_ip AND later.ingestion_time >= down_at
+                AND (up_at IS NULL OR later.ingestion_time < up_at)
+        )) AS silent_senders
+    FROM ({LINK_OUTAGES_SQL})
+    LEFT JOIN netflow_v9 f ON agent_host = agent_address AND if_index IN (input_snmp, output_snmp)
+        AND f.ingestion_time >= down_at - INTERVAL 1 HOUR AND f.ingestion_time < down_at
+    GROUP BY 1, 2, 3, 4
+"""

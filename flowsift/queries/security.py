@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsift.operators import anomalies, detections, graphs, hunting
+from flowsift.operators import anomalies, detections, graphs, hunting, tuning
 from flowsift.plans import exports
 from flowsift.queries import sql
 from flowsift.queries.snapshot import output_warehouse, read_events, read_flows, read_logs
+from flowsift.sources.tables import read_table
 from flowsift.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 
@@ -277,3 +278,41 @@ COMPROMISE_REACH_SQL = f"""
 def host_dependency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Internal hosts scored by how much the rest of the network depends on them."""
     return graphs.host_dependency_rank(read_flows(spark, data_dir))
+
+
+def threshold_tuning(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """How many alerts other thresholds would raise, and how they agree with analysts' verdicts."""
+    labels = read_table(spark, data_dir, "conversation_labels")
+    return tuning.threshold_tuning(read_flows(spark, data_dir), labels, thresholds)
+
+
+THRESHOLD_TUNING_SQL = f"""
+    WITH judged AS (
+        FROM netflow_v9 LEFT JOIN (
+            SELECT DISTINCT ON (src_ip, dst_ip, dst_port, protocol_name) * FROM conversation_labels
+            WHERE risk_label IS NOT NULL ORDER BY labeled_at DESC, label_id DESC
+        ) USING (src_ip, dst_ip, dst_port, protocol_name)
+    ), subjects AS (
+        SELECT 'port_scan' AS detection, count(DISTINCT dst_port) AS score, NULL::BOOLEAN AS bad
+        FROM judged GROUP BY src_ip
+        UNION ALL SELECT 'dns_volume', count(*), bool_or(risk_label = 'DNS Anomaly')
+        FROM judged WHERE {sql.IS_DNS} GROUP BY src_ip
+        UNION ALL SELECT 'dns_tunneling', avg(in_bytes), bool_or(risk_label = 'DNS Anomaly')
+        FROM judged WHERE {sql.IS_DNS} GROUP BY src_ip
+        UNION ALL SELECT 'exfiltration', sum(in_bytes), bool_or(risk_label LIKE '%Exfiltration')
+        FROM judged WHERE {sql.IS_OUTBOUND} GROUP BY src_ip, dst_ip, dst_port, protocol_name
+    ), settings AS (
+        SELECT detection, usual, unnest(range(-6, 7))::INT AS step,
+            if(detection = 'port_scan', NULL, 1) AS has_verdicts
+        FROM (VALUES ('port_scan', 20), ('dns_volume', 2000), ('dns_tunneling', 200),
+            ('exfiltration', 10_000_000)) AS defaults (detection, usual)
+    )
+    SELECT detection, step, threshold, count(*) FILTER (score > threshold) AS alerts,
+        has_verdicts * count(*) FILTER (score > threshold AND bad) AS true_alerts,
+        has_verdicts * count(*) FILTER (score > threshold AND NOT bad) AS false_alerts,
+        count(*) FILTER (bad) - true_alerts AS missed
+    FROM (SELECT *, usual * pow(2, step) AS threshold FROM settings)
+    LEFT JOIN subjects USING (detection) GROUP BY detection, step, threshold, has_verdicts
+"""

@@ -100,9 +100,10 @@ def test_a_graph_pass_shuffles_no_links_and_splits_a_hub(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     links = session.range(3000).selectExpr("string(id DIV 2900) AS src_ip", "string(id) AS dst_ip")
-    with graphs.laid_out(links) as follow:
-        reached = follow(session.range(2).selectExpr("string(id) AS ip"))
-        text = reached._jdf.queryExecution().executedPlan().toString()
-        shares = [row["count"] for row in reached.groupBy("src_ip", "share").count().collect()]
-    assert text.count("ENSURE_REQUIREMENTS") == 1
+    hosts = session.sql("VALUES ('0', 2900), ('1', 100) AS hosts (ip, degree)")
+    with graphs.laid_out(links, hosts) as follow:
+        text = follow(hosts)._jdf.queryExecution().executedPlan().toString()
+        shares = [n for *_, n in follow(hosts).groupBy("src_ip", "share").count().collect()]
+    above_the_links, cached, _ = text.partition("InMemoryTableScan")
+    assert cached and above_the_links.count("Exchange") == 1
     assert sum(shares) == 3000 and max(shares) < 200

@@ -30,7 +30,7 @@ def test_setup_describes_every_column_and_keeps_rows(spark, odd_dir, tmp_path, s
         assert column["row_count"] == len(values)
         assert column["filled_count"] == len(values) - values.count(None)
         assert column["comment"] and " " not in column["data_type"]
-    assert spark.table(f"{schema}.snmp_traps").columns == list(stored["snmp_traps"][0])
+    assert spark.table(f"{schema}.snmp_traps").columns == [*stored["snmp_traps"][0], "day"]
     assert list((tmp_path / "snmp_traps").glob(f"day=*/*.{storage_format}"))
     assert all(column.description for column in spark.catalog.listColumns(f"{schema}.snmp_traps"))
     assert len({spark.catalog.getTable(f"{schema}.{name}").description for name in stored}) == 4
