@@ -67,7 +67,8 @@ class Predictors:
     def _cells(self, history: np.ndarray, following: np.ndarray) -> np.ndarray:
         """For each predictor, the two cells of each byte."""
         history = np.repeat(history, 2)
-        nibbles, contexts = (t.take(following, axis=0).ravel() for t in (_NIBBLES, _NIBBLE_CONTEXTS))
+        nibbles = _NIBBLES.take(following, axis=0).ravel()
+        contexts = _NIBBLE_CONTEXTS.take(following, axis=0).ravel()
         cells, base = np.empty((len(self.orders), len(history)), np.uint64), 0
         for row, order, bits in zip(cells, self.orders, self._cell_bits()):
             np.right_shift(history, 64 - 8 * order, out=row)

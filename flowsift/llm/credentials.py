@@ -10,8 +10,9 @@ from string import ascii_letters, ascii_uppercase, digits, hexdigits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsift.functions.evaluation import let
 from flowsift.llm.frames import text_of, with_fields
-from flowsift.llm.spans import find_all, let, mask
+from flowsift.llm.spans import find_all, mask
 
 
 @dataclass(frozen=True)
@@ -132,8 +133,8 @@ def _entropy_spans(
             runs(candidate.value, characters.alphabet, characters.window),
             lambda run: peak_entropy(run.value, characters) >= characters.min_bits,
         )
-        kind, offset = f"entropy_{characters.name}", candidate.start
-        return F.transform(found, lambda run: _span(kind, rank, offset + run.start, offset + run.end))
+        kind, base = f"entropy_{characters.name}", candidate.start
+        return F.transform(found, lambda run: _span(kind, rank, base + run.start, base + run.end))
 
     def by_class(candidate: Column) -> Column:
         ranked = enumerate(classes, first_rank)

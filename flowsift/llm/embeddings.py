@@ -148,12 +148,12 @@ def near_duplicate_vectors(
     component, and is kept. Repeated rows link like any equal vectors. An empty table gives no rows.
     Other columns are ignored.
     """
-    rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    rows = embeddings.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
     finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < float("inf"))
-    usable = (F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).eqNullSafe(True)
-    distinct = materialize(
-        rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
+    not_zero = F.exists("vector", lambda x: x != 0)
+    usable = (F.col("id").isNotNull() & finite & not_zero).eqNullSafe(True)
+    equal = rows.where(usable).groupBy("vector")
+    distinct = materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     result = rows.where(~usable).selectExpr("id", "0L AS n_links", "id AS component_id")
 
     if index := _fit(distinct, threshold, recall, sample_size):

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowsift.functions.evaluation import pinned
+
 Columns = Mapping[str, Any]
 
 # Vectorised text code needs tens of bytes of working memory for each byte of a chunk.
@@ -32,13 +34,9 @@ def unused_name() -> str:
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, replacing any columns of the same names.
-
-    The struct passes through a generator, which keeps Catalyst from evaluating it again for each
-    field and each later filter.
-    """
+    """Evaluate a struct once and add its fields as columns, replacing any of the same names."""
     name = unused_name()
-    packed = rows.select("*", F.explode(F.array(struct)).alias(name))
+    packed = rows.select("*", pinned(struct).alias(name))
     fields = packed.schema[name].dataType.names
     return packed.drop(*fields).select("*", f"{name}.*").drop(name)
 

@@ -31,7 +31,9 @@ def components(links: DataFrame) -> DataFrame:
     return connected_components(links).toDF("id", "component_id")
 
 
-def deal_into_blocks(rows: DataFrame, keys: Sequence[str], load: Column, capacity: int) -> DataFrame:
+def deal_into_blocks(
+    rows: DataFrame, keys: Sequence[str], load: Column, capacity: int
+) -> DataFrame:
     """Add `n_blocks` and `block`, which split each key's rows by `id` into loads of `capacity`."""
     needed = F.ceil(F.sum(load) / capacity).cast("int").alias("n_blocks")
     crowded = materialize(rows.groupBy(*keys).agg(needed).where("n_blocks > 1"))

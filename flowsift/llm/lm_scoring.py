@@ -110,9 +110,8 @@ def fit_language_model(
     equally likely at first.
     """
     context, texts = docs.sparkSession.sparkContext, docs.select(text_of(text_col).alias("text"))
-    words = materialize(
-        texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    )
+    tallies = texts.mapInArrow(_count_words, "word long, n long")
+    words = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")))
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = F.col("n") >= frequency_cut_off(words, F.col("n"), max_broadcast_words)
     n_texts = docs.count()

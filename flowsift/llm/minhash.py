@@ -280,4 +280,5 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id
     repeated = exceptions.where("kept").select(id_col)
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(join_side(repeated), id_col, "left_semi").dropDuplicates([id_col]))
+    once = docs.join(join_side(repeated), id_col, "left_semi").dropDuplicates([id_col])
+    return single.union(once)

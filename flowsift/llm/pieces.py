@@ -116,7 +116,9 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 class _Segmentation:
     """A run of characters as a linked list of pieces, each stored at its first character."""
 
-    def __init__(self, vocabulary: Vocabulary, text: str, position_keys: np.ndarray, dropout: float):
+    def __init__(
+        self, vocabulary: Vocabulary, text: str, position_keys: np.ndarray, dropout: float
+    ):
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         ids = vocabulary.character_ids.take(points, mode="clip")
         self.pieces = np.append(ids, np.int32(vocabulary.none))

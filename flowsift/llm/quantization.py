@@ -23,7 +23,8 @@ def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndar
     half_norms, found = np.square(centres).sum(axis=1) / 2, []
     for part in np.array_split(points, len(points) * len(centres) // _CELLS_PER_STEP + 1):
         far = half_norms - part @ centres.T
-        found.append(far.argmin(1, keepdims=True) if count == 1 else far.argsort(1)[:, :count].copy())
+        order = far.argmin(axis=1, keepdims=True) if count == 1 else far.argsort(axis=1)
+        found.append(order[:, :count].copy())
     return np.concatenate(found)
 
 
@@ -43,9 +44,10 @@ def _subspaces(vectors: np.ndarray) -> np.ndarray:
 
 
 def _sufficient_probes(
-    sample: np.ndarray, centres: np.ndarray, cosine: float, recall: float, random: np.random.Generator
+    sample: np.ndarray, centres: np.ndarray, cosine: float, recall: float
 ) -> int:
     """The fewest probes that find `recall` of pairs made by turning sample vectors to `cosine`."""
+    random = np.random.default_rng(1)
     points = random.choice(sample, _TRIAL_PAIRS)
     across = random.standard_normal(points.shape, np.float32)
     across -= (across * points).sum(axis=1, keepdims=True) * points
@@ -55,7 +57,8 @@ def _sufficient_probes(
     needed = []
     for part in np.array_split(np.arange(_TRIAL_PAIRS), 32):
         ours, theirs = (_nearest(side[part], centres, len(centres)) for side in (points, partners))
-        needed.append(np.minimum((ours == theirs[:, :1]).argmax(1), (theirs == ours[:, :1]).argmax(1)))
+        either_finds_the_other = (ours == theirs[:, :1]) | (theirs == ours[:, :1])
+        needed.append(either_finds_the_other.argmax(axis=1))
     return int(np.quantile(np.concatenate(needed), recall, method="higher")) + 1
 
 
@@ -74,7 +77,7 @@ class Quantizer:
         centres = _k_means(sample, n_lists, random)
         residuals = sample - centres[_nearest(sample, centres)[:, 0]]
         codebooks = np.stack([_k_means(part, _CODEWORDS, random) for part in _subspaces(residuals)])
-        return cls(centres, codebooks, _sufficient_probes(sample, centres, cosine, recall, random))
+        return cls(centres, codebooks, _sufficient_probes(sample, centres, cosine, recall))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's lists to probe, its own first, its codes, and its distance from them."""
@@ -84,7 +87,9 @@ class Quantizer:
         missed = residuals - np.take_along_axis(self.codebooks, codes.T[:, :, None], axis=1)
         return lists, codes.astype(np.uint8), np.sqrt(np.square(missed).sum(axis=(0, 2)))
 
-    def squared_distances(self, list_number: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    def squared_distances(
+        self, list_number: int, codes: np.ndarray, queries: np.ndarray
+    ) -> np.ndarray:
         """From each coded vector of a list to each exact query, by a table for each subspace."""
         residuals = (queries - self.centres[list_number]).astype(np.float32)
         total = np.tile(np.square(residuals).sum(axis=1), (len(codes), 1))

@@ -115,8 +115,8 @@ REVISITS_SQL = """
 
 
 def _verdicts(scored: DataFrame, held_out: Column, cut_off: float) -> DataFrame:
-    predicted = (F.col("score") >= cut_off).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= cut_off).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_fold() -> Column:

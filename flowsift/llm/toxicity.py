@@ -136,7 +136,7 @@ def _is_distinctive(counts: pd.DataFrame, shares: np.ndarray) -> np.ndarray:
 def _discounted(
     counts: pd.DataFrame, distinctive: np.ndarray, shares: np.ndarray, discount: float
 ) -> np.ndarray:
-    """Each class's own count, scaled to the size of both, if distinctive, or else the shared one."""
+    """Each class's own count at the scale of both where distinctive, or else the shared one."""
     own = np.maximum(counts[list(_CLASSES)].to_numpy() - discount, 0) / shares
     return np.where(distinctive[:, None], own, counts[["shared"]].to_numpy() - discount)
 

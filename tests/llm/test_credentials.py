@@ -83,9 +83,9 @@ def test_the_allow_list_suppresses_entropy_but_not_known_forms(spark):
 
 
 def test_redaction_masks_overlapping_spans_once_without_python_or_a_shuffle(spark):
-    texts = [f"﻿😀 token='{'0f3a' * 10}'﻿ and {RANDOM_KEY}", "passwd=hunter22", *ODD_TEXTS]
+    texts = [f"\ufeff😀 token='{'0f3a' * 10}'\ufeff and {RANDOM_KEY}", "passwd=hunter22", *ODD_TEXTS]
     redacted = credentials.redact_secrets(credentials.find_secrets(documents(spark, texts)))
-    expected = ["﻿😀 [SECRET]'﻿ and [SECRET]", "[SECRET]", *ODD_TEXTS]
+    expected = ["\ufeff😀 [SECRET]'\ufeff and [SECRET]", "[SECRET]", *ODD_TEXTS]
     assert column(redacted, "text") == expected
     plan = redacted._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)

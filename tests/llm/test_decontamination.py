@@ -47,7 +47,8 @@ def test_hits_agree_with_sliding_every_window(spark, max_pattern_bytes):
 
 def test_passages_of_questions_and_answers_point_into_the_original_text(spark):
     text = "😀 Quiz:  WHAT is\nthe —  no. What   is THE capital?! It's Ñuble-city, they say."
-    items = table(spark, [("q1", "what is the capital", "Ñuble city")], "id string, q string, a string")
+    item = ("q1", "what is the capital", "Ñuble city")
+    items = table(spark, [item], "id string, q string, a string")
     row = find_contamination(
         documents(spark, [text]), items, item_id_col="id", item_text_cols=("q", "a")
     ).first()

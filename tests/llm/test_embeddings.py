@@ -51,7 +51,8 @@ def test_table_look_ups_give_the_distance_to_the_decoded_vector():
     parts = [book[chosen] for book, chosen in zip(quantizer.codebooks, codes[own].T)]
     decoded = quantizer.centres[0] + np.hstack(parts)
     expected = np.square(decoded[:, None] - points[:9]).sum(axis=2)
-    assert quantizer.squared_distances(0, codes[own], points[:9]) == pytest.approx(expected, abs=1e-5)
+    found = quantizer.squared_distances(0, codes[own], points[:9])
+    assert found == pytest.approx(expected, abs=1e-5)
     assert error[own] == pytest.approx(np.linalg.norm(decoded - points[own], axis=1), abs=1e-5)
 
 

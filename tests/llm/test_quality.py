@@ -22,7 +22,8 @@ def text(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(i, int(i % 4 > 0)) for i in range(200)] + [(0, 1), (1, 1), (2, None), (None, 0)]
-    return quality.fit_quality(documents(spark, map(text, range(300))), table(spark, labels, LABELS))
+    docs = documents(spark, map(text, range(300)))
+    return quality.fit_quality(docs, table(spark, labels, LABELS))
 
 
 def test_marginals_agree_with_summing_over_all_labellings():

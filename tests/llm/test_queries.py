@@ -54,7 +54,8 @@ ROWS = {
 def write_tables(folder, rows, extra_names=()):
     for name, ddl in SCHEMAS.items():
         schema = arrow_schema(ddl)
-        data = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows.get(name, [])], schema)
+        records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
+        data = pa.Table.from_pylist(records, schema)
         for extra in extra_names:
             data = data.append_column(extra, pa.array(["mine"] * len(data)))
         pq.write_table(data, folder / f"{name}.parquet")

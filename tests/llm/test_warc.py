@@ -75,7 +75,7 @@ def test_keys_reverse_the_host(spark):
 
 
 def test_small_payloads_null_ids_and_repeated_rows_stay_responses(spark, tmp_path):
-    rows = [(1, "u", "ab"), (2, "u", "ab"), *[(3, "u", "abc")] * 2, (None, "u", "abc"), (4, "u", "abc")]
+    rows = [(i, "u", "ab") for i in (1, 2)] + [(i, "u", "abc") for i in (3, 3, None, 4)]
     pages = table(spark, rows, SCHEMA)
     warc.write_archive(pages, str(tmp_path), min_revisit_bytes=3)
     records = warc.fetch(pages, str(tmp_path)).collect()
