@@ -278,7 +278,8 @@ def queries(_: Arguments) -> None:
 def query(args: Arguments) -> None:
     """Run a ready-made query over a folder of tables."""
     function = all_queries()[args.name]
-    given = {name: vars(args)[name] for name in ("output_dir", "as_of", "model") if vars(args)[name]}
+    optional = ("output_dir", "as_of", "model")
+    given = {name: getattr(args, name) for name in optional if getattr(args, name)}
     if args.threshold:
         given["thresholds"] = _thresholds(args)
     if unused := given.keys() - inspect.signature(function).parameters.keys():

@@ -112,7 +112,7 @@ def scanner_log_mentions(
     """For each port scanner, how often, where and how gravely device logs name it.
 
     Messages are cut into runs of digits and dots, which turns the search into an equality join
-    and keeps 10.0.0.5 from matching inside 10.0.0.53. Only the runs that name a scanner are counted.
+    and keeps 10.0.0.5 from matching inside 10.0.0.53. Only runs that name a scanner are counted.
     """
     scanners = port_scanners(flows.where(is_present("src_ip")), thresholds)
     scanners = materialize(scanners.select("src_ip", "unique_dst_ports"))

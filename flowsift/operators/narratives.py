@@ -35,7 +35,7 @@ def posture_narrative(
 def model_calls(
     handoff_brief: DataFrame, posture_brief: DataFrame, classified: DataFrame, model: Writer
 ) -> DataFrame:
-    """Every prompt with its settings and answer: the two narratives, and the labels already given."""
+    """Every prompt with its settings and answer: two narratives, and the labels already given."""
     # The conversations are a top list, so this window holds a few rows.
     by_size = Window.orderBy(F.desc("total_mb"), *map(F.asc_nulls_last, CONVERSATION))
     labels = classified.select(

@@ -84,7 +84,8 @@ class RuleModel:
         if posture := _POSTURE.search(prompt):
             actions = [action for name, action in _ACTIONS.items() if int(posture[name])]
             level = ("Low", "Medium", "High")[len(actions)]
-            return "\n".join([_OVERVIEW, *actions, _WATCH]).format(level=level, **posture.groupdict())
+            summary = "\n".join([_OVERVIEW, *actions, _WATCH])
+            return summary.format(level=level, **posture.groupdict())
         return "\n".join(map(self._advice, _FINDING.finditer(prompt))) or _NO_THREATS
 
     def _advice(self, finding: re.Match) -> str:

@@ -55,17 +55,16 @@ def events_by_conversation(events: DataFrame) -> DataFrame:
     def part(struct: str, *fields: str) -> Column:
         return F.struct(*(F.col(struct)[name].alias(name) for name in fields))
 
-    kept = events.withColumns(
-        {
-            "src_endpoint": part("src_endpoint", "ip").withField("port", F.lit(None).cast("int")),
-            "dst_endpoint": part("dst_endpoint", "ip", "port"),
-            "connection_info": part("connection_info", "protocol_name", "direction"),
-            "metadata": part("metadata", "product"),
-        }
-    )
-    traffic = F.struct(*(F.sum(f"traffic.{name}").alias(name) for name in ("bytes_in", "packets_in")))
-    groups = kept.groupBy(*EVENT_LABELS, "src_endpoint", "dst_endpoint", "connection_info", "metadata")
-    return groups.agg(traffic.alias("traffic"), _merged("traffic.bytes_in", F.timestamp_millis("time")))
+    kept = {
+        "src_endpoint": part("src_endpoint", "ip").withField("port", F.lit(None).cast("int")),
+        "dst_endpoint": part("dst_endpoint", "ip", "port"),
+        "connection_info": part("connection_info", "protocol_name", "direction"),
+        "metadata": part("metadata", "product"),
+    }
+    counters = (F.sum(f"traffic.{name}").alias(name) for name in ("bytes_in", "packets_in"))
+    merged = _merged("traffic.bytes_in", F.timestamp_millis("time"))
+    groups = events.withColumns(kept).groupBy(*EVENT_LABELS, *kept)
+    return groups.agg(F.struct(*counters).alias("traffic"), merged)
 
 
 def _merge_flows(flows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -45,13 +45,13 @@ def threshold_tuning(
 
     sent, clients = F.sum("in_bytes"), talks.where(goes_to(DNS_PORTS)).groupBy("src_ip")
     uploads = talks.where(leaves_network()).groupBy(*CONVERSATION)
-    mean_size, unjudged = F.try_divide(sent, sized_flow_count(talks)), F.lit(None).cast("boolean")
+    lookups, mean_size = flow_count(talks), F.try_divide(sent, sized_flow_count(talks))
     detections = {
         "port_scan": (
             thresholds.scan_ports,
-            talks.groupBy("src_ip").agg(F.count_distinct("dst_port"), unjudged),
+            talks.groupBy("src_ip").agg(F.count_distinct("dst_port"), F.lit(None).cast("boolean")),
         ),
-        "dns_volume": (thresholds.dns_flows_high, clients.agg(flow_count(talks), is_bad(DNS_ANOMALY))),
+        "dns_volume": (thresholds.dns_flows_high, clients.agg(lookups, is_bad(DNS_ANOMALY))),
         "dns_tunneling": (thresholds.dns_tunnel_bytes, clients.agg(mean_size, is_bad(DNS_ANOMALY))),
         "exfiltration": (thresholds.exfiltration_bytes, uploads.agg(sent, is_bad(EXFILTRATION))),
     }
@@ -61,7 +61,7 @@ def threshold_tuning(
 
 
 def _sweep(default: float, subjects: DataFrame, steps: Sequence[int]) -> DataFrame:
-    """Count in one pass over subjects whose last two columns are their score and if they are bad."""
+    """Count over subjects whose last two columns are their score and whether they are bad."""
     scored, bad = subjects.toDF(*subjects.columns[:-2], "score", "bad"), F.col("bad")
 
     def outcome(step: int) -> Column:

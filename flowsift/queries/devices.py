@@ -188,7 +188,7 @@ def syslog_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that used each failed link in the hour before, and how many senders went silent."""
+    """The traffic on each failed link in the hour before, and how many senders went silent."""
     return outages.outage_impact(read_traps(spark, data_dir), read_flows(spark, data_dir))
 
 

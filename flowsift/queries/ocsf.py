@@ -195,7 +195,8 @@ def preset_registry_load(
 ) -> DataFrame:
     """Load every preset of a registry, and return the first gold table: logs and traps in one."""
     warehouse, read = output_warehouse(spark, output_dir), partial(read_table, spark, data_dir)
-    return next(iter(loads.load_registry(warehouse, read, presets.read_registry(registry)).values()))
+    gold_tables = loads.load_registry(warehouse, read, presets.read_registry(registry))
+    return next(iter(gold_tables.values()))
 
 
 PRESET_REGISTRY_LOAD_SQL = f"""

@@ -85,9 +85,9 @@ def touch(spark: SparkSession, path: str) -> None:
 class WorkFolder:
     """A folder with a new, random name. It is the only kind of path the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
         self._spark = spark
-        self.path = make_folder(spark, f"{parent}/{uuid4().hex}")
+        self.path = make_folder(spark, f"{parent}/{prefix}{uuid4().hex}")
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the Spark application ends."""

@@ -138,23 +138,27 @@ class Table:
         folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
         return self._load([folder for folder in folders if files.exists(self.spark, folder)])
 
-    def append(self, rows: DataFrame, run_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, run_id: str | None = None) -> files.WorkFolder | None:
         """Add rows by column name. With a `run_id`, they are added once however often it is tried.
 
         The files are written aside and then moved in, so a killed write leaves nothing that a
-        later one could pick up. A retry finds a finished write of its run and moves what is left.
+        later one could pick up. A retry finds the finished write of its run and moves what is left.
+        The emptied folder stays as the run's receipt. If this call made one, it is returned, and
+        can be removed once the run will not be tried again.
         """
         self.finish_interrupted()
-        attempt = run_id and self._finished_write(run_id)
+        receipt, attempt = None, run_id and self._finished_write(run_id)
         if not attempt:
-            folder = files.WorkFolder(self.spark, f"{self.path}/{_RUNS}/{run_id or 'unnamed'}")
-            self._writer(rows).save(f"{folder.path}/rows")
-            files.touch(self.spark, f"{folder.path}/ready")
-            attempt = folder.path
+            receipt = files.WorkFolder(self.spark, f"{self.path}/{_RUNS}", f"{run_id or 'any'}.")
+            attempt = receipt.path
+            self._writer(rows).save(f"{attempt}/rows")
+            files.touch(self.spark, f"{attempt}/ready")
         files.move_data(self.spark, f"{attempt}/rows", self.path)
-        if not run_id:
-            folder.remove()
         self.refresh_catalog()
+        if run_id:
+            return receipt
+        receipt.remove()
+        return None
 
     def has_run(self, run_id: str) -> bool:
         """Whether the rows of a run have been written."""
@@ -197,7 +201,8 @@ class Table:
         for entry in [f"{journal}/{name}" for name in files.names_in(self.spark, journal)]:
             marks = set(files.names_in(self.spark, entry))
             if "ready" in marks and "recovered" not in marks:
-                self.replace_partitions(self.spark.read.schema(self.columns).parquet(f"{entry}/rows"))
+                content = self.spark.read.schema(self.columns).parquet(f"{entry}/rows")
+                self.replace_partitions(content)
                 files.touch(self.spark, f"{entry}/recovered")
 
     def is_tied_to_a_stream(self) -> bool:
@@ -228,8 +233,9 @@ class Table:
     def _finished_write(self, run_id: str) -> str | None:
         if not re.fullmatch(r"[\w-]+", run_id):
             raise ValueError(f"{run_id!r} cannot be the id of a run")
-        run = f"{self.path}/{_RUNS}/{run_id}"
-        attempts = (f"{run}/{name}" for name in files.names_in(self.spark, run))
+        runs = f"{self.path}/{_RUNS}"
+        names = files.names_in(self.spark, runs)
+        attempts = (f"{runs}/{name}" for name in names if name.startswith(f"{run_id}."))
         return next((path for path in attempts if files.exists(self.spark, f"{path}/ready")), None)
 
     def _is_streamed(self) -> bool:

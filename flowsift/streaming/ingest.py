@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,6 +23,7 @@ from flowsift.operators import ocsf, routing
 from flowsift.plans.ingest import IngestCounts
 from flowsift.plans.parallel import for_each
 from flowsift.schemas import RAW_TABLES, TABLES
+from flowsift.sources.files import WorkFolder
 from flowsift.sources.merge import compact
 from flowsift.sources.tables import Table, Warehouse
 from flowsift.streaming.live import BATCHES_PER_FOLD
@@ -52,40 +54,49 @@ class StreamingIngest(Service):
         posts: DataFrame,
         report: Callable[[Counters], None] = log_counters,
     ):
-        self._warehouse = warehouse
+        self._warehouse, self._report = warehouse, report
+        self._receipts: dict[int, list[WorkFolder | None]] = {}
+        self._using_counters = Lock()
         names = (*RAW_TABLES, "ingest_quarantine", "ingest_counters")
         self._tables = {name: warehouse.table(name) for name in names}
         checkpoint = warehouse.folder("checkpoints", "ingest")
         writer = for_each_batch(routing.route_metrics(posts), self._ingest, checkpoint)
-        super().__init__([writer], reporters=[lambda: report(running_counters(warehouse))])
+        super().__init__([writer], reporters=[self._report_counters])
+
+    def _report_counters(self) -> None:
+        with self._using_counters:
+            self._report(running_counters(self._warehouse))
 
     def _ingest(self, routed: DataFrame, batch_id: int) -> None:
-        run_id = batch_run_id(routed, batch_id)
+        # The batch before this one is committed, and will never be replayed.
+        for receipt in filter(None, self._receipts.pop(batch_id - 1, ())):
+            receipt.remove()
+        if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+            with self._using_counters:
+                compact(self._tables["ingest_counters"])
+        run_id, receipts = batch_run_id(routed, batch_id), []
         by_type = routing.ingest_counters(routed, F.col("telemetry_type")).collect()
         counted = {routing.TABLE_OF_TYPE[row.telemetry_type]: row for row in by_type}
 
         def deliver(name: str) -> IngestCounts:
-            row = counted[name]
-            sent = row.sent if self._write(name, routing.rows_for(routed, name), run_id) else 0
-            return IngestCounts(row.received, sent, row.received - sent)
+            row, rows = counted[name], routing.rows_for(routed, name)
+            undelivered = _undelivered(self._warehouse, name)
+            # Once set aside, rows are left to `resend`, also when their batch is replayed.
+            if not undelivered.has_run(run_id):
+                try:
+                    receipts.append(self._tables[name].append(rows, run_id))
+                    return IngestCounts(row.received, row.sent, row.errors)
+                except (OSError, Py4JJavaError, PySparkException) as error:
+                    _log.warning("%s refused a write, which waits for resend: %.300s", name, error)
+            undelivered.append(rows.withColumn("run_id", F.lit(run_id)), run_id)
+            return IngestCounts(row.received, 0, row.received)
 
         counters = for_each(self._warehouse.spark, counted, deliver)
-        self._tables["ingest_quarantine"].append(routing.ingest_rejects(routed), run_id)
-        _record(self._tables["ingest_counters"], counters, run_id)
-        if (batch_id + 1) % BATCHES_PER_FOLD == 0:
-            compact(self._tables["ingest_counters"])
-
-    def _write(self, name: str, rows: DataFrame, run_id: str) -> bool:
-        undelivered = _undelivered(self._warehouse, name)
-        # Once set aside, rows are left to `resend`, also when their batch is replayed.
-        if not undelivered.has_run(run_id):
-            try:
-                self._tables[name].append(rows, run_id)
-                return True
-            except (OSError, Py4JJavaError, PySparkException) as error:
-                _log.warning("%s refused a write, which is kept for resending: %.300s", name, error)
-        undelivered.append(rows.withColumn("run_id", F.lit(run_id)), run_id)
-        return False
+        self._receipts[batch_id] = [
+            *receipts,
+            self._tables["ingest_quarantine"].append(routing.ingest_rejects(routed), run_id),
+            _record(self._tables["ingest_counters"], counters, run_id),
+        ]
 
 
 def resend(warehouse: Warehouse) -> None:
@@ -103,7 +114,8 @@ def resend(warehouse: Warehouse) -> None:
 
 def running_counters(warehouse: Warehouse) -> Counters:
     """Each raw table's counters since the stream first started."""
-    sums = warehouse.table("ingest_counters").read().groupBy("table_name").sum(*IngestCounts._fields)
+    batches = warehouse.table("ingest_counters").read()
+    sums = batches.groupBy("table_name").sum(*IngestCounts._fields)
     stored = {name: IngestCounts(*counts) for name, *counts in sums.collect()}
     return dict.fromkeys(RAW_TABLES, _NOTHING) | stored
 
@@ -113,11 +125,12 @@ def _undelivered(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(f"undelivered_{name}", columns, partition_by=["run_id"])
 
 
-def _record(table: Table, counters: Counters, run_id: str) -> None:
-    if counters:
-        values = ", ".join(str((name, *counts)) for name, counts in counters.items())
-        rows = table.spark.sql(f"VALUES {values}").toDF("table_name", *IngestCounts._fields)
-        table.append(rows.withColumn("day", utc_day(F.now())), run_id)
+def _record(table: Table, counters: Counters, run_id: str) -> WorkFolder | None:
+    if not counters:
+        return None
+    values = ", ".join(str((name, *counts)) for name, counts in counters.items())
+    rows = table.spark.sql(f"VALUES {values}").toDF("table_name", *IngestCounts._fields)
+    return table.append(rows.withColumn("day", utc_day(F.now())), run_id)
 
 
 def stream_flows(warehouse: Warehouse, flows: DataFrame) -> Service:

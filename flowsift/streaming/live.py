@@ -123,8 +123,8 @@ class Periods:
         late = warehouse.table(f"{name}_late_flows", self._flows.schema)
 
         def store_both(batch: DataFrame, batch_id: int) -> None:
-            counted, flows = batch.where("flow IS NULL").drop("flow"), batch.where("flow IS NOT NULL")
-            store(present(counted), batch_id)
+            counted, flows = batch.where("flow IS NULL"), batch.where("flow IS NOT NULL")
+            store(present(counted.drop("flow")), batch_id)
             # The state store turned a flow away exactly if no total of its period has changed.
             missed = flows.join(counted.select("period").distinct(), "period", "left_anti")
             if not missed.isEmpty():

@@ -70,9 +70,7 @@ class Service:
         """A context in which all stages poll every `interval`. Leaving it stops them all."""
         return _started(chain.from_iterable(self.stages), processingTime=interval)
 
-    def _wait(
-        self, queries: list[StreamingQuery], ended: Callable[[Iterable], bool], report_seconds: float
-    ) -> None:
+    def _wait(self, queries: list[StreamingQuery], ended: Callable, report_seconds: float) -> None:
         reported = time.monotonic()
         while not ended(query.awaitTermination(1) for query in queries):
             if time.monotonic() - reported >= report_seconds:

@@ -185,7 +185,8 @@ def test_a_killed_ingest_holds_each_row_once_after_a_retry(
         original(spark, path, *rest)
 
     inbox, original = str(tmp_path / "inbox"), getattr(files, step)
-    landing.land_payloads(make.posts([metric("netflow"), metric("syslog"), metric("cpu")], "{"), inbox)
+    posts = make.posts([metric("netflow"), metric("syslog"), metric("cpu")], "{")
+    landing.land_payloads(posts, inbox)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, step, die_on_logs)
         ingest.ingest_batch(warehouse, inbox)

@@ -96,7 +96,8 @@ def test_a_preset_survives_being_written_as_json():
 
 
 def test_a_stage_reads_the_input_that_it_names(make):
-    preset = replace(flow_preset(), gold=[{"name": "hop", "from": "next_hop"}], gold_input="netflow_v9")
+    gold = [{"name": "hop", "from": "next_hop"}]
+    preset = replace(flow_preset(), gold=gold, gold_input="netflow_v9")
     assert tuples(preset.stages(make.flows([flow(next_hop="10.0.0.9")])).gold) == [("10.0.0.9",)]
     with pytest.raises(ValueError, match="unknown input"):
         replace(preset, silver_input="network_activity")

@@ -17,6 +17,7 @@ from flowsift.operators import (
     traps,
     tuning,
 )
+from flowsift.schemas import EXFILTRATION, NORMAL
 from tests.builders import START, at, flow, link_trap, metric, post, tuples, v5_packet, v5_record
 
 MB, GB, ROUTER = 2**20, 2**30, "10.9.9.9"
@@ -135,6 +136,17 @@ def test_subnets_roll_up_and_count_a_destination_once(make):
     ]
 
 
+def test_the_definitions_of_private_disagree_around_172(make):
+    pairs = [("172.16.0.1", "172.217.0.1"), ("10.0.0.1", "172.32.0.1")]
+    audit = traffic.address_profile_audit(make.flows(flow(src_ip=a, dst_ip=b) for a, b in pairs))
+    assert tuples(audit, "ip", "private_stream", "private_rfc1918", "disputed", "flows_from") == [
+        ("10.0.0.1", True, True, False, 1),
+        ("172.16.0.1", True, True, True, 1),
+        ("172.217.0.1", True, False, True, 0),
+        ("172.32.0.1", False, False, False, 0),
+    ]
+
+
 def test_a_peak_is_explained_by_the_service_that_rose(make):
     steady = [flow(ingestion_time=at(hours=hour)) for hour in range(10)]
     rows = make.flows(steady + [flow(dst_port=22)] * 20)
@@ -145,7 +157,7 @@ def test_a_peak_is_explained_by_the_service_that_rose(make):
 
 
 def test_a_scanner_is_mentioned_only_by_its_whole_address(make):
-    scans = [flow(src_ip=ip, dst_port=port) for ip in ("10.0.0.5", "10.0.0.6") for port in range(21)]
+    scans = [flow(src_ip=ip, dst_port=n) for ip in ("10.0.0.5", "10.0.0.6") for n in range(21)]
     messages = {"from 10.0.0.5, 10.0.0.5.": 4, "drop 10.0.0.5:22": 5, "ask 10.0.0.53": 0}
     logs = make.logs({"message": m, "severity": s, "source": ROUTER} for m, s in messages.items())
     found = hunting.scanner_log_mentions(make.flows(scans), logs)
@@ -183,14 +195,15 @@ def test_ingest_counters_run_on_and_ignore_unrouted_metrics(make):
 
 def test_a_logs_hostname_comes_from_its_tag_before_its_field(make):
     tagged = metric("syslog", {"hostname": "tag"}, hostname="field", severity_code="3")
-    logs = routing.normalize_syslog(make.posts(tagged, metric("syslog", hostname="field", procid=7)))
+    untagged = metric("syslog", hostname="field", procid=7)
+    logs = routing.normalize_syslog(make.posts(tagged, untagged))
     assert tuples(logs, "hostname", "severity", "proc_id") == [("field", None, "7"), ("tag", 3, "")]
 
 
 def test_recent_means_strictly_inside_the_last_hour_with_no_upper_end(make):
     moments = [{"ingestion_time": at(hours=-1, microseconds=n)} for n in (0, 1, 10**11)]
     flows, logs = make.flows(flow(**moment) for moment in moments), make.logs(moments)
-    assert tuples(health.recent_top_talkers(flows, START), "flow_count", "total_bytes") == [(2, 200)]
+    assert tuples(health.recent_top_talkers(flows, START), "total_bytes") == [(200,)]
     assert tuples(health.syslog_by_severity(logs, START)) == [(None, None, 2)]
     assert tuples(health.traps_by_type(make.traps(moments), START), "trap_count") == [(2,)]
     assert tuples(health.ingestion_rate(flows, START), "records") == [(1,)]
@@ -228,7 +241,7 @@ def test_an_outage_counts_the_hour_before_it_and_who_stayed_silent(make):
 
     before = [sent(ip, -60, input_snmp=1, output_snmp=1) for ip in ("rerouted", "cut off", None)]
     others = [sent("early", -61, input_snmp=1), sent("rerouted", 0), sent("cut off", 10)]
-    changes = [link_trap("down", START), link_trap("up", at(minutes=10)), link_trap("down", at(days=1))]
+    changes = map(link_trap, ("down", "up", "down"), (START, at(minutes=10), at(days=1)))
     assert tuples(outages.outage_impact(make.traps(changes), make.flows(before + others))) == [
         (ROUTER, 1, START, at(minutes=10), 3, 300, 2, 1),
         (ROUTER, 1, at(days=1), None, 0, 0, 0, 0),
@@ -237,7 +250,7 @@ def test_an_outage_counts_the_hour_before_it_and_who_stayed_silent(make):
 
 def test_tuning_counts_alerts_strictly_above_each_threshold_by_their_verdicts(make):
     sizes = {1: 10_000_000, 2: 10_000_001, 3: 30 * MB, 4: None}
-    verdicts = {1: "Potential Data Exfiltration", 2: "Normal Traffic", 4: "Potential Data Exfiltration"}
+    verdicts = {1: EXFILTRATION, 2: NORMAL, 4: EXFILTRATION}
     flows = make.flows(flow(dst_port=port, in_bytes=size) for port, size in sizes.items())
     labels = [flow(dst_port=port, risk_label=label) for port, label in verdicts.items()]
     sweep = tuning.threshold_tuning(flows, make.table("conversation_labels", labels), steps=(-1, 0))

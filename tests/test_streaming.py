@@ -123,7 +123,8 @@ def files_away_from(warehouse, table, moment):
 
 
 def test_deduplicating_a_late_row_reads_only_its_own_hour(warehouse, deliver):
-    deliver(monitoring.stream_dedupe, [flow(ingestion_time=at(hours=h)) for h in (0, 29, 30, 31, 90)])
+    history = [flow(ingestion_time=at(hours=hour)) for hour in (0, 29, 30, 31, 90)]
+    deliver(monitoring.stream_dedupe, history)
     late = at(hours=30)
     ruin(files_away_from(warehouse, "netflow_deduped", late))
     arrivals = [flow(ingestion_time=late), flow(ingestion_time=late, dst_port=22)]
@@ -162,7 +163,7 @@ def test_a_refused_write_is_counted_kept_and_resent_once(spark, make, warehouse,
     obstacle.touch()
     job.run()
     obstacle.unlink()
-    assert reports[-1] == {"netflow_v9": (1, 1, 0), "event_logs": (2, 0, 2), "snmp_traps": (0, 0, 0)}
+    assert [reports[-1][name] for name in RAW_TABLES] == [(1, 1, 0), (2, 0, 2), (0, 0, 0)]
     assert [warehouse.read(name).count() for name in RAW_TABLES] == [1, 0, 0]
 
     for _ in range(2):
@@ -171,6 +172,22 @@ def test_a_refused_write_is_counted_kept_and_resent_once(spark, make, warehouse,
         assert [warehouse.read(name).count() for name in RAW_TABLES] == [1, 1, 0]
 
 
+def test_an_ingest_batch_that_is_replayed_is_stored_and_counted_once(make, warehouse, monkeypatch):
+    def crash(*_):
+        raise OSError("lost the connection")
+
+    inbox = warehouse.table("inbox", TABLES["collector_payloads"])
+    inbox.append(make.posts(metric("netflow")))
+    job = ingest.StreamingIngest(warehouse, inbox.stream())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ingest, "_record", crash)
+        job.run()
+    inbox.append(make.posts(metric("netflow")))
+    job.run()
+    assert warehouse.read("netflow_v9").count() == 2
+    assert ingest.running_counters(warehouse)["netflow_v9"] == (2, 2, 0)
+
+
 def test_rollup_corrects_a_past_hour(deliver, deliver_and_crash):
     job, recent = monitoring.stream_traffic_rollup, flow(ingestion_time=at(days=40))
     deliver(job, [flow(agent_host=None, in_bytes=None), recent, flow(ingestion_time=None)])

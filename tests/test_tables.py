@@ -146,7 +146,7 @@ def test_new_versions_rewrite_nothing_until_they_are_folded(spark, warehouse, sc
 
 
 def test_compaction_keeps_repeated_rows_and_meets_the_target_size(spark, warehouse):
-    rows = spark.range(3000).selectExpr("sha2(string(id), 256) AS noise", "nullif(id % 2, 0) AS part")
+    rows = spark.range(3000).selectExpr("sha2(string(id), 256) noise", "nullif(id % 2, 0) part")
     table = warehouse.table("scores", rows.schema, ["part"])
     for _ in range(4):
         table.append(rows)

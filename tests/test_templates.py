@@ -39,7 +39,8 @@ def test_variable_words_are_learned_but_opposites_stay_apart(make):
 def test_words_that_vary_together_are_learned(make):
     names = ["".join(letters) for letters in product("klmnopqr", "stuvw")]
     logins = [f"login by {name} from desk-of-{name} failed" for name in names]
-    counts = templates.syslog_templates(make.logs(map(log, [*logins, "login service is back up now"])))
+    logs = make.logs(map(log, [*logins, "login service is back up now"]))
+    counts = templates.syslog_templates(logs)
     assert keyed(counts, "template", "messages") == {
         "login by <*> from <*> failed": 40,
         "login service is back up now": 1,
