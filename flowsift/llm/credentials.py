@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log2
+from math import inf, log2
 from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
@@ -64,16 +64,20 @@ ALLOW_LIST = (
 )
 
 
-def peak_entropy(run: Column, characters: CharacterClass) -> Column:
+def peak_entropy(run: Column, characters: CharacterClass, enough: float = inf) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of a run of one class.
 
     A window of w characters with counts c has entropy log2(w) - sum(c log2 c) / w. Sliding it
-    changes two counts, so the sum is updated from those two alone. Null for a shorter run.
+    changes two counts, so the sum is updated from those two alone. Counting stops at the first
+    window that has `enough` bits, which makes a long blob cheap. Null for a run shorter than w.
     """
     width = characters.window
     terms = [count * log2(count) if count else 0.0 for count in range(width + 1)]
     rise = F.lit([after - before for before, after in zip(terms, terms[1:])])
 
+    def entropy(state: Column) -> Column:
+        return log2(width) - state.least / width
+
     def slide(state: Column, step: Column) -> Column:
         gained = rise[state.counts[step.entering]]
         lost = F.when(step.leaving >= 0, rise[state.counts[step.leaving] - 1]).otherwise(0.0)
@@ -83,7 +87,8 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
             lambda n, i: n + (i == step.entering).cast("int") - (i == step.leaving).cast("int"),
         )
         least = F.when(step.full, F.least(state.least, total))
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+        moved = F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+        return F.when(entropy(state) >= enough, state).otherwise(moved)
 
     def steps(symbols: Column) -> Column:
         return F.transform(
@@ -101,7 +106,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         F.lit(0.0).alias("total"),
         F.lit(None).cast("double").alias("least"),
     )
-    return log2(width) - F.aggregate(let(symbols, steps), empty_window, slide).least / width
+    return F.aggregate(let(symbols, steps), empty_window, slide, entropy)
 
 
 def _span(kind: str, rank: int, start: Column, end: Column) -> Column:
@@ -129,9 +134,10 @@ def _entropy_spans(
         return F.filter(found, lambda run: ~run.value.rlike(allowed)) if allowed else found
 
     def random_runs(candidate: Column, characters: CharacterClass, rank: int) -> Column:
+        enough = characters.min_bits
         found = F.filter(
             runs(candidate.value, characters.alphabet, characters.window),
-            lambda run: peak_entropy(run.value, characters) >= characters.min_bits,
+            lambda run: peak_entropy(run.value, characters, enough) >= enough,
         )
         kind, base = f"entropy_{characters.name}", candidate.start
         return F.transform(found, lambda run: _span(kind, rank, base + run.start, base + run.end))

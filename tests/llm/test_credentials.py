@@ -77,6 +77,10 @@ def test_entropy_finds_unlabelled_keys_and_leaves_harmless_strings(spark):
     ]
 
 
+def test_a_very_long_blob_is_one_span(spark):
+    assert spans(spark, [RANDOM_KEY * 20_000]) == [[("entropy_base64", 0, 560_000)]]
+
+
 def test_the_allow_list_suppresses_entropy_but_not_known_forms(spark):
     found = spans(spark, [RANDOM_KEY, f"secret: {RANDOM_KEY}"], allow_list=["^q7Zp"])
     assert found == [[], [("assign", 0, 36)]]
