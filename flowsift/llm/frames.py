@@ -20,7 +20,7 @@ Columns = Mapping[str, Any]
 
 # Vectorised text code needs tens of bytes of working memory for each byte of a chunk.
 CHUNK_SIZE = 1 << 19
-MAX_BROADCAST_ROWS = 2_000_000
+_MAX_BROADCAST_BYTES = 48 << 20
 
 
 def text_of(name: str) -> Column:
@@ -91,9 +91,10 @@ def annotate(
     return with_fields(rows, F.arrow_udf(run, StructType.fromDDL(schema))(packed))
 
 
-def join_side(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A written table of narrow rows, broadcast if a count shows it small and shuffled if not."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def join_side(stored: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+    """A written table, broadcast if it is measured to be small and shuffled if not."""
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= _MAX_BROADCAST_BYTES else stored
 
 
 def frequency_cut_off(counts: DataFrame, count: Column, max_rows: int) -> int:

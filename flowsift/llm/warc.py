@@ -40,7 +40,6 @@ _LOCATION = "file string, offset long, length long"
 _URL = r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)(:[0-9]*)?)?([^?#]*)\??([^#]*)"
 _ROWS_PER_BATCH = 256
 _BYTES_PER_READ_GROUP = 1 << 20
-_MAX_BROADCAST_URLS = 100_000
 
 
 def url_key(url: Column) -> Column:
@@ -107,7 +106,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("copies > 1")
     )
     original = F.when(F.col("first.page_id") < F.col("page_id"), F.col("first"))
-    joined = pages.join(join_side(repeated, _MAX_BROADCAST_URLS), "content", "left")
+    joined = pages.join(join_side(repeated, 64 + F.octet_length("first.url")), "content", "left")
     return joined.select("page_id", "url", "payload", original.alias("original"))
 
 
