@@ -9,7 +9,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ Columns = Mapping[str, Any]
 
 # Vectorised text code needs tens of bytes of working memory for each byte of a chunk.
 CHUNK_SIZE = 1 << 19
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MAX_BROADCAST_BYTES = 48 << 20
 
 
@@ -67,6 +69,16 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
         start = stop
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python `BATCH_BYTES` at a time, unless it already has a limit.
+
+    A batch lies outside the heap several times over, and Spark's default suits short rows, not
+    whole documents. There is no switch for a single operator. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def annotate(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -79,6 +91,7 @@ def annotate(
     Only the inputs go to Python, in chunks that are bounded by the size of the first. Every row
     stays, and the new columns replace any of the same names.
     """
+    use_small_batches(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -19,18 +19,20 @@ from pyspark.sql import functions as F
 
 from flowsift.llm.context_mixing import Predictors, to_log_odds
 from flowsift.llm.frames import (
+    BATCH_BYTES,
     Columns,
     annotate,
     chunks,
     frequency_cut_off,
     join_side,
     text_of,
+    use_small_batches,
 )
 from flowsift.llm.words import offsets, split_words, utf8
 from flowsift.sources.scratch import materialize
 
 _PAGE_CELLS = 1 << 14
-_LARGE_CHUNK = 8 << 20
+_LARGE_CHUNK = 2 * BATCH_BYTES
 _BYTES_PER_FLUSH = 1 << 30
 
 
@@ -109,6 +111,7 @@ def fit_language_model(
     text counts as an empty one, and a repeated row counts each time. Without rows, every byte is
     equally likely at first.
     """
+    use_small_batches(docs.sparkSession)
     context, texts = docs.sparkSession.sparkContext, docs.select(text_of(text_col).alias("text"))
     tallies = texts.mapInArrow(_count_words, "word long, n long")
     words = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")))
