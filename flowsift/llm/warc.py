@@ -176,6 +176,17 @@ def _holding(key: str, entries: Sequence[Entry], first: str, last: str) -> Seque
     return entries[start : bisect_right(entries, key, lo=start, key=itemgetter(first))]
 
 
+def _in_reading_order(ranges: DataFrame) -> DataFrame:
+    """Deal byte ranges over tasks by stretch of file.
+
+    A range is tiny beside the bytes that it stands for, so Spark must not merge these partitions by
+    their size. Giving their number prevents that.
+    """
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = F.floor(F.col("offset") / _BYTES_PER_READ_GROUP)
+    return ranges.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
+
+
 def _read_ranges(folder: str, wanted: Iterator[Entry]) -> Iterator[tuple[bytes, Iterator[Entry]]]:
     """The bytes of each range, read once, with the sorted entries that ask for it."""
     for name, in_file in groupby(wanted, itemgetter("file")):
@@ -187,7 +198,7 @@ def _read_ranges(folder: str, wanted: Iterator[Entry]) -> Iterator[tuple[bytes,
 def find_captures(urls: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
     """(`key`, `file`, `offset`, `length`) of every record whose URL has the key of one of `urls`.
 
-    The driver reads one row for each shard, of which there are no more than shuffle partitions.
+    One row is collected for each shard, of which there are no more than shuffle partitions.
     Tasks search the directories, and then read only the blocks that can hold their keys.
     """
     folder = files.qualified(urls.sparkSession, folder)
@@ -213,8 +224,7 @@ def find_captures(urls: DataFrame, folder: str, url_col: str = "url") -> DataFra
 
     schema = f"key string, {_LOCATION}"
     keys = urls.select(url_key(text_of(url_col)).alias("key")).distinct().orderBy("key")
-    blocks = _stream(keys, find_blocks, schema).repartition("file", "offset")
-    return _stream(blocks.sortWithinPartitions("file", "offset"), search_blocks, schema)
+    return _stream(_in_reading_order(_stream(keys, find_blocks, schema)), search_blocks, schema)
 
 
 def fetch(urls: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
@@ -229,6 +239,5 @@ def fetch(urls: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
     def read_records(captures: Iterator[Entry]) -> Iterator[Entry]:
         return (unpack(member) for member, _ in _read_ranges(folder, captures))
 
-    stretch = F.floor(F.col("offset") / _BYTES_PER_READ_GROUP)
-    captures = find_captures(urls, folder, url_col).drop("key").repartition("file", stretch)
-    return _stream(captures.sortWithinPartitions("file", "offset"), read_records, RECORD_SCHEMA)
+    captures = _in_reading_order(find_captures(urls, folder, url_col).drop("key"))
+    return _stream(captures, read_records, RECORD_SCHEMA)
