@@ -243,6 +243,9 @@ class Table:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         rows = conform(rows, self.columns)
+        if "row_version" in self.columns.names:
+            # A cast drops metadata, and a reader may take the key from any one file.
+            rows = rows.withMetadata("row_version", self.columns["row_version"].metadata)
         if self.partition_value is None:
             return rows
         return rows.withColumn(self.partition_by[0], self.partition_value)

@@ -136,6 +136,7 @@ def test_new_versions_rewrite_nothing_until_they_are_folded(spark, warehouse, sc
     append_versions(table, changes, ["id"], insert="score > 0")
 
     expected = {1: 0, 2: 5, 3: 5, 5: 1}
+    assert all(b'"key":["id"]' in file.read_bytes() for file in data_files(warehouse, "*"))
     warehouse.create_views()
     assert keyed(spark.table("scores"), "id", "score") == expected
     assert keyed(latest_versions(table.read()), "id", "score") == expected
@@ -143,6 +144,7 @@ def test_new_versions_rewrite_nothing_until_they_are_folded(spark, warehouse, sc
     compact(table)
     assert keyed(table.read(), "id", "score") == expected
     assert data_files(warehouse, "b") == untouched
+    assert all(b'"key":["id"]' in file.read_bytes() for file in data_files(warehouse, "*"))
 
 
 def test_compaction_keeps_repeated_rows_and_meets_the_target_size(spark, warehouse):
