@@ -80,13 +80,20 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
         raise ValueError(f"{table.path} has no partitions, or a stream tracks its files by name")
     table.finish_interrupted()
     # Merged files are smaller than their parts, so a partition may take a second pass.
-    while wanted := {
-        partition: ceil(sum(sizes) / target_bytes)
-        for partition, sizes in table.file_sizes().items()
-        if len(sizes) > ceil(2 * sum(sizes) / target_bytes)
-    }:
+    tried = None
+    while (wanted := _files_wanted(table, target_bytes)) and wanted != tried:
         with table.journalled(latest_versions(table.read_partitions(wanted))) as rows:
             table.replace_partitions(_one_task_per_file(table, rows, wanted), rebalance=False)
+        tried = wanted
+
+
+def _files_wanted(table: Table, target_bytes: int) -> dict[str, int]:
+    """For each partition that has too many files, how many it should have."""
+    return {
+        partition: ceil(sum(sizes) / target_bytes)
+        for partition, sizes in table.file_sizes().items()
+        if len(sizes) > ceil(2 * sum(sizes) / target_bytes) > 0
+    }
 
 
 def _one_task_per_file(table: Table, stored: DataFrame, n_files: Mapping[str, int]) -> DataFrame:
