@@ -4,8 +4,10 @@
 2. The least id in a band's bucket is its leader. The buckets of a leader form its neighbourhood.
 3. Neighbourhoods are dealt into blocks of bounded size. A task compares the full sets within a
    block and returns a spanning forest, so a group of n near copies costs n links, not n squared.
-4. Where a neighbourhood has several blocks, the members outside its largest component are compared
-   with the rest, two blocks at a time. No candidate pair that could change the result is left out.
+4. Where a neighbourhood has several blocks, a member is settled if all other components together
+   hold too few of its shingles for a link. So documents that merely share a passage never meet.
+5. Of the members left, those outside the largest component are compared with the rest, two blocks
+   at a time. No candidate pair that could change the result is left out.
 """
 
 from __future__ import annotations
@@ -121,7 +123,7 @@ def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Similarity:
-    """What tasks do with texts: sign them, and link those of one tile."""
+    """What tasks do with texts: sign them, list their shingles, and link those of one tile."""
 
     threshold: Fraction
     shingle_words: int
@@ -135,6 +137,9 @@ class _Similarity:
             "buckets": list(self.hasher.buckets(sets)),
         }
 
+    def shingle(self, texts: pa.Array) -> Columns:
+        return {"shingles": [s.view(np.int64) for s in shingle_sets(texts, self.shingle_words)]}
+
     def forest(self, tile: pa.Table) -> pa.Table:
         sets = list(shingle_sets(tile["text"].combine_chunks(), self.shingle_words))
         sizes = np.array([len(s) for s in sets])
@@ -164,20 +169,39 @@ class _Search:
         crowded = members.where("n_blocks > 1").select("leader", "id", "n_shingles")
         if crowded.isEmpty():
             return found
-        more = self._links(self._unsettled_tiles(crowded, found), texts)
-        return components(more.union(found))
+        unsettled = self._unsettled(_in_several_components(crowded, found), texts)
+        if unsettled.isEmpty():
+            return found
+        return components(self._links(self._crossing_tiles(unsettled), texts).union(found))
 
     def _in_blocks(self, members: DataFrame, *keys: str) -> DataFrame:
         load = F.greatest("n_shingles", F.lit(self.block_shingles // _MAX_DOCS_PER_BLOCK))
         return deal_into_blocks(members, keys, load, self.block_shingles)
 
-    def _unsettled_tiles(self, members: DataFrame, found: DataFrame) -> DataFrame:
-        """Tiles that hold every pair of neighbours but those inside the largest component."""
-        placed = materialize(
-            members.join(join_side(found), "id", "left").withColumn(
-                "component_id", F.coalesce("component_id", "id")
-            )
+    def _unsettled(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that may still link with another component.
+
+        A link needs the threshold's share of a document's shingles in one other document, and so
+        at least that share in all documents of other components together.
+        """
+        component_of = materialize(placed.select("id", "component_id").distinct())
+        held = annotate(
+            texts.join(join_side(component_of), "id"),
+            [F.col("text")],
+            self.similarity.shingle,
+            "shingles array<long>",
+        ).selectExpr("id", "component_id", "explode(shingles) AS shingle")
+        overlaps = materialize(
+            held.join(join_side(_spanning_components(held, "shingle")), "shingle", "left_semi")
+            .groupBy("id")
+            .agg(F.count("*").alias("overlap"))
         )
+        top, bottom = self.similarity.threshold.as_integer_ratio()
+        enough = F.col("overlap") * bottom >= F.col("n_shingles") * top
+        return materialize(placed.join(join_side(overlaps), "id").where(enough).drop("overlap"))
+
+    def _crossing_tiles(self, placed: DataFrame) -> DataFrame:
+        """Tiles that hold every pair of neighbours but those inside the largest component."""
         largest = materialize(
             placed.groupBy("leader", "component_id")
             .count()
@@ -223,6 +247,20 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     return materialize(led.select("leader", "id", "n_shingles").distinct())
 
 
+def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that occur with more than one `component_id`."""
+    differ = (F.min("component_id") < F.max("component_id")).alias("differ")
+    return materialize(rows.groupBy(key).agg(differ).where("differ").select(key))
+
+
+def _in_several_components(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members with their `component_id`, in the neighbourhoods that are not yet of one piece."""
+    placed = members.join(join_side(found), "id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "id")
+    )
+    return placed.join(join_side(_spanning_components(placed, "leader")), "leader", "left_semi")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = 0.8,

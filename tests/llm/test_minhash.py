@@ -40,6 +40,25 @@ def test_groups_agree_with_comparing_all_pairs(spark, block_shingles):
     assert sorted(map(tuple, groups.collect())) == by_all_pairs(texts, 85)
 
 
+def test_documents_that_only_share_a_passage_do_not_meet_across_blocks(spark, monkeypatch):
+    passage = words(0, 150)
+    texts = [" ".join(passage + words(seed, 60)) for seed in range(1, 150)]
+    # These are nearly all passage, so they link with each other and with none of the others.
+    texts += [" ".join([*passage, f"end{i}"]) for i in range(3)]
+    compared, crossing_tiles = set(), minhash._Search._crossing_tiles
+
+    def record(search, placed):
+        compared.update(row.id for row in placed.collect())
+        return crossing_tiles(search, placed)
+
+    monkeypatch.setattr(minhash._Search, "_crossing_tiles", record)
+    hasher = minhash.CirculantMinHash(bands=2, rows=1)
+    docs = documents(spark, texts)
+    groups = minhash.near_duplicate_groups(docs, hasher=hasher, block_shingles=600)
+    assert sorted(map(tuple, groups.collect())) == by_all_pairs(texts, 80)
+    assert compared == {149, 150, 151}
+
+
 def test_a_signature_is_the_minimum_under_each_shift_of_one_permutation():
     hasher = minhash.CirculantMinHash(bands=4, rows=3, universe=64, seed=5)
     generator = np.random.RandomState(5)
