@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import gzip
 import json
+import sys
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import lru_cache
 from itertools import batched, chain, groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, Literal
 from uuid import uuid4
 
 import pyarrow as pa
@@ -30,11 +31,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.llm.frames import arrow_schema, join_side, text_of
-from flowsift.llm.warc_records import RECORD_SCHEMA, pack, unpack
+from flowsift.llm.warc_records import NO_URL, RECORD_SCHEMA, pack, unpack
 from flowsift.sources import files
 from flowsift.sources.scratch import materialize
 
 Entry = dict[str, Any]
+Scope = Literal["url", "host", "domain"]
 
 _LOCATION = "file string, offset long, length long"
 _URL = r"(?s)^(?:[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)(:[0-9]*)?)?([^?#]*)\??([^#]*)"
@@ -46,9 +48,16 @@ def url_key(url: Column) -> Column:
     """A sort key with the host reversed: `http://www.a.org/p?y=2&x=1#f` gives `org,a)/p?x=1&y=2`.
 
     Scheme, user, `www.`, default ports and fragment go, and parameters are sorted. The pages of a
-    site therefore lie together. Text that is no URL counts as a path without a host.
+    site therefore lie together. Percent-escapes are decoded, so a URL has the same key as its
+    spelling in a record's header. Text that is no URL counts as a path without a host.
     """
-    host, port, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
+    url = F.coalesce(F.nullif(url, F.lit("")), F.lit(NO_URL))
+    escaped = F.regexp_replace(url, "%(?![0-9A-Fa-f]{2})", "%25")
+    # The decoder is made for forms, and would read a plus as a space.
+    host, port, path, query = (
+        F.url_decode(F.replace(F.regexp_extract(escaped, _URL, group), F.lit("+"), F.lit("%2B")))
+        for group in range(1, 5)
+    )
     labels = F.split(F.regexp_replace(F.lower(host), r"^www[0-9]*\.|\.$", ""), r"\.")
     parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
@@ -170,10 +179,30 @@ def write_archive(
     shards.write.parquet(f"{folder}/shards")
 
 
-def _holding(key: str, entries: Sequence[Entry], first: str, last: str) -> Sequence[Entry]:
-    """Those of the sorted entries whose range holds the key, by binary search."""
-    start = bisect_left(entries, key, key=itemgetter(last))
-    return entries[start : bisect_right(entries, key, lo=start, key=itemgetter(first))]
+def _key_ranges(urls: DataFrame, url_col: str, scope: Scope) -> DataFrame:
+    """The distinct ranges of keys, from `low` to `high` inclusive, that the URLs ask for."""
+    key, host = F.col("key"), F.substring_index("key", ")", 1)
+
+    def below(separator: str) -> Column:
+        # The greatest code point sorts after anything else that can follow the prefix.
+        low, high = (F.concat(host, F.lit(separator + end)) for end in ("", chr(sys.maxunicode)))
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    ranges = {
+        "url": [F.struct(key.alias("low"), key.alias("high"))],
+        "host": [below(")")],
+        "domain": [below(")"), below(",")],
+    }
+    if scope not in ranges:
+        raise ValueError(f"scope must be one of {list(ranges)}, not {scope!r}")
+    keys = urls.select(url_key(text_of(url_col)).alias("key"))
+    return keys.select(F.inline(F.array(*ranges[scope]))).distinct()
+
+
+def _overlapping(wanted: Entry, entries: Sequence[Entry], first: str, last: str) -> Sequence[Entry]:
+    """Those of the sorted entries whose keys reach into a wanted range, by binary search."""
+    start = bisect_left(entries, wanted["low"], key=itemgetter(last))
+    return entries[start : bisect_right(entries, wanted["high"], lo=start, key=itemgetter(first))]
 
 
 def _in_reading_order(ranges: DataFrame) -> DataFrame:
@@ -195,8 +224,13 @@ def _read_ranges(folder: str, wanted: Iterator[Entry]) -> Iterator[tuple[bytes,
                 yield source.read_at(length, offset), entries
 
 
-def find_captures(urls: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
-    """(`key`, `file`, `offset`, `length`) of every record whose URL has the key of one of `urls`.
+def find_captures(
+    urls: DataFrame, folder: str, url_col: str = "url", scope: Scope = "url"
+) -> DataFrame:
+    """(`key`, `file`, `offset`, `length`) of every record that one of `urls` asks for, once.
+
+    By `scope`, a URL asks for the records with its own key, for all those of its host, or for
+    those of its host and every subdomain. Each is a run of the index, since hosts are reversed.
 
     One row is collected for each shard, of which there are no more than shuffle partitions.
     Tasks search the directories, and then read only the blocks that can hold their keys.
@@ -205,39 +239,58 @@ def find_captures(urls: DataFrame, folder: str, url_col: str = "url") -> DataFra
     listed = urls.sparkSession.read.parquet(f"{folder}/shards").toArrow().to_pylist()
     shards = sorted(listed, key=itemgetter("first", "last"))
 
-    def find_blocks(keys: Iterator[Entry]) -> Iterator[Entry]:
+    def find_blocks(ranges: Iterator[Entry]) -> Iterator[Entry]:
         @lru_cache(maxsize=2)
         def directory(name: str) -> list[Entry]:
             with _open(folder, f"{name}.idx") as source:
                 return json.loads(source.read())
 
-        for key in map(itemgetter("key"), keys):
-            for shard in _holding(key, shards, "first", "last"):
-                for block in _holding(key, directory(shard["file"]), "first", "last"):
-                    yield block | {"key": key, "file": shard["file"]}
+        for wanted in ranges:
+            for shard in _overlapping(wanted, shards, "first", "last"):
+                for block in _overlapping(wanted, directory(shard["file"]), "first", "last"):
+                    yield block | wanted | {"file": shard["file"]}
 
     def search_blocks(wanted: Iterator[Entry]) -> Iterator[Entry]:
         for data, entries in _read_ranges(folder, wanted):
             captures = json.loads(gzip.decompress(data))
-            for entry in entries:
-                yield from _holding(entry["key"], captures, "key", "key")
+            found = (c for entry in entries for c in _overlapping(entry, captures, "key", "key"))
+            # A domain and its subdomain ask for some of the same records.
+            yield from {(c["file"], c["offset"]): c for c in found}.values()
 
-    schema = f"key string, {_LOCATION}"
-    keys = urls.select(url_key(text_of(url_col)).alias("key")).distinct().orderBy("key")
-    return _stream(_in_reading_order(_stream(keys, find_blocks, schema)), search_blocks, schema)
+    ranges = _key_ranges(urls, url_col, scope).orderBy("low")
+    blocks = _stream(ranges, find_blocks, f"low string, high string, {_LOCATION}")
+    return _stream(_in_reading_order(blocks), search_blocks, f"key string, {_LOCATION}")
 
 
-def fetch(urls: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
-    """Every record whose URL has the key of one of `urls`, once, read by its byte range.
+def fetch(urls: DataFrame, folder: str, url_col: str = "url", scope: Scope = "url") -> DataFrame:
+    """Every record that `find_captures` finds, once, read by its byte range.
 
     The columns are those of `RECORD_SCHEMA`. A revisit has the size and digest of the full payload,
-    but a null `payload`. Repeated URLs count once, a null one finds the pages that had none, and
-    one that was never captured finds nothing.
+    but a null `payload`, which `resolve_revisits` fills in. Repeated URLs count once, a null one
+    finds the pages that had none, and one that was never captured finds nothing.
     """
     folder = files.qualified(urls.sparkSession, folder)
 
     def read_records(captures: Iterator[Entry]) -> Iterator[Entry]:
         return (unpack(member) for member, _ in _read_ranges(folder, captures))
 
-    captures = _in_reading_order(find_captures(urls, folder, url_col).drop("key"))
+    captures = _in_reading_order(find_captures(urls, folder, url_col, scope).drop("key"))
     return _stream(captures, read_records, RECORD_SCHEMA)
+
+
+def resolve_revisits(records: DataFrame, folder: str) -> DataFrame:
+    """Give each revisit among the records of `fetch` the `payload` of the response it refers to.
+
+    That response is read once, however many revisit it. Every row stays, and a revisit whose
+    response the archive lacks keeps its null.
+    """
+    records, is_revisit = materialize(records), F.col("record_type") == "revisit"
+    revisits, target = records.where(is_revisit).drop("payload"), ["refers_to", "payload_digest"]
+    originals = materialize(
+        fetch(revisits, folder, "refers_to_url")
+        .where(~is_revisit)
+        .selectExpr("page_id AS refers_to", "payload_digest", "payload")
+        .dropDuplicates(target)
+    )
+    filled = revisits.join(join_side(originals, 64 + F.length("payload")), target, "left")
+    return records.where(~is_revisit).unionByName(filled)

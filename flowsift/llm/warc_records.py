@@ -12,9 +12,10 @@ from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 RECORD_SCHEMA = (
-    "page_id long, url string, record_type string, refers_to long,"
+    "page_id long, url string, record_type string, refers_to long, refers_to_url string,"
     " payload_bytes long, payload_digest string, payload binary"
 )
+NO_URL = "about:blank"
 
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,7 +37,7 @@ def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _uri(page: Mapping[str, Any]) -> str:
-    return quote(page["url"] or "about:blank", safe=punctuation)
+    return quote(page["url"] or NO_URL, safe=punctuation)
 
 
 def _record_id(page: Mapping[str, Any], date: str) -> str:
@@ -86,6 +87,7 @@ def unpack(member: bytes) -> dict[str, Any]:
         "url": fields["WARC-Target-URI"],
         "record_type": fields["WARC-Type"],
         "refers_to": number("Refers-To-Page-ID"),
+        "refers_to_url": fields.get("WARC-Refers-To-Target-URI"),
         "payload_bytes": size,
         "payload_digest": digest,
         "payload": payload if is_response else None,

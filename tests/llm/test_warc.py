@@ -17,6 +17,9 @@ PAGES = [
     (121, "", ""),
     (122, "http://example.com/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n\r\n"),
     (123, "no url", "long " * 400_000),
+    (124, "http://bücher.test/100% é+%FF?ü=1&a=%zz", "<p>escaped</p>"),
+    (125, "http://s3.example.org.test/", "<p>escaped</p>"),
+    (126, "http://example-shop.org/", "\r\n\r\nWARC/1.1\r\n\r\n"),
 ]
 
 
@@ -36,7 +39,7 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(spark, archive):
             expected.append((page_id, "response", None, *facts, payload))
         else:
             expected.append((page_id, "revisit", original, *facts, None))
-    records = warc.fetch(table(spark, PAGES, SCHEMA), str(archive)).drop("url")
+    records = warc.fetch(table(spark, PAGES, SCHEMA), str(archive)).drop("url", "refers_to_url")
     assert sorted(map(tuple, records.collect())) == expected
 
 
@@ -46,6 +49,28 @@ def test_a_look_up_finds_all_captures_of_a_url_across_blocks(spark, archive):
     assert column(found, "page_id", "page_id") == [10, *range(80, 120)]
 
 
+@pytest.mark.parametrize(
+    ("scope", "urls", "expected"),
+    [
+        ("host", ["http://s3.example.org/x", "http://example.com"], [*range(3, 80, 7), 122]),
+        ("domain", ["http://example.org", "http://s3.example.org"], list(range(80))),
+        ("domain", ["http://www.example.com/x"], [*range(80, 120), 122]),
+    ],
+)
+def test_a_look_up_finds_a_whole_host_or_domain(spark, archive, scope, urls, expected):
+    request = (documents(spark, urls), str(archive), "text", scope)
+    assert column(warc.fetch(*request), "page_id", "page_id") == expected
+    assert warc.find_captures(*request).count() == len(expected)
+
+
+def test_revisits_get_their_payloads_from_responses_that_were_not_asked_for(spark, archive):
+    asked = [page for page in PAGES if page[0] in (3, 60, 79, 120, 121, 125, 126)]
+    records = warc.fetch(table(spark, asked, SCHEMA), str(archive))
+    resolved = warc.resolve_revisits(records, str(archive))
+    assert resolved.columns == records.columns
+    assert column(resolved, "payload", "page_id") == [(html or "").encode() for *_, html in asked]
+
+
 def test_the_files_are_plain_warc_and_the_directory_is_sparse_and_sorted(archive):
     n_records = 0
     for file in archive.glob("*.warc.gz"):
@@ -68,6 +93,7 @@ def test_keys_reverse_the_host(spark):
     keys = {
         "http://www.A.example.org/P?y=2&x=1#f": "org,example,a)/P?x=1&y=2",
         "https://user@example.org:8443": "org,example:8443)/",
+        "http://example.org/caf%C3%A9+100%": "org,example)/café+100%",
         "no url": ")no url",
     }
     keyed = documents(spark, keys).withColumn("key", warc.url_key(F.col("text")))
