@@ -7,13 +7,17 @@ and every stage turns an empty table into an empty table.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.llm import credentials, decontamination, minhash, pieces, quality
 from flowsift.llm.queries import MIN_QUALITY, quality_fold, read
+from flowsift.session import build_session
+from flowsift.sources import files
 from flowsift.sources.scratch import materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -72,9 +76,48 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+def _stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows in a stage's folder, which are computed unless an earlier run finished them.
+
+    Each attempt writes aside under a new name, so a killed one leaves nothing that is ever read.
+    """
+    attempts = (f"{folder}/_attempts/{n}" for n in files.names_in(spark, f"{folder}/_attempts"))
+    finished = next((path for path in attempts if files.exists(spark, f"{path}/ready")), None)
+    if finished is None:
+        finished = files.WorkFolder(spark, f"{folder}/_attempts").path
+        compute().write.parquet(f"{finished}/rows")
+        files.touch(spark, f"{finished}/ready")
+    files.move_data(spark, f"{finished}/rows", folder)
+    return spark.read.parquet(folder)
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    With `output_dir`, each result is kept there under its stage's name, and a run that died carries
+    on after the last stage that it finished; so new input needs a new folder. Without it, the
+    results last as long as the session.
+    """
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        if output_dir is None:
+            docs = materialize(compute())
+        else:
+            docs = _stored_once(spark, f"{output_dir}/{name}", compute)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="folder for the results; name it again to resume")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    run(spark, args.data_dir, args.output_dir)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{args.output_dir}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -4,11 +4,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from flowsift.llm import queries
 from flowsift.llm.frames import arrow_schema
-from tests.llm.corpus import ODD_TEXTS, sentence, words
+from tests.llm.corpus import ODD_TEXTS, column, sentence, words
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -130,3 +131,28 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, hostile
     assert masked.text == PLANTED[63].replace("password=c0rrecth0rse", "[SECRET]")
     assert masked.n_chars == len(masked.text)
     assert all(row.round_trip and row.n_tokens > 0 for row in outputs[4])
+
+
+def test_a_pipeline_that_died_carries_on_after_its_last_finished_stage(
+    spark, hostile_corpus, tmp_path, monkeypatch
+):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    first = stage("first", "doc_id < 10")
+    dying = stage("second", "assert_true(doc_id != 9) IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, dying])
+    with pytest.raises(SparkRuntimeException):
+        corpus_pipeline.run(spark, hostile_corpus, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id > 6")])
+    for _ in range(2):
+        kept = corpus_pipeline.run(spark, hostile_corpus, str(tmp_path))
+        assert column(kept, "doc_id") == [7, 8, 9]
+    assert started == ["first", "second", "second"]
