@@ -190,7 +190,7 @@ def preset_upsert(args: Arguments) -> None:
     """Merge a delivery of flows into a preset's silver table."""
     store = _warehouse(args)
     silver = ocsf.upsert_silver(store, store.spark.read.parquet(args.path), _preset(args))
-    print(f"rows={silver.count()}")
+    print(f"rows={silver.read().count()}")
 
 
 @_command(

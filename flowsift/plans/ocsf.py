@@ -138,16 +138,17 @@ def load_registry(
     return {p.gold_table: load_preset(warehouse, sources[p.source_table], p) for p in presets}
 
 
-def upsert_silver(warehouse: Warehouse, delivery: DataFrame, preset: Preset) -> DataFrame:
-    """Merge a delivery into a preset's silver table by its key, and return the table.
+def upsert_silver(warehouse: Warehouse, delivery: DataFrame, preset: Preset) -> Table:
+    """Merge a delivery into a preset's silver table by its key, and return the table unread.
 
     Of the rows that share a key the greatest survives, so neither the order of deliveries nor a
-    replay matters. An hour is rewritten only if one of its stored rows is beaten.
+    replay matters. Only the delivery's own hours are listed, and one is rewritten only if a row
+    stored in it is beaten.
     """
     silver, mapped = _silver_stage(warehouse, delivery, preset)
     survivors = dedupe_flows(mapped, preset.silver_key).drop("copies")
     upsert_greatest(silver, survivors, preset.silver_key)
-    return silver.read()
+    return silver
 
 
 def _silver_stage(warehouse: Warehouse, rows: DataFrame, preset: Preset) -> tuple[Table, DataFrame]:

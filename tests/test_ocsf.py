@@ -111,7 +111,7 @@ def test_one_beaten_row_rewrites_only_its_hour(make, warehouse):
     loads.upsert_silver(warehouse, make.flows(hours), flow_preset())
     before = stored_files()
     silver = loads.upsert_silver(warehouse, make.flows([flow(in_bytes=101)]), flow_preset())
-    assert (len(before), len(before & stored_files()), len(silver.columns)) == (4, 3, 18)
+    assert (len(before), len(before & stored_files()), len(silver.read().columns)) == (4, 3, 18)
 
 
 def test_the_preset_decides_key_and_columns(make, warehouse):
@@ -137,5 +137,5 @@ def test_upserts_do_not_depend_on_order_or_replays(make, warehouse):
     for name, deliveries in (("one", [first, second, first]), ("other", [second, first])):
         store = replace(warehouse, location=str(Path(warehouse.location, name)))
         for delivery in deliveries:
-            silver = loads.upsert_silver(store, make.flows(delivery), flow_preset())
+            silver = loads.upsert_silver(store, make.flows(delivery), flow_preset()).read()
         assert tuples(silver, "ingestion_time", "in_bytes") == [(None, 9), (at(), 7), (later, 100)]
