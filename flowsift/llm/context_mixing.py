@@ -1,26 +1,30 @@
 """Predict texts bit by bit with logistic context mixing (Mahoney, "Data Compression Explained").
 
-Each predictor hashes the last few bytes, and counts of the corpus give it log odds for the next
+Each predictor reads the last few bytes, and counts of the corpus give it log odds for the next
 bit. A mixer adds these with weights that a gate selects, and an adaptive map refines the sum. The
 weights and the map start afresh for each text and learn online as they read it: after every
 `BLOCK` bytes, from those bytes. A text's cost therefore depends on no other text being scored.
 
-All log odds here are those of the bit that really comes. Every step is an odd function of them, so
-the two values of a bit get probabilities that add up to 1.
+The mixer's log odds are those of the bit that really comes. Every step is an odd function of them,
+so the two values of a bit get probabilities that add up to 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
 from flowsift.llm.words import GOLDEN, mix, offsets
 
 BLOCK = 128
 # No UTF-8 text holds this byte. It ends a text, and stands for what precedes its start.
 END = b"\xff"
+# The predictions of the four bits of a half byte form a binary tree with so many nodes.
+NODES = 15
 
 _LANES = 32
 _UNIT = np.float32(1 / 16)
@@ -29,9 +33,14 @@ _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.004, 0.002, 0.1
 _GATES, _LEVELS = 4, 12
 
 _BYTES = np.arange(256, dtype=np.uint64)
-_NIBBLES = np.stack([_BYTES >> 4, _BYTES & 15], axis=1)
+_BYTE_HASHES = mix(_BYTES + 1)
+_NIBBLES = np.stack([_BYTES >> 4, _BYTES & 15], axis=1).astype(np.int8)
 # The first half of a byte is part of the second half's context.
-_NIBBLE_CONTEXTS = np.stack([np.zeros_like(_BYTES), mix((_BYTES >> 4) + 1)], axis=1)
+_NIBBLE_CONTEXTS = np.stack([np.zeros_like(_BYTES), (_BYTES >> 4) + 1], axis=1)
+# For each bit of each byte: its node in the byte's two trees, and 1 for a zero or -1 for a one.
+_HALF, _DEPTH = np.divmod(np.arange(8), 4)
+_PATHS = NODES * _HALF + (1 << _DEPTH) - 1 + (_NIBBLES[:, _HALF] >> (4 - _DEPTH))
+_SIGNS = 1 - 2 * np.unpackbits(_BYTES.astype(np.uint8)[:, None], axis=1).astype(np.int8)
 
 
 class _Stream:
@@ -44,54 +53,131 @@ class _Stream:
         self.lengths = np.array([len(text) + 1 for text in texts])
         self.starts = offsets(self.lengths + 7)[:-1]
 
+    def positions(self) -> np.ndarray:
+        """Where the bytes and end marks of the texts lie, without the padding between them."""
+        padding = np.repeat(7 * np.arange(len(self.lengths)), self.lengths)
+        return padding + np.arange(len(padding))
+
+
+@dataclass(frozen=True)
+class ContextOdds:
+    """The keys of distinct contexts, each with its row from `to_log_odds`."""
+
+    keys: np.ndarray
+    log_odds: np.ndarray
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.keys)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, or -1."""
+        return self._index.get_indexer(keys.ravel()).reshape(keys.shape)
+
+
+def _look_up(keys: np.ndarray, tables: Sequence[ContextOdds]) -> np.ndarray:
+    """Each key's log odds from the first table that has it. An unseen context has even odds."""
+    tables = [table for table in tables if len(table.keys)]
+    if not tables:
+        return np.zeros((*keys.shape, NODES), np.int8)
+    rows = tables[0].find(keys)
+    found, missing = tables[0].log_odds.take(rows, axis=0), rows < 0
+    found[missing] = _look_up(keys[missing], tables[1:])
+    return found
+
 
 @dataclass(frozen=True)
 class Predictors:
-    """One hash table for each of the context lengths `orders`, from 1 to 8 bytes.
+    """One predictor for each of the context lengths `orders`, from 1 to 8 bytes.
 
-    A slot has 16 cells, one for each value of the half byte that follows its context. That is the
-    binary tree of four bit predictions, so one look-up serves four bits.
+    Every context is known by a 64-bit key and has 16 counts of its own, one for each value of the
+    half byte that follows it. That is the tree of four bit predictions, so one look-up serves four
+    bits. A gram is a byte with its longest history, which settles all of its contexts.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 5)
-    slot_bits: int = 18
-
-    def _cell_bits(self) -> list[int]:
-        return [min(8 * order + 8, self.slot_bits) + 4 for order in self.orders]
-
-    @property
-    def n_cells(self) -> int:
-        """The size of all tables together."""
-        return sum(1 << bits for bits in self._cell_bits())
-
-    def _cells(self, history: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """For each predictor, the two cells of each byte."""
-        history = np.repeat(history, 2)
-        nibbles = _NIBBLES.take(following, axis=0).ravel()
-        contexts = _NIBBLE_CONTEXTS.take(following, axis=0).ravel()
-        cells, base = np.empty((len(self.orders), len(history)), np.uint64), 0
-        for row, order, bits in zip(cells, self.orders, self._cell_bits()):
-            np.right_shift(history, 64 - 8 * order, out=row)
-            row *= GOLDEN
-            row += contexts
-            row >>= 64 - bits
-            row ^= nibbles
-            row += base
-            base += 1 << bits
-        return cells.view(np.int64)
-
-    def count(self, texts: Sequence[bytes], counts: np.ndarray) -> None:
-        """Add the texts to the `counts` of the cells."""
+
+    def _key(
+        self, predictor: int, half: int, history: np.ndarray, following: np.ndarray
+    ) -> np.ndarray:
+        keys = history >> (64 - 8 * self.orders[predictor])
+        keys *= GOLDEN
+        keys += mix(_NIBBLE_CONTEXTS[:, half] + 32 * (predictor + 1)).take(following)
+        return keys.view(np.int64)
+
+    def _keys(self, history: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """For each predictor, the keys of the two contexts of each byte."""
+        keys = np.empty((len(self.orders), len(history), 2), np.int64)
+        for predictor, half in np.ndindex(len(self.orders), 2):
+            keys[predictor, :, half] = self._key(predictor, half, history, following)
+        return keys
+
+    def _grams(self, history: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The histories and bytes of the distinct grams, and which of them each position has."""
+        unread = 64 - 8 * max(self.orders)
+        hashes = history >> unread
+        hashes *= GOLDEN
+        hashes += _BYTE_HASHES[following]
+        numbers, hashes = pd.factorize(hashes)
+        at = np.empty(len(hashes), np.intp)
+        at[numbers] = np.arange(len(numbers))
+        return history[at] >> unread << unread, following[at], numbers
+
+    def count(self, texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+        """The histories and bytes of the texts' distinct grams, and how often each occurs."""
         stream = _Stream(texts)
-        padding = np.repeat(7 * np.arange(len(texts)), stream.lengths)
-        positions = padding + np.arange(len(padding))
-        for at in np.array_split(positions, len(positions) // (_LANES * BLOCK) + 1):
-            cells = self._cells(stream.history[at], stream.bytes.take(at))
-            np.add.at(counts, cells.ravel(), counts.dtype.type(1))
-
-    def costs(self, texts: Sequence[bytes], log_odds: np.ndarray) -> np.ndarray:
-        """The bits that each text and its end cost, given the tables from `to_log_odds`."""
+        history, following, numbers = self._grams(stream.history, stream.bytes)
+        counts = np.bincount(numbers[stream.positions()], minlength=len(history))
+        return history[counts > 0], following[counts > 0], counts[counts > 0]
+
+    def total(self, tallies: Sequence[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """The sum of several results of `count`."""
+        history, following, counts = map(np.concatenate, zip(*tallies))
+        history, following, numbers = self._grams(history, following)
+        return history, following, np.bincount(numbers, counts).astype(np.int64)
+
+    def cells(
+        self, history: np.ndarray, following: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """What counted grams add to their contexts: keys, following half bytes, and counts."""
+        parts = self._keys(history, following), _NIBBLES[following], counts[:, None]
+        return tuple(part.ravel() for part in np.broadcast_arrays(*parts))
+
+    def missing(self, texts: Sequence[bytes], frequent: ContextOdds) -> tuple[np.ndarray, ...]:
+        """How many distinct contexts of each text are not `frequent`, and their keys end to end.
+
+        The table must hold all contexts from some count up. A context is never more frequent than
+        a part of it, so where a byte's longest context is in the table, all its others are too.
+        """
+        stream, longest = _Stream(texts), self.orders.index(max(self.orders))
+        known = frequent.find(self._key(longest, 1, stream.history, stream.bytes)) >= 0
+        at = stream.positions()
+        at = at[~known[at]]
+        keys = self._keys(stream.history[at], stream.bytes[at]).swapaxes(0, 1)
+        absent = frequent.find(keys) < 0
+        owner = np.searchsorted(stream.starts, at, "right") - 1
+        wanted = pd.DataFrame({"text": owner.repeat(absent.sum(axis=(1, 2))), "key": keys[absent]})
+        wanted = wanted.drop_duplicates()
+        return np.bincount(wanted["text"], minlength=len(texts)), wanted["key"].to_numpy()
+
+    def _inputs(
+        self, history: np.ndarray, following: np.ndarray, tables: Sequence[ContextOdds]
+    ) -> np.ndarray:
+        """For each predictor, the log odds of the eight bits of each byte."""
+        inputs = np.empty((len(self.orders), len(history), 8), np.int8)
+        for first in range(0, len(history), _LANES * BLOCK):
+            part = slice(first, first + _LANES * BLOCK)
+            byte = following[part]
+            trees = _look_up(self._keys(history[part], byte), tables).reshape(len(inputs), -1)
+            nodes = 2 * NODES * np.arange(len(byte))[:, None] + _PATHS.take(byte, axis=0)
+            inputs[:, part] = trees.take(nodes, axis=1) * _SIGNS.take(byte, axis=0)
+        return inputs
+
+    def costs(self, texts: Sequence[bytes], *tables: ContextOdds) -> np.ndarray:
+        """The bits that each text and its end cost, given tables with all its counted contexts."""
         stream, nats = _Stream(texts), np.zeros(len(texts))
+        *grams, numbers = self._grams(stream.history, stream.bytes)
+        log_odds = self._inputs(*grams, tables)
         longest_first, within = np.argsort(-stream.lengths), np.arange(BLOCK)
         for first in range(0, len(texts), _LANES):
             lanes = longest_first[first : first + _LANES]
@@ -100,8 +186,7 @@ class Predictors:
                 lanes = lanes[stream.lengths[lanes] > done]
                 at = (stream.starts[lanes] + done)[:, None] + within
                 history = stream.history[at]
-                packed = log_odds.take(self._cells(history, stream.bytes.take(at)))
-                inputs = packed.view(np.int8).astype(np.float32).reshape(-1, *at.shape, 8)
+                inputs = log_odds.take(numbers.take(at), axis=1).astype(np.float32)
                 real = within < (stream.lengths[lanes] - done)[:, None]
                 losses = real[:, None].astype(np.float32) @ mixer.step(inputs, _gates(history))
                 nats[lanes] += losses.sum(axis=(1, 2))
@@ -109,14 +194,12 @@ class Predictors:
 
 
 def to_log_odds(counts: np.ndarray) -> np.ndarray:
-    """For the counts of whole slots, the log odds of each cell's four bits as four signed bytes."""
+    """For rows of 16 counts, the log odds of a zero at each node of the tree, as signed bytes."""
     levels = []
     for depth in range(4):
-        branches = counts.reshape(-1, 2, 8 >> depth).sum(axis=2)
-        logs = np.log(branches + _PRIOR_COUNT)
-        levels.append(np.repeat(logs - logs[:, ::-1], 8 >> depth))
-    steps = np.rint(np.stack(levels, axis=1) / _UNIT).clip(-127, 127)
-    return steps.astype(np.int8).view(np.int32).ravel()
+        logs = np.log(counts.reshape(-1, 1 << depth, 2, 8 >> depth).sum(axis=3) + _PRIOR_COUNT)
+        levels.append(logs[..., 0] - logs[..., 1])
+    return np.rint(np.hstack(levels) / _UNIT).clip(-127, 127).astype(np.int8)
 
 
 def _gates(history: np.ndarray) -> np.ndarray:

@@ -13,11 +13,13 @@ from math import log10
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from flowsift.llm.context_mixing import Predictors, to_log_odds
+from flowsift.llm.context_mixing import NODES, ContextOdds, Predictors, to_log_odds
 from flowsift.llm.frames import (
     BATCH_BYTES,
     Columns,
@@ -31,21 +33,23 @@ from flowsift.llm.frames import (
 from flowsift.llm.words import offsets, split_words, utf8
 from flowsift.sources.scratch import materialize
 
-_PAGE_CELLS = 1 << 14
 _LARGE_CHUNK = 2 * BATCH_BYTES
-_BYTES_PER_FLUSH = 1 << 30
+_GRAM_CHUNK = BATCH_BYTES // 4
+_GRAMS_PER_FLUSH = 1 << 20
+_GRAMS_PER_BATCH = 1 << 16
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """What `fit_language_model` learns.
 
-    The broadcast parts have sizes that its parameters fix. `rare_words` grows with the corpus and
-    stays a table of (`word`, `n`).
+    The broadcast parts have sizes that its parameters fix. The rest grows with the corpus and
+    stays in tables: `rare_contexts` of (`context`, `log_odds`) and `rare_words` of (`word`, `n`).
     """
 
     predictors: Predictors
     log_odds: Broadcast
+    rare_contexts: DataFrame
     frequent_words: Broadcast
     rare_words: DataFrame
     n_texts: int
@@ -62,40 +66,60 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, "n": counts})
 
 
-def _learn_log_odds(texts: DataFrame, predictors: Predictors) -> np.ndarray:
-    """Tasks count their texts in tables of their own, which are then summed page by page."""
+def _learn_log_odds(texts: DataFrame, predictors: Predictors) -> DataFrame:
+    """A row (`context`, `n`, `log_odds`) for every context that occurs in the texts."""
 
-    def pages(counts: np.ndarray) -> pa.RecordBatch:
-        table = counts.reshape(-1, _PAGE_CELLS)
-        used = np.flatnonzero(table.any(axis=1))
-        packed = [pa.compress(table[page], "zstd", asbytes=True) for page in used]
-        return pa.record_batch({"page": used, "cells": pa.array(packed, pa.binary())})
+    def flush(tally: tuple[np.ndarray, ...]) -> list[pa.RecordBatch]:
+        history, following, counts = tally
+        columns = {"history": history.view(np.int64), "byte": following.view(np.int8), "n": counts}
+        return pa.table(columns).to_batches(_GRAMS_PER_BATCH)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros(n_pages * _PAGE_CELLS, np.uint32), 0
+        tally = None
         for batch in batches:
-            for part in chunks(batch["text"]):
-                predictors.count([text.lower() for text in utf8(batch["text"][part])], counts)
-            counted += batch.nbytes
-            if counted > _BYTES_PER_FLUSH:
-                yield pages(counts)
-                counts[:], counted = 0, 0
-        if counted:
-            yield pages(counts)
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_PAGE_CELLS, np.int64)
+            for part in chunks(batch["text"], _GRAM_CHUNK):
+                more = predictors.count(_lowered(batch["text"][part]))
+                tally = predictors.total([tally, more]) if tally else more
+                if len(tally[0]) > _GRAMS_PER_FLUSH:
+                    yield from flush(tally)
+                    tally = None
+        if tally:
+            yield from flush(tally)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cells in batch["cells"].to_pylist():
-                counts += np.frombuffer(pa.decompress(cells, 4 * _PAGE_CELLS, "zstd"), np.uint32)
-        yield pa.record_batch({"page": batch["page"][:1], "cells": [to_log_odds(counts).tobytes()]})
+            history, following, counts = (column.to_numpy() for column in batch.columns)
+            cells = predictors.cells(history.view(np.uint64), following.view(np.uint8), counts)
+            yield pa.record_batch(dict(zip(("context", "nibble", "n"), cells)))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch["counts"].flatten().to_numpy().reshape(-1, 16)
+            starts = NODES * np.arange(len(counts) + 1)
+            trees = pa.ListArray.from_arrays(starts, to_log_odds(counts).ravel())
+            yield pa.record_batch(
+                {"context": batch["context"], "n": counts.sum(axis=1), "log_odds": trees}
+            )
+
+    by_nibble = (F.sum(F.when(F.col("nibble") == i, F.col("n")).otherwise(0)) for i in range(16))
+    return (
+        texts.mapInArrow(count, "history long, byte tinyint, n long")
+        .groupBy("history", "byte")
+        .agg(F.sum("n").alias("n"))
+        .mapInArrow(spread, "context long, nibble tinyint, n long")
+        .groupBy("context")
+        .agg(F.array(*by_nibble).alias("counts"))
+        .mapInArrow(learn, "context long, n long, log_odds array<tinyint>")
+    )
+
+
+def _lowered(texts: pa.Array) -> list[bytes]:
+    return [text.lower() for text in utf8(texts)]
+
 
-    n_pages, schema = -(-predictors.n_cells // _PAGE_CELLS), "page long, cells binary"
-    learnt = texts.mapInArrow(count, schema).groupBy("page").applyInArrow(total, schema).toArrow()
-    log_odds = np.zeros((n_pages, _PAGE_CELLS), np.int32)
-    for page, cells in zip(learnt["page"].to_pylist(), learnt["cells"]):
-        log_odds[page] = np.frombuffer(cells.as_buffer(), np.int32)
-    return log_odds.ravel()
+def _context_odds(contexts: pa.Array, log_odds: pa.Array) -> ContextOdds:
+    keys, first = np.unique(contexts.to_numpy(), return_index=True)
+    return ContextOdds(keys, pc.list_flatten(log_odds).to_numpy().reshape(-1, NODES)[first])
 
 
 def fit_language_model(
@@ -103,13 +127,14 @@ def fit_language_model(
     text_col: str = "text",
     predictors: Predictors = Predictors(),
     max_broadcast_words: int = 1 << 20,
+    max_broadcast_contexts: int = 1 << 20,
 ) -> LanguageModel:
     """Count the byte contexts and the words of all the documents.
 
-    Up to `max_broadcast_words` of the most frequent words are broadcast, so no hot word is ever
-    shuffled in scoring. All others are joined, and the scores do not depend on the split. A null
-    text counts as an empty one, and a repeated row counts each time. Without rows, every byte is
-    equally likely at first.
+    Up to `max_broadcast_words` of the most frequent words and `max_broadcast_contexts` of the most
+    frequent contexts, at 23 bytes each, are broadcast, so no hot one is ever shuffled in scoring.
+    All others are joined, and the scores do not depend on the split. A null text counts as an empty
+    one, and a repeated row counts each time. Without rows, every byte is equally likely at first.
     """
     use_small_batches(docs.sparkSession)
     context, texts = docs.sparkSession.sparkContext, docs.select(text_of(text_col).alias("text"))
@@ -117,10 +142,14 @@ def fit_language_model(
     words = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")))
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = F.col("n") >= frequency_cut_off(words, F.col("n"), max_broadcast_words)
+    contexts = materialize(_learn_log_odds(texts, predictors))
+    common = F.col("n") >= frequency_cut_off(contexts, F.col("n"), max_broadcast_contexts)
+    log_odds = _context_odds(*contexts.where(common).drop("n").toArrow().columns)
     n_texts = docs.count()
     return LanguageModel(
         predictors=predictors,
-        log_odds=context.broadcast(_learn_log_odds(texts, predictors)),
+        log_odds=context.broadcast(log_odds),
+        rare_contexts=contexts.where(~common).drop("n"),
         frequent_words=context.broadcast(words.where(frequent).toArrow().combine_chunks()),
         rare_words=words.where(~frequent),
         n_texts=n_texts,
@@ -156,19 +185,56 @@ class _Scorer:
             hashes[found < 0],
         )
 
-    def __call__(self, texts: pa.Array) -> Columns:
+    def _bits(self, texts: pa.Array, rare: pa.Array) -> np.ndarray:
+        # Texts of like length are read side by side with the fewest idle lanes.
+        order = np.argsort(-pc.binary_length(texts).to_numpy())
+        texts, bits = texts.take(order), np.empty(len(texts))
+        for part in chunks(texts, _GRAM_CHUNK):
+            joined = _context_odds(*rare.take(order[part]).flatten().flatten())
+            lowered = _lowered(texts[part])
+            bits[order[part]] = self.predictors.costs(lowered, self.log_odds.value, joined)
+        return bits
+
+    def __call__(self, texts: pa.Array, rare: pa.Array) -> Columns:
         parts = (self._words(texts[part]) for part in chunks(texts))
         n_words, gain, n_others, others = map(np.concatenate, zip(*parts))
-        lowered = [text.lower() for text in utf8(texts)]
         return {
-            "n_bytes": [len(text) for text in lowered],
-            "bits": self.predictors.costs(lowered, self.log_odds.value),
+            "n_bytes": pc.binary_length(texts),
+            "bits": self._bits(texts, rare),
             "n_words": n_words,
             "gain": gain,
             "others": pa.ListArray.from_arrays(offsets(n_others), others),
         }
 
 
+def _with_rare_contexts(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add `rare`: the model's rows for those contexts of each text that are not broadcast.
+
+    Texts are matched by hash. Two that share one get each other's rows too, which they never use.
+    """
+    if model.rare_contexts.isEmpty():
+        return texts.withColumn("rare", F.lit(None).cast(ArrayType(model.rare_contexts.schema)))
+    predictors, log_odds = model.predictors, model.log_odds
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch["text"]):
+                per_text, keys = predictors.missing(_lowered(batch["text"][part]), log_odds.value)
+                digests = np.repeat(batch["digest"][part].to_numpy(), per_text)
+                yield pa.record_batch({"digest": digests, "context": keys})
+
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    found = materialize(
+        texts.select("digest", "text")
+        .mapInArrow(ask, "digest long, context long")
+        .join(model.rare_contexts, "context")
+        .dropDuplicates(["digest", "context"])
+        .groupBy("digest")
+        .agg(F.collect_list(F.struct("context", "log_odds")).alias("rare"))
+    )
+    return texts.join(found, "digest", "left").drop("digest")
+
+
 def score_texts(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -185,9 +251,10 @@ def score_texts(
     scorer = _Scorer(model.predictors, model.log_odds, model.frequent_words)
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     schema = "n_bytes long, bits double, n_words long, gain double, others array<long>"
+    inputs = [F.col("text"), F.col("rare")]
     partial = materialize(
-        annotate(texts, [F.col("text")], scorer, schema, _LARGE_CHUNK)
-        .drop("text")
+        annotate(_with_rare_contexts(texts, model), inputs, scorer, schema, _LARGE_CHUNK)
+        .drop("text", "rare")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = materialize(

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from math import log10
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -8,14 +9,14 @@ import pytest
 from flowsift.llm import context_mixing, lm_scoring
 from tests.llm.corpus import ODD_TEXTS, documents, sentence
 
-SMALL = context_mixing.Predictors(slot_bits=14)
+PREDICTORS = context_mixing.Predictors()
 TRAINING = [sentence(seed, 60) for seed in range(150)] + ODD_TEXTS
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, TRAINING)
-    return lm_scoring.fit_language_model(docs, predictors=SMALL, max_broadcast_words=50)
+    return lm_scoring.fit_language_model(docs, predictors=PREDICTORS, max_broadcast_words=50)
 
 
 def lowered(text):
@@ -38,19 +39,63 @@ def test_the_baseline_agrees_with_plain_counting_for_broadcast_and_joined_words(
 
 
 def test_counts_summed_over_tasks_equal_those_of_one_pass(model):
-    counts = np.zeros(SMALL.n_cells, np.int64)
-    SMALL.count(list(map(lowered, TRAINING)), counts)
-    assert counts.sum() == 2 * len(SMALL.orders) * sum(len(lowered(t)) + 1 for t in TRAINING)
-    assert np.array_equal(context_mixing.to_log_odds(counts), model.log_odds.value)
+    contexts, nibbles, n = PREDICTORS.cells(*PREDICTORS.count(list(map(lowered, TRAINING))))
+    keys, rows = np.unique(contexts, return_inverse=True)
+    counts = np.zeros((len(keys), 16), np.int64)
+    np.add.at(counts, (rows, nibbles), n)
+    assert counts.sum() == 2 * len(PREDICTORS.orders) * sum(len(lowered(t)) + 1 for t in TRAINING)
+    assert np.array_equal(keys, model.log_odds.value.keys)
+    assert np.array_equal(context_mixing.to_log_odds(counts), model.log_odds.value.log_odds)
+
+
+def bits_in_context(text):
+    data = context_mixing.END * 5 + lowered(text) + context_mixing.END
+    for i in range(5, len(data)):
+        bits = f"{data[i]:08b}"
+        for done, bit in enumerate(bits):
+            yield [(data[i - order : i], bits[:done], bit == "1") for order in (1, 2, 3, 5)]
+
+
+def test_every_context_predicts_by_its_own_counts_alone(spark):
+    # Random letters, made up for the test, have many distinct contexts.
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(ascii_lowercase, k=100)) for _ in range(220)]
+    counts = Counter(key for text in texts[:200] for keys in bits_in_context(text) for key in keys)
+
+    def rate(text):
+        """Within its first block, a text is read with the mixer's initial weights."""
+        seen = np.array(
+            [
+                [(counts[*context, bit], counts[*context, not bit]) for *context, bit in keys]
+                for keys in bits_in_context(text)
+            ]
+        )
+        steps = np.rint(16 * np.log((seen[..., 0] + 0.4) / (seen[..., 1] + 0.4))).clip(-127, 127)
+        mixed = np.average(steps / 16, axis=1, weights=[1, 4, 9, 25])
+        return np.log2(1 + np.exp(-mixed)).sum() / (len(text) + 1)
+
+    model = lm_scoring.fit_language_model(documents(spark, texts[:200]))
+    rates = [row.bits_per_byte for row in scores(spark, model, texts[180:])]
+    assert rates == pytest.approx(list(map(rate, texts[180:])), rel=1e-5)
+
+
+@pytest.mark.parametrize("bound", [0, 500])
+def test_contexts_beyond_the_broadcast_bound_are_joined_without_loss(spark, model, bound):
+    split = lm_scoring.fit_language_model(documents(spark, TRAINING), max_broadcast_contexts=bound)
+    n_broadcast, n_joined = len(split.log_odds.value.keys), split.rare_contexts.count()
+    assert n_broadcast <= bound < n_joined == len(model.log_odds.value.keys) - n_broadcast
+    texts = [*TRAINING[::9], sentence(999, 5000), *ODD_TEXTS]
+    expected = [row.score for row in scores(spark, model, texts)]
+    assert [row.score for row in scores(spark, split, texts)] == pytest.approx(expected, rel=1e-6)
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one_after_learning(model):
-    rng, shape = np.random.default_rng(0), (len(SMALL.orders), 1, 256, 8)
-    mixer, gates = context_mixing._Mixer(SMALL.orders, 1), np.ones((1, 256), int)
+    rng, shape = np.random.default_rng(0), (len(PREDICTORS.orders), 1, 256, 8)
+    mixer, gates = context_mixing._Mixer(PREDICTORS.orders, 1), np.ones((1, 256), int)
     mixer.step(rng.normal(10, 30, shape).astype(np.float32), gates)
     history = np.full(256, int.from_bytes(b"kale bad", "little"), np.uint64)
-    packed = model.log_odds.value.take(SMALL._cells(history, np.arange(256)))
-    nats = mixer.step(packed.view(np.int8).astype(np.float32).reshape(shape), gates)
+    inputs = PREDICTORS._inputs(history, np.arange(256), [model.log_odds.value])
+    nats = mixer.step(inputs.astype(np.float32).reshape(shape), gates)
     assert np.exp(-nats.sum(axis=2)).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -64,11 +109,11 @@ def test_unseen_prose_is_cheap_and_the_mixer_adapts_to_noise(spark, model):
 
 def test_a_cost_does_not_depend_on_the_other_texts(model):
     texts = [lowered(sentence(seed, 7 * seed)) for seed in range(50)]
-    alone = [SMALL.costs([text], model.log_odds.value)[0] for text in texts]
-    assert SMALL.costs(texts, model.log_odds.value) == pytest.approx(alone, rel=1e-6)
+    alone = [PREDICTORS.costs([text], model.log_odds.value)[0] for text in texts]
+    assert PREDICTORS.costs(texts, model.log_odds.value) == pytest.approx(alone, rel=1e-6)
 
 
 def test_a_model_of_nothing_needs_eight_bits_a_byte(spark):
-    model = lm_scoring.fit_language_model(documents(spark, []), predictors=SMALL)
+    model = lm_scoring.fit_language_model(documents(spark, []), predictors=PREDICTORS)
     (row,) = scores(spark, model, ["two words"])
     assert row[1:5] == (3, 0, 0, 0.0) and row.bits_per_byte == pytest.approx(8)
