@@ -27,12 +27,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet of keys. A run of it is random if some window has `min_bits` a character."""
+    """An alphabet of keys. A run of it is random if some window has `min_bits` a character.
+
+    Runs beyond `max_length` are left to a class with a wider window, which errs less often.
+    """
 
     name: str
     alphabet: str
     window: int
     min_bits: float
+    max_length: float = inf
 
 
 RULES = (
@@ -46,11 +50,17 @@ RULES = (
     Rule("hex", "[0-9a-f]{32,}"),
 )
 
+_BASE32 = ascii_uppercase + "234567"
+_BASE64 = ascii_letters + digits + "+/_-"
+
 # Each bound lies about two standard deviations below the entropy of one random window.
 CHARACTER_CLASSES = (
     CharacterClass("hex", hexdigits, window=24, min_bits=3.1),
-    CharacterClass("base32", ascii_uppercase + "234567", window=24, min_bits=3.6),
-    CharacterClass("base64", ascii_letters + digits + "+/_-", window=24, min_bits=4.0),
+    CharacterClass("hex", hexdigits, window=16, min_bits=2.8, max_length=23),
+    CharacterClass("base32", _BASE32, window=24, min_bits=3.6),
+    CharacterClass("base32", _BASE32, window=16, min_bits=3.2, max_length=23),
+    CharacterClass("base64", _BASE64, window=24, min_bits=4.0),
+    CharacterClass("base64", _BASE64, window=16, min_bits=3.49, max_length=23),
 )
 
 # Strings that can look random and are no secrets.
@@ -61,6 +71,9 @@ ALLOW_LIST = (
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(?:256|384|512)-",  # subresource integrity digests
     r"(?i:example|placeholder|changeme|abcdefgh|01234567)",  # samples and spelt-out alphabets
+    # Short identifiers with acronyms or numbers, which a short window cannot tell from keys.
+    r"^(?=.{0,23}$)(?=.*[a-z]{4})"
+    r"(?:[A-Z]*+(?=[a-z]{0,3}[aeiouy])[a-z]{3,}+|[A-Z]{2,}+|[a-z]?[0-9]++|[_+/-]++)++$",
 )
 
 
@@ -137,7 +150,10 @@ def _entropy_spans(
         enough = characters.min_bits
         found = F.filter(
             runs(candidate.value, characters.alphabet, characters.window),
-            lambda run: peak_entropy(run.value, characters, enough) >= enough,
+            lambda run: (
+                (F.length(run.value) <= characters.max_length)
+                & (peak_entropy(run.value, characters, enough) >= enough)
+            ),
         )
         kind, base = f"entropy_{characters.name}", candidate.start
         return F.transform(found, lambda run: _span(kind, rank, base + run.start, base + run.end))

@@ -77,6 +77,19 @@ def test_entropy_finds_unlabelled_keys_and_leaves_harmless_strings(spark):
     ]
 
 
+def test_entropy_finds_keys_from_sixteen_characters_up_once_each(spark):
+    lengths = range(16, 26)
+    keys = [f"{RANDOM_KEY[:22]}==", "K5XQ2M7TBW3ZJ6RD", "9f3a7c1e93a71f0c"]
+    assert spans(spark, [*keys, *(RANDOM_KEY[:n] for n in lengths)]) == [
+        [("entropy_base64", 0, 22)],
+        [("entropy_base32", 0, 16), ("entropy_base64", 0, 16)],
+        [("entropy_hex", 0, 16)],
+        *([("entropy_base64", 0, n)] for n in lengths),
+    ]
+    harmless = ["getHTTPResponseCode", "x86_64-linux-gnu", "uncopyrightables", "a1" * 9]
+    assert not any(spans(spark, harmless))
+
+
 def test_a_very_long_blob_is_one_span(spark):
     assert spans(spark, [RANDOM_KEY * 20_000]) == [[("entropy_base64", 0, 560_000)]]
 
