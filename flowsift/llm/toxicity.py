@@ -1,9 +1,9 @@
 """Tell toxic from ordinary text by two Kneser-Ney bigram models that share their backoff counts.
 
 Most of a toxic text is ordinary, and two models that are fitted apart differ by chance on every
-rare expression, which drowns the few that matter. So a word or pair of words takes the counts of
-its own class only where the classes clearly differ on it. All others take the counts of both
-classes together, as does the mass that discounting frees for backing off.
+rare expression, which drowns the few that matter. So a word or pair of words moves from the counts
+of both classes together toward those of its own class as the evidence grows that the classes differ
+on it. The mass that discounting frees for backing off is shared.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.llm.chain_crf import sigmoid
@@ -68,7 +68,10 @@ def _pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each pair of words once for each text that has it, so that repetition carries no weight."""
+    """Each pair of words once for each text that has it, so that repetition carries no weight.
+
+    `is_new` marks the first use of a word in its text.
+    """
     for batch in batches:
         for part in chunks(batch["text"]):
             tokens, per_text = tokenize(batch["text"][part])
@@ -77,25 +80,23 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name in ("label", "source"):
                 rows[name] = np.repeat(batch[name][part].to_numpy(), per_text)
             key = combine([rows[name].view(np.uint64) for name in ("source", "previous", "word")])
+            in_text = combine([rows[name].view(np.uint64) for name in ("source", "word")])
+            rows["is_new"] = ~pd.Index(in_text).duplicated()
+            del rows["source"]
             yield pa.record_batch(rows).filter(~pd.Index(key).duplicated())
 
 
-def _seen(name: str) -> Column:
-    """Aggregate hashes into a set of 64 bits, whose size tells how varied they are."""
-    return F.expr(f"bit_or(shiftleft(1L, int({name} & 63)))")
-
-
 def _count(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Words with their numbers of distinct predecessors, and pairs with their counts, by class."""
     pairs = materialize(
         sample.withColumn("source", F.xxhash64("text"))
-        .mapInArrow(_occurrences, "word long, previous long, left long, label int, source long")
+        .mapInArrow(_occurrences, "word long, previous long, left long, label int, is_new boolean")
         .groupBy("previous", "word")
         .agg(
             F.count("*").alias("shared"),
             *(F.count_if(F.col("label") == i).alias(name) for i, name in enumerate(_CLASSES)),
-            _seen("source").alias("sources"),
-            _seen("`left`").alias("contexts"),
+            F.count_if("is_new").alias("first_uses"),
+            F.size(F.collect_set("left")).alias("contexts"),
         )
     )
     # A pair gives its count to its first word as a context, and one predecessor to its second.
@@ -105,8 +106,8 @@ def _count(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
     words = materialize(
         roles.groupBy("word").agg(
             *(F.count_if(F.col(name) > 0).alias(name) for name in ("shared", *_CLASSES)),
-            F.bit_or("sources").alias("sources"),
-            _seen("previous").alias("contexts"),
+            *(F.sum(name).alias(f"in_{name}") for name in _CLASSES),
+            F.sum("first_uses").alias("documents"),
             F.sum("as_context").alias("as_context"),
         )
     )
@@ -115,30 +116,42 @@ def _count(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _most_frequent(counts: DataFrame, count: str, max_rows: int, *keys: str) -> pd.DataFrame:
     cut_off = max(2, frequency_cut_off(counts, F.col(count), max_rows))
-    variety = F.least(F.bit_count("sources"), F.bit_count("contexts"))
-    kept = counts.where(F.col(count) >= cut_off).withColumn("variety", variety)
-    return kept.drop("sources", "contexts").toArrow().to_pandas().sort_values(list(keys))
+    return counts.where(F.col(count) >= cut_off).toArrow().to_pandas().sort_values(list(keys))
+
 
+def _distinctiveness(
+    by_class: pd.DataFrame, documents: pd.Series, contexts: pd.Series, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far to trust each expression's class counts, and the factor by which each class uses it.
 
-def _is_distinctive(counts: pd.DataFrame, shares: np.ndarray) -> np.ndarray:
-    """A likelihood-ratio test against the classes' shares, corrected for the number of tests.
+    The trust is the chance that the classes differ, by a likelihood ratio against their shares that
+    is corrected for the number of tests. One document's worth always stays shared, so a single text
+    proves nothing and no class rules an expression out.
 
-    An expression has only as many independent uses as it has both documents and left contexts.
-    Thus neither one long document nor a passage in many copies can make it distinctive.
+    An expression has as many independent uses as it has both documents and left contexts, and as
+    many again for each tenfold of documents beyond that. Thus some copies of a passage add little,
+    while a stock phrase of very many documents does count.
     """
-    own = counts[list(_CLASSES)].to_numpy(float)
-    own /= own.sum(axis=1, keepdims=True)
+    own = by_class.to_numpy(float)
+    own = own / own.sum(axis=1, keepdims=True)
     divergence = (own * np.log(np.where(own > 0, own / shares, 1))).sum(axis=1)
-    uses = counts["variety"].to_numpy()
-    return uses * divergence > np.log(np.bincount(uses)[uses] + _LEAST_ODDS)
+    n_documents = documents.to_numpy(int)
+    variety = np.minimum(n_documents, contexts.to_numpy(int))
+    uses = variety * (1 + np.log10(n_documents / variety))
+    chance = sigmoid(uses * divergence - np.log(np.bincount(variety)[variety] + _LEAST_ODDS))
+    return (chance * (1 - 1 / n_documents))[:, None], own / shares
 
 
 def _discounted(
-    counts: pd.DataFrame, distinctive: np.ndarray, shares: np.ndarray, discount: float
+    counts: pd.DataFrame,
+    weight: np.ndarray,
+    shares: np.ndarray,
+    discount: float,
+    leaning: np.ndarray | float = 1.0,
 ) -> np.ndarray:
-    """Each class's own count at the scale of both where distinctive, or else the shared one."""
+    """Blend each class's own count, at the scale of both, with the shared one times `leaning`."""
     own = np.maximum(counts[list(_CLASSES)].to_numpy() - discount, 0) / shares
-    return np.where(distinctive[:, None], own, counts[["shared"]].to_numpy() - discount)
+    return weight * own + (1 - weight) * leaning * (counts[["shared"]].to_numpy() - discount)
 
 
 def fit_toxicity(
@@ -175,13 +188,17 @@ def fit_toxicity(
     previous, word = index.get_indexer(pairs["previous"]), index.get_indexer(pairs["word"])
     nothing, size = np.zeros((1, len(_CLASSES))), len(index) + 1
 
-    telling = _is_distinctive(words, word_shares)
+    by_class = words[[f"in_{name}" for name in _CLASSES]]
+    telling, factors = _distinctiveness(by_class, words["documents"], words["shared"], pair_shares)
+    leaning = 1 + np.vstack([telling * (factors - 1), nothing])
     continuation = np.vstack([_discounted(words, telling, word_shares, discount), nothing])
-    continuation += (max(n_pairs, 1) - (words["shared"] - discount).sum()) / size
+    # A word with few predecessors owes most of its probability to this floor, so that leans too.
+    continuation += leaning * (max(n_pairs, 1) - (words["shared"] - discount).sum()) / size
 
-    direct = _discounted(
-        pairs, telling[word] | _is_distinctive(pairs, pair_shares), pair_shares, discount
-    )
+    # A pair without evidence of its own leans to a class as far as its second word does.
+    by_class = pairs[list(_CLASSES)]
+    weight, _ = _distinctiveness(by_class, pairs["shared"], pairs["contexts"], pair_shares)
+    direct = _discounted(pairs, weight, pair_shares, discount, leaning[word])
     taken = np.bincount(previous, pairs["shared"] - discount, size)
     freed = np.append(words["as_context"], 1) - taken
     mass = np.column_stack([np.bincount(previous, column, size) + freed for column in direct.T])

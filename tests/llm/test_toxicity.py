@@ -1,6 +1,7 @@
 """The insults here are made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowsift.llm import toxicity
@@ -46,6 +47,20 @@ def test_copies_and_repetition_do_not_taint_harmless_words(spark, model):
     assert max(scores(spark, model, ["a quiet village", "spam " * 300])) < 0.5
 
 
+def test_evidence_keeps_growing_with_the_documents(spark):
+    def remark(i):
+        leaning = "blarg" if i % 9 == 0 or i % 5 < 2 else ""
+        stock = "utter zonkle" if i % 9 == 0 else ""
+        return f"{sentence(i, 20)} {leaning} {sentence(-i - 1, 5)} {stock}"
+
+    labels = table(spark, [(i, int(i % 9 == 0)) for i in range(9000)], LABELS)
+    model = toxicity.fit_toxicity(documents(spark, map(remark, range(9000))), labels)
+    known = model.words.get_indexer(toxicity.tokenize(pa.array(["blarg zonkle ba"]))[0][:-1])
+    ordinary, toxic = model.probabilities(np.full(3, -1), known).T
+    leaning, inside_a_phrase, neutral = toxic / ordinary
+    assert leaning > 1.5 and inside_a_phrase > 1.5 and neutral == pytest.approx(1, abs=0.1)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     clean = sentence(5000, 50_000)
     before, after = scores(spark, model, [clean, clean + " ba grobnik" * 1000])
