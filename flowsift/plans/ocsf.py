@@ -146,8 +146,7 @@ def upsert_silver(warehouse: Warehouse, delivery: DataFrame, preset: Preset) ->
     stored in it is beaten.
     """
     silver, mapped = _silver_stage(warehouse, delivery, preset)
-    survivors = dedupe_flows(mapped, preset.silver_key).drop("copies")
-    upsert_greatest(silver, survivors, preset.silver_key)
+    upsert_greatest(silver, mapped, preset.silver_key)
     return silver
 
 

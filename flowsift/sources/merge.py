@@ -11,14 +11,19 @@ from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsift.operators.bloom import CANDIDATE, mark_candidates
+from flowsift.operators.dedupe import dedupe_flows
 from flowsift.sources.scratch import staged
-from flowsift.sources.tables import Table, latest_versions
+from flowsift.sources.tables import Table, conform, latest_versions
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+_ROWS_PER_TASK = 250_000
+_MAX_BROADCAST_KEYS = 200_000
+
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the rows, one per key, whose key the table lacks."""
@@ -29,33 +34,32 @@ def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 
 
 def upsert_greatest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Store the rows, one per key, that are new or compare greater than the stored ones.
+    """Store the greatest row of each key, if it is new or compares greater than the stored one.
 
     Only partitions in which a stored row is beaten are rewritten. New rows for all others are
     appended, and rows that change nothing cause no write to the table at all.
     """
     table.finish_interrupted()
+    contest = _with_rivals(table, rows, key, compared=table.shown)
     if not table.has_files():
-        table.append(rows)
+        table.append(contest.drop("_rival"), rebalance=False)
         return
-    whole_row = F.struct(*table.shown)
-    rivals = _stored_matches(table, rows, key).select(*key, whole_row.alias("rival"))
-    winners = (
-        _join(rows.select(*key, whole_row.alias("row")), rivals, key, "left")
-        .where(F.col("rival").isNull() | (F.col("row") > F.col("rival")))
-        .select("row.*", F.col("rival").isNotNull().alias("replaces"))
-    )
-    with staged(winners) as changes:
+    is_new = F.col("_rival").isNull()
+    winners = contest.where(is_new | (F.struct(*table.shown) > F.col("_rival")))
+    with staged(winners.select(*table.shown, (~is_new).alias("replaces"))) as changes:
         replacements, written = changes.where("replaces"), changes.drop("replaces")
-        outdated = table.partitions_of(replacements)
-        is_outdated = table.partition_text().isin(outdated)
+        outdated = _rows_by_partition(table, replacements)
+        is_outdated = table.partition_text().isin(*outdated)
         if outdated:
-            kept = _join(table.read_partitions(outdated), replacements, key, "left_anti")
+            # Past a broadcast, the kept rows still lie together by partition.
+            few = sum(outdated.values()) <= _MAX_BROADCAST_KEYS
+            beaten = F.broadcast(replacements) if few else replacements
+            kept = _join(table.read_partitions(outdated), beaten, key, "left_anti")
             with table.journalled(kept.unionByName(written.where(is_outdated))) as content:
-                table.replace_partitions(content)
+                table.replace_partitions(content, rebalance=not few)
         additions = written.where(~is_outdated)
         if not additions.isEmpty():
-            table.append(additions)
+            table.append(additions, rebalance=False)
 
 
 def append_versions(table: Table, rows: DataFrame, key: Sequence[str], insert: str | None) -> None:
@@ -114,3 +118,68 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> Da
 def _stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key is among `rows`. For few rows, this is a scan without a shuffle."""
     return _join(table.read_partitions(table.partitions_of(rows)), rows, key, "left_semi")
+
+
+def _rows_by_partition(table: Table, rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(table.partition_text()).count().collect())
+
+
+def _with_rivals(
+    table: Table, rows: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """The greatest row of each key, with the `compared` columns of the stored one as `_rival`.
+
+    One shuffle brings together the copies of a key, its stored row and the rest of its partition,
+    so the result can be written as it lies.
+    """
+    rows, digest = conform(rows, table.columns).select(*table.shown), F.xxhash64(*key)
+    by_partition = rows.groupBy(table.partition_text())
+    counts = by_partition.agg(F.count("*"), F.approx_count_distinct(digest)).collect()
+    sizes = {partition: n_rows for partition, n_rows, _ in counts}
+    if any(n_rows > max(_ROWS_PER_TASK, 1.25 * n_keys) for _, n_rows, n_keys in counts):
+        # So many copies could swamp the task of their key, so they collapse where they are read.
+        rows = dedupe_flows(rows, key).drop("copies")
+        sizes = {partition: n_keys for partition, _, n_keys in counts}
+
+    both = rows.withColumn("_stored", F.lit(False))
+    stored = table.read_partitions(sizes)
+    if held := _rows_by_partition(table, stored):
+        # A few late rows must not send all that their partitions hold through the shuffle.
+        if sparse := {partition for partition in held if held[partition] > 2 * sizes[partition]}:
+            is_sparse = table.partition_text().isin(*sparse)
+            stored = mark_candidates(stored, rows.where(is_sparse), digest)
+            stored = stored.where(F.col(CANDIDATE) | ~is_sparse)
+        for partition, n_rows in held.items():
+            sizes[partition] += sizes[partition] if partition in sparse else n_rows
+        rivals = stored.select(*compared, F.lit(True).alias("_stored"))
+        both = both.unionByName(rivals, allowMissingColumns=True)
+
+    stored_last = Window.partitionBy("_task", *key).orderBy("_stored")
+    return (
+        dedupe_flows(_in_tasks(table, both, key, sizes), ["_task", *key, "_stored"])
+        .withColumn("_rival", F.lead(F.struct(*compared)).over(stored_last))
+        .where(~F.col("_stored"))
+        .select(*table.shown, "_rival")
+    )
+
+
+def _in_tasks(
+    table: Table, rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int]
+) -> DataFrame:
+    """Send each row to its `_task`. Small partitions share one, and large ones are split by key."""
+    total = max(sum(sizes.values()), 1)
+    per_task = min(_ROWS_PER_TASK, ceil(total / table.spark.sparkContext.defaultParallelism))
+    spans = [
+        {"_partition": partition, "_first": before // per_task, "_count": ceil(n / _ROWS_PER_TASK)}
+        for (partition, n), before in zip(sizes.items(), accumulate(sizes.values(), initial=0))
+    ]
+    layout = "array<struct<_partition: string, _first: int, _count: int>>"
+    tasks = rows.sparkSession.range(0, 1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(json.dumps(spans)), layout))
+    )
+    task = F.zeroifnull(F.col("_first") + F.pmod(F.hash(*key), F.col("_count")))
+    return (
+        rows.join(F.broadcast(tasks), table.partition_text() == F.col("_partition"), "left")
+        .select(*rows.columns, task.alias("_task"))
+        .repartitionById(ceil(total / per_task), "_task")
+    )

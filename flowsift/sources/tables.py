@@ -138,20 +138,23 @@ class Table:
         folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
         return self._load([folder for folder in folders if files.exists(self.spark, folder)])
 
-    def append(self, rows: DataFrame, run_id: str | None = None) -> files.WorkFolder | None:
+    def append(
+        self, rows: DataFrame, run_id: str | None = None, rebalance: bool = True
+    ) -> files.WorkFolder | None:
         """Add rows by column name. With a `run_id`, they are added once however often it is tried.
 
         The files are written aside and then moved in, so a killed write leaves nothing that a
         later one could pick up. A retry finds the finished write of its run and moves what is left.
         The emptied folder stays as the run's receipt. If this call made one, it is returned, and
-        can be removed once the run will not be tried again.
+        can be removed once the run will not be tried again. Rows that already lie together by
+        partition need no `rebalance`.
         """
         self.finish_interrupted()
         receipt, attempt = None, run_id and self._finished_write(run_id)
         if not attempt:
             receipt = files.WorkFolder(self.spark, f"{self.path}/{_RUNS}", f"{run_id or 'any'}.")
             attempt = receipt.path
-            self._writer(rows).save(f"{attempt}/rows")
+            self._writer(rows, rebalance).save(f"{attempt}/rows")
             files.touch(self.spark, f"{attempt}/ready")
         files.move_data(self.spark, f"{attempt}/rows", self.path)
         self.refresh_catalog()

@@ -6,7 +6,9 @@ import json
 import re
 import struct
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from ipaddress import IPv4Address
 from pathlib import Path
 
@@ -141,3 +143,16 @@ def keyed(result: DataFrame, key: str, value: str) -> dict:
     pairs = tuples(result, key, value)
     assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
     return dict(pairs)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, with the details of each step."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def shuffles_of(result: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle of a result carries, except those that build a Bloom filter."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+    return [set(re.findall(r"(\w+)#", names)) for names in inputs if "bit_or" not in names]

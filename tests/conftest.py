@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flowsift.queries.snapshot import NOW_VARIABLE
 from flowsift.session import build_session
@@ -64,6 +65,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """A list that receives the `shuffles_of` everything that is written."""
+    found, start = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        found.extend(builders.shuffles_of(rows))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return found
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     """The realistic snapshot, then the hostile one."""

@@ -11,6 +11,7 @@ from flowsift.queries.health import recent_top_talkers
 from flowsift.queries.ingest import setup_tables
 from flowsift.queries.snapshot import NOW_VARIABLE
 from flowsift.schemas import FLOWS, RAW_TABLES
+from flowsift.sources import merge
 from flowsift.sources.merge import append_versions, compact, insert_missing, upsert_greatest
 from flowsift.sources.scratch import iterate, scratch_folder
 from flowsift.sources.tables import Table, latest_versions, read_table, with_version
@@ -127,6 +128,29 @@ def test_only_partitions_with_a_beaten_row_are_rewritten(warehouse, scores, scor
     assert data_files(warehouse, "*") == before_replay
 
 
+def test_an_upsert_shuffles_once(scores, score_table, shuffles):
+    delivery = scores("(1, 'a', 6), (1, 'a', 7), (2, 'b', 4), (4, 'c', 1)")
+    upsert_greatest(score_table, delivery, ["id"])
+    assert len(shuffles) == 1
+    assert keyed(score_table.read(), "id", "score") == {1: 7, 2: 5, 3: 5, 4: 1}
+
+
+def test_an_upsert_splits_large_partitions_and_finds_the_rivals_of_late_rows(
+    spark, warehouse, monkeypatch
+):
+    def rows(n, key, score):
+        return spark.range(n).selectExpr(f"{key} AS id", "'a' AS part", f"{score} AS score")
+
+    monkeypatch.setattr(merge, "_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(merge, "_MAX_BROADCAST_KEYS", 1)
+    table = warehouse.table("scores", rows(0, "id", 5).schema, ["part"])
+    upsert_greatest(table, rows(400, "id", 5), ["id"])
+    assert len(data_files(warehouse, "a")) == 4
+    upsert_greatest(table, rows(300, "int(id % 3 * 200)", "id"), ["id"])
+    expected = dict.fromkeys(range(400), 5) | {0: 297, 200: 298, 400: 299}
+    assert keyed(table.read(), "id", "score") == expected
+
+
 def test_new_versions_rewrite_nothing_until_they_are_folded(spark, warehouse, scores):
     first = with_version(scores("(1, 'a', 5), (2, 'b', 5), (3, NULL, 5)"), ["id"], 0)
     table = warehouse.table("scores", first.schema, ["part"])
