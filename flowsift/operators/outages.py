@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions import times
 from flowsift.functions.addresses import is_present
+from flowsift.operators.bloom import candidates
 from flowsift.operators.traps import INTERFACE, link_outages
 from flowsift.sources.scratch import materialize
 
 _OUTAGE = [*INTERFACE, "down_at"]
+_ROWS_PER_TASK = 500_000
 
 
 def outage_impact(traps: DataFrame, flows: DataFrame, before: timedelta = times.HOUR) -> DataFrame:
@@ -32,9 +35,10 @@ def outage_impact(traps: DataFrame, flows: DataFrame, before: timedelta = times.
         time,
     )
     last_slot = times.slot("down_at", before)
+    watched = outages.withColumn("slot", F.explode(F.array(last_slot - 1, last_slot)))
+    place = F.xxhash64("agent_address", F.col("if_index").cast("long"), "slot")
     users = materialize(
-        outages.withColumn("slot", F.explode(F.array(last_slot - 1, last_slot)))
-        .join(passing, [*INTERFACE, "slot"])
+        watched.join(candidates(passing, watched, place), [*INTERFACE, "slot"])
         .where((time >= times.shift("down_at", -before)) & (time < F.col("down_at")))
         .groupBy(*outages.columns, "src_ip")
         .agg(F.count("*").alias("flows"), F.sum("in_bytes").alias("bytes"))
@@ -56,31 +60,31 @@ def outage_impact(traps: DataFrame, flows: DataFrame, before: timedelta = times.
 def _with_next_flow(users: DataFrame, flows: DataFrame) -> DataFrame:
     """Add `next_flow`: when `src_ip` first sent at or after `down_at`.
 
-    It is looked for within that second, and then among the first flows of later seconds, so no task
-    has to sort all the flows of a busy sender.
+    It is looked for within that minute, and then among the first flows of later minutes, so no task
+    has to sort all the flows of a busy sender. More rows make more tasks, not larger ones.
     """
-    sent = (
-        flows.join(users.select("src_ip").distinct(), "src_ip", "left_semi")
-        .select("src_ip", F.col("ingestion_time").alias("sent_at"))
-        .distinct()
-    )
-    moment, first = F.coalesce("sent_at", "down_at"), F.min("sent_at")
-    points = materialize(
-        users.fillna({"src_ip": ""})
-        .unionByName(sent, allowMissingColumns=True)
-        .withColumn("second", times.slot(moment, times.SECOND))
-    )
-    from_here = Window.partitionBy("src_ip", "second").orderBy(moment.desc())
-    backwards = Window.partitionBy("src_ip").orderBy(F.desc("second"))
-    later_seconds = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    later = (
-        points.groupBy("src_ip", "second")
-        .agg(first.alias("sent_at"))
-        .select("src_ip", "second", first.over(later_seconds).alias("later"))
-    )
+    senders = users.where(is_present("src_ip"))
+    sent = flows.select("src_ip", F.col("ingestion_time").alias("sent_at"))
+    n_cores = flows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, ceil((senders.count() + sent.count()) / _ROWS_PER_TASK))
+
+    moment, is_user = F.coalesce("sent_at", "down_at"), F.col("down_at").isNotNull()
+    in_minute = Window.partitionBy("src_ip", "minute").orderBy(F.desc("moment"), F.desc("sent_at"))
+    from_here = in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = Window.partitionBy("src_ip").orderBy(F.desc("minute"))
+    later_minutes = backwards.rangeBetween(Window.unboundedPreceding, -1)
     return (
-        points.withColumn("soon", first.over(from_here))
-        .where(F.col("down_at").isNotNull())
-        .join(later, ["src_ip", "second"])
-        .withColumn("next_flow", F.coalesce("soon", "later"))
+        candidates(sent, senders, F.xxhash64("src_ip"))
+        .unionByName(senders, allowMissingColumns=True)
+        .withColumns({"moment": moment, "minute": times.slot(moment, times.MINUTE)})
+        .repartition(n_tasks, "src_ip", "minute")
+        .withColumns(
+            {"soon": F.min("sent_at").over(from_here), "earlier": F.lead("moment").over(in_minute)}
+        )
+        .where(is_user | F.col("earlier").isNull())
+        .select(*users.columns, "minute", "soon")
+        .repartition(n_tasks, "src_ip")
+        .withColumn("next_flow", F.coalesce("soon", F.min("soon").over(later_minutes)))
+        .where(is_user)
+        .unionByName(users.where("coalesce(src_ip, '') = ''"), allowMissingColumns=True)
     )

@@ -1,12 +1,14 @@
 """Groups far too large for any pairwise method, whose answers are known in closed form."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from flowsift.operators import dedupe, devices, graphs, traps
+from flowsift.operators import dedupe, devices, graphs, outages, traps
 from flowsift.schemas import TABLES
 from flowsift.sources.tables import conform
-from tests.builders import LINK_OIDS, tuples
+from tests.builders import LINK_OIDS, at, link_trap, plan_of, tuples
 
 ROWS = 60_000
 
@@ -64,6 +66,24 @@ def test_one_link_that_flaps_all_day(generate):
     assert tuples(kinds) == [(2, False, 1), (2, True, ROWS // 3 - 1)]
 
 
+def test_busy_senders_are_followed_in_tasks_of_bounded_size(make, generate, monkeypatch):
+    monkeypatch.setattr(outages, "_ROWS_PER_TASK", 1000, raising=False)
+    # Each of 200 senders has a second of its own in every 200, in which it sends ten flows.
+    flows = generate(
+        "netflow_v9",
+        src_ip="id div 10 % 200",
+        agent_host="'10.9.9.9'",
+        input_snmp="1",
+        ingestion_time=f"timestamp_seconds({int(at().timestamp())} + id div 10)",
+    )
+    seconds = [(1210, 1215), (2030, 2180), (3000, 3300), (5950,)]
+    changes = [link_trap(s, at(seconds=n)) for ends in seconds for s, n in zip(LINK_OIDS, ends)]
+    impact = outages.outage_impact(make.traps(changes), flows)
+    n_tasks = re.findall(r"hashpartitioning\(src_ip.*, (\d+)\)", plan_of(impact))
+    assert min(map(int, n_tasks)) >= ROWS // 1000
+    assert tuples(impact, "senders", "silent_senders") == [(200, n) for n in (0, 50, 150, 195)]
+
+
 def test_one_host_that_administers_all_others(generate):
     flows = generate("netflow_v9", src_ip="'10.9'", dst_ip="concat('10.1.', id)", dst_port="22")
     groups = graphs.admin_access_groups(flows).groupBy("group_id", "group_size").max("neighbours")
