@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.times import utc_day
 from flowsift.operators import health, routing
+from flowsift.operators.bloom import candidates
 from flowsift.plans.parallel import for_each
 from flowsift.schemas import EVENT_LOGS, FLOWS, RAW_TABLES
 from flowsift.sources import netflow_v5, syslog
@@ -83,12 +84,7 @@ def compact_tables(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES)
         layout = "map<string, struct<files_before: long, files_after: long, bytes_after: long>>"
         of_day = F.from_json(F.lit(json.dumps(figures)), layout)[F.col("partition")]
         return (
-            table.read(with_partitions=True)
-            .groupBy("day", table.partition_text().alias("partition"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct(F.struct(*table.shown)).alias("distinct_rows"),
-            )
+            _count_rows(table)
             .select("day", "row_count", "distinct_rows", F.inline(F.array(of_day)))
             .withColumn("table_comment", F.lit(table.description()).cast("string"))
         )
@@ -96,6 +92,28 @@ def compact_tables(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES)
     return health.stack(for_each(warehouse.spark, RAW_TABLES, compacted))
 
 
+def _count_rows(table: Table) -> DataFrame:
+    """Each day's `row_count` and exact `distinct_rows`.
+
+    A row whose hash occurs once has no copy, so only the others are shuffled and compared whole.
+    """
+    rows = table.read(with_partitions=True).withColumns(
+        {"partition": table.partition_text(), "digest": F.xxhash64(*table.shown)}
+    )
+    repeated = rows.groupBy("digest").count().where(F.col("count") > 1)
+    copies = (
+        candidates(rows, repeated, F.col("digest"))
+        .groupBy("partition")
+        .agg((F.count("*") - F.count_distinct(F.struct(*table.shown))).alias("copies"))
+    )
+    return (
+        rows.groupBy("day", "partition")
+        .agg(F.count("*").alias("row_count"))
+        .join(copies, "partition", "left")
+        .withColumn("distinct_rows", F.col("row_count") - F.zeroifnull("copies"))
+    )
+
+
 def ingest_batch(warehouse: Warehouse, landing: str, layout: str = "envelopes") -> IngestCounts:
     """Ingest every post in a landing folder.
 

@@ -45,3 +45,13 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which no other job gets to see."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        # Spark's startup settings cannot be set again. Options of file systems are passed on.
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    return session

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import accumulate
+from dataclasses import replace
+from functools import reduce
+from itertools import accumulate, batched
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flowsift.operators.bloom import CANDIDATE, mark_candidates
 from flowsift.operators.dedupe import dedupe_flows
+from flowsift.session import with_settings
 from flowsift.sources.scratch import staged
 from flowsift.sources.tables import Table, conform, latest_versions
 
@@ -23,6 +26,13 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 _ROWS_PER_TASK = 250_000
 _MAX_BROADCAST_KEYS = 200_000
+_PARTITIONS_PER_REWRITE = 32
+_COMPACTION_SETTINGS = {
+    # Otherwise a union of single tasks runs as one task.
+    "spark.sql.unionOutputPartitioning": "false",
+    # A task that feeds only a few files need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -86,8 +96,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     # Merged files are smaller than their parts, so a partition may take a second pass.
     tried = None
     while (wanted := _files_wanted(table, target_bytes)) and wanted != tried:
-        with table.journalled(latest_versions(table.read_partitions(wanted))) as rows:
-            table.replace_partitions(_one_task_per_file(table, rows, wanted), rebalance=False)
+        tuned = replace(table, spark=with_settings(table.spark, _COMPACTION_SETTINGS))
+        for some in batched(wanted.items(), _PARTITIONS_PER_REWRITE):
+            _merge_files(tuned, dict(some))
+            table.refresh_catalog()
         tried = wanted
 
 
@@ -100,14 +112,51 @@ def _files_wanted(table: Table, target_bytes: int) -> dict[str, int]:
     }
 
 
-def _one_task_per_file(table: Table, stored: DataFrame, n_files: Mapping[str, int]) -> DataFrame:
+def _merge_files(table: Table, n_files: Mapping[str, int]) -> None:
+    """Rewrite partitions as so many files each.
+
+    The journal has a folder for each merged file, which one task reads, so no shuffle is needed.
+    """
+    rows = _with_file_number(table, n_files)
+    if "row_version" in rows.columns:
+        rows = latest_versions(rows).hint("rebalance", "_file")
+    with table.journalled(rows, filed_by=["_file"]) as copy:
+        merged = (copy.where(f"_file = {n}").coalesce(1) for n in range(sum(n_files.values())))
+        content = reduce(lambda some, more: some.union(more), merged)
+        table.replace_partitions(content.drop("_file"), rebalance=False)
+
+
+def _with_file_number(table: Table, n_files: Mapping[str, int]) -> DataFrame:
+    """The rows of some partitions with `_file`, which cuts their files, end to end, evenly."""
+
     def of_partition(numbers: Iterable[int]) -> Column:
         by_name = F.from_json(F.lit(json.dumps(dict(zip(n_files, numbers)))), "map<string,int>")
-        return by_name[table.partition_text()]
+        return by_name[F.col("partition")]
 
     first, count = map(of_partition, (accumulate(n_files.values(), initial=0), n_files.values()))
-    task = first + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), count)
-    return stored.repartitionById(sum(n_files.values()), task)
+    stored, path = table.read_partitions(n_files), F.col("_metadata.file_path").alias("_path")
+    partition = Window.partitionBy("partition")
+    per_byte = count / F.sum("size").over(partition)
+    before = F.sum("size").over(partition.orderBy("_path")) - F.col("size")
+    span = F.struct(
+        (first + before * per_byte).alias("start"),
+        (F.col("size") * per_byte).alias("length"),
+        (first + count - 1).alias("last"),
+    )
+    size = F.col("_metadata.file_size").alias("size")
+    spans = (
+        stored.groupBy(path, size, table.partition_text().alias("partition"))
+        .count()
+        .groupBy("_path", "size")
+        .agg(F.max_by("partition", "count").alias("partition"))
+        .select("_path", span.alias("_span"))
+    )
+    place = F.floor(F.col("_span.start") + F.rand(0) * F.col("_span.length"))
+    return (
+        stored.select("*", path)
+        .join(F.broadcast(spans), "_path")
+        .select(*stored.columns, F.coalesce(F.least(place, "_span.last"), F.lit(0)).alias("_file"))
+    )
 
 
 def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -186,16 +186,18 @@ class Table:
         self._save(writer.mode("overwrite"))
 
     @contextmanager
-    def journalled(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def journalled(self, rows: DataFrame, filed_by: Sequence[str] = ()) -> Iterator[DataFrame]:
         """A safe copy of the new content of some partitions, for the time that they are replaced.
 
         Spark deletes a partition and then moves the new files in, so a crash in between would lose
         stored rows. If the block does not finish, the next write finishes the job from the copy.
+        The copy keeps the extra columns `filed_by` as folders, which can be read one by one.
         """
+        columns = StructType([*self.columns, *(rows.schema[name] for name in filed_by)])
         entry = files.WorkFolder(self.spark, f"{self.path}/{_JOURNAL}")
-        conform(rows, self.columns).write.parquet(f"{entry.path}/rows")
+        conform(rows, columns).write.partitionBy(*filed_by).parquet(f"{entry.path}/rows")
         files.touch(self.spark, f"{entry.path}/ready")
-        yield self.spark.read.schema(self.columns).parquet(f"{entry.path}/rows")
+        yield self.spark.read.schema(columns).parquet(f"{entry.path}/rows")
         entry.remove(first="ready")
 
     def finish_interrupted(self) -> None:
@@ -205,7 +207,7 @@ class Table:
             marks = set(files.names_in(self.spark, entry))
             if "ready" in marks and "recovered" not in marks:
                 content = self.spark.read.schema(self.columns).parquet(f"{entry}/rows")
-                self.replace_partitions(content)
+                self.replace_partitions(content.selectExpr(*map(_quoted, self.columns.names)))
                 files.touch(self.spark, f"{entry}/recovered")
 
     def is_tied_to_a_stream(self) -> bool:

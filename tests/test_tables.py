@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from flowsift.operators.health import ingestion_rate
+from flowsift.plans.ingest import compact_tables
 from flowsift.queries.health import recent_top_talkers
 from flowsift.queries.ingest import setup_tables
 from flowsift.queries.snapshot import NOW_VARIABLE
@@ -16,7 +17,7 @@ from flowsift.sources.merge import append_versions, compact, insert_missing, ups
 from flowsift.sources.scratch import iterate, scratch_folder
 from flowsift.sources.tables import Table, latest_versions, read_table, with_version
 from flowsift.streaming.service import Service
-from tests.builders import at, dicts, flow, keyed, ruin, stored_rows, tuples
+from tests.builders import at, dicts, flow, keyed, ruin, shuffles_of, stored_rows, tuples
 
 
 @pytest.mark.parametrize("storage_format", ["parquet", "orc"])
@@ -182,6 +183,50 @@ def test_compaction_keeps_repeated_rows_and_meets_the_target_size(spark, warehou
         assert len(sizes) <= -(-sum(sizes) // 150_000) < 4 and max(sizes) <= 600_000
 
 
+@pytest.mark.parametrize("storage_format", ["parquet", "orc"])
+def test_compaction_merges_in_a_task_per_file_without_shuffling_rows(
+    make, warehouse, shuffles, storage_format
+):
+    warehouse = replace(warehouse, format=storage_format)
+    # The first two rows differ, but a hash skips nulls and so cannot tell them apart.
+    rows = [flow(src_as=1), flow(dst_as=1), flow(ingestion_time=at(days=1))]
+    for port in (1, 2):
+        warehouse.table("netflow_v9").append(make.flows([*rows, flow(dst_port=port)]))
+    shuffles.clear()
+    days = compact_tables(warehouse)
+
+    assert not any("src_ip" in columns for columns in shuffles)
+    assert {"digest", "count"} in shuffles_of(days)
+    assert tuples(days, "row_count", "distinct_rows", "files_after") == [(2, 1, 1), (6, 4, 1)]
+    merged = Path(warehouse.location).glob("netflow_v9/day=*/part-*")
+    assert len({file.name.split("-")[1] for file in merged}) == 2
+
+
+def test_compaction_leaves_the_session_as_it_was_and_shows_it_the_merged_files(
+    spark, warehouse, scores
+):
+    rows = scores("(1, 'a', 5)")
+    table = replace(warehouse, schema="merged").table("scores", rows.schema, ["part"])
+    for _ in range(2):
+        table.append(rows)
+    before = tuples(spark.table("merged.scores")), spark.conf.getAll
+    compact(table)
+    assert (tuples(spark.table("merged.scores")), spark.conf.getAll) == before
+    assert len(data_files(warehouse, "a")) == 1
+
+
+def test_compaction_cuts_a_large_file_among_small_ones_evenly(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "_PARTITIONS_PER_REWRITE", 1)
+    rows = spark.range(8000).selectExpr("sha2(string(id), 256) noise", "id % 2 part")
+    table = warehouse.table("scores", rows.schema, ["part"])
+    table.append(rows)
+    table.append(rows.limit(200).repartition(12), rebalance=False)
+    before = tuples(table.read())
+    compact(table, target_bytes=100_000)
+    assert tuples(table.read()) == before
+    assert all(50_000 < size < 150_000 for sizes in table.file_sizes().values() for size in sizes)
+
+
 def test_a_table_that_feeds_a_stream_is_not_compacted(score_table):
     score_table.stream()
     with pytest.raises(ValueError, match="a stream tracks"):
