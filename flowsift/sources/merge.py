@@ -36,11 +36,10 @@ _COMPACTION_SETTINGS = {
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows, one per key, whose key the table lacks."""
+    """Append the greatest row of each key that the table lacks."""
     table.finish_interrupted()
-    if table.has_files():
-        rows = _join(rows, _stored_matches(table, rows, key), key, "left_anti")
-    table.append(rows)
+    contest = _with_rivals(table, rows, key, compared=key)
+    table.append(contest.where(F.col("_rival").isNull()).drop("_rival"), rebalance=False)
 
 
 def upsert_greatest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -164,11 +163,6 @@ def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> Da
     return left.alias("l").join(right.alias("r"), F.expr(same_key), how)
 
 
-def _stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is among `rows`. For few rows, this is a scan without a shuffle."""
-    return _join(table.read_partitions(table.partitions_of(rows)), rows, key, "left_semi")
-
-
 def _rows_by_partition(table: Table, rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy(table.partition_text()).count().collect())
 

@@ -115,6 +115,16 @@ def test_dedupe_keeps_one_whole_row_per_key(spark, odd_dir, deliver, deliver_and
     assert set(tuples(kept)) <= set(tuples(flows))
 
 
+def test_deduplicating_a_batch_shuffles_it_once(make, warehouse, deliver, shuffles):
+    deliver(monitoring.stream_dedupe, [flow(dst_port=port) for port in range(9)])
+    arrivals = make.flows(flow(dst_port=port, in_bytes=999) for port in (8, 9, 9))
+    warehouse.table("inbox", arrivals.schema).append(arrivals)
+    shuffles.clear()
+    kept = deliver(monitoring.stream_dedupe, []).current()
+    assert len(shuffles) == 1
+    assert tuples(kept, "dst_port", "in_bytes") == [*((port, 100) for port in range(9)), (9, 999)]
+
+
 def files_away_from(warehouse, table, moment):
     """The data files of all hours but that of the moment."""
     own = f"epoch_hour={int(moment.timestamp()) // 3600}"
