@@ -39,9 +39,16 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def export_records(rows: DataFrame, folder: str) -> DataFrame:
-    """Add rows to a folder as JSON records, one per line, and return the folder's records."""
-    to_json_records(rows).write.mode("append").text(folder)
+def export_records(
+    rows: DataFrame, folder: str, compression: str = "gzip", records_per_file: int = 1_000_000
+) -> DataFrame:
+    """Add rows to a folder as JSON records, one per line, and return the folder's records.
+
+    Every line repeats the column names, so the files are compressed unless `compression` is
+    'none'. Readers cannot split a gzip file, which is why its length is bounded.
+    """
+    writer = to_json_records(rows).write.mode("append")
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, compression)
     return rows.sparkSession.read.text(folder).toDF("record")
 
 

@@ -199,3 +199,14 @@ def test_a_killed_ingest_holds_each_row_once_after_a_retry(
 def test_a_double_just_beyond_64_bits_is_a_bad_value(make):
     posts = make.posts([metric("netflow", in_bytes=size) for size in (2.0**63, 2**63 - 1)])
     assert tuples(routing.normalize_netflow(posts), "metric_no", "in_bytes") == [(1, 2**63 - 1)]
+
+
+def test_exported_records_are_compressed_lines_unless_plain_ones_are_asked_for(make, tmp_path):
+    flows = make.flows({"src_port": port, "host": "collector"} for port in range(500)).coalesce(1)
+    exports.export_records(flows, str(tmp_path / "packed"))
+    (packed,) = [file.read_bytes() for file in tmp_path.glob("packed/part-*.gz")]
+    exports.export_records(flows, str(tmp_path / "plain"), "none", records_per_file=200)
+    plain = [file.read_bytes() for file in sorted(tmp_path.glob("plain/part-*"))]
+    assert [part.count(b"\n") for part in plain] == [200, 200, 100]
+    assert gzip.decompress(packed) == b"".join(plain)
+    assert 5 * len(packed) < sum(map(len, plain))
