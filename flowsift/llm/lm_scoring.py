@@ -31,6 +31,7 @@ from flowsift.llm.frames import (
     use_small_batches,
 )
 from flowsift.llm.words import offsets, split_words, utf8
+from flowsift.operators.bloom import CANDIDATE, mark_candidates
 from flowsift.sources.scratch import materialize
 
 _LARGE_CHUNK = 2 * BATCH_BYTES
@@ -211,9 +212,11 @@ def _with_rare_contexts(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `rare`: the model's rows for those contexts of each text that are not broadcast.
 
     Texts are matched by hash. Two that share one get each other's rows too, which they never use.
+    Texts that need no such row are kept out of the join, and are scored where they are read.
     """
+    nothing = F.lit(None).cast(ArrayType(model.rare_contexts.schema))
     if model.rare_contexts.isEmpty():
-        return texts.withColumn("rare", F.lit(None).cast(ArrayType(model.rare_contexts.schema)))
+        return texts.withColumn("rare", nothing)
     predictors, log_odds = model.predictors, model.log_odds
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +235,10 @@ def _with_rare_contexts(texts: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("digest")
         .agg(F.collect_list(F.struct("context", "log_odds")).alias("rare"))
     )
-    return texts.join(found, "digest", "left").drop("digest")
+    marked = mark_candidates(texts, found, F.col("digest"))
+    joined = marked.where(CANDIDATE).join(found, "digest", "left")
+    others = marked.where(~F.col(CANDIDATE)).withColumn("rare", nothing)
+    return others.unionByName(joined).drop("digest", CANDIDATE)
 
 
 def score_texts(

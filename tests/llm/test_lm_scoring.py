@@ -89,6 +89,22 @@ def test_contexts_beyond_the_broadcast_bound_are_joined_without_loss(spark, mode
     assert [row.score for row in scores(spark, split, texts)] == pytest.approx(expected, rel=1e-6)
 
 
+def test_only_texts_with_rare_contexts_are_joined(spark, monkeypatch):
+    texts = ["an everyday line"] * 64 + ["quartz jug"]
+    docs, joined = documents(spark, texts), []
+    expected = [row.score for row in scores(spark, lm_scoring.fit_language_model(docs), texts)]
+    split, join = lm_scoring.fit_language_model(docs, max_broadcast_contexts=150), type(docs).join
+
+    def record(left, right, on=None, how=None):
+        if "text" in left.columns and "rare" in right.columns:
+            joined.extend(row.text for row in left.collect())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(docs), "join", record)
+    assert [row.score for row in scores(spark, split, texts)] == pytest.approx(expected, rel=1e-6)
+    assert joined == ["quartz jug"]
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one_after_learning(model):
     rng, shape = np.random.default_rng(0), (len(PREDICTORS.orders), 1, 256, 8)
     mixer, gates = context_mixing._Mixer(PREDICTORS.orders, 1), np.ones((1, 256), int)
