stream_port_scans: count a batch without reading it back

Symptom: Every micro-batch read back the contacts it had just written, and shuffled its list of touched windows three times over.
Evidence: On 2.5 million flows the query read 11,281,438 rows in 74 stages and shuffled 626 MB; the job's largest task held 84 MB.
Fix: Tally a batch once for both filing and counting, read only earlier batches from the table, and pick busy windows with the bounded Bloom filter instead of an intersect and a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1908 -> 1385 s, shuffle 7.24 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 5.88 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7612 -> 4773 s, shuffle 44.06 -> 24.80 GB, spill 0.00 -> 0.00 GB, read 39.04 -> 36.83 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1722 -> 1561 s, shuffle 6.62 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.67 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import times
 from flowsift.functions.addresses import is_present
+from flowsift.operators.bloom import candidates
 from flowsift.operators.detections import scan_risk
 from flowsift.schemas import PORT_SCAN_ALERTS, SCAN_CONTACTS
 from flowsift.sources.scratch import cached
@@ -66,32 +67,33 @@ def stream_port_scans(
     )
 
     def file_and_recount(batch: DataFrame, batch_id: int) -> None:
-        slot_start = windows.start("slot").alias("slot_start")
+        slot_start, is_new = windows.start("slot").alias("slot_start"), F.col("batch") == batch_id
         tallies = batch.groupBy(*batch.columns).agg(F.count("*").alias("flows"))
-        filed.append(tallies.select("*", slot_start, F.lit(batch_id).alias("batch")))
+        tallies = tallies.select("*", slot_start, F.lit(batch_id).alias("batch"))
 
-        needed = _windows_holding(batch, windows)
+        touched = _windows_holding(batch, windows)
+        needed = touched.select(windows.slots_of("window").alias("slot"), "src_ip")
+        # The hours are listed before the batch is filed, so its own files are not read back.
         stored = filed.read_partitions(filed.partitions_of(needed.select(slot_start)))
-        with cached(stored.join(needed, ["slot", "src_ip"], "left_semi")) as nearby:
+        earlier = stored.where(~is_new).join(needed.distinct(), ["slot", "src_ip"], "left_semi")
+        with cached(tallies.unionByName(earlier)) as nearby:
+            filed.append(nearby.where(is_new))
             busy = _windows_holding(_busy_slots(nearby, windows, thresholds), windows)
-            members = nearby.join(busy.intersect(needed), ["slot", "src_ip"])
+            # The filter takes or leaves a source's window whole, so the counts are exact.
+            digest = F.xxhash64("window", "src_ip")
+            members = candidates(_windows_holding(nearby, windows), busy, digest)
+            # Distinct counts multiply the rows, so tasks sized by their input would be too large.
+            n_tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            members = members.repartition(n_tasks, *batch.columns)
             # A replayed batch files the same tallies again.
-            store_alerts(_alerts(members.distinct(), thresholds), batch_id)
+            store_alerts(_alerts(members.distinct(), is_new, windows, thresholds), batch_id)
 
     return LiveTable(contacts, table, file_and_recount, hidden=["day"], helpers=[filed])
 
 
 def _windows_holding(contacts: DataFrame, windows: SlidingWindows) -> DataFrame:
-    """Each slot of each window in which a source has one of the contacts."""
-    return (
-        contacts.select("src_ip", windows.holding("slot").alias("window"))
-        .distinct()
-        .select(
-            windows.start("window").alias("window_start"),
-            "src_ip",
-            windows.slots_of("window").alias("slot"),
-        )
-    )
+    """Each row once for every `window` that holds its slot."""
+    return contacts.withColumn("window", windows.holding("slot"))
 
 
 def _busy_slots(contacts: DataFrame, windows: SlidingWindows, thresholds: Thresholds) -> DataFrame:
@@ -104,15 +106,20 @@ def _busy_slots(contacts: DataFrame, windows: SlidingWindows, thresholds: Thresh
     return counts.where(F.col("count") * windows.slots > thresholds.scan_ports)
 
 
-def _alerts(members: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _alerts(
+    members: DataFrame, is_new: Column, windows: SlidingWindows, thresholds: Thresholds
+) -> DataFrame:
+    """The alerts of windows with a new contact. Others are unchanged, and may be here in part."""
     ports = F.col("unique_dst_ports")
     return (
-        members.groupBy("window_start", "src_ip")
+        members.groupBy(windows.start("window").alias("window_start"), "src_ip")
         .agg(
             F.count_distinct("dst_port").alias("unique_dst_ports"),
             F.count_distinct("dst_ip").alias("unique_dst_ips"),
             F.sum("flows").alias("flow_count"),
+            F.bool_or(is_new).alias("touched"),
         )
-        .where(ports > thresholds.scan_ports)
+        .where(F.col("touched") & (ports > thresholds.scan_ports))
+        .drop("touched")
         .withColumn("scan_risk", scan_risk(ports, thresholds))
     )

@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -78,6 +79,34 @@ def shuffles(monkeypatch):
     return found
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """A function that runs a job and returns how many rows it read, by Spark's event log."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    conf = context.getConf()
+    conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(job):
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_bytes().splitlines())
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     """The realistic snapshot, then the hostile one."""

@@ -273,3 +273,34 @@ def test_a_later_batch_does_not_shrink_an_alert_that_spans_midnight(deliver):
         (at(minutes=-5), 60),
         (START, 30),
     ]
+
+
+def test_scan_detection_does_not_read_back_what_a_batch_files(make, warehouse, deliver, rows_read):
+    arrivals = make.flows(flow(dst_port=port) for port in range(1000))
+    warehouse.table("inbox", arrivals.schema).append(arrivals)
+    assert 1000 <= rows_read(lambda: deliver(scans.stream_port_scans, [])) < 1500
+    assert warehouse.read("scan_contacts").count() == 1000
+    assert tuples(warehouse.read("port_scan_alerts"), "unique_dst_ports") == [(1000,)] * 2
+
+
+def test_a_batch_leaves_the_alerts_of_neighbouring_windows_alone(deliver):
+    probes = [flow(dst_port=port, ingestion_time=at(seconds=10 * port)) for port in range(60)]
+    deliver(scans.stream_port_scans, probes)
+    job = deliver(scans.stream_port_scans, [flow(ingestion_time=at(minutes=10))])
+    assert tuples(job.table.read(), "window_start", "row_version", "unique_dst_ports") == [
+        (at(minutes=-5), 0, 30),
+        (START, 0, 60),
+        (at(minutes=5), 0, 30),
+        (at(minutes=5), 1, 31),
+    ]
+
+
+def test_scans_count_nulls_and_repeats_alike_after_a_replay(deliver, deliver_and_crash):
+    blanks = ({"src_ip": None}, {"src_ip": ""}, {"ingestion_time": None})
+    left_out = [flow(dst_port=port, **blank) for blank in blanks for port in range(30)]
+    assert deliver(scans.stream_port_scans, left_out).current().isEmpty()
+    probes = [flow(dst_port=port, dst_ip=None) for port in (*range(20), None)] * 2
+    assert deliver_and_crash(scans.stream_port_scans, probes).current().isEmpty()
+    job = deliver(scans.stream_port_scans, [*probes, flow()])
+    counts = tuples(job.current(), "unique_dst_ports", "unique_dst_ips", "flow_count")
+    assert counts == [(21, 1, 85)] * 2
