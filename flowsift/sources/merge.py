@@ -7,19 +7,20 @@ into, can be run again after a crash, and expects to be the table's only writer.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import reduce
 from itertools import accumulate, batched
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from flowsift.operators.bloom import CANDIDATE, mark_candidates
 from flowsift.operators.dedupe import dedupe_flows
 from flowsift.session import with_settings
-from flowsift.sources.scratch import staged
+from flowsift.sources.scratch import cached, staged
 from flowsift.sources.tables import Table, conform, latest_versions
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -38,8 +39,8 @@ _COMPACTION_SETTINGS = {
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Append the greatest row of each key that the table lacks."""
     table.finish_interrupted()
-    contest = _with_rivals(table, rows, key, compared=key)
-    table.append(contest.where(F.col("_rival").isNull()).drop("_rival"), rebalance=False)
+    with _with_rivals(table, rows, key, compared=key) as contest:
+        table.append(contest.where(F.col("_rival").isNull()).drop("_rival"), rebalance=False)
 
 
 def upsert_greatest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -49,26 +50,11 @@ def upsert_greatest(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     appended, and rows that change nothing cause no write to the table at all.
     """
     table.finish_interrupted()
-    contest = _with_rivals(table, rows, key, compared=table.shown)
-    if not table.has_files():
-        table.append(contest.drop("_rival"), rebalance=False)
-        return
-    is_new = F.col("_rival").isNull()
-    winners = contest.where(is_new | (F.struct(*table.shown) > F.col("_rival")))
-    with staged(winners.select(*table.shown, (~is_new).alias("replaces"))) as changes:
-        replacements, written = changes.where("replaces"), changes.drop("replaces")
-        outdated = _rows_by_partition(table, replacements)
-        is_outdated = table.partition_text().isin(*outdated)
-        if outdated:
-            # Past a broadcast, the kept rows still lie together by partition.
-            few = sum(outdated.values()) <= _MAX_BROADCAST_KEYS
-            beaten = F.broadcast(replacements) if few else replacements
-            kept = _join(table.read_partitions(outdated), beaten, key, "left_anti")
-            with table.journalled(kept.unionByName(written.where(is_outdated))) as content:
-                table.replace_partitions(content, rebalance=not few)
-        additions = written.where(~is_outdated)
-        if not additions.isEmpty():
-            table.append(additions, rebalance=False)
+    with _with_rivals(table, rows, key, compared=table.shown) as contest:
+        if table.has_files():
+            _store_winners(table, contest, key)
+        else:
+            table.append(contest.drop("_rival"), rebalance=False)
 
 
 def append_versions(table: Table, rows: DataFrame, key: Sequence[str], insert: str | None) -> None:
@@ -167,43 +153,103 @@ def _rows_by_partition(table: Table, rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy(table.partition_text()).count().collect())
 
 
+def _store_winners(table: Table, contest: DataFrame, key: Sequence[str]) -> None:
+    """Write the rows from `_with_rivals` that have no rival or beat it."""
+    is_new, partition = F.col("_rival").isNull(), F.col("_partition")
+    outcome = Observation()
+    winners = (
+        contest.where(is_new | (F.struct(*table.shown) > F.col("_rival")))
+        .select(*table.shown, (~is_new).alias("replaces"))
+        # As a stored column, the partition lets each write below skip the files of the other.
+        .withColumn("_partition", table.partition_text())
+        .observe(
+            outcome,
+            F.collect_set(partition).alias("changed"),
+            F.collect_set(F.when(F.col("replaces"), partition)).alias("outdated"),
+            F.count_if("replaces").alias("n_beaten"),
+        )
+    )
+    with staged(winners) as changes:
+        found = outcome.get
+        if outdated := set(found["outdated"]):
+            replacements = changes.where("replaces")
+            # Past a broadcast, the kept rows still lie together by partition.
+            few = found["n_beaten"] <= _MAX_BROADCAST_KEYS
+            beaten = F.broadcast(replacements) if few else replacements
+            kept = _join(table.read_partitions(outdated), beaten, key, "left_anti")
+            written = changes.where(partition.isin(outdated)).select(*table.shown)
+            with table.journalled(kept.unionByName(written)) as content:
+                table.replace_partitions(content, rebalance=not few)
+        if extended := set(found["changed"]) - outdated:
+            additions = changes.where(partition.isin(extended)).select(*table.shown)
+            table.append(additions, rebalance=False)
+
+
+@contextmanager
 def _with_rivals(
     table: Table, rows: DataFrame, key: Sequence[str], compared: Sequence[str]
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The greatest row of each key, with the `compared` columns of the stored one as `_rival`.
 
     One shuffle brings together the copies of a key, its stored row and the rest of its partition,
-    so the result can be written as it lies.
+    so the result can be written as it lies. One pass over the keys before it serves both to size
+    the tasks and to look up the stored rows.
     """
-    rows, digest = conform(rows, table.columns).select(*table.shown), F.xxhash64(*key)
-    by_partition = rows.groupBy(table.partition_text())
-    counts = by_partition.agg(F.count("*"), F.approx_count_distinct(digest)).collect()
-    sizes = {partition: n_rows for partition, n_rows, _ in counts}
-    if any(n_rows > max(_ROWS_PER_TASK, 1.25 * n_keys) for _, n_rows, n_keys in counts):
-        # So many copies could swamp the task of their key, so they collapse where they are read.
-        rows = dedupe_flows(rows, key).drop("copies")
-        sizes = {partition: n_keys for partition, _, n_keys in counts}
-
-    both = rows.withColumn("_stored", F.lit(False))
-    stored = table.read_partitions(sizes)
-    if held := _rows_by_partition(table, stored):
-        # A few late rows must not send all that their partitions hold through the shuffle.
-        if sparse := {partition for partition in held if held[partition] > 2 * sizes[partition]}:
-            is_sparse = table.partition_text().isin(*sparse)
-            stored = mark_candidates(stored, rows.where(is_sparse), digest)
-            stored = stored.where(F.col(CANDIDATE) | ~is_sparse)
-        for partition, n_rows in held.items():
-            sizes[partition] += sizes[partition] if partition in sparse else n_rows
-        rivals = stored.select(*compared, F.lit(True).alias("_stored"))
-        both = both.unionByName(rivals, allowMissingColumns=True)
-
-    stored_last = Window.partitionBy("_task", *key).orderBy("_stored")
-    return (
-        dedupe_flows(_in_tasks(table, both, key, sizes), ["_task", *key, "_stored"])
-        .withColumn("_rival", F.lead(F.struct(*compared)).over(stored_last))
-        .where(~F.col("_stored"))
-        .select(*table.shown, "_rival")
-    )
+    rows = conform(rows, table.columns).select(*table.shown)
+    keys = rows.withColumns(_lookup_columns(table, key)).select("_partition", "_digest")
+    with cached(keys) if table.has_files() else nullcontext():
+        by_partition = keys.groupBy("_partition")
+        counts = by_partition.agg(F.count("*"), F.approx_count_distinct("_digest")).collect()
+        sizes = {partition: n_rows for partition, n_rows, _ in counts}
+        if any(n_rows > max(_ROWS_PER_TASK, 1.25 * n_keys) for _, n_rows, n_keys in counts):
+            # So many copies could swamp their key's task, so they collapse where they are read.
+            rows = dedupe_flows(rows, key).drop("copies")
+            sizes = {partition: n_keys for partition, _, n_keys in counts}
+
+        both = rows.withColumn("_stored", F.lit(False))
+        stored, held = _possible_rivals(table, keys, key, sizes)
+        if held:
+            sizes = {partition: n + held.get(partition, 0) for partition, n in sizes.items()}
+            rivals = stored.select(*compared, F.lit(True).alias("_stored"))
+            both = both.unionByName(rivals, allowMissingColumns=True)
+
+        stored_last = Window.partitionBy("_task", *key).orderBy("_stored")
+        yield (
+            dedupe_flows(_in_tasks(table, both, key, sizes), ["_task", *key, "_stored"])
+            .withColumn("_rival", F.lead(F.struct(*compared)).over(stored_last))
+            .where(~F.col("_stored"))
+            .select(*table.shown, "_rival")
+        )
+
+
+def _lookup_columns(table: Table, key: Sequence[str]) -> dict[str, Column]:
+    return {"_partition": table.partition_text(), "_digest": F.xxhash64(*key)}
+
+
+def _possible_rivals(
+    table: Table, keys: DataFrame, key: Sequence[str], sizes: Mapping[str, int]
+) -> tuple[DataFrame, dict[str, int]]:
+    """The stored rows that may have one of the `keys`, and about how many each partition gives.
+
+    A few late rows must not send all that their partitions hold through the shuffle, so such sparse
+    partitions are filtered. One that gets far fewer rows than the others is taken for sparse
+    without being counted, which would read it a second time.
+    """
+    # A filter on the partition column itself skips whole folders; one on what derives it does not.
+    by_folder = replace(table, partition_value=None)
+    stored = by_folder.read_partitions(sizes)
+    if not stored.inputFiles():
+        return stored, {}
+    mean = sum(sizes.values()) / len(sizes)
+    sparse = {partition: n for partition, n in sizes.items() if n < mean / 10}
+    held = _rows_by_partition(by_folder, stored.where(~by_folder.partition_text().isin(*sparse)))
+    sparse |= {partition: n for partition, n in sizes.items() if held.get(partition, 0) > 2 * n}
+    if sparse:
+        is_sparse = F.col("_partition").isin(*sparse)
+        stored = stored.withColumns(_lookup_columns(by_folder, key))
+        stored = mark_candidates(stored, keys.where(is_sparse), F.col("_digest"))
+        stored = stored.where(F.col(CANDIDATE) | ~is_sparse)
+    return stored, held | sparse
 
 
 def _in_tasks(

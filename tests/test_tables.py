@@ -152,6 +152,32 @@ def test_an_upsert_splits_large_partitions_and_finds_the_rivals_of_late_rows(
     assert keyed(table.read(), "id", "score") == expected
 
 
+@pytest.mark.parametrize(("write", "passes"), [(insert_missing, 2), (upsert_greatest, 3)])
+def test_a_late_row_adds_one_read_of_its_partition_and_none_of_the_delivery(
+    spark, warehouse, rows_read, write, passes
+):
+    def rows(n, part):
+        return spark.range(n).selectExpr("id", f"{part} AS part", "5 AS score")
+
+    table = warehouse.table("scores", rows(0, "'old'").schema, ["part"])
+    table.append(rows(5000, "'old'"))
+    delivery = rows(1000, "if(id = 0, 'old', 'new')")
+    assert 6000 <= rows_read(lambda: write(table, delivery, ["id", "part"])) < 5500 + passes * 1000
+    assert keyed(table.read().groupBy("part").count(), "part", "count") == {"old": 5000, "new": 999}
+
+
+def test_an_upsert_takes_nulls_repeats_and_empty_deliveries(warehouse, scores, score_table):
+    fresh = ", ".join(f"({n}, 'c', 1)" for n in range(10, 210))
+    late = "(NULL, NULL, NULL), (NULL, NULL, 2), (3, NULL, NULL), (1, 'a', 6), (1, 'a', 6)"
+    for delivery in (late, "(NULL, NULL, 3), (4, 'd', NULL)"):
+        upsert_greatest(score_table, scores(f"{fresh}, {delivery}"), ["id"])
+    before = data_files(warehouse, "*")
+    upsert_greatest(score_table, scores(late).limit(0), ["id"])
+    assert data_files(warehouse, "*") == before
+    expected = {None: 3, 1: 6, 2: 5, 3: 5, 4: None} | dict.fromkeys(range(10, 210), 1)
+    assert keyed(score_table.read(), "id", "score") == expected
+
+
 def test_new_versions_rewrite_nothing_until_they_are_folded(spark, warehouse, scores):
     first = with_version(scores("(1, 'a', 5), (2, 'b', 5), (3, NULL, 5)"), ["id"], 0)
     table = warehouse.table("scores", first.schema, ["part"])
