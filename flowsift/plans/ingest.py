@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -97,20 +98,23 @@ def _count_rows(table: Table) -> DataFrame:
 
     A row whose hash occurs once has no copy, so only the others are shuffled and compared whole.
     """
+    folder = replace(table, partition_value=None).partition_text()
     rows = table.read(with_partitions=True).withColumns(
-        {"partition": table.partition_text(), "digest": F.xxhash64(*table.shown)}
+        {"partition": folder, "digest": F.xxhash64(*table.shown)}
     )
     repeated = rows.groupBy("digest").count().where(F.col("count") > 1)
     copies = (
         candidates(rows, repeated, F.col("digest"))
-        .groupBy("partition")
+        .groupBy("day", "partition")
         .agg((F.count("*") - F.count_distinct(F.struct(*table.shown))).alias("copies"))
     )
+    totals = table.row_counts().withColumn("partition", folder)
     return (
-        rows.groupBy("day", "partition")
-        .agg(F.count("*").alias("row_count"))
-        .join(copies, "partition", "left")
-        .withColumn("distinct_rows", F.col("row_count") - F.zeroifnull("copies"))
+        copies.unionByName(totals, allowMissingColumns=True)
+        .groupBy("day", "partition")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("copies").alias("copies"))
+        .fillna(0)
+        .withColumn("distinct_rows", F.col("row_count") - F.col("copies"))
     )
 
 

@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """An address with its special characters escaped, as in Spark's `_metadata.file_path`."""
+    _, location = _locate(spark, path)
+    return location.toUri().toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing, and return its absolute address."""
     file_system, location = _locate(spark, path)

@@ -7,13 +7,14 @@ into, can be run again after a crash, and expects to be the table's only writer.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import reduce
 from itertools import accumulate, batched
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -81,7 +82,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     # Merged files are smaller than their parts, so a partition may take a second pass.
     tried = None
     while (wanted := _files_wanted(table, target_bytes)) and wanted != tried:
-        tuned = replace(table, spark=with_settings(table.spark, _COMPACTION_SETTINGS))
+        session = with_settings(table.spark, _COMPACTION_SETTINGS)
+        tuned = replace(table, spark=session, catalog_name=None)
         for some in batched(wanted.items(), _PARTITIONS_PER_REWRITE):
             _merge_files(tuned, dict(some))
             table.refresh_catalog()
@@ -113,33 +115,20 @@ def _merge_files(table: Table, n_files: Mapping[str, int]) -> None:
 
 def _with_file_number(table: Table, n_files: Mapping[str, int]) -> DataFrame:
     """The rows of some partitions with `_file`, which cuts their files, end to end, evenly."""
-
-    def of_partition(numbers: Iterable[int]) -> Column:
-        by_name = F.from_json(F.lit(json.dumps(dict(zip(n_files, numbers)))), "map<string,int>")
-        return by_name[F.col("partition")]
-
-    first, count = map(of_partition, (accumulate(n_files.values(), initial=0), n_files.values()))
-    stored, path = table.read_partitions(n_files), F.col("_metadata.file_path").alias("_path")
-    partition = Window.partitionBy("partition")
-    per_byte = count / F.sum("size").over(partition)
-    before = F.sum("size").over(partition.orderBy("_path")) - F.col("size")
-    span = F.struct(
-        (first + before * per_byte).alias("start"),
-        (F.col("size") * per_byte).alias("length"),
-        (first + count - 1).alias("last"),
-    )
-    size = F.col("_metadata.file_size").alias("size")
-    spans = (
-        stored.groupBy(path, size, table.partition_text().alias("partition"))
-        .count()
-        .groupBy("_path", "size")
-        .agg(F.max_by("partition", "count").alias("partition"))
-        .select("_path", span.alias("_span"))
-    )
+    spans = []
+    for (partition, count), first in zip(n_files.items(), accumulate(n_files.values(), initial=0)):
+        sizes = table.files_of(partition)
+        per_byte, last = count / sum(sizes.values()), first + count - 1
+        for (path, size), before in zip(sizes.items(), accumulate(sizes.values(), initial=0)):
+            start, length = first + before * per_byte, size * per_byte
+            spans.append({"_path": path, "_span": {"start": start, "length": length, "last": last}})
+
+    stored = table.read_partitions(n_files)
+    by_path = table.spark.createDataFrame(pa.Table.from_pylist(spans))
     place = F.floor(F.col("_span.start") + F.rand(0) * F.col("_span.length"))
     return (
-        stored.select("*", path)
-        .join(F.broadcast(spans), "_path")
+        stored.select("*", F.col("_metadata.file_path").alias("_path"))
+        .join(F.broadcast(by_path), "_path", "left")
         .select(*stored.columns, F.coalesce(F.least(place, "_span.last"), F.lit(0)).alias("_file"))
     )
 

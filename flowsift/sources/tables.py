@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +16,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from flowsift import schemas
 from flowsift.functions import times
+from flowsift.session import with_settings
 from flowsift.sources import files
 
 _STREAM_LOG, _STREAM_SOURCE = "_spark_metadata", "_read_by_a_stream"
@@ -25,6 +27,11 @@ _DAY = StructField("day", DateType(), metadata={"comment": "UTC day of the row;
 _HOUR = StructField(
     "epoch_hour", LongType(), metadata={"comment": "Hours from 1970 to the row; its partition"}
 )
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.parquet.aggregatePushdown": "true",
+    # Only the second version of Spark's file readers takes over aggregates.
+    "spark.sql.sources.useV1SourceList": "",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, with_day: bool = False) -> DataFrame:
@@ -133,6 +140,18 @@ class Table:
             sizes[path.partition("/")[0].partition("=")[2]].append(size)
         return dict(sizes)
 
+    def row_counts(self) -> DataFrame:
+        """Each partition with its `row_count`. Of Parquet files only the footers are read."""
+        tuned = replace(self, spark=with_settings(self.spark, _COUNT_FROM_FOOTERS))
+        partitions = tuned.read(with_partitions=True).groupBy(*self.partition_by)
+        return partitions.agg(F.count("*").alias("row_count")).where("row_count > 0")
+
+    def files_of(self, partition: str) -> dict[str, int]:
+        """The bytes of each data file of one partition, by its URI and in the order of names."""
+        folder = f"{self.path}/{self.partition_by[0]}={partition}"
+        found = sorted(files.data_files(self.spark, folder).items())
+        return {files.as_uri(self.spark, f"{folder}/{name}"): size for name, size in found}
+
     def read_partitions(self, values: Iterable[str]) -> DataFrame:
         """The rows of some partitions. The others are not even listed, however many there are."""
         folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
@@ -225,11 +244,21 @@ class Table:
 
     def refresh_catalog(self) -> None:
         """Let SQL users see the files and partitions written so far."""
-        if self.catalog_name and self.partition_by:
+        if self.catalog_name and self.partition_by and self._has_unlisted_partitions():
+            # This job lists every file of the table, so it is run only when it can add something.
             self.spark.catalog.recoverPartitions(self.catalog_name)
         elif self.catalog_name:
             self.spark.catalog.refreshTable(self.catalog_name)
 
+    def _has_unlisted_partitions(self) -> bool:
+        try:
+            listed = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name}").collect()
+        except AnalysisException:
+            # The catalog keeps no list of this table's partitions.
+            return True
+        folders = {name for name in files.names_in(self.spark, self.path) if "=" in name}
+        return not folders <= {name for (name,) in listed}
+
     def _load(self, paths: list[str], with_partitions: bool = False) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(self.columns)
         names = self.columns.names if with_partitions else self.shown

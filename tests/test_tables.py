@@ -2,6 +2,7 @@ import shutil
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -253,6 +254,50 @@ def test_compaction_cuts_a_large_file_among_small_ones_evenly(spark, warehouse,
     assert all(50_000 < size < 150_000 for sizes in table.file_sizes().values() for size in sizes)
 
 
+def test_compaction_reads_no_rows_to_size_files_or_total_days(make, warehouse, rows_read):
+    for _ in range(2):
+        warehouse.table("netflow_v9").append(make.flows(flow(dst_port=n) for n in range(500)))
+    # Two passes merge the files through the journal, and two find the copies.
+    assert 1000 <= rows_read(lambda: compact_tables(warehouse).collect()) < 4500
+
+
+def test_compaction_counts_nulls_and_repeats_and_leaves_out_empty_days(make, warehouse):
+    table = warehouse.table("netflow_v9")
+    for _ in range(2):
+        table.append(make.flows([{}, {}, flow(ingestion_time=None), flow()]))
+    table.append(make.flows([flow(ingestion_time=at(days=1))]))
+    table.overwrite_partition("2024-01-01", make.flows([]))
+    days = compact_tables(warehouse)
+    assert days.sparkSession is warehouse.spark
+    assert tuples(days, "day", "row_count", "distinct_rows", "files_before", "files_after") == [
+        (None, 6, 2, 2, 1),
+        (at().date(), 2, 1, 2, 1),
+        (at(days=1).date(), 1, 1, 1, 1),
+    ]
+
+
+def test_compaction_cuts_files_evenly_below_a_folder_with_special_characters(spark, warehouse):
+    rows = spark.range(4000).selectExpr("sha2(string(id), 256) noise", "'a: b' part")
+    store = replace(warehouse, location=warehouse.folder("50% a+b #1"))
+    table = store.table("scores", rows.schema, ["part"])
+    table.append(rows.repartition(12), rebalance=False)
+    compact(table, target_bytes=100_000)
+    assert tuples(table.read()) == tuples(rows)
+    assert all(50_000 < size < 150_000 for sizes in table.file_sizes().values() for size in sizes)
+
+
+def test_the_catalog_searches_the_table_only_for_a_new_partition(
+    spark, warehouse, scores, monkeypatch
+):
+    rows = scores("(1, 'a: b', 5), (2, NULL, 5)")
+    table = replace(warehouse, schema="searched").table("scores", rows.schema, ["part"])
+    search = Mock(wraps=spark.catalog.recoverPartitions)
+    monkeypatch.setattr(spark.catalog, "recoverPartitions", search)
+    for added, expected in ((rows, (2, 1)), (rows, (4, 1)), (scores("(3, 'c', 5)"), (5, 2))):
+        table.append(added)
+        assert (spark.table("searched.scores").count(), search.call_count) == expected
+
+
 def test_a_table_that_feeds_a_stream_is_not_compacted(score_table):
     score_table.stream()
     with pytest.raises(ValueError, match="a stream tracks"):
